@@ -21,7 +21,19 @@ FACILITY_LABEL = "Facility (Hospitals, Urgent Care, Doctors Offices)"
 
 def entity_kind() -> Column:
     """The entity type code as an integer, so that ``01`` and `` 1 `` are persons too."""
-    return as_integer(C.ENTITY_TYPE_CODE)
+    code = F.col(C.ENTITY_TYPE_CODE)
+    # Nearly every row has one of the two plain spellings, which need no pattern match.
+    return F.when(code == str(PERSON), PERSON).when(code == str(FACILITY), FACILITY).otherwise(as_integer(code))
+
+
+def headcounts() -> list[Column]:
+    """Aggregates that count all ``providers`` and the ``persons`` and ``facilities`` among them."""
+    kind = entity_kind()
+    return [
+        F.count("*").alias("providers"),
+        F.count_if(kind == PERSON).alias("persons"),
+        F.count_if(kind == FACILITY).alias("facilities"),
+    ]
 
 
 def entity_type() -> Column:

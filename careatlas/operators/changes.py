@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import as_date, quoted
+from careatlas.operators.geography import Geography
 from careatlas.operators.rows import first_per_key
 
 VERSION = ("file_date", "update_id")
+DAYS_BETWEEN_FILES = 7
 
 
 def unversioned(extract: DataFrame) -> DataFrame:
@@ -84,6 +86,12 @@ def record_steps(extract: DataFrame, updates: DataFrame, value: Column) -> DataF
     )
 
 
+def county_moves(extract: DataFrame, updates: DataFrame, geography: Geography) -> DataFrame:
+    """The weekly records that changed a county: ``npi``, ``file_date``, ``from_county`` and ``to_county``."""
+    steps = record_steps(geography.locate(extract), geography.locate(updates, "left"), F.col("county_fips"))
+    return steps.where("before != after").selectExpr("npi", "file_date", "before AS from_county", "after AS to_county")
+
+
 def history_versions(extract: DataFrame, updates: DataFrame, tracked: Sequence[Column]) -> DataFrame:
     """A numbered, dated version for each npi's first record and each later change in the ``tracked`` values."""
     values = F.struct(*tracked).alias("tracked")

@@ -114,6 +114,49 @@ class Geography:
         per_county = self.locate(records).groupBy("county_fips").agg(F.count("*").alias("providers"))
         return self.counties().join(per_county, "county_fips", "left").fillna(0, ["providers"])
 
+    def neighbours(self) -> DataFrame:
+        """The pairs ``(a, b)`` of assignable counties that share a ZIP, both ways round."""
+        zips = self.candidates().groupBy("zip").agg(F.sort_array(F.collect_set("county_fips")).alias("counties"))
+        # A ZIP touches a handful of counties, and many ZIPs along one border touch the same ones.
+        borders = zips.where("size(counties) > 1").select("counties").distinct()
+        sides = borders.selectExpr("counties", "explode(counties) AS a")
+        return sides.selectExpr("a", "explode(array_remove(counties, a)) AS b").distinct()
+
+    def coverage(self) -> DataFrame:
+        """What each of the three tables holds of every ``county_fips`` that any of them mentions."""
+        mentions = [
+            self.crosswalk.selectExpr("county AS county_fips", "true AS in_crosswalk"),
+            self.names.selectExpr("fipscounty AS county_fips", "countyname_fips", "true AS in_names"),
+            self.census.select(county_fips().alias("county_fips"), as_integer(POPULATION).isNotNull().alias("counted")),
+        ]
+        counties = union_all(mentions).where("county_fips IS NOT NULL").groupBy("county_fips")
+        coverage = counties.agg(
+            F.expr("count(in_crosswalk) AS zips"),
+            F.expr("count(in_names) AS name_rows"),
+            F.expr("count(DISTINCT countyname_fips) AS distinct_names"),
+            F.expr("count(counted) > 0 AS in_census"),
+            F.expr("count_if(counted) > 0 AS has_population"),
+        )
+        return coverage.withColumn("assignable", F.expr("zips > 0 AND name_rows > 0 AND in_census"))
+
+    def zip_coverage(self) -> DataFrame:
+        """For each ``zip_code`` of the crosswalk, whether any of its counties is ``in_census`` and ``assignable``."""
+        pairs = self.crosswalk.selectExpr("zip AS zip_code", "county AS county_fips")
+        zips = lookup_join(pairs, self.coverage(), ["county_fips"]).groupBy("zip_code")
+        return zips.agg(F.max("in_census").alias("in_census"), F.max("assignable").alias("assignable"))
+
+
+def state_of(county_code: Column | str) -> Column:
+    """The state part of a county code."""
+    return F.substring(county_code, 1, 2)
+
+
+def address_shares(crosswalk: DataFrame) -> DataFrame:
+    """Each county's ``share`` of all addresses of a ``zip_code``; null where the worksheet has no number."""
+    return crosswalk.select(
+        F.col("zip").alias("zip_code"), F.col("county").alias("county_fips"), as_number("tot_ratio").alias("share")
+    )
+
 
 def providers_per_zip(records: DataFrame) -> DataFrame:
     """The registry reduced to one row per ``zip_code``, after which a dominant ZIP is a single row."""

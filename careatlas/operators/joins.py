@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careatlas.operators.rows import input_bytes
+
 # A side is broadcast only if all the files it is derived from are no larger than this together.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -24,9 +26,7 @@ def fits_broadcast(side: DataFrame) -> bool:
     This bounds any side that only filters, groups or looks up its inputs. Spark's own estimate
     multiplies the sizes of joined inputs, so it would shuffle the registry to meet a tiny lookup.
     """
-    inputs = side._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= BROADCAST_LIMIT_BYTES
+    return input_bytes(side) <= BROADCAST_LIMIT_BYTES
 
 
 def lookup_join(
@@ -35,13 +35,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with few rows per key: by broadcast if it fits, else salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)
-    return salted_join(rows, lookup, on, how, spread_by)
+    return salted_join(rows, lookup, on, how, spread_by, skewed_like)
 
 
 def salted_join(
@@ -50,20 +51,25 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts the hot keys of ``rows`` into slices and copies only their lookup rows.
 
     A row's slice is a hash of its ``spread_by`` columns (all columns by default), never a random number,
-    so a retried task sends it to the same place.
+    so a retried task sends it to the same place. Finding the hot keys takes a pass over the key columns;
+    if ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    rows, lookup = _slice(rows, lookup, _hot_keys(rows, on), on, spread_by or rows.columns, "_slice")
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, on)
+    rows, lookup = _slice(rows, lookup, hot, on, spread_by or rows.columns, "_slice")
     return rows.join(lookup, [*on, "_slice"], how).drop("_slice")
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that may be hot on both sides: each slice of one meets each slice of the other."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
     hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
     left_columns, right_columns = left.columns, right.columns
     left, right = _slice(left, right, hot_left, on, left_columns, "_left_slice")

@@ -8,6 +8,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark does not cut files into pieces smaller than this, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that ``rows`` is derived from. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+
+
+def on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread a small input by ``key`` ahead of costly per-row work. A large one is spread already and is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
@@ -31,3 +46,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def totals(*names: str) -> list[Column]:
+    """The sums of the named counts under the same names, with 0 where there is nothing to add."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]

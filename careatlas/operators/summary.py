@@ -13,25 +13,18 @@ from careatlas.operators.joins import lookup_join
 from careatlas.operators.schema import require_columns
 
 SUMMARY_INPUTS = (C.NPI, C.ENTITY_TYPE_CODE, C.LEGAL_NAME, *C.PERSON_NAME_PARTS, *C.ADDRESS_PARTS, *C.SLOT_COLUMNS)
-SUMMARY_COLUMNS = (
-    "npi",
-    "entity_type",
-    "entity_name",
-    "practice_address",
-    "taxonomy_code",
-    "grouping",
-    "classification",
-    "specialization",
-    "zip_code",
-)
+DESCRIPTIONS = ("grouping", "classification", "specialization")
+SUMMARY_COLUMNS = ("npi", "entity_type", "entity_name", "practice_address", "taxonomy_code", *DESCRIPTIONS, "zip_code")
+
+
+def without_empty_text(taxonomy: DataFrame) -> DataFrame:
+    """The code set with null for empty text, as an export would show it."""
+    return taxonomy.selectExpr(*(f"nullif({name}, '') AS {name}" for name in ("code", *DESCRIPTIONS)))
 
 
 def describe_codes(rows: DataFrame, taxonomy: DataFrame, how: str = "inner") -> DataFrame:
     """Add the grouping, classification and specialization of each row's ``taxonomy_code``."""
-    descriptions = taxonomy.selectExpr(
-        "code AS taxonomy_code",
-        *(f"nullif(`{name}`, '') AS `{name}`" for name in ("grouping", "classification", "specialization")),
-    )
+    descriptions = taxonomy.selectExpr("code AS taxonomy_code", *DESCRIPTIONS)
     return lookup_join(rows, descriptions, ["taxonomy_code"], how, spread_by=[C.NPI])
 
 
@@ -40,7 +33,7 @@ def with_specialty(records: DataFrame, taxonomy: DataFrame, how: str = "inner")
 
     An inner join leaves out records whose primary code is missing or unknown; a left join keeps them.
     """
-    return describe_codes(records.withColumn("taxonomy_code", empty_to_null(primary_code())), taxonomy, how)
+    return describe_codes(records.withColumn("taxonomy_code", primary_code()), taxonomy, how)
 
 
 def summary_fields(registry: DataFrame, *keep: str) -> DataFrame:
@@ -57,12 +50,17 @@ def summary_fields(registry: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def complete_summary(fields: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The summary rows of those :func:`summary_fields` whose primary code is known."""
+    return describe_codes(fields, without_empty_text(taxonomy)).select(*SUMMARY_COLUMNS)
+
+
 def summarize(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Type, name, address, primary specialty and ZIP of each provider whose primary code is known.
 
     Takes any table with the registry's columns, in one scan and without shuffling it.
     """
-    return describe_codes(summary_fields(registry), taxonomy).select(*SUMMARY_COLUMNS)
+    return complete_summary(summary_fields(registry), taxonomy)
 
 
 def summary_with_county(

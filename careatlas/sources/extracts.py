@@ -9,17 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.columns import REGISTRY_COLUMNS
 from careatlas.functions.records import csv_fields, csv_value
 from careatlas.functions.text import cleaned_name, quoted
-from careatlas.operators.joins import fits_broadcast, salted_join
-from careatlas.operators.rows import computed_once
+from careatlas.operators.joins import fits_broadcast, lookup_join
+from careatlas.operators.rows import computed_once, on_all_cores
+from careatlas.storage.scratch import materialize
 
-# A layout is a file name and one number per wanted column, so this many take a few tens of megabytes.
-MAX_BROADCAST_FILES = 100_000
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder as ``file_name``, ``line_no`` and ``line``.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of the
+    blocks before it give the offset, so no file has to pass through a single task.
+    """
+    numbered = spark.read.text(folder).selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    lines = materialize(numbered)
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    offset = "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last AS offset"
+    offsets = materialize(blocks.selectExpr("file_name", "block", offset))
+    placed = lookup_join(lines, offsets, ["file_name", "block"], spread_by=["serial"])
+    return placed.selectExpr("file_name", "serial + offset AS line_no", "line")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -29,26 +47,24 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return named.withColumn("clean_names", F.transform("raw_names", lambda name: cleaned_name(name)))
 
 
+def usable_headers(lines: DataFrame) -> DataFrame:
+    """The :func:`file_headers` in which no two names collide once cleaned."""
+    return file_headers(lines).where("size(array_distinct(clean_names)) = size(clean_names)")
+
+
 class ParsedExtracts:
     """The data lines of a delivery, split into those that can be loaded and those that cannot."""
 
     def __init__(self, lines: DataFrame, columns: Sequence[str] = REGISTRY_COLUMNS) -> None:
         self.columns = list(columns)
         wanted = F.split(F.lit(",".join(columns)), ",")
-        layouts = (
-            file_headers(lines)
-            .where("size(array_distinct(clean_names)) = size(clean_names)")
-            .select(
-                "file_name",
-                F.size("clean_names").alias("width"),
-                F.transform(wanted, lambda name: (F.array_position("clean_names", name) - 1).cast("int")).alias("places"),
-            )
-        )
-        body = lines.where("line_no != 1")
-        if fits_broadcast(lines) or lines.where("line_no = 1").count() <= MAX_BROADCAST_FILES:
-            body = body.join(F.broadcast(layouts), "file_name", "left")
-        else:
-            body = salted_join(body, layouts, ["file_name"], "left", spread_by=["line_no"])
+        places = F.transform(wanted, lambda name: (F.array_position("clean_names", name) - 1).cast("int"))
+        layouts = usable_headers(lines).select("file_name", F.size("clean_names").alias("width"), places.alias("places"))
+        if not fits_broadcast(layouts):
+            # There is one layout per file, so they are usually small even when the files are not.
+            layouts = materialize(layouts)
+        body = on_all_cores(lines.where("line_no != 1"), "file_name", "line_no")
+        body = lookup_join(body, layouts, ["file_name"], "left", spread_by=["line_no"])
         reason = """
             CASE WHEN width IS NULL THEN 'bad_header'
                  WHEN fields IS NULL THEN 'malformed'
@@ -62,15 +78,14 @@ class ParsedExtracts:
 
         An empty field is ``''``; a column that the file lacks is null.
         """
-        values = f"transform(places, place -> {csv_value('get(fields, place)')}) AS values"
-        return self._lines.where("reason IS NULL").selectExpr("file_name", "line_no", values)
+        values = F.expr(f"transform(places, place -> {csv_value('get(fields, place)')})")
+        good = computed_once(self._lines.where("reason IS NULL"), "values", values)
+        return good.select("file_name", "line_no", "values")
 
     def records(self) -> DataFrame:
         """The good lines as an all-text table, in which empty fields and absent columns are null."""
-        good = self._lines.where("reason IS NULL")
-        values = F.expr(f"transform(places, place -> {csv_value('get(fields, place)')})")
         cells = (f"nullif(values[{index}], '') AS {quoted(name)}" for index, name in enumerate(self.columns))
-        return computed_once(good, "values", values).selectExpr("file_name", "line_no", *cells)
+        return self.values().selectExpr("file_name", "line_no", *cells)
 
     def rejects(self) -> DataFrame:
         """The other lines, unchanged, with the first ``reason`` that applies and their ``field_count``."""

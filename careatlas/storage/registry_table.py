@@ -28,10 +28,10 @@ class RegistryTable:
         if SNAPSHOT not in self._table.loads():
             self._table.write(unversioned(extract), SNAPSHOT)
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, name: str | None = None) -> None:
         """Replace or insert whole records. Until this returns, readers see the earlier state."""
         columns = self._table.read([SNAPSHOT]).columns
-        self._table.write(latest_updates(updates.selectExpr(*columns)))
+        self._table.write(latest_updates(updates.selectExpr(*columns)), name)
         if len(self._pending()) >= self._compact_after:
             self.compact()
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careatlas.operators.rows import first_per_key
 from careatlas.operators.schema import require_same_columns
-from careatlas.storage.paths import child, is_file, list_names, touch
+from careatlas.storage.paths import child, list_names, touch
 
-PUBLISHED_MARKER = "_PUBLISHED"
+MARKERS = "_published"
 _LOAD_FOLDER = re.compile(r"(?P<sequence>[0-9]{8})-(?P<name>[A-Za-z0-9_.-]+)")
 
 
@@ -20,12 +21,12 @@ _LOAD_FOLDER = re.compile(r"(?P<sequence>[0-9]{8})-(?P<name>[A-Za-z0-9_.-]+)")
 class StagedLoad:
     """A load that is written in full but not yet part of its table."""
 
-    folder: str
+    marker: str
     rows: DataFrame
 
     def publish(self) -> DataFrame:
         """Make the load visible, in one step, and return its stored rows."""
-        touch(self.rows.sparkSession, child(self.folder, PUBLISHED_MARKER))
+        touch(self.rows.sparkSession, self.marker)
         return self.rows
 
 
@@ -40,19 +41,17 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schemas: dict[str, StructType] = {}
 
-    def _folders(self) -> list[re.Match[str]]:
-        return [match for name in list_names(self.spark, self.path) if (match := _LOAD_FOLDER.fullmatch(name))]
+    def _numbered(self, folder: str) -> list[re.Match[str]]:
+        return [match for name in list_names(self.spark, folder) if (match := _LOAD_FOLDER.fullmatch(name))]
 
     def loads(self) -> dict[str, str]:
         """The name and folder of each current load, oldest first."""
         current: dict[str, str] = {}
-        for match in self._folders():
-            folder = child(self.path, match.group())
-            if is_file(self.spark, child(folder, PUBLISHED_MARKER)):
-                current.pop(match["name"], None)
-                current[match["name"]] = folder
+        for match in self._numbered(child(self.path, MARKERS)):
+            current.pop(match["name"], None)
+            current[match["name"]] = child(self.path, match.group())
         return current
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -60,9 +59,10 @@ class Table:
         loads = self.loads()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
-        self._schema = self._schema or self.spark.read.parquet(next(iter(loads.values()))).schema
         folders = [loads[name] for name in (loads if names is None else names)]
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        if folders[-1] not in self._schemas:
+            self._schemas[folders[-1]] = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schemas[folders[-1]]).parquet(*folders)
 
     def read_latest(self) -> DataFrame:
         """The newest load alone, for tables in which each load is a complete state."""
@@ -74,20 +74,26 @@ class Table:
 
     def stage(self, rows: DataFrame, name: str | None = None) -> StagedLoad:
         """Write a load without publishing it. Without a name it will be appended as a new one."""
-        sequence = 1 + max((int(match["sequence"]) for match in self._folders()), default=0)
+        sequence = 1 + max((int(match["sequence"]) for match in self._numbered(self.path)), default=0)
         name = name or f"load_{sequence}"
         if not _LOAD_FOLDER.fullmatch(folder_name := f"{sequence:08d}-{name}"):
             raise ValueError(f"A load name may hold only letters, digits, '_', '.' and '-': {name!r}")
         if others := self.others(name):
-            require_same_columns(rows.schema, self.read(others[:1]).schema, self.path)
-        else:
-            self._schema = None
+            require_same_columns(rows.schema, self.read(others[-1:]).schema, self.path)
         folder = child(self.path, folder_name)
         rows.write.parquet(folder)
-        return StagedLoad(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        self._schemas[folder] = rows.schema
+        return StagedLoad(child(self.path, MARKERS, folder_name), self.spark.read.schema(rows.schema).parquet(folder))
 
     def write(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Write and publish a load, creating the table if it is missing. Returns the load's stored rows."""
-        stored = self.stage(rows, name).publish()
-        self._schema = self._schema or stored.schema
-        return stored
+        return self.stage(rows, name).publish()
+
+    def write_unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """:meth:`write` one row for each ``key`` that no other load holds, and return just those rows."""
+        unseen = first_per_key(rows, key, key)
+        if others := self.others(name):
+            # Narrowing the stored keys to the offered ones first spares a small load the shuffle of all history.
+            repeats = self.read(others).select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
+            unseen = unseen.join(repeats, list(key), "left_anti").select(*rows.columns)
+        return self.write(unseen, name)
