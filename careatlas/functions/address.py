@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careatlas.functions.text import unaccented
+from careatlas.functions.text import unaccented, without
 
 # Standard abbreviations (USPS Publication 28), each with the other common spellings of the word.
 ROAD_TYPES = {
@@ -62,8 +62,12 @@ UNIT_TYPES = {
 }
 
 
+def _variants(words: Mapping[str, str]) -> list[tuple[str, str]]:
+    return [(spelling, standard) for standard, spellings in words.items() for spelling in spellings.split()]
+
+
 def _any_of(words: Mapping[str, str]) -> str:
-    return "|".join(spelling for standard, others in words.items() for spelling in (standard, *others.split()))
+    return "|".join([*words, *dict(_variants(words))])
 
 
 # A unit is a designator and then a single letter or something with a digit: "STE 200", "BLDG B", "# 4-A".
@@ -83,7 +87,7 @@ _STREET = (
 
 def address_words(line: Column | str) -> Column:
     """A line as upper-case words with single spaces between them, without accents or punctuation."""
-    text = F.replace(F.translate(unaccented(line), ".'", ""), F.lit("#"), F.lit(" # "))
+    text = F.replace(without(unaccented(line), ".'"), F.lit("#"), F.lit(" # "))
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}#/&-]++", " "))
 
 
@@ -102,8 +106,10 @@ def unit_words(words: Column) -> Column:
 def units(words: Column | str) -> Column:
     """The units named in :func:`unit_words`, abbreviated and in their order: ``BLDG B RM 12``."""
     found = F.regexp_extract_all(words, F.lit(rf"(?<![^ ]){_UNIT}"), 0)
-    parts = F.split(F.array_join(found, " "), " ")
-    return F.array_join(F.transform(parts, lambda word: abbreviated(word, UNIT_TYPES)), " ")
+    text = F.array_join(found, " ")
+    for spelling, standard in _variants(UNIT_TYPES):
+        text = F.replace(text, F.lit(f"{spelling} "), F.lit(f"{standard} "))
+    return text
 
 
 def without_units(words: Column | str) -> Column:
@@ -113,5 +119,5 @@ def without_units(words: Column | str) -> Column:
 
 def abbreviated(word: Column, words: Mapping[str, str]) -> Column:
     """The standard form of a word if ``words`` lists it, otherwise the word itself."""
-    pairs = ", ".join(f"'{other}', '{standard}'" for standard, others in words.items() for other in others.split())
+    pairs = ", ".join(f"'{spelling}', '{standard}'" for spelling, standard in _variants(words))
     return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), word), word)

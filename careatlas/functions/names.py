@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
-from careatlas.functions.text import unaccented
+from careatlas.functions.text import unaccented, without
 
 # Endings that give a company's legal form and are often left off or changed.
 LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LLP", "LTD", "PA", "PC", "PLLC")
 
 
 def _words(name: Column | str) -> Column:
-    return F.trim(F.regexp_replace(F.translate(unaccented(name), ".'", ""), r"[^\p{L}\p{N}]++", " "))
+    return F.trim(F.regexp_replace(without(unaccented(name), ".'"), r"[^\p{L}\p{N}]++", " "))
 
 
 def person_match_name() -> Column:

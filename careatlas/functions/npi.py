@@ -10,11 +10,13 @@ from careatlas.functions.text import quoted
 # The check digit is a Luhn digit over the issuer prefix 80840 and the id. The prefix always adds 24.
 PREFIX_SUM = 24
 
+# What each pair of digits, 00 to 99, adds to a Luhn sum: the digit sum of twice the first, and the second.
+PAIR_SUMS = [sum(divmod(2 * first, 10)) + second for first in range(10) for second in range(10)]
+
 
 def npi_defect(name: str = "npi") -> Column:
     """``bad_format`` unless the column holds ten ASCII digits, ``bad_check_digit``, or null for a valid id."""
-    npi = quoted(name)
-    digits = [f"(ascii(substring({npi}, {position}, 1)) - ascii('0'))" for position in range(1, 11)]
-    doubled = [f"2 * {digit} - if({digit} > 4, 9, 0)" for digit in digits[0::2]]
-    luhn_sum = F.expr(" + ".join([str(PREFIX_SUM), *doubled, *digits[1::2]]))
+    npi, sums = quoted(name), ", ".join(map(str, PAIR_SUMS))
+    pairs = (f"array({sums})[int(substring({npi}, {start}, 2))]" for start in range(1, 10, 2))
+    luhn_sum = PREFIX_SUM + F.expr(" + ".join(pairs))
     return F.when(~F.col(npi).rlike(r"\A[0-9]{10}\z"), "bad_format").when(luhn_sum % 10 != 0, "bad_check_digit")

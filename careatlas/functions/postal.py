@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careatlas.functions.text import empty_to_null
+from careatlas.functions.text import empty_to_null, without
 
 
 def first_five(postal_code: Column | str) -> Column:
@@ -18,7 +18,7 @@ def standard_zip(postal_code: Column | str) -> Column:
 
     Up to five digits are taken as a ZIP, six to nine as a ZIP+4. Anything else is null.
     """
-    digits = F.translate(postal_code, " -", "")
+    digits = without(postal_code, " -")
     padded = F.lpad(digits, F.when(F.length(digits) <= 5, 5).otherwise(9), "0")
     return F.when(digits.rlike(r"\A[0-9]{1,9}\z"), F.substring(padded, 1, 5))
 

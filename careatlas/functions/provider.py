@@ -92,8 +92,8 @@ def practice_phone() -> Column:
 def site_key() -> Column:
     """One text per practice site, which is a first address line within a ZIP; null if either is missing."""
     zip_code = practice_zip()
-    # The leading length keeps a short ZIP from running into the street.
-    return F.concat(F.length(zip_code).cast("string"), zip_code, folded(C.LINE_1))
+    # The closing length keeps a short ZIP from running into the street.
+    return F.concat(folded(C.LINE_1), zip_code, F.length(zip_code).cast("string"))
 
 
 def _from_primary_slot(value_of_slot: dict[int, str]) -> Column:
@@ -112,9 +112,8 @@ def primary_code() -> Column:
 
 
 def specialty_codes() -> Column:
-    """The different codes in all slots, as a sorted array."""
-    codes = ", ".join(f"coalesce({name}, '')" for name in C.CODE.values())
-    return F.expr(f"sort_array(array_distinct(array_remove(array({codes}), '')))")
+    """The codes of all filled slots, as an array in slot order."""
+    return F.array_remove(slot_array("coalesce({code}, '')"), "")
 
 
 def specialty_slots() -> Column:
@@ -123,7 +122,7 @@ def specialty_slots() -> Column:
     return F.expr(f"stack({len(C.SLOTS)}, {cells})").alias("slot", "taxonomy_code", "primary_switch")
 
 
-def count_slots(condition: str) -> Column:
-    """How many slots meet a SQL condition, in which ``{code}`` and ``{switch}`` are a slot's columns."""
-    tests = (condition.format(code=C.CODE[slot], switch=C.SWITCH[slot]) for slot in C.SLOTS)
-    return F.expr(" + ".join(f"if({test}, 1, 0)" for test in tests))
+def slot_array(cell: str) -> Column:
+    """An array with one SQL value per slot, in which ``{code}`` and ``{switch}`` are that slot's columns."""
+    cells = ", ".join(cell.format(code=C.CODE[slot], switch=C.SWITCH[slot]) for slot in C.SLOTS)
+    return F.expr(f"array({cells})")

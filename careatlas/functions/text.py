@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,7 +48,13 @@ def folded(text: Column | str) -> Column:
 
 def unaccented(text: Column | str) -> Column:
     """Upper case with the accents taken off Latin letters."""
-    return F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    plain = F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.octet_length(text) == F.length(text), F.upper(text)).otherwise(plain)
+
+
+def without(text: Column | str, characters: str) -> Column:
+    """The text with a few characters removed. This stays on bytes, whereas ``translate`` decodes each one."""
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, column(text))
 
 
 def as_integer(text: Column | str) -> Column:

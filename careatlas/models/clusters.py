@@ -19,8 +19,10 @@ def cluster_mixes(mixes: DataFrame, key: str, clusters: int) -> DataFrame:
     if mixes.select("mix").distinct().limit(clusters + 1).count() <= clusters:
         return mixes.withColumn("cluster", F.dense_rank().over(Window.orderBy("mix")) - 1)
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    for seed in count():
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+    for attempt in count():
+        # Each step of the start adds mixes that are not yet centres, so a retry finds even the rarest.
+        search = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3, predictionCol="cluster")
+        model = search.fit(points)
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
             return model.transform(points).drop("features")

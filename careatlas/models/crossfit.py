@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.concurrency import run_together
+from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import union_all
 from careatlas.storage.scratch import materialize
 
-Scorer = Callable[[DataFrame], DataFrame]
+FOLDS = 3
 
 
-def out_of_fold(examples: DataFrame, key: str, fit: Callable[[DataFrame], Scorer], folds: int = 2) -> DataFrame:
-    """Deal the examples into folds by a hash of ``key``, and score each with the scorer fitted on the others."""
-    examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))
-    fits = (partial(fit, examples.where(F.col("fold") != fold)) for fold in range(folds))
-    scorers = run_together(examples.sparkSession, *fits)
-    return union_all(score(examples.where(F.col("fold") == fold)) for fold, score in enumerate(scorers))
+def out_of_fold(
+    examples: DataFrame, traits: Sequence[str], label: str, predict: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Deal the examples into folds by a hash of their npi, and score each fold by what the others teach.
+
+    Examples with equal ``traits``, which are never null, form a cohort. ``predict(training, unseen)`` learns
+    from cohorts with their ``label`` and ``count`` and adds its scores to the unseen ones. So a model's
+    passes run over the cohorts and never over the registry.
+    """
+    examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("npi"), F.lit(FOLDS))))
+    cohorts = materialize(examples.groupBy("fold", *traits, label).count())
+    unseen = cohorts.select("fold", *traits).distinct()
+    in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
+    fits = (partial(predict, cohorts.where(~held_out), unseen.where(held_out)) for held_out in in_fold)
+    scores = materialize(union_all(run_together(examples.sparkSession, *fits)))
+    return lookup_join(examples, scores, ["fold", *traits], spread_by=["npi"]).drop("fold", *traits)

@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
 from careatlas.functions.provider import entity_kind
-from careatlas.models.crossfit import Scorer, out_of_fold
+from careatlas.functions.text import without
+from careatlas.models.crossfit import out_of_fold
+from careatlas.operators.summary import with_specialty
 
-# The model knows the commonest clues only. One that is rarer than this is somebody's name and tells nothing.
-MAX_CLUES = 20_000
+# The model knows the commonest clues only. The rare ones are people's and places' names and tell nothing.
+MAX_CLUES = 500
 MIN_CLUE_COUNT = 5
-SMOOTHING = 0.02
+
+HASHED_FEATURES = 2**14
+SMOOTHING = 0.001
 
 
 def clues() -> Column:
-    """What hints at a specialty: the entity type, each credential, the title, and an organization's words."""
-    credentials = f"split(upper(replace(coalesce({C.CREDENTIAL}, ''), '.', '')), '[ ,;]+')"
-    words = rf"split(upper(concat_ws(' ', {C.LEGAL_NAME}, {C.OTHER_NAME})), '\\P{{L}}+')"
-    title = f"'title:' || upper(trim(coalesce({C.NAME_PREFIX}, '')))"
-    kind = F.concat_ws(":", F.lit("type"), entity_kind())
-    return F.array_append(F.expr(f"array_remove(array_union({credentials}, {words}), '') || array({title})"), kind)
+    """What hints at a specialty: the entity type, each credential and title, and an organization's words."""
+    text = F.concat_ws(" ", C.NAME_PREFIX, C.CREDENTIAL, C.LEGAL_NAME, C.OTHER_NAME)
+    words = F.regexp_extract_all(F.upper(without(text, ".")), F.lit(r"\p{L}++"), 0)
+    return F.array_append(words, F.concat_ws("_", F.lit("type"), entity_kind()))
+
 
+def predict_groupings(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each record's ``known_grouping``, if any, and naive Bayes' ``predicted_grouping`` and ``confidence``."""
+    counts = providers.select(F.explode_outer(clues()).alias("clue")).groupBy("clue").count()
+    common = counts.where(F.col("count") >= MIN_CLUE_COUNT).orderBy(F.desc("count"), "clue").limit(MAX_CLUES)
+    known = _only(clues(), [row.clue for row in common.collect()])
+    labelled = with_specialty(providers, taxonomy, "left").withColumnRenamed("grouping", "known_grouping")
+    examples = labelled.select("npi", "known_grouping", known.alias("clues"))
+    return out_of_fold(examples, ["clues"], "known_grouping", partial(_predict, everyone=examples))
 
-def predict_groupings(providers: DataFrame) -> DataFrame:
-    """``predicted_grouping`` and ``confidence`` of records with a ``known_grouping``, which may be null.
 
-    The model is multinomial naive Bayes, which needs one pass to choose its clues and one to count them.
-    """
-    examples = providers.select("npi", "known_grouping", clues().alias("clues"))
-    scored = out_of_fold(examples, "npi", partial(_fit, everyone=examples))
-    return scored.select("npi", "known_grouping", "predicted_grouping", "confidence")
+def _only(words: Column, vocabulary: Sequence[str]) -> Column:
+    return F.array_join(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), " ")
 
 
-def _fit(training: DataFrame, everyone: DataFrame) -> Scorer:
+def _predict(training: DataFrame, unseen: DataFrame, everyone: DataFrame) -> DataFrame:
     labelled = training.where("known_grouping IS NOT NULL")
-    counts = labelled.selectExpr("explode(clues) AS clue").groupBy("clue").count()
-    common = counts.where(F.col("count") >= MIN_CLUE_COUNT).orderBy(F.desc("count"), "clue").limit(MAX_CLUES)
-    vocabulary = [row.clue for row in common.collect()]
-    if not vocabulary:
+    groupings = sorted(row.known_grouping for row in labelled.select("known_grouping").distinct().collect())
+    if not groupings:
         blind_guess = F.lit(everyone.agg(F.min("known_grouping")).first()[0]).cast("string")
-        return lambda rows: rows.withColumns({"predicted_grouping": blind_guess, "confidence": F.lit(0.0)})
-
-    groupings = F.lit(sorted(row.known_grouping for row in labelled.select("known_grouping").distinct().collect()))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "clues", "features")
-    numbered = labelled.withColumn("label", F.array_position(groupings, F.col("known_grouping")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vectorizer.transform(numbered))
+        return unseen.withColumns({"predicted_grouping": blind_guess, "confidence": F.lit(0.0)})
 
-    def score(rows: DataFrame) -> DataFrame:
-        guesses = {
-            "predicted_grouping": groupings[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
-        return model.transform(vectorizer.transform(rows)).withColumns(guesses)
+    def with_features(cohorts: DataFrame) -> DataFrame:
+        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES)
+        return hasher.transform(cohorts.withColumn("words", F.split("clues", " ")))
 
-    return score
+    names = F.lit(groupings)
+    numbered = labelled.withColumn("label", F.array_position(names, F.col("known_grouping")) - 1)
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(with_features(numbered))
+    return model.transform(with_features(unseen)).select(
+        *unseen.columns,
+        names[F.col("prediction").cast("int")].alias("predicted_grouping"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    )

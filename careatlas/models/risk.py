@@ -11,42 +11,46 @@ from pyspark.sql import functions as F
 from careatlas import columns as C
 from careatlas.functions.provider import entity_kind, primary_code
 from careatlas.functions.text import as_date
-from careatlas.models.crossfit import Scorer, out_of_fold
-from careatlas.storage.scratch import materialize
+from careatlas.models.crossfit import out_of_fold
 
 HASHED_FEATURES = 2**12
-PENALTY = 0.002
+
+# The penalty on the weights, in examples. It keeps a rare category from being judged by its few members.
+PRIOR_STRENGTH = 5.0
+
+# Years enter the model as decades since this one.
+BASE_YEAR = 2015
 
 
 def traits() -> dict[str, Column]:
-    """The categories that the model weighs. The first three characters of a taxonomy code name its family."""
+    """What the model weighs. The first three characters of a taxonomy code name its family."""
+    registered, updated = (F.year(as_date(day)) for day in (C.ENUMERATION_DATE, C.LAST_UPDATE_DATE))
     return {
-        "kind": entity_kind(),
-        "registered": F.year(as_date(C.ENUMERATION_DATE)),
-        "last_updated": F.year(as_date(C.LAST_UPDATE_DATE)),
-        "specialty_family": F.substring(primary_code(), 1, 3),
-        "is_replaced": F.coalesce(F.col(C.REPLACEMENT_NPI) != "", F.lit(False)),
+        "kind": F.concat_ws("", entity_kind()),
+        "specialty_family": F.concat_ws("", F.substring(primary_code(), 1, 3)),
+        "is_replaced": F.concat_ws("", C.REPLACEMENT_NPI) != "",
+        "registered": F.coalesce((registered - BASE_YEAR) / 10, F.lit(0.0)),
+        "last_updated": F.coalesce((updated - BASE_YEAR) / 10, F.lit(0.0)),
     }
 
 
 def score_risk(providers: DataFrame) -> DataFrame:
     """The ``risk`` of each registry record, by logistic regression on the others' ``is_deactivated``."""
-    categories = (F.concat_ws("", trait).alias(name) for name, trait in traits().items())
-    examples = providers.select("npi", "is_deactivated", *categories)
-    return out_of_fold(examples, "npi", _fit).select("npi", "is_deactivated", "risk")
+    described = traits()
+    examples = providers.withColumns(described).select("npi", "is_deactivated", *described)
+    return out_of_fold(examples, list(described), "is_deactivated", _predict)
 
 
-def _fit(training: DataFrame) -> Scorer:
-    names = list(traits())
-    # Providers with the same traits become one weighted example, so the solver never iterates over the registry.
-    cohorts = materialize(training.groupBy(*names, F.col("is_deactivated").cast("int").alias("label")).count())
-    outcomes = dict(cohorts.groupBy("label").sum("count").collect())
+def _predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
+    outcomes = dict(training.groupBy("is_deactivated").sum("count").collect())
+    examples = sum(outcomes.values())
     if len(outcomes) < 2:
-        smoothed_share = (outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)
-        return lambda rows: rows.withColumn("risk", F.lit(smoothed_share))
+        return unseen.withColumn("risk", F.lit((outcomes.get(True, 0) + 1) / (examples + 2)))
 
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(weightCol="count", regParam=PENALTY, tol=1e-4).fit(hasher.transform(cohorts))
-    return lambda rows: model.transform(hasher.transform(rows)).withColumn(
-        "risk", vector_to_array(F.col("probability"))[1]
+    hasher = FeatureHasher(inputCols=unseen.drop("fold").columns, outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, tol=1e-4
     )
+    model = regression.fit(hasher.transform(training).withColumn("label", F.col("is_deactivated").cast("int")))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(hasher.transform(unseen)).select(*unseen.columns, risk.alias("risk"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careatlas import columns as C
 from careatlas.functions import address as A
 from careatlas.functions.postal import standard_zip
-from careatlas.functions.text import empty_to_null
+from careatlas.functions.text import empty_to_null, folded
 from careatlas.operators.rows import computed_once
 
 
@@ -29,13 +29,13 @@ def standardize_addresses(records: DataFrame, *keep: str) -> DataFrame:
         "post_direction": A.abbreviated(part["post_direction"], A.DIRECTIONS),
     }
     details = F.concat_ws(" ", part["after_street"], A.unit_words(A.address_words(C.LINE_2)))
-    addresses = parsed.withColumns({**street, "details": details}).select(
+    addresses = parsed.withColumns({**street, "details": empty_to_null(details)}).select(
         *keep,
         *street,
         empty_to_null(A.units("details")).alias("unit"),
         empty_to_null(A.without_units("details")).alias("remark"),
-        empty_to_null(A.address_words(C.CITY)).alias("city"),
-        empty_to_null(A.address_words(C.STATE)).alias("state"),
+        folded(C.CITY).alias("city"),
+        folded(C.STATE).alias("state"),
         standard_zip(C.POSTAL_CODE).alias("zip_code"),
         empty_to_null(F.concat_ws(" ", *street)).alias("street_line"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.text import as_date, quoted
 from careatlas.operators.geography import Geography
+from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import first_per_key
 
 VERSION = ("file_date", "update_id")
@@ -35,6 +36,11 @@ def latest_files(updates: DataFrame, files: int) -> DataFrame:
     return updates.where(F.col("file_date").isin([row.file_date for row in dates]))
 
 
+def updates_of(updates: DataFrame, providers: DataFrame) -> DataFrame:
+    """The update rows of just the npis that occur in ``providers``."""
+    return lookup_join(updates, providers.select("npi").distinct(), ["npi"], "left_semi", spread_by=["update_id"])
+
+
 def apply_updates(registry: DataFrame, updates: DataFrame) -> DataFrame:
     """The current record of each npi, with the registry's columns and the version it came from.
 
@@ -117,7 +123,8 @@ def field_changes(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per field that a weekly record changed, and a single ``insert`` row for a new npi."""
     names = [name for name in extract.columns if name != "npi"]
     fields = ", ".join(f"coalesce({quoted(name)}, '')" for name in names)
-    steps = record_steps(extract, updates, F.expr(f"array({fields})"))
+    updated = extract.join(updates.select("npi").distinct(), "npi", "left_semi")
+    steps = record_steps(updated, updates, F.expr(f"array({fields})"))
     # Position 0 stands for the npi itself; the compared columns follow from 1.
     differing = f"filter(sequence(1, {len(names)}), i -> before[i - 1] != after[i - 1])"
     changes = steps.withColumn("position", F.explode(F.expr(f"if(is_new, array(0), {differing})")))

@@ -57,7 +57,9 @@ def record_versions(extract: DataFrame, updates: DataFrame) -> DataFrame:
         "successor": empty_to_null(C.REPLACEMENT_NPI),
         "updated_on": as_date(C.LAST_UPDATE_DATE),
     }
-    versions = standardize_addresses(records.withColumns(fields), "npi", "file_date", *fields)
+    # Fused with the address parser, these fields would make a method too long for the JVM to compile.
+    described = materialize(records.withColumns(fields).select("npi", "file_date", *fields, *C.ADDRESS_PARTS))
+    versions = standardize_addresses(described, "npi", "file_date", *fields)
     return versions.selectExpr(
         "npi", "file_date", *fields, "street_line || ', ' || zip_code AS building", "standard_address AS practice_address"
     )
@@ -67,46 +69,63 @@ def identity_links(versions: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the npis of one entity. Equal records link to their lowest npi, not in pairs."""
     mentions = (
         versions.where("name IS NOT NULL")
-        .selectExpr("npi", "entity_type", "name", "taxonomy_code", "explode(array(building, phone)) AS contact")
+        .withColumn("contact", F.explode(F.array("building", "phone")))
         .where("contact IS NOT NULL")
+        .selectExpr("npi", "name", "taxonomy_code", "xxhash64(entity_type, contact) AS contact")
     )
-    equal = _link_equals(mentions, ["entity_type", "contact", "name"])
+    links = [_link_equal_names(mentions), _link_typos(mentions), _link_replacements(versions)]
+    return union_all(links).where("a != b").distinct()
+
+
+def _in_mixed_groups(rows: DataFrame, group: Sequence[str], varying: str) -> DataFrame:
+    """The rows of groups with more than one value of ``varying``. Most have one, and cost only a few numbers here."""
+    rows = rows.withColumn("group", F.xxhash64(*group))
+    mark = F.xxhash64(varying)
+    groups = rows.groupBy("group").agg((F.min(mark) != F.max(mark)).alias("is_mixed")).where("is_mixed")
+    return materialize(lookup_join(rows, materialize(groups), ["group"], "left_semi", spread_by=["npi"]))
 
-    peers = ["entity_type", "contact", "taxonomy_code"]
-    long_names = mentions.where(F.col("taxonomy_code").isNotNull() & (F.length("name") >= MIN_TYPO_LENGTH))
-    spellings = materialize(long_names.groupBy(*peers, "name").agg(F.min("npi").alias("npi")))
-    misspelt = similar_names(spellings, peers, max_edits=1, carry="npi").selectExpr("npi_a AS a", "npi_b AS b")
-    return union_all([equal, misspelt, _link_replacements(versions)]).where("a != b").distinct()
 
+def _link_equal_names(mentions: DataFrame) -> DataFrame:
+    key = ["contact", "name"]
+    shared = _in_mixed_groups(mentions, key, varying="npi")
+    lowest = shared.groupBy(*key).agg(F.min("npi").alias("b"))
+    return lookup_join(shared, lowest, key, spread_by=["npi"]).selectExpr("npi AS a", "b")
 
-def _link_equals(mentions: DataFrame, key: Sequence[str]) -> DataFrame:
-    groups = mentions.groupBy(*key).agg(F.min("npi").alias("b"), F.max("npi").alias("last")).where("b != last")
-    return lookup_join(mentions, groups, key, spread_by=["npi"]).selectExpr("npi AS a", "b")
+
+def _link_typos(mentions: DataFrame) -> DataFrame:
+    long_names = mentions.where(F.col("taxonomy_code").isNotNull() & (F.length("name") >= MIN_TYPO_LENGTH))
+    colleagues = _in_mixed_groups(long_names, ["contact", "taxonomy_code"], varying="name")
+    spellings = materialize(colleagues.groupBy("group", "name").agg(F.min("npi").alias("npi")))
+    return similar_names(spellings, ["group"], max_edits=1, carry="npi").selectExpr("npi_a AS a", "npi_b AS b")
 
 
 def _link_replacements(versions: DataFrame) -> DataFrame:
-    # An npi has at most one version per weekly file, which bounds these sets.
-    ids = versions.groupBy("npi").agg(F.collect_set("name").alias("names"), F.collect_set("successor").alias("next"))
-    replaced = ids.selectExpr("npi AS a", "names AS old_names", "explode(next) AS b")
-    pairs = replaced.join(versions.selectExpr("npi AS b", "name"), "b")
-    return pairs.where("size(old_names) = 0 OR array_contains(old_names, name)").select("a", "b")
+    replaced = versions.where("successor IS NOT NULL").selectExpr("npi", "successor AS b").distinct()
+    # An npi has at most one version per weekly file, which bounds its set of names.
+    named = replaced.join(versions, "npi").groupBy("npi", "b").agg(F.collect_set("name").alias("old_names"))
+    pairs = named.join(versions.selectExpr("npi AS b", "name"), "b")
+    return pairs.where("size(old_names) = 0 OR array_contains(old_names, name)").selectExpr("npi AS a", "b")
 
 
-def resolve_entities(extract: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(npi, entity)`` for every id, and one best record per ``entity``.
+def best_records(versions: DataFrame, entity: str) -> DataFrame:
+    """One record per ``entity``, in which each field comes from the newest version that has it.
 
-    ``entity_id`` is the entity's lowest npi. Each field of the best record comes from the newest version
-    that has it, preferring ids that have not been replaced; ``best_npi`` is that of the newest of all.
+    Ids that have not been replaced come first. ``best_npi`` is that of the leading version.
     """
-    versions = materialize(record_versions(extract, updates))
-    components = connected_components(identity_links(versions)).withColumnRenamed("node", "npi")
-    assigned = versions.join(components, "npi", "left").withColumn("entity", F.coalesce("component", "npi"))
-
     standing = F.expr("struct(name IS NOT NULL, successor IS NULL, file_date, updated_on, npi)")
-    entities = assigned.groupBy("entity").agg(
-        F.min("npi").alias("entity_id"),
-        F.count_distinct("npi").alias("linked_npis"),
+    return versions.groupBy(entity).agg(
         F.max_by("npi", standing).alias("best_npi"),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), standing)).alias(name) for name in BEST_FIELDS),
     )
-    return assigned.select("npi", "entity").distinct(), entities
+
+
+def resolve_entities(extract: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every npi with its entity's lowest npi as ``entity_id``, its number of ``linked_npis`` and its best record."""
+    versions = materialize(record_versions(extract, updates))
+    members = materialize(connected_components(identity_links(versions)).withColumnRenamed("node", "npi"))
+
+    alone = best_records(versions.join(members, "npi", "left_anti"), "npi")
+    sizes = members.groupBy("component").agg(F.min("npi").alias("entity_id"), F.count("*").alias("linked_npis"))
+    entities = sizes.join(best_records(versions.join(members, "npi"), "component"), "component")
+    linked = lookup_join(members, entities, ["component"], spread_by=["npi"]).drop("component")
+    return linked.unionByName(alone.selectExpr("*", "npi AS entity_id", "1 AS linked_npis"))

@@ -114,14 +114,6 @@ class Geography:
         per_county = self.locate(records).groupBy("county_fips").agg(F.count("*").alias("providers"))
         return self.counties().join(per_county, "county_fips", "left").fillna(0, ["providers"])
 
-    def neighbours(self) -> DataFrame:
-        """The pairs ``(a, b)`` of assignable counties that share a ZIP, both ways round."""
-        zips = self.candidates().groupBy("zip").agg(F.sort_array(F.collect_set("county_fips")).alias("counties"))
-        # A ZIP touches a handful of counties, and many ZIPs along one border touch the same ones.
-        borders = zips.where("size(counties) > 1").select("counties").distinct()
-        sides = borders.selectExpr("counties", "explode(counties) AS a")
-        return sides.selectExpr("a", "explode(array_remove(counties, a)) AS b").distinct()
-
     def coverage(self) -> DataFrame:
         """What each of the three tables holds of every ``county_fips`` that any of them mentions."""
         mentions = [

@@ -42,20 +42,22 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
-def extend_routes(routes: pa.Table, edges: pa.Table) -> pa.Table:
-    """Follow one region's edges from its known routes; the best ``(hops, source)`` per ``node`` and ``kind``."""
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        neighbours[a].append(b)
+def extend_routes(routes: pa.Table, links: pa.Table) -> pa.Table:
+    """Follow one region's links from its known routes; the best ``(hops, source)`` per ``node`` and ``kind``."""
+    links_of, nodes_of = defaultdict(set), defaultdict(list)
+    for link, node in zip(links["link"].to_pylist(), links["node"].to_pylist()):
+        links_of[node].add(link)
+        nodes_of[link].append(node)
     names = ["hops", "source", "node", "kind", "region"]
     queue = sorted(zip(*(routes[name].to_pylist() for name in names)))
-    best = {}
+    best, followed = {}, defaultdict(set)
     while queue:
         route = hops, source, node, kind, region = heapq.heappop(queue)
-        if (node, kind) not in best:
-            best[node, kind] = route
-            for neighbour in neighbours[node]:
-                if (neighbour, kind) not in best:
-                    heapq.heappush(queue, (hops + 1, source, neighbour, kind, region))
+        if (node, kind) in best:
+            continue
+        best[node, kind] = route
+        for neighbour in {other for link in links_of[node] - followed[kind] for other in nodes_of[link]}:
+            heapq.heappush(queue, (hops + 1, source, neighbour, kind, region))
+        followed[kind] |= links_of[node]
     schema = routes.select(names).schema
     return pa.table(list(zip(*best.values())), schema=schema) if best else schema.empty_table()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators import graph_kernels
 from careatlas.operators.joins import lookup_join
+from careatlas.operators.rows import on_all_cores
 from careatlas.storage.scratch import materialize
 
 # The kernels travel with their tasks, so executors need not have this package installed.
@@ -85,19 +86,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return chains.selectExpr("node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, region_of: Callable[[str], Column]) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame, region_of: Callable[[str], Column]) -> DataFrame:
     """The fewest ``hops`` from a ``source`` of each ``kind`` to each ``node``; the lowest source wins a tie.
 
-    ``edges`` are directed pairs ``(a, b)`` and ``sources`` are ``(node, kind)``. ``region_of`` divides the
-    nodes into regions that each fit a task. A region is searched to its full depth at once, so another
-    pass is needed only while some route improves by crossing a border. Unreachable nodes have no row.
+    Rows ``(link, node)`` put all nodes of a link one hop apart, and ``sources`` are ``(node, kind)``.
+    ``region_of`` divides the nodes into regions that each fit a task. A region is searched to its full depth
+    at once, so another pass is needed only while some route improves by crossing a border. Unreachable nodes
+    have no row.
     """
-    edges = materialize(edges.select(region_of("a").alias("region"), "a", "b"))
+    same_link = Window.partitionBy("link")
+    reach = {"nodes": F.count("*").over(same_link), "regions": F.collect_set(region_of("node")).over(same_link)}
+    links = links.withColumns(reach).where("nodes > 1")
+    links = materialize(links.select(F.explode("regions").alias("region"), "link", "node"))
     routes = sources.selectExpr("0 AS hops", "node AS source", "node", "kind")
     while True:
         known = routes.select("hops", "source", "node", "kind", region_of("node").alias("region"))
-        regions = known.groupBy("region").cogroup(edges.groupBy("region"))
-        found = regions.applyInArrow(graph_kernels.extend_routes, known.schema)
+        by_region = [on_all_cores(side, "region").groupBy("region") for side in (known, links)]
+        found = by_region[0].cogroup(by_region[1]).applyInArrow(graph_kernels.extend_routes, known.schema)
         crossed = (F.col("region") != region_of("node")).alias("crossed")
         best = found.groupBy("node", "kind").agg(F.min(F.struct("hops", "source", crossed)).alias("best"))
         routes = materialize(best.select("node", "kind", "best.*"))

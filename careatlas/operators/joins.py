@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.rows import input_bytes
+from careatlas.storage.scratch import materialize
 
 # A side is broadcast only if all the files it is derived from are no larger than this together.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -70,6 +71,7 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     """An inner join for keys that may be hot on both sides: each slice of one meets each slice of the other."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on))
+    left, right = materialize(left), materialize(right)
     hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
     left_columns, right_columns = left.columns, right.columns
     left, right = _slice(left, right, hot_left, on, left_columns, "_left_slice")

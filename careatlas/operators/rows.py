@@ -37,8 +37,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column so that later filters read it instead of computing it again.
 
-    The optimizer copies a projected expression into every filter that it pushes past the projection.
-    It does not push filters past the generator that produces their input.
+    The optimizer copies a projected expression into every filter that it pushes past the projection,
+    including the null check of a join key. That repeats the work and can make the generated method too long
+    for the JVM to compile. Filters are not pushed past the generator that produces their input.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,19 @@ class InvalidInput(ValueError):
     """An input cannot be used as delivered."""
 
 
-def clean_column_names(table: DataFrame) -> DataFrame:
-    """Rename every column to its clean name. Names that would collide are refused."""
-    names = [clean_name(name) for name in table.columns]
+def clean_names(raw_names: Sequence[str]) -> list[str]:
+    """The clean form of each column name. Names that would collide are refused."""
+    names = [clean_name(name) for name in raw_names]
     uses = Counter(names)
-    clashing = [raw for raw, name in zip(table.columns, names) if uses[name] > 1]
+    clashing = [raw for raw, name in zip(raw_names, names) if uses[name] > 1]
     if clashing:
         raise InvalidInput(f"Column names collide once cleaned: {clashing}")
-    return table.toDF(*names)
+    return names
+
+
+def clean_column_names(table: DataFrame) -> DataFrame:
+    """The table with every column under its clean name."""
+    return table.toDF(*clean_names(table.columns))
 
 
 def normalize_types(table: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from careatlas.functions.provider import entity_name, entity_type, practice_addr
 from careatlas.functions.text import empty_to_null
 from careatlas.operators.geography import CountyRule, Geography
 from careatlas.operators.joins import lookup_join
+from careatlas.operators.rows import computed_once
 from careatlas.operators.schema import require_columns
 
 SUMMARY_INPUTS = (C.NPI, C.ENTITY_TYPE_CODE, C.LEGAL_NAME, *C.PERSON_NAME_PARTS, *C.ADDRESS_PARTS, *C.SLOT_COLUMNS)
@@ -33,18 +34,18 @@ def with_specialty(records: DataFrame, taxonomy: DataFrame, how: str = "inner")
 
     An inner join leaves out records whose primary code is missing or unknown; a left join keeps them.
     """
-    return describe_codes(records.withColumn("taxonomy_code", primary_code()), taxonomy, how)
+    return describe_codes(computed_once(records, "taxonomy_code", primary_code()), taxonomy, how)
 
 
 def summary_fields(registry: DataFrame, *keep: str) -> DataFrame:
     """The part of the summary that a record yields by itself, and the ``keep`` columns."""
     require_columns(registry, SUMMARY_INPUTS, "The registry")
-    return registry.where(F.col(C.NPI).isNotNull()).select(
+    return computed_once(registry.where(F.col(C.NPI).isNotNull()), "taxonomy_code", primary_code()).select(
         C.NPI,
         entity_type().alias("entity_type"),
         entity_name().alias("entity_name"),
         practice_address().alias("practice_address"),
-        empty_to_null(primary_code()).alias("taxonomy_code"),
+        empty_to_null("taxonomy_code").alias("taxonomy_code"),
         practice_zip().alias("zip_code"),
         *keep,
     )

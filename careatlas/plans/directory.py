@@ -71,10 +71,11 @@ def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     flagged = flag_deactivated(current, data.read("deactivations"))
     registry = store(flagged, output_folder(spark, out_dir, "current_registry"))
     located = data.geography().locate(with_specialty(registry, data.read("taxonomy_codes")))
-    directory = located.select(
+    entries = located.select(
         "npi", "taxonomy_code", "classification", "zip_code", "county_fips", "county_name", "is_active", "file_date"
     )
-    export_csv(directory, output_folder(spark, out_dir, "county_directory"))
+    directory = store(entries, output_folder(spark, out_dir, "county_directory"))
+    export_csv(directory, output_folder(spark, out_dir, "county_directory_csv"))
     return directory
 
 

@@ -32,10 +32,12 @@ def approx_county_distinct_sites(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_record_age_quantiles(spark: SparkSession, data_dir: str, extract_date: str = "2025-04-13") -> DataFrame:
-    """How many days old the records of each specialty grouping were on the day of the extract."""
+    """How many days old the records of each specialty grouping were on the day of the extract.
+
+    A histogram by day is no larger than a quantile sketch would be, and its quantiles are exact.
+    """
     data = DataFolder(spark, data_dir)
     providers = with_specialty(data.read("providers"), data.read("taxonomy_codes"), "left")
-    # Many records share a day, so each day is parsed once and enters the sketch with its frequency.
     days = providers.groupBy("grouping", C.LAST_UPDATE_DATE).agg(F.count("*").alias("records"))
     ages = days.withColumn("age", F.datediff(F.lit(extract_date).cast("date"), as_date(C.LAST_UPDATE_DATE)))
     ranked = ages.where("age IS NOT NULL").selectExpr(

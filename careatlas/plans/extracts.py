@@ -78,21 +78,19 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     names = sorted(REGISTRY_COLUMNS)
-    lines = ParsedExtracts(data.read("extract_lines"), names).values()
+    lines = ParsedExtracts(data.read("extract_lines"), names).values(keep_empty=True)
     delivered = lines.withColumn("npi", F.col("values")[names.index("npi")]).where("npi != ''")
-    stored = data.read("providers").withColumn("is_known", F.lit(True))
-    differing = ", ".join(
-        f"if(values[{place}] != coalesce({name}, ''), '{name}', NULL)" for place, name in enumerate(names)
-    )
+    registry = data.read("providers").selectExpr("npi", f"array({', '.join(names)}) AS stored")
+    differing = F.filter(F.lit(names), lambda _, place: F.get("values", place) != F.concat_ws("", F.get("stored", place)))
     # Both sides are plain shuffles, so adaptive execution splits an npi that fills a delivery.
-    compared = delivered.join(stored, "npi", "left").withColumn(
-        "changed_columns", F.expr(f"if(is_known, concat_ws(',', {differing}), NULL)")
+    compared = delivered.join(registry, "npi", "left").withColumn(
+        "changed_columns", F.when(F.col("stored").isNotNull(), F.array_join(differing, ","))
     )
     return compared.selectExpr(
         "file_name",
         "line_no",
         "npi",
-        "CASE WHEN is_known IS NULL THEN 'new' WHEN changed_columns = '' THEN 'same' ELSE 'changed' END AS status",
+        "CASE WHEN stored IS NULL THEN 'new' WHEN changed_columns = '' THEN 'same' ELSE 'changed' END AS status",
         "nullif(changed_columns, '') AS changed_columns",
     )
 

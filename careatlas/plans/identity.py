@@ -21,7 +21,7 @@ def duplicate_person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = DataFolder(spark, data_dir).read("providers")
     compared = {"first_name": folded(C.FIRST_NAME), "last_name": folded(C.LAST_NAME), "zip_code": practice_zip()}
     key = list(compared)
-    persons = providers.where(entity_kind() == PERSON).withColumns(compared).select("npi", *key)
+    persons = materialize(providers.where(entity_kind() == PERSON).withColumns(compared).select("npi", *key))
     groups = persons.groupBy(*key).agg(F.min("npi").alias("group_npi"), F.count("*").alias("group_size"))
     members = lookup_join(persons, groups.where("group_size > 1"), key, spread_by=["npi"])
     return members.select("npi", "group_npi", "group_size", *key)
@@ -41,7 +41,7 @@ def replacement_npi_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = DataFolder(spark, data_dir).read("providers")
     links = providers.where(F.col(C.REPLACEMENT_NPI) != "").select(C.NPI, C.REPLACEMENT_NPI).toDF("node", "target")
     known = providers.selectExpr("npi AS target", "true AS is_known")
-    ends = follow_chains(links).join(known, "target", "left")
+    ends = lookup_join(follow_chains(links), known, ["target"], "left", spread_by=["node"])
     status = "CASE WHEN target IS NULL THEN 'cycle' WHEN is_known THEN 'resolved' ELSE 'unknown_target' END"
     return ends.selectExpr("node AS npi", f"{status} AS status", "target AS final_npi", "int(hops) AS hops")
 
@@ -52,5 +52,4 @@ def provider_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows whose ``npi`` is the ``best_npi`` form a directory with every entity exactly once.
     """
     data = DataFolder(spark, data_dir)
-    members, entities = resolve_entities(data.read("providers"), data.read("provider_updates"))
-    return lookup_join(members, entities, ["entity"], spread_by=["npi"]).drop("entity")
+    return resolve_entities(data.read("providers"), data.read("provider_updates"))

@@ -17,7 +17,6 @@ from careatlas.models.regression import least_squares
 from careatlas.models.risk import score_risk
 from careatlas.operators.changes import DAYS_BETWEEN_FILES, county_moves, flag_deactivated
 from careatlas.operators.geography import MEASURES, typed_measures
-from careatlas.operators.rows import on_all_cores
 from careatlas.operators.summary import with_specialty
 from careatlas.sources.dataset import DataFolder
 from careatlas.storage.scratch import materialize
@@ -30,8 +29,7 @@ def _persons_and_facilities(data: DataFolder) -> DataFrame:
 def primary_grouping_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's likeliest specialty grouping, so that those without a usable code can still be counted."""
     data = DataFolder(spark, data_dir)
-    providers = with_specialty(_persons_and_facilities(data), data.read("taxonomy_codes"), "left")
-    return predict_groupings(on_all_cores(providers, "npi").withColumnRenamed("grouping", "known_grouping"))
+    return predict_groupings(_persons_and_facilities(data), data.read("taxonomy_codes"))
 
 
 def deactivation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

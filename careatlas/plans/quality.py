@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careatlas import columns as C
 from careatlas.functions.npi import npi_defect
-from careatlas.functions.provider import count_slots, practice_zip, primary_code, primary_slot
+from careatlas.functions.provider import practice_zip, primary_code, primary_slot, slot_array, specialty_codes
 from careatlas.functions.text import empty_to_null, folded
 from careatlas.operators.joins import grid_join, lookup_join
 from careatlas.operators.profiling import profile_columns
@@ -37,21 +37,25 @@ def npi_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_switch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which slot decides each provider's primary specialty, and whether that choice is missing or contested."""
     providers = DataFolder(spark, data_dir).read("providers")
-    decided = providers.withColumns({"primary_slot": primary_slot(), "taxonomy_code": empty_to_null(primary_code())})
-    rivals = count_slots("{switch} = 'Y' AND {code} != '' AND {code} != taxonomy_code")
-    status = (
-        F.when(F.col("primary_slot").isNull(), "none")
-        .when(F.col("taxonomy_code").isNull(), "code_missing")
-        .when(rivals > 0, "conflict")
-        .otherwise("ok")
+    marked_codes = F.array_compact(slot_array("if({switch} = 'Y', coalesce({code}, ''), NULL)"))
+    marked = providers.select(
+        "npi",
+        F.size(specialty_codes()).alias("filled_slots"),
+        primary_slot().alias("primary_slot"),
+        marked_codes.alias("marked"),
     )
-    return decided.select(
+    status = """
+        CASE WHEN primary_slot IS NULL THEN 'none'
+             WHEN marked[0] = '' THEN 'code_missing'
+             WHEN size(array_except(marked, array(''))) > 1 THEN 'conflict'
+             ELSE 'ok' END AS status"""
+    return marked.selectExpr(
         "npi",
-        count_slots("{code} != ''").alias("filled_slots"),
-        count_slots("{switch} = 'Y'").alias("primary_switches"),
+        "filled_slots",
+        "size(marked) AS primary_switches",
         "primary_slot",
-        "taxonomy_code",
-        status.alias("status"),
+        "nullif(get(marked, 0), '') AS taxonomy_code",
+        status,
     )
 
 
@@ -102,7 +106,8 @@ def repeated_key_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed records, and their number, that joining type, name, address and specialty on a repeated npi yields.
 
     An npi with k rows joins to k to the fourth power. Counting each field's values first and multiplying
-    the counts gives that number without producing the rows.
+    the counts gives that number without producing the rows. ``copies`` is null where it exceeds a bigint,
+    which takes an npi with over 55,000 rows.
     """
     updates = DataFolder(spark, data_dir).read("provider_updates")
     records = updates.select(
@@ -111,5 +116,5 @@ def repeated_key_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = records.columns[1:]
     variants = (records.groupBy("npi", field).agg(F.count("*").alias(f"{field}_rows")) for field in fields)
     mixed = reduce(lambda left, right: grid_join(left, right, ["npi"]), variants)
-    copies = " * ".join(f"{field}_rows" for field in fields)
-    return mixed.selectExpr("npi", *fields, f"{copies} AS copies")
+    copies = reduce(F.try_multiply, (f"{field}_rows" for field in fields))
+    return mixed.select("npi", *fields, copies.alias("copies"))

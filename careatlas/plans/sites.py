@@ -80,7 +80,7 @@ def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     providers = DataFolder(spark, data_dir).read("providers")
     contacts = providers.select("npi", site_key().alias("site"), practice_phone().alias("phone"))
-    place = "coalesce('site ' || site, 'phone ' || phone, 'npi ' || npi) AS place"
+    place = "coalesce(site || ' site', phone || ' phone', npi || ' npi') AS place"
     members = materialize(contacts.selectExpr("npi", place, "phone"))
 
     callable_members = members.where("phone IS NOT NULL")
@@ -94,6 +94,6 @@ def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = members.groupBy("network").agg(
         F.min("npi").alias("network_npi"),
         F.count("*").alias("network_size"),
-        F.expr("count(DISTINCT if(startswith(place, 'site '), place, NULL)) AS network_sites"),
+        F.expr("count(DISTINCT if(endswith(place, ' site'), place, NULL)) AS network_sites"),
     )
     return lookup_join(members, networks, ["network"], spread_by=["npi"]).drop("network", "place")

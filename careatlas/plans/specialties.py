@@ -16,7 +16,7 @@ def taxonomy_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     providers = DataFolder(spark, data_dir).read("providers")
     # A provider has at most fifteen codes. With an empty code put before them, one pass counts everything:
     # the pair ('', code) counts a code's holders, and ('', '') the providers that hold any.
-    held = providers.select(F.array_prepend(specialty_codes(), "").alias("codes"))
+    held = providers.select(F.array_prepend(F.sort_array(F.array_distinct(specialty_codes())), "").alias("codes"))
     firsts = held.selectExpr("codes", "posexplode(slice(codes, 1, size(codes) - 1)) AS (place, code_a)")
     pairs = firsts.selectExpr("code_a", "explode(if(place = 0, codes, slice(codes, place + 2, size(codes)))) AS code_b")
     counts = materialize(pairs.groupBy("code_a", "code_b").agg(F.count("*").alias("providers_both")))

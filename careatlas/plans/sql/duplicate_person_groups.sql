@@ -1,5 +1,7 @@
+-- In Unicode the upper case of ß is SS, which DuckDB has to be told.
 WITH persons AS (
-    SELECT npi, upper(trim(first_name, ' ')) AS first_name, upper(trim(last_name, ' ')) AS last_name, zip_code
+    SELECT npi, upper(replace(trim(first_name, ' '), 'ß', 'SS')) AS first_name,
+        upper(replace(trim(last_name, ' '), 'ß', 'SS')) AS last_name, zip_code
     FROM registry WHERE kind = 1
 )
 SELECT npi, min(npi) OVER namesakes AS group_npi, count(*) OVER namesakes AS group_size, first_name, last_name, zip_code

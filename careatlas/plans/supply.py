@@ -140,7 +140,8 @@ def county_hops_to_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     offers = _specialists(data).selectExpr("county_fips AS node", "grouping AS kind").distinct()
-    routes = nearest_sources(data.geography().neighbours(), offers, region_of=state_of)
+    zips = data.geography().candidates().selectExpr("zip AS link", "county_fips AS node")
+    routes = nearest_sources(zips, offers, region_of=state_of)
     nearest = routes.selectExpr("node AS county_fips", "kind AS grouping", "hops", "source AS nearest_county")
     grid = _county_grouping_grid(data).select("county_fips", "grouping")
     return grid.join(nearest, ["county_fips", "grouping"], "left")

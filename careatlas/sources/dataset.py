@@ -1,4 +1,8 @@
-"""The data folder that the jobs read: ten Parquet tables, each a file or folder named ``<table>.parquet``."""
+"""The data folder that the jobs read.
+
+Each of its ten tables is either one that ``load_sources`` has made under that name, or else a Parquet file
+or folder named ``<table>.parquet``. A job needs only the tables it uses.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from careatlas.columns import REGISTRY_COLUMNS
 from careatlas.operators.geography import MEASURES, POPULATION, RATIOS, Geography
 from careatlas.operators.schema import InvalidInput
 from careatlas.storage.paths import child, list_names
+from careatlas.storage.table import Table
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -53,16 +58,19 @@ class DataFolder:
     folder: str
 
     def path(self, table: str) -> str:
-        """Where a table lies."""
+        """Where a table lies as plain Parquet."""
         return child(self.folder, f"{table}.parquet")
 
+    def _paths(self, table: str) -> list[str]:
+        return list(Table(self.spark, child(self.folder, table)).loads().values()) or [self.path(table)]
+
     def read(self, table: str) -> DataFrame:
         """A table's declared columns. No Spark job is needed to open it."""
-        return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
+        return self.spark.read.schema(declared_schema(table)).parquet(*self._paths(table))
 
     def read_as_stored(self, table: str) -> DataFrame:
         """A table by its own schema, for jobs that carry or check every column it has."""
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(*self._paths(table))
 
     def geography(self) -> Geography:
         """The three tables that place a ZIP in a county."""
@@ -72,7 +80,7 @@ class DataFolder:
         """Refuse a folder in which a table lacks a declared column, which :meth:`read` would fill with nulls."""
         present = set(list_names(self.spark, self.folder))
         for table, declared in TABLES.items():
-            if f"{table}.parquet" in present:
+            if present & {table, f"{table}.parquet"}:
                 missing = sorted(set(declared.items()) - set(self.read_as_stored(table).dtypes))
                 if missing:
-                    raise InvalidInput(f"{self.path(table)} lacks the columns {missing}")
+                    raise InvalidInput(f"{table} in {self.folder} lacks the columns {missing}")

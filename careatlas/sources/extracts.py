@@ -73,18 +73,21 @@ class ParsedExtracts:
         fields = F.when(F.col("width").isNotNull(), csv_fields("line"))
         self._lines = computed_once(body, "fields", fields).withColumn("reason", F.expr(reason))
 
-    def values(self) -> DataFrame:
+    def values(self, keep_empty: bool = False) -> DataFrame:
         """The good lines with their ``values`` in the order of ``columns``.
 
-        An empty field is ``''``; a column that the file lacks is null.
+        A column that the file lacks is null. So is an empty field, unless ``keep_empty`` tells them apart.
         """
-        values = F.expr(f"transform(places, place -> {csv_value('get(fields, place)')})")
+        value = csv_value("get(fields, place)")
+        values = F.expr(f"transform(places, place -> {value})")
+        if not keep_empty:
+            values = F.transform(values, lambda text: F.when(text != "", text))
         good = computed_once(self._lines.where("reason IS NULL"), "values", values)
         return good.select("file_name", "line_no", "values")
 
     def records(self) -> DataFrame:
         """The good lines as an all-text table, in which empty fields and absent columns are null."""
-        cells = (f"nullif(values[{index}], '') AS {quoted(name)}" for index, name in enumerate(self.columns))
+        cells = (f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(self.columns))
         return self.values().selectExpr("file_name", "line_no", *cells)
 
     def rejects(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.changes import VERSION, record_steps
+from careatlas.operators.changes import VERSION, record_steps, updates_of
 from careatlas.operators.geography import Geography
 from careatlas.operators.rows import totals, union_all
 from careatlas.storage.paths import child
@@ -33,7 +33,7 @@ class CountyLedger:
         placed = self._geography.locate(updates, "left").select("npi", *VERSION, "county_fips")
         arrived = self._placements.write_unseen(placed, ["update_id"], step)
         if earlier := self._placements.others(step):
-            booked = self._placements.read(earlier).join(arrived.select("npi").distinct(), "npi", "left_semi")
+            booked = updates_of(self._placements.read(earlier), arrived)
             parts = [self._bookings.read_latest(), self._moves(booked, -1), self._moves(booked.unionByName(arrived))]
         else:
             parts = [self._origins.selectExpr("county_fips", "1 AS entered"), self._moves(arrived)]

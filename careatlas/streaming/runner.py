@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from careatlas.sources.dataset import DataFolder, declared_schema
-from careatlas.storage.paths import child, is_file
+from careatlas.storage.paths import child, is_file, list_names
+
+CHECKPOINT = "checkpoint"
 
 # A backlog is worked off in batches of this size, which bounds the work that a stop can waste.
 BATCH_BYTES = 256 * 1024**3
@@ -27,6 +29,9 @@ def arrivals(data: DataFolder, table: str) -> DataFrame:
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], object]) -> None:
     """Hand each new batch to ``handle`` with a load name, which is the same again if the batch is replayed."""
     _catch_up(stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}")), folder)
+    if list_names(stream.sparkSession, folder) == [CHECKPOINT]:
+        # Nothing has ever arrived. An empty batch creates the job's tables, so that they can be read.
+        handle(stream.sparkSession.createDataFrame([], stream.schema), "opening")
 
 
 def append_to_folder(stream: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +42,7 @@ def append_to_folder(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:
-    query = writer.option("checkpointLocation", child(folder, "checkpoint")).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", child(folder, CHECKPOINT)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careatlas import columns as C
 from careatlas.functions.provider import practice_zip, primary_code
 from careatlas.functions.text import empty_to_null, folded
-from careatlas.operators.changes import DAYS_BETWEEN_FILES, VERSION
+from careatlas.operators.changes import DAYS_BETWEEN_FILES, VERSION, updates_of
 from careatlas.operators.moves import zip_moves
 from careatlas.operators.rows import first_per_key, totals
 from careatlas.operators.summary import describe_codes
@@ -94,7 +94,7 @@ def stream_provider_zip_moves(spark: SparkSession, data_dir: str, out_dir: str |
     def retrace(batch: DataFrame, name: str) -> None:
         history = entries.write_unseen(batch, ["update_id"], name)
         if earlier := entries.others(name):
-            history = entries.read().join(history.select("npi").distinct(), "npi", "left_semi")
+            history = updates_of(entries.read(), history)
         tracks.write(zip_moves(origins, history).withColumn("revision", F.lit(len(earlier))), name)
 
     updates = arrivals(data, "provider_updates").select("npi", *VERSION, practice_zip().alias("zip_code"))
