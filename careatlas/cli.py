@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from careatlas import catalog
 from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
 from careatlas.plans.full_run import RegistrySources, run_registry
+from careatlas.plans.landing import land_deactivations, land_extracts, land_weekly_file
 from careatlas.plans.loading import load_crosswalk, load_sources
+from careatlas.plans.views import register_views
 from careatlas.session import build_session
 from careatlas.sources.dataset import DataFolder
-from careatlas.sources.extracts import read_lines
 from careatlas.sources.files import Source
 from careatlas.storage.paths import child
 from careatlas.storage.results import export_csv, store
 
+log = logging.getLogger(__name__)
+
 RESULT_WRITERS = {"parquet": store, "csv": export_csv}
 SOURCE_HELP = "a path, or NAME=PATH for a file that goes by another name or is the saved answer of a URL"
 
@@ -38,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("careatlas", description="County-level directories from a provider registry.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, handle: object) -> argparse.ArgumentParser:
+    def add(name: str, handle: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handle.__doc__, description=handle.__doc__)
         command.set_defaults(handle=handle)
         return command
@@ -58,9 +62,20 @@ def _parser() -> argparse.ArgumentParser:
     crosswalk.add_argument("sheet", metavar="SOURCE", help=SOURCE_HELP)
     crosswalk.add_argument("--out", required=True, help="folder for the table")
 
-    land = add("land-extracts", _land_extracts)
-    land.add_argument("folder", help="folder of delivered registry CSV files")
-    land.add_argument("--data", required=True, help="the data folder")
+    sql = add("sql", _sql)
+    sql.add_argument("statement", help='Spark SQL; "SHOW VIEWS" lists what there is')
+    sql.add_argument("--tables", required=True, help="folder of the loaded tables")
+    sql.add_argument("--out", help="folder for the result as CSV; without it, a preview is shown")
+
+    extracts = add("land-extracts", _land_extracts)
+    extracts.add_argument("folder", help="folder of delivered registry CSV files")
+    week = add("land-week", _land_week)
+    week.add_argument("file", help="the weekly CSV file")
+    week.add_argument("--date", required=True, type=date.fromisoformat, help="its date as YYYY-MM-DD")
+    notices = add("land-deactivations", _land_deactivations)
+    notices.add_argument("source", metavar="SOURCE", help="a list with the columns NPI and Deactivation Date")
+    for landing in (extracts, week, notices):
+        landing.add_argument("--data", required=True, help="the data folder")
 
     add("list", _list)
 
@@ -95,10 +110,32 @@ def _load_crosswalk(command: argparse.Namespace) -> None:
     load_crosswalk(build_session(), _source(command.sheet), command.out)
 
 
+def _sql(command: argparse.Namespace) -> None:
+    """Query the loaded tables and their summaries."""
+    spark = build_session()
+    register_views(spark, command.tables)
+    result = spark.sql(command.statement)
+    if command.out:
+        export_csv(result, command.out)
+    else:
+        result.show(truncate=40)
+
+
 def _land_extracts(command: argparse.Namespace) -> None:
     """Store a folder of registry CSV files as the data folder's extract_lines."""
-    data = DataFolder(build_session(), command.data)
-    store(read_lines(data.spark, command.folder), data.path("extract_lines"))
+    land_extracts(DataFolder(build_session(), command.data), command.folder)
+
+
+def _land_week(command: argparse.Namespace) -> None:
+    """Add a weekly update file to the data folder."""
+    rejects = land_weekly_file(DataFolder(build_session(), command.data), command.file, command.date)
+    for reason, lines in rejects.groupBy("reason").count().collect():
+        log.warning("Set aside %d lines of %s: %s", lines, command.file, reason)
+
+
+def _land_deactivations(command: argparse.Namespace) -> None:
+    """Add the new notices of a deactivation list to the data folder."""
+    land_deactivations(DataFolder(build_session(), command.data), _source(command.source))
 
 
 def _list(_: argparse.Namespace) -> None:

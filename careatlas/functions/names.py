@@ -6,23 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
-from careatlas.functions.text import unaccented, without
+from careatlas.functions.provider import FACILITY, PERSON, entity_kind
+from careatlas.functions.text import empty_to_null, unaccented, without
 
 # Endings that give a company's legal form and are often left off or changed.
-LEGAL_FORMS = ("CO", "COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LLP", "LTD", "PA", "PC", "PLLC")
+LEGAL_FORMS = ("COMPANY", "CORP", "CORPORATION", "INC", "INCORPORATED", "LLC", "LLP", "LTD", "PA", "PC", "PLLC")
 
 
-def _words(name: Column | str) -> Column:
-    return F.trim(F.regexp_replace(without(unaccented(name), ".'"), r"[^\p{L}\p{N}]++", " "))
+def identifying_name() -> Column:
+    """A person's first and last name if both are there, or a facility's name, as written."""
+    first, last, legal, other = (
+        empty_to_null(F.trim(name)) for name in (C.FIRST_NAME, C.LAST_NAME, C.LEGAL_NAME, C.OTHER_NAME)
+    )
+    kind = entity_kind()
+    return F.when(kind == PERSON, F.concat(first, F.lit(" "), last)).when(kind == FACILITY, F.coalesce(legal, other))
 
 
-def person_match_name() -> Column:
-    """First and last name without case, accents or punctuation; null unless both are there."""
-    first, last = (F.nullif(_words(part), F.lit("")) for part in (C.FIRST_NAME, C.LAST_NAME))
-    return F.concat(first, F.lit(" "), last)
-
-
-def facility_match_name() -> Column:
-    """The organization's name without case, accents, punctuation or legal form; null if nothing is left."""
-    name = F.replace(F.coalesce(F.nullif(F.trim(C.LEGAL_NAME), F.lit("")), C.OTHER_NAME), F.lit("&"), F.lit(" AND "))
-    return F.nullif(F.regexp_replace(_words(name), rf" (?:{'|'.join(LEGAL_FORMS)})\z", ""), F.lit(""))
+def match_name(name: Column | str) -> Column:
+    """A name without case, accents, punctuation or a closing legal form; null if nothing is left."""
+    letters = F.replace(without(unaccented(name), ".'"), F.lit("&"), F.lit(" AND "))
+    words = F.trim(F.regexp_replace(letters, r"[^\p{L}\p{N}]++", " "))
+    return empty_to_null(F.regexp_replace(words, rf" (?:{'|'.join(LEGAL_FORMS)})\z", ""))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from careatlas import columns as C
 from careatlas.functions.text import as_date
-from careatlas.operators.changes import apply_updates, flag_deactivated
 from careatlas.operators.geography import Geography
 from careatlas.operators.rows import totals, union_all
 
@@ -31,11 +30,10 @@ CREDIBLE_PROVIDER_YEARS = 300.0
 INTERVAL_WIDTH = 1.645
 
 
-def careers(extract: DataFrame, updates: DataFrame, notices: DataFrame, geography: Geography) -> DataFrame:
-    """Each provider's present ``county_fips``, the day it ``started`` and the day it ``ended``, if it has."""
-    current = apply_updates(extract.select("npi", C.POSTAL_CODE, C.ENUMERATION_DATE), updates)
-    located = geography.locate(current).select("npi", "county_fips", as_date(C.ENUMERATION_DATE).alias("started"))
-    return flag_deactivated(located.where("started IS NOT NULL"), notices).selectExpr(
+def careers(registry: DataFrame, geography: Geography) -> DataFrame:
+    """Each flagged record's ``county_fips``, the day it ``started`` and the day it ``ended``, if it has."""
+    located = geography.locate(registry).withColumn("started", as_date(C.ENUMERATION_DATE))
+    return located.where("started IS NOT NULL").selectExpr(
         "county_fips", "started", "if(is_active, NULL, greatest(started, deactivation_date)) AS ended"
     )
 

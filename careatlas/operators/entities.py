@@ -19,19 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
-from careatlas.functions.names import facility_match_name, person_match_name
-from careatlas.functions.provider import (
-    FACILITY,
-    PERSON,
-    entity_kind,
-    entity_name,
-    entity_type,
-    practice_phone,
-    primary_code,
-)
+from careatlas.functions.names import identifying_name, match_name
+from careatlas.functions.provider import entity_name, entity_type, practice_phone, primary_code
 from careatlas.functions.text import as_date, empty_to_null
 from careatlas.operators.addresses import standardize_addresses
-from careatlas.operators.changes import unversioned, weekly_records
+from careatlas.operators.changes import VERSION, unversioned, weekly_records
 from careatlas.operators.graphs import connected_components
 from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import on_all_cores, union_all
@@ -46,23 +38,27 @@ BEST_FIELDS = ("entity_type", "entity_name", "practice_address", "phone", "taxon
 
 def record_versions(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """What matching and merging need of each npi's extract row and weekly records."""
-    records = on_all_cores(union_all([unversioned(extract), weekly_records(updates)]), "npi")
-    kind = entity_kind()
     fields = {
         "entity_type": entity_type(),
-        "entity_name": empty_to_null(F.trim(F.regexp_replace(entity_name(use_other_name=True), "  +", " "))),
-        "name": F.when(kind == PERSON, person_match_name()).when(kind == FACILITY, facility_match_name()),
+        "entity_name": entity_name(use_other_name=True),
+        "name": identifying_name(),
         "phone": practice_phone(),
         "taxonomy_code": empty_to_null(primary_code()),
         "successor": empty_to_null(C.REPLACEMENT_NPI),
-        "updated_on": as_date(C.LAST_UPDATE_DATE),
+        "updated_on": F.col(C.LAST_UPDATE_DATE),
     }
-    # Fused with the address parser, these fields would make a method too long for the JVM to compile.
-    described = materialize(records.withColumns(fields).select("npi", "file_date", *fields, *C.ADDRESS_PARTS))
-    versions = standardize_addresses(described, "npi", "file_date", *fields)
-    return versions.selectExpr(
-        "npi", "file_date", *fields, "street_line || ', ' || zip_code AS building", "standard_address AS practice_address"
+    extract, updates = (
+        records.withColumns(fields).select("npi", *VERSION, *fields, *C.ADDRESS_PARTS)
+        for records in (unversioned(extract), updates)
     )
+    cleaned = {
+        "entity_name": empty_to_null(F.trim(F.regexp_replace("entity_name", "  +", " "))),
+        "name": match_name("name"),
+        "updated_on": as_date("updated_on"),
+    }
+    versions = on_all_cores(union_all([extract, weekly_records(updates)]), "npi").withColumns(cleaned)
+    places = ("street_line || ', ' || zip_code AS building", "standard_address AS practice_address")
+    return standardize_addresses(versions, "npi", "file_date", *fields).selectExpr("npi", "file_date", *fields, *places)
 
 
 def identity_links(versions: DataFrame) -> DataFrame:
@@ -103,7 +99,8 @@ def _link_replacements(versions: DataFrame) -> DataFrame:
     replaced = versions.where("successor IS NOT NULL").selectExpr("npi", "successor AS b").distinct()
     # An npi has at most one version per weekly file, which bounds its set of names.
     named = replaced.join(versions, "npi").groupBy("npi", "b").agg(F.collect_set("name").alias("old_names"))
-    pairs = named.join(versions.selectExpr("npi AS b", "name"), "b")
+    successors = versions.selectExpr("npi AS b", "name")
+    pairs = lookup_join(named, successors, ["b"], spread_by=["npi"], skewed_like=replaced)
     return pairs.where("size(old_names) = 0 OR array_contains(old_names, name)").selectExpr("npi AS a", "b")
 
 
@@ -124,6 +121,8 @@ def resolve_entities(extract: DataFrame, updates: DataFrame) -> DataFrame:
     versions = materialize(record_versions(extract, updates))
     members = materialize(connected_components(identity_links(versions)).withColumnRenamed("node", "npi"))
 
+    # With the null check on both, the two joins on npi share one shuffle of the versions.
+    versions = versions.where("npi IS NOT NULL")
     alone = best_records(versions.join(members, "npi", "left_anti"), "npi")
     sizes = members.groupBy("component").agg(F.min("npi").alias("entity_id"), F.count("*").alias("linked_npis"))
     entities = sizes.join(best_records(versions.join(members, "npi"), "component"), "component")

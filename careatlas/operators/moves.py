@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careatlas.operators.rows import totals, union_all
 
 # Updates are numbered as they land. A stretch covers this many consecutive numbers of one file.
-IDS_PER_STRETCH = 1_000_000
+IDS_PER_STRETCH = 50_000
 
 
 def zip_moves(origins: DataFrame, updates: DataFrame) -> DataFrame:

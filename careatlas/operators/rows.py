@@ -44,6 +44,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def within_span_of(name: str, others: DataFrame, low: str, high: str) -> Column:
+    """Whether a number or date column lies between the least ``low`` and greatest ``high`` of ``others``.
+
+    The bounds, given as SQL, are fetched at once and become literals. As a filter this therefore reaches
+    the Parquet scan, which skips the files of other periods unread.
+    """
+    start, end = others.selectExpr(f"min({low})", f"max({high})").first()
+    return F.col(name).between(start, end)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,5 +70,6 @@ def summary_with_county(
     summary: DataFrame, geography: Geography, rule: CountyRule = CountyRule.POPULATION
 ) -> DataFrame:
     """The summary rows that have a county, with that county's name."""
-    located = geography.join_on_zip(summary, rule=rule)
-    return located.select(*SUMMARY_COLUMNS, empty_to_null("county_name").alias("county_with_highest_pop"))
+    names = geography.names.withColumn("countyname_fips", empty_to_null("countyname_fips"))
+    located = replace(geography, names=names).join_on_zip(summary, rule=rule)
+    return located.selectExpr(*SUMMARY_COLUMNS, "county_name AS county_with_highest_pop")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from careatlas import columns as C
 from careatlas.functions.postal import standard_zip
 from careatlas.functions.provider import practice_zip
+from careatlas.functions.text import folded
 from careatlas.operators.geography import MEASURES, CountyRule, address_shares, providers_per_zip, typed_measures
 from careatlas.operators.graphs import connected_components
 from careatlas.operators.joins import lookup_join
-from careatlas.operators.rows import totals, union_all
+from careatlas.operators.rows import first_per_key, totals, union_all
 from careatlas.sources.dataset import DataFolder
 from careatlas.storage.results import store
-from careatlas.storage.scratch import output_folder
+from careatlas.storage.scratch import materialize, output_folder
 
 
 def zip_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,30 @@ def provider_county_assignment(spark: SparkSession, data_dir: str, out_dir: str
     return store(assignment, output_folder(spark, out_dir, "provider_counties"))
 
 
+def unplaced_provider_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a county for each provider whose ZIP as written leads to none.
+
+    The ``method`` is the repaired ZIP if that has a county. Otherwise it is the county in which most placed
+    providers of the same city and state practise, and ``city_share`` tells how many of them do.
+    """
+    data = DataFolder(spark, data_dir)
+    geography, town = data.geography(), {"city": folded(C.CITY), "state": folded(C.STATE)}
+    providers = geography.locate(data.read("providers"), "left").withColumns(town)
+
+    votes = providers.where("county_fips IS NOT NULL").groupBy(*town, F.col("county_fips").alias("by_city")).count()
+    shares = votes.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*town)))
+    likeliest = first_per_key(shares, list(town), [F.desc("count"), "by_city"])
+
+    unplaced = providers.where("county_fips IS NULL").withColumn("zip_code", standard_zip(C.POSTAL_CODE))
+    repaired = geography.standardized().join_on_zip(unplaced.select("npi", *town, "zip_code"), "left")
+    return lookup_join(repaired, materialize(likeliest), list(town), "left", spread_by=["npi"]).selectExpr(
+        "npi",
+        "coalesce(county_fips, by_city) AS county_fips",
+        "CASE WHEN county_fips IS NOT NULL THEN 'repaired_zip' WHEN by_city IS NOT NULL THEN 'city' END AS method",
+        "if(county_fips IS NULL, share, NULL) AS city_share",
+    )
+
+
 def provider_census_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every provider with the population, median income and median home value of its county."""
     data = DataFolder(spark, data_dir)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from careatlas import columns as C
 from careatlas.functions.provider import entity_name, name_source, primary_slot, specialty_slots
-from careatlas.operators.changes import apply_updates, flag_deactivated
 from careatlas.operators.geography import CountyRule, state_of
 from careatlas.operators.sampling import stratified_sample
 from careatlas.operators.schema import clean_column_names, require_unique
@@ -67,9 +66,7 @@ def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     Everything is derived from the inputs alone, so a refresh that was stopped is simply run again.
     """
     data = DataFolder(spark, data_dir)
-    current = apply_updates(data.read("providers"), data.read("provider_updates"))
-    flagged = flag_deactivated(current, data.read("deactivations"))
-    registry = store(flagged, output_folder(spark, out_dir, "current_registry"))
+    registry = store(data.current_registry(), output_folder(spark, out_dir, "current_registry"))
     located = data.geography().locate(with_specialty(registry, data.read("taxonomy_codes")))
     entries = located.select(
         "npi", "taxonomy_code", "classification", "zip_code", "county_fips", "county_name", "is_active", "file_date"

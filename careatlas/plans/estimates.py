@@ -44,7 +44,7 @@ def approx_record_age_quantiles(spark: SparkSession, data_dir: str, extract_date
         "*",
         "sum(records) OVER (PARTITION BY grouping ORDER BY age) / sum(records) OVER (PARTITION BY grouping) AS reached",
     )
-    quantiles = (F.expr(f"min(if(reached >= {percent / 100}, age, NULL)) AS p{percent}_days") for percent in (50, 90, 99))
+    quantiles = (F.expr(f"min(if(reached >= {rank / 100}, age, NULL)) AS p{rank}_days") for rank in (50, 90, 99))
     return ranked.groupBy("grouping").agg(*totals("records"), *quantiles)
 
 

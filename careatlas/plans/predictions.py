@@ -71,9 +71,9 @@ def county_supply_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flows(data: DataFolder) -> tuple[DataFrame, DataFrame]:
     """The providers' careers and their moves between counties."""
-    extract, updates, geography = data.read("providers"), data.read("provider_updates"), data.geography()
-    careers = forecast.careers(extract, updates, data.read("deactivations"), geography)
-    return careers, county_moves(extract, updates, geography)
+    geography = data.geography()
+    moves = county_moves(data.read("providers"), data.read("provider_updates"), geography)
+    return forecast.careers(data.current_registry(), geography), moves
 
 
 def _observed_period(data: DataFolder) -> tuple[date, float]:

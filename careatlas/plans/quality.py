@@ -11,6 +11,7 @@ from careatlas import columns as C
 from careatlas.functions.npi import npi_defect
 from careatlas.functions.provider import practice_zip, primary_code, primary_slot, slot_array, specialty_codes
 from careatlas.functions.text import empty_to_null, folded
+from careatlas.operators.changes import DAYS_BETWEEN_FILES, with_delay
 from careatlas.operators.joins import grid_join, lookup_join
 from careatlas.operators.profiling import profile_columns
 from careatlas.operators.rows import union_all
@@ -102,6 +103,25 @@ def zip_state_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each weekly file arrived: its records, repeats and late records, and any weeks skipped before it."""
+    updates = with_delay(DataFolder(spark, data_dir).read("provider_updates"))
+    records = updates.groupBy("file_date", "update_id", "received_at", "is_late").count()
+    files = records.groupBy("file_date").agg(
+        F.expr("count(*) AS records"),
+        F.expr("sum(count - 1) AS repeats"),
+        F.expr("count_if(is_late) AS late_records"),
+        F.expr("min(received_at) AS first_received_at"),
+        F.expr("max(received_at) AS last_received_at"),
+    )
+    days_since_last = "datediff(file_date, lag(file_date) OVER (ORDER BY file_date))"
+    return files.selectExpr(
+        "*",
+        f"coalesce(({days_since_last} - 1) div {DAYS_BETWEEN_FILES}, 0) AS weeks_missing_before",
+        "CASE late_records WHEN 0 THEN 'on_time' WHEN records THEN 'late' ELSE 'partly_late' END AS status",
+    )
+
+
 def repeated_key_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed records, and their number, that joining type, name, address and specialty on a repeated npi yields.
 

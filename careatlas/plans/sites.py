@@ -54,9 +54,10 @@ def person_facility_affiliation(spark: SparkSession, data_dir: str) -> DataFrame
     thousands of persons and facilities costs their sum and not their product.
     """
     providers = DataFolder(spark, data_dir).read("providers")
-    contacts = [F.col("npi"), site_key().alias("site"), practice_phone().alias("phone")]
-    persons = providers.where(entity_kind() == PERSON).select(*contacts)
-    facilities = providers.where(entity_kind() == FACILITY).select(*contacts, F.col(C.LEGAL_NAME).alias("name"))
+    fields = {"kind": entity_kind(), "site": site_key(), "phone": practice_phone(), "name": F.col(C.LEGAL_NAME)}
+    contacts = materialize(providers.withColumns(fields).select("npi", *fields))
+    persons = contacts.where(F.col("kind") == PERSON).select("npi", "site", "phone")
+    facilities = contacts.where(F.col("kind") == FACILITY)
     lowest = F.min(F.struct("npi", "name"))
     by_site = facilities.groupBy("site").agg(lowest.alias("at_site"), F.count("*").alias("facilities_at_site"))
     by_phone = facilities.groupBy("site", "phone").agg(lowest.alias("on_phone"))

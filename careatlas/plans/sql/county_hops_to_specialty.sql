@@ -7,7 +7,8 @@ routes (county_fips, "grouping", hops, nearest_county) USING KEY (county_fips, "
     UNION ALL
     SELECT b, routes."grouping", min(hops) + 1, min(nearest_county)
     FROM routes JOIN borders ON a = routes.county_fips
-    WHERE NOT EXISTS (FROM recurring.routes AS known WHERE known.county_fips = b AND known."grouping" = routes."grouping")
+    WHERE NOT EXISTS (FROM recurring.routes AS known WHERE known.county_fips = b
+        AND known."grouping" = routes."grouping")
     GROUP BY 1, 2
 ),
 grid AS (SELECT county_fips, unnest((SELECT list(DISTINCT "grouping") FROM taxonomy_codes)) AS "grouping" FROM counties)

@@ -1,5 +1,8 @@
 WITH RECURSIVE strong AS (FROM crosswalk WHERE ratio >= 0.25),
-links AS (SELECT DISTINCT one.county_fips AS a, other.county_fips AS b FROM strong AS one JOIN strong AS other USING (zip_code)),
+links AS (
+    SELECT DISTINCT one.county_fips AS a, other.county_fips AS b
+    FROM strong AS one JOIN strong AS other USING (zip_code)
+),
 reach AS (
     SELECT county_fips, county_fips AS reached FROM crosswalk
     UNION SELECT county_fips, b FROM reach JOIN links ON a = reached

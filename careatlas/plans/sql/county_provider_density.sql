@@ -4,6 +4,7 @@ WITH density AS (
     FROM county_supply
 )
 SELECT *, CASE WHEN per_100k IS NOT NULL THEN (
-    SELECT 1 + count(*) FROM density AS peer WHERE peer.state_fips = density.state_fips AND peer.per_100k > density.per_100k
+    SELECT 1 + count(*) FROM density AS peer WHERE peer.state_fips = density.state_fips
+        AND peer.per_100k > density.per_100k
 )::INT END AS state_rank
 FROM density

@@ -1,14 +1,2 @@
-WITH spellings AS (
-    SELECT written, regexp_replace(written, '[ -]', '', 'g') AS bare,
-        CASE WHEN regexp_full_match(bare, '[0-9]{1,5}') THEN lpad(bare, 5, '0')
-            WHEN regexp_full_match(bare, '[0-9]{6,9}') THEN left(lpad(bare, 9, '0'), 5) END AS standard
-    FROM (SELECT postal_code AS written FROM registry UNION SELECT zip FROM zip_county)
-),
-chosen AS (
-    SELECT standard, county_fips, county_name, population
-    FROM zip_county JOIN spellings ON written = zip
-    JOIN counties ON county_fips = CASE WHEN length(county) < 5 THEN lpad(county, 5, '0') ELSE county END
-    QUALIFY row_number() OVER (PARTITION BY standard ORDER BY population DESC NULLS LAST, county_fips) = 1
-)
 SELECT npi, standard AS zip_code, county_fips, county_name, population
-FROM registry LEFT JOIN spellings ON written = postal_code LEFT JOIN chosen USING (standard)
+FROM registry LEFT JOIN standard_zips ON written = postal_code LEFT JOIN county_of_standard_zip USING (standard)

@@ -1,4 +1,5 @@
-SELECT quintile::INT AS quintile, count(*) AS counties, min(median_income) AS min_income, max(median_income) AS max_income,
+SELECT quintile::INT AS quintile, count(*) AS counties, min(median_income) AS min_income,
+    max(median_income) AS max_income,
     sum(population)::BIGINT AS population, sum(providers)::BIGINT AS providers,
     100000 * sum(providers) / sum(population) AS per_100k
 FROM (

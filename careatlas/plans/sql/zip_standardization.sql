@@ -1,5 +1,3 @@
-SELECT npi, postal_code, zip_code AS zip_first_five,
-    CASE WHEN regexp_full_match(bare, '[0-9]{1,5}') THEN lpad(bare, 5, '0')
-        WHEN regexp_full_match(bare, '[0-9]{6,9}') THEN left(lpad(bare, 9, '0'), 5) END AS zip_standard,
-    zip_standard IS DISTINCT FROM zip_code AS changed
-FROM (SELECT *, regexp_replace(postal_code, '[ -]', '', 'g') AS bare FROM registry)
+SELECT npi, postal_code, zip_code AS zip_first_five, standard AS zip_standard,
+    standard IS DISTINCT FROM zip_code AS changed
+FROM registry LEFT JOIN standard_zips ON written = postal_code

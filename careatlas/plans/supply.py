@@ -39,6 +39,17 @@ def county_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_type.agg(F.count("*").alias("providers"))
 
 
+def current_county_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active providers, persons and facilities of each county today, after all updates and deactivations."""
+    data = DataFolder(spark, data_dir)
+    located = data.geography().locate(data.current_registry())
+    counts = located.groupBy("county_fips", "county_name", "is_active").agg(*headcounts())
+    return counts.groupBy("county_fips", "county_name").agg(
+        *(F.expr(f"sum(if(is_active, {name}, 0)) AS {name}") for name in ("providers", "persons", "facilities")),
+        F.expr("sum(if(is_active, 0, providers)) AS deactivated"),
+    )
+
+
 def county_classification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers, persons and facilities in each county by the classification of their primary specialty."""
     providers = _specialists(DataFolder(spark, data_dir))
@@ -133,6 +144,15 @@ def county_specialty_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sole_provider_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specialties that a county would lose if one provider left, and who that provider is today."""
+    data = DataFolder(spark, data_dir)
+    active = with_specialty(data.current_registry().where("is_active"), data.read("taxonomy_codes"))
+    offers = data.geography().locate(active).groupBy("county_fips", "grouping", "classification", "population")
+    counted = offers.agg(F.min("npi").alias("npi"), F.count("*").alias("providers"))
+    return counted.where("providers = 1").drop("providers")
+
+
 def county_hops_to_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many county borders lie between each county and the nearest one offering each specialty grouping.
 

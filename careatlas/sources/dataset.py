@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.columns import REGISTRY_COLUMNS
+from careatlas.operators.changes import apply_updates, flag_deactivated
 from careatlas.operators.geography import MEASURES, POPULATION, RATIOS, Geography
 from careatlas.operators.schema import InvalidInput
 from careatlas.storage.paths import child, list_names
@@ -76,6 +77,11 @@ class DataFolder:
         """The three tables that place a ZIP in a county."""
         return Geography(self.read("zip_county"), self.read("county_census"), self.read("county_names"))
 
+    def current_registry(self) -> DataFrame:
+        """The extract with every weekly update applied and deactivated providers flagged."""
+        updated = apply_updates(self.read("providers"), self.read("provider_updates"))
+        return flag_deactivated(updated, self.read("deactivations"))
+
     def check(self) -> None:
         """Refuse a folder in which a table lacks a declared column, which :meth:`read` would fill with nulls."""
         present = set(list_names(self.spark, self.folder))

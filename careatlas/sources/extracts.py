@@ -52,26 +52,37 @@ def usable_headers(lines: DataFrame) -> DataFrame:
     return file_headers(lines).where("size(array_distinct(clean_names)) = size(clean_names)")
 
 
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each usable file's ``width`` and the ``places`` of the wanted columns in it, -1 for one it lacks."""
+    wanted = F.split(F.lit(",".join(columns)), ",")
+    places = F.transform(wanted, lambda name: (F.array_position("clean_names", name) - 1).cast("int"))
+    layouts = usable_headers(lines).select("file_name", F.size("clean_names").alias("width"), places.alias("places"))
+    # There is one layout per file, so once written down they are usually small even when the files are not.
+    return layouts if fits_broadcast(layouts) else materialize(layouts)
+
+
 class ParsedExtracts:
-    """The data lines of a delivery, split into those that can be loaded and those that cannot."""
+    """The data lines of a delivery, split into those that can be loaded and those that cannot.
+
+    If one of the ``columns`` is named as the ``key``, a line that leaves it empty cannot be loaded either.
+    """
 
-    def __init__(self, lines: DataFrame, columns: Sequence[str] = REGISTRY_COLUMNS) -> None:
+    def __init__(self, lines: DataFrame, columns: Sequence[str] = REGISTRY_COLUMNS, key: str | None = None) -> None:
         self.columns = list(columns)
-        wanted = F.split(F.lit(",".join(columns)), ",")
-        places = F.transform(wanted, lambda name: (F.array_position("clean_names", name) - 1).cast("int"))
-        layouts = usable_headers(lines).select("file_name", F.size("clean_names").alias("width"), places.alias("places"))
-        if not fits_broadcast(layouts):
-            # There is one layout per file, so they are usually small even when the files are not.
-            layouts = materialize(layouts)
         body = on_all_cores(lines.where("line_no != 1"), "file_name", "line_no")
-        body = lookup_join(body, layouts, ["file_name"], "left", spread_by=["line_no"])
-        reason = """
-            CASE WHEN width IS NULL THEN 'bad_header'
-                 WHEN fields IS NULL THEN 'malformed'
-                 WHEN size(fields) < width THEN 'too_few_fields'
-                 WHEN size(fields) > width THEN 'too_many_fields' END"""
-        fields = F.when(F.col("width").isNotNull(), csv_fields("line"))
-        self._lines = computed_once(body, "fields", fields).withColumn("reason", F.expr(reason))
+        body = lookup_join(body, _layouts(lines, columns), ["file_name"], "left", spread_by=["line_no"])
+        fields, width = F.col("fields"), F.col("width")
+        reason = (
+            F.when(width.isNull(), "bad_header")
+            .when(fields.isNull(), "malformed")
+            .when(F.size(fields) < width, "too_few_fields")
+            .when(F.size(fields) > width, "too_many_fields")
+        )
+        if key:
+            written = F.get(fields, F.get("places", self.columns.index(key)))
+            reason = reason.when(written.isNull() | written.isin("", '""'), f"no_{key}")
+        split = computed_once(body, "fields", F.when(width.isNotNull(), csv_fields("line")))
+        self._lines = split.withColumn("reason", reason)
 
     def values(self, keep_empty: bool = False) -> DataFrame:
         """The good lines with their ``values`` in the order of ``columns``.

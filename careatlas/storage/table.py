@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from careatlas.operators.rows import first_per_key
+from careatlas.operators.rows import first_per_key, within_span_of
 from careatlas.operators.schema import require_same_columns
 from careatlas.storage.paths import child, list_names, touch
 
@@ -90,10 +90,15 @@ class Table:
         return self.stage(rows, name).publish()
 
     def write_unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        """:meth:`write` one row for each ``key`` that no other load holds, and return just those rows."""
+        """:meth:`write` one row for each ``key`` that no other load holds, and return just those rows.
+
+        If the last key column tends to grow, as serial numbers and dates do, old loads are skipped unread.
+        """
         unseen = first_per_key(rows, key, key)
         if others := self.others(name):
             # Narrowing the stored keys to the offered ones first spares a small load the shuffle of all history.
-            repeats = self.read(others).select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
+            serial = key[-1]
+            stored = self.read(others).select(*key).where(within_span_of(serial, rows, serial, serial))
+            repeats = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
             unseen = unseen.join(repeats, list(key), "left_anti").select(*rows.columns)
         return self.write(unseen, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careatlas.concurrency import run_together
 from careatlas.operators.joins import grid_join
-from careatlas.operators.rows import totals, union_all
+from careatlas.operators.rows import totals, union_all, within_span_of
 from careatlas.sources.dataset import DataFolder
 from careatlas.storage.paths import child
 from careatlas.storage.scratch import output_folder
@@ -41,13 +41,13 @@ def stream_county_deactivations(spark: SparkSession, data_dir: str, out_dir: str
 def updates_soon_after(updates: DataFrame, notices: DataFrame, days: int) -> DataFrame:
     """Pair each update with the notices for its npi that came at most ``days`` times 24 hours before it.
 
-    Time is cut into periods of that length. An update can only match notices of its own period and the one
-    before, so the range becomes part of the join key.
+    By their ``day`` of arrival, rows fall into periods of that length. An update can only match notices of its
+    own period and the one before, so the range becomes part of the join key.
     """
-    update_period, notice_period = (f"unix_date(date({time})) div {days}" for time in ("update_at", "notice_at"))
+    period = f"unix_date(day) div {days}"
     pairs = grid_join(
-        updates.selectExpr("*", f"{update_period} AS period"),
-        notices.selectExpr("*", f"explode(array({notice_period}, {notice_period} + 1)) AS period"),
+        updates.selectExpr("*", f"{period} AS period"),
+        notices.selectExpr("npi", "notice_at", f"explode(array({period}, {period} + 1)) AS period"),
         ["npi", "period"],
     )
     matches = pairs.where(f"update_at BETWEEN notice_at AND notice_at + INTERVAL {days} DAYS")
@@ -67,20 +67,23 @@ def stream_updates_after_deactivation(
 
     def match(batch: DataFrame, name: str) -> None:
         arrived_updates = batch.where("notice_at IS NULL").drop("notice_at")
-        arrived_notices = batch.where("notice_at IS NOT NULL").select("npi", "notice_at")
+        arrived_notices = batch.where("notice_at IS NOT NULL").select("npi", "notice_at", "day")
         new_updates, new_notices = run_together(
             spark,
             lambda: updates.write_unseen(arrived_updates, ["update_id"], name),
-            lambda: notices.write_unseen(arrived_notices, ["npi", "notice_at"], name),
+            lambda: notices.write_unseen(arrived_notices, arrived_notices.columns, name),
         )
-        raised = updates_soon_after(new_updates, notices.read(), days)
+        in_reach = within_span_of("day", new_updates, f"day - {days}", "day")
+        raised = updates_soon_after(new_updates, notices.read().where(in_reach), days)
         if earlier := updates.others(name):
-            raised = raised.unionByName(updates_soon_after(updates.read(earlier), new_notices, days))
+            in_reach = within_span_of("day", new_notices, "day", f"day + {days}")
+            raised = raised.unionByName(updates_soon_after(updates.read(earlier).where(in_reach), new_notices, days))
         alerts.write(raised, name)
 
+    arrival = ("npi", "date(received_at) AS day")
     streams = [
-        arrivals(data, "provider_updates").selectExpr("npi", "update_id", "file_date", "received_at AS update_at"),
-        arrivals(data, "deactivations").selectExpr("npi", "received_at AS notice_at"),
+        arrivals(data, "provider_updates").selectExpr(*arrival, "update_id", "file_date", "received_at AS update_at"),
+        arrivals(data, "deactivations").selectExpr(*arrival, "received_at AS notice_at"),
     ]
     for_each_batch(union_all(streams), folder, match)
     return alerts.read()

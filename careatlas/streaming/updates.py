@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careatlas import columns as C
 from careatlas.functions.provider import practice_zip, primary_code
 from careatlas.functions.text import empty_to_null, folded
-from careatlas.operators.changes import DAYS_BETWEEN_FILES, VERSION, updates_of
+from careatlas.operators.changes import DAYS_BETWEEN_FILES, VERSION, updates_of, with_delay
 from careatlas.operators.moves import zip_moves
 from careatlas.operators.rows import first_per_key, totals
 from careatlas.operators.summary import describe_codes
@@ -20,12 +20,6 @@ from careatlas.storage.table import Table
 from careatlas.streaming.runner import append_to_folder, arrivals, for_each_batch
 
 
-def with_delay(updates: DataFrame) -> DataFrame:
-    """Add the ``delay_days`` from a file's date to its landing. A row ``is_late`` once the next file was due."""
-    delay = F.datediff(F.col("received_at").cast("date"), "file_date")
-    return updates.withColumns({"delay_days": delay, "is_late": delay > DAYS_BETWEEN_FILES})
-
-
 def stream_update_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every update record exactly once in a raw table, however late it is repeated, and mark late ones."""
     folder = output_folder(spark, out_dir, "update_landing")

@@ -18,7 +18,8 @@ named_records AS (
 ),
 all_records AS (
     SELECT *,
-        CASE WHEN regexp_full_match(entity_type_code, ' *[+-]?[0-9]+ *') THEN try_cast(entity_type_code AS BIGINT) END AS kind,
+        CASE WHEN regexp_full_match(entity_type_code, ' *[+-]?[0-9]+ *')
+            THEN try_cast(entity_type_code AS BIGINT) END AS kind,
         list_position(switches, 'Y') AS primary_slot,
         codes[list_position(switches, 'Y')] AS primary_code,
         nullif(left(postal_code, 5), '') AS zip_code,
@@ -34,25 +35,35 @@ registry AS (FROM all_records WHERE file_date IS NULL),
 update_rows AS (FROM all_records WHERE file_date IS NOT NULL),
 -- An npi's extract row and the last row that each weekly file has for it.
 dated_records AS (FROM all_records QUALIFY row_number() OVER (PARTITION BY npi, file_date ORDER BY update_id DESC) = 1),
-current_records AS (FROM dated_records QUALIFY row_number() OVER (PARTITION BY npi ORDER BY file_date DESC NULLS LAST) = 1),
+current_records AS (
+    FROM dated_records QUALIFY row_number() OVER (PARTITION BY npi ORDER BY file_date DESC NULLS LAST) = 1
+),
 first_notices AS (
     SELECT npi, max(received_at) AS last_notice_at,
-        min(CASE WHEN regexp_full_match(deactivation_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND deactivation_date NOT LIKE '%0000'
+        min(CASE WHEN regexp_full_match(deactivation_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            AND deactivation_date NOT LIKE '%0000'
             THEN try_strptime(deactivation_date, '%m/%d/%Y')::DATE END) AS deactivation_date
     FROM deactivations GROUP BY npi
 ),
 census AS (
     SELECT state || county AS county_fips, state AS state_fips, b01001_001e AS population_text,
-        CASE WHEN regexp_full_match(b01001_001e, ' *[+-]?[0-9]+ *') THEN try_cast(b01001_001e AS BIGINT) END AS population
+        CASE WHEN regexp_full_match(b01001_001e, ' *[+-]?[0-9]+ *')
+            THEN try_cast(b01001_001e AS BIGINT) END AS population
     FROM county_census
 ),
 measures AS (
     SELECT state || county AS county_fips,
-        CASE WHEN regexp_full_match(b19013_001e, ' *(\+?[0-9]+|-0+) *') THEN try_cast(b19013_001e AS BIGINT) END AS median_income,
-        CASE WHEN regexp_full_match(b25077_001e, ' *(\+?[0-9]+|-0+) *') THEN try_cast(b25077_001e AS BIGINT) END AS median_home_value
+        CASE WHEN regexp_full_match(b19013_001e, ' *(\+?[0-9]+|-0+) *')
+            THEN try_cast(b19013_001e AS BIGINT) END AS median_income,
+        CASE WHEN regexp_full_match(b25077_001e, ' *(\+?[0-9]+|-0+) *')
+            THEN try_cast(b25077_001e AS BIGINT) END AS median_home_value
     FROM county_measures
 ),
-named_counties AS (SELECT fipscounty AS county_fips, min(countyname_fips) AS county_name FROM county_names GROUP BY 1),
+named_counties AS (
+    SELECT fipscounty AS county_fips, min(countyname_fips) AS county_name,
+        min(nullif(countyname_fips, '')) AS shown_name
+    FROM county_names GROUP BY 1
+),
 counties AS (FROM census JOIN named_counties USING (county_fips)),
 crosswalk AS (
     SELECT zip AS zip_code, county AS county_fips,
@@ -68,6 +79,18 @@ ranked_counties AS (
     FROM crosswalk JOIN counties USING (county_fips)
 ),
 county_of_zip AS (SELECT zip_code, county_fips, county_name, population FROM ranked_counties WHERE number_rank = 1),
+standard_zips AS (
+    SELECT written, regexp_replace(written, '[ -]', '', 'g') AS bare,
+        CASE WHEN regexp_full_match(bare, '[0-9]{1,5}') THEN lpad(bare, 5, '0')
+            WHEN regexp_full_match(bare, '[0-9]{6,9}') THEN left(lpad(bare, 9, '0'), 5) END AS standard
+    FROM (SELECT postal_code AS written FROM registry UNION SELECT zip FROM zip_county)
+),
+county_of_standard_zip AS (
+    SELECT standard, county_fips, county_name, population
+    FROM zip_county JOIN standard_zips ON written = zip
+    JOIN counties ON county_fips = CASE WHEN length(county) < 5 THEN lpad(county, 5, '0') ELSE county END
+    QUALIFY row_number() OVER (PARTITION BY standard ORDER BY population DESC NULLS LAST, county_fips) = 1
+),
 ratio_county_of_zip AS (
     SELECT zip_code, first(county_fips ORDER BY ratio DESC NULLS LAST, county_fips) AS county_by_ratio
     FROM crosswalk JOIN named_counties USING (county_fips) GROUP BY zip_code

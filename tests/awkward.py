@@ -30,7 +30,7 @@ VALUES = {
     "prefix": ["DR.", " MS."],
     "suffix": ["JR."],
     "credential": ["MD", "M.D.", "RN, BSN"],
-    "line_1": ["1 MAIN ST", " 1 main st ", "1 MAIN ST\t", "1  MAIN ST", "2 ELM ST", "3 OAK\nST", "4 FIR\r\nST"],
+    "line_1": ["1 MAIN ST", " 1 main st ", "1 MAIN ST\t", "1  MAIN ST", "2 ELM\u00a0ST", "3 OAK\nST", "4 FIR\r\nST"],
     "line_2": ["STE 2", " # 4 ", "FL 1\nREAR DOOR", "A\rB"],
     "city": ["AGAWAM", " Cañon "],
     "state": ["MA", " ma", "AL", "ZZ"],

@@ -12,7 +12,12 @@ from careatlas.definitions import sql_definition, with_terms
 from tests.support import as_if_huge, assert_same_table, run_sql
 
 JOBS = catalog.jobs()
-FOLDERS = {"small": "small_data", "awkward": "awkward_data", "awkward_as_if_huge": "awkward_data", "empty": "empty_data"}
+FOLDERS = {
+    "small": "small_data",
+    "awkward": "awkward_data",
+    "awkward_as_if_huge": "awkward_data",
+    "empty": "empty_data",
+}
 
 
 @pytest.fixture(scope="module", params=FOLDERS)

@@ -8,6 +8,7 @@ import pytest
 
 from careatlas import columns as C
 from careatlas.operators.changes import apply_updates
+from careatlas.operators.rows import within_span_of
 from careatlas.operators.summary import SUMMARY_INPUTS
 from careatlas.plans import counties, directory, extracts, history, quality, sites, supply
 from careatlas.sources.dataset import DataFolder
@@ -58,6 +59,12 @@ def test_updates_are_cut_to_one_per_npi_before_their_shuffle(spark, small_data,
     assert re.search(r"Exchange hashpartitioning\(npi.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_span_filter_reaches_the_scan(spark, small_data, explain):
+    in_reach = within_span_of("update_id", spark.range(5, 9), "id", "id + 2")
+    plan = explain(DataFolder(spark, small_data).read("provider_updates").where(in_reach))
+    assert "GreaterThanOrEqual(update_id,5), LessThanOrEqual(update_id,10)" in plan
+
+
 def test_header_filter_reaches_the_scan(spark, small_data, explain):
     assert "EqualTo(line_no,1)" in explain(extracts.header_name_cleaning(spark, small_data))
 

@@ -10,11 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from careatlas import catalog, cli
-from careatlas.columns import REGISTRY_COLUMNS
+from careatlas.columns import POSTAL_CODE, REGISTRY_COLUMNS
 from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
+from careatlas.plans.directory import current_directory_refresh
 from careatlas.plans.full_run import RegistrySources, run_registry
 from careatlas.plans.loading import load_sources
+from careatlas.plans.views import register_views
+from careatlas.sources.dataset import DataFolder
 from careatlas.sources.files import Source
 from careatlas.storage.table import Table
 from tests.examples import COUNTY_SUMMARY, LOOKUPS, PROVIDERS, SUMMARY
@@ -109,6 +112,41 @@ def test_command_line_full_run(spark, sources, out):
     assert read_export(out / "exports" / "april_extract_summary_with_county") == COUNTY_SUMMARY
 
 
+def test_command_line_queries_loaded_tables_and_their_summaries(spark, sources, out):
+    load_sources(spark, sources, str(out / "tables"))
+    statement = "SELECT * FROM april_extract_summary_with_county"
+    cli.main(["sql", statement, "--tables", str(out / "tables"), "--out", str(out / "answer")])
+    assert read_export(out / "answer") == COUNTY_SUMMARY
+
+
+def test_a_summary_view_needs_all_its_lookups(spark, sources, out):
+    load_sources(spark, sources[:3], str(out))
+    expected = ["april_extract", "april_extract_summary", "codes", "run_summary", "zip_county"]
+    assert register_views(spark, str(out)) == expected
+
+
+def test_landed_weeks_and_notices_reach_the_directory_once(spark, sources, tmp_path, out, caplog):
+    data = str(out / "data")
+    tables = ("providers.csv", "taxonomy_codes.csv", "zip_county.csv", "county_census.json", "county_names.csv")
+    cli.main(["load", *(f"{name}={source.path}" for name, source in zip(tables, sources)), "--out", data])
+    moved = [{**PROVIDERS[0], POSTAL_CODE: postal_code} for postal_code in ("99999", "02139")]
+    week = write_csv(tmp_path / "week.csv", REGISTRY_COLUMNS, [*moved, {**PROVIDERS[1], "npi": None}])
+    notice = {"npi": "1002", "deactivation_date": "05/01/2025"}
+    notices = write_csv(tmp_path / "notices.csv", list(notice), [notice, {"npi": "1008"}])
+    for _ in range(2):
+        cli.main(["land-week", week.path, "--date", "2025-04-20", "--data", data])
+        cli.main(["land-deactivations", notices.path, "--data", data])
+
+    assert "Set aside 1 lines" in caplog.text and "no_npi" in caplog.text
+    assert [DataFolder(spark, data).read(table).count() for table in ("provider_updates", "deactivations")] == [2, 2]
+    assert sorted_rows(current_directory_refresh(spark, data).select("npi", "county_name", "is_active")) == [
+        ("1001", "Middlesex", True),
+        ("1002", "Middlesex", False),
+        ("1007", "Hampshire", True),
+        ("1008", "Middlesex", False),
+    ]
+
+
 def test_command_line_loads_a_data_folder_that_jobs_can_read(spark, sources, out):
     data = str(out / "data")
     named = [f"providers.csv={sources.registry.path}", f"taxonomy_codes.csv={sources.taxonomy.path}"]

@@ -45,7 +45,7 @@ def test_similar_names_finds_exactly_the_pairs_that_comparing_all_finds(spark, h
 
 # Each standard address with ways to write its two lines.
 SPELLINGS = {
-    "12 MAIN ST": [("12 Main Street", None), (" 12  MAIN ST.\t", " "), ("12 MAIN ST", "REAR DOOR")],
+    "12 MAIN ST": [("12 Main Street", None), (" 12  MAIN ST.\t", " "), ("12 MAIN\u00a0ST", "REAR DOOR")],
     "12 MAIN ST STE 200": [("12 Main St, Suite 200", None), ("12 MAIN ST", "STE #200"), ("12 MAIN ST", "Ste. 200\nX")],
     "12 MAIN ST FL 2": [("12 MAIN ST 2nd Floor", None), ("12 MAIN ST", "FLOOR 2")],
     "12 MAIN ST BLDG B RM 7": [("12 MAIN ST BUILDING B", "Room 7"), ("12 MAIN ST", "BLDG B, RM 7")],

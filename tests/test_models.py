@@ -40,7 +40,8 @@ def test_no_row_is_predicted_from_its_own_label(spark, tmp_path):
     providers += [provider(f"unlabelled {number}", kind="2", org="LAKE HOSPITAL") for number in range(40)]
     providers += [provider("only hospital", [("Y", "T3")], kind="2", org="LAKE HOSPITAL")]
     data_dir = write_folder(tmp_path, providers=providers, **LOOKUPS)
-    guesses = {row.npi: row.predicted_grouping for row in predictions.primary_grouping_prediction(spark, data_dir).collect()}
+    predicted = predictions.primary_grouping_prediction(spark, data_dir)
+    guesses = dict(predicted.select("npi", "predicted_grouping").collect())
     assert guesses["only hospital"] == "Allopathic"
     assert "Hospitals" in guesses.values()
 
@@ -101,7 +102,8 @@ def test_forecast_follows_registrations_deactivations_and_moves(spark, tmp_path)
         provider(f"old {1999 - number}", postal="02139", registered="05/23/2005", file_date=day, update_id=number)
         for number, day in enumerate([date(2024, 1, 7), date(2024, 12, 31)] * 25)
     ]
-    data = write_folder(tmp_path, providers=growing + shrinking, deactivations=notices, provider_updates=moves, **LOOKUPS)
+    tables = {"providers": growing + shrinking, "deactivations": notices, "provider_updates": moves}
+    data = write_folder(tmp_path, **tables, **LOOKUPS)
     next_year = {row.county_fips: row for row in predictions.county_supply_forecast(spark, data, years=1).collect()}
 
     up, down = next_year["25017"], next_year["25015"]

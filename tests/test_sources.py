@@ -47,7 +47,7 @@ def test_unknown_suffix_is_refused(name, advice):
 
 
 def test_csv_is_read_as_untouched_text(spark, deliver):
-    table = deliver("a.csv", '﻿Zip Code,"Two\nLines"\n007," q""u,o\\"\n"",\n#1,"x\ny"\n').read(spark)
+    table = deliver("a.csv", '\ufeffZip Code,"Two\nLines"\n007," q""u,o\\"\n"",\n#1,"x\ny"\n').read(spark)
     assert table.dtypes == [("zip_code", "string"), ("two_lines", "string")]
     assert sorted_rows(table) == [("#1", "x\ny"), ("007", ' q"u,o\\'), (None, None)]
 

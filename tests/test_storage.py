@@ -27,7 +27,7 @@ from tests.support import assert_same_table, frame, read_export, run_sql, sorted
 
 
 def test_csv_export_survives_every_mix_of_special_characters(spark, tmp_path):
-    specials = ['"', ",", "\\", " ", "\n", "\r", "\t", "#", "é", "𝒜", " "]
+    specials = ['"', ",", "\\", " ", "\n", "\r", "\t", "#", "é", "𝒜", "\u00a0"]
     texts = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product(specials, repeat=size)]
     rows = frame(spark, "a b", [*zip(texts, reversed(texts)), ("null", None), (None, None), ("a", "b")])
     assert sorted_rows(export_csv(rows, str(tmp_path))) == read_export(tmp_path) == sorted_rows(rows)
