@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("sources", nargs="+", metavar="SOURCE", help=SOURCE_HELP)
     load.add_argument("--out", required=True, help="folder of the tables")
     load.add_argument("--name", help="replace the earlier load of this name instead of appending")
+    load.add_argument("--bucketed", action="store_true", help="store the registry so that joins do not shuffle it")
 
     crosswalk = add("load-crosswalk", _load_crosswalk)
     crosswalk.add_argument("sheet", metavar="SOURCE", help=SOURCE_HELP)
@@ -102,7 +103,8 @@ def _full_run(command: argparse.Namespace) -> None:
 def _load(command: argparse.Namespace) -> None:
     """Load any sources into tables named after them."""
     sources = [_source(text) for text in command.sources]
-    load_sources(build_session(), sources, command.out, command.name).show(len(sources), truncate=False)
+    audit = load_sources(build_session(), sources, command.out, command.name, command.bucketed)
+    audit.show(len(sources), truncate=False)
 
 
 def _load_crosswalk(command: argparse.Namespace) -> None:
@@ -164,6 +166,7 @@ def _setting(job: catalog.Job, text: str) -> tuple[str, object]:
     option, _, value = text.partition("=")
     defaults = catalog.options(job)
     try:
-        return option, type(defaults[option])(value)
+        kind = type(defaults[option])
+        return option, {"true": True, "false": False}[value.lower()] if kind is bool else kind(value)
     except (KeyError, ValueError):
         raise InvalidInput(f"Cannot set {text!r}: the settings of {job.__name__} are {defaults}") from None

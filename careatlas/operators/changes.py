@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import as_date, quoted
 from careatlas.operators.geography import Geography
 from careatlas.operators.joins import lookup_join
-from careatlas.operators.rows import first_per_key
+from careatlas.operators.rows import first_per_key, union_all
 
 VERSION = ("file_date", "update_id")
 DAYS_BETWEEN_FILES = 7
@@ -41,29 +41,37 @@ def updates_of(updates: DataFrame, providers: DataFrame) -> DataFrame:
     return lookup_join(updates, providers.select("npi").distinct(), ["npi"], "left_semi", spread_by=["update_id"])
 
 
+def _kept_and_replacing(registry: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The extract records that no update touches, and the winning update of every other npi."""
+    has_versions = set(VERSION) <= set(registry.columns)
+    registry = registry if has_versions else unversioned(registry)
+    contenders = updates.selectExpr(*map(quoted, registry.columns))
+    if has_versions:
+        contenders = contenders.unionByName(registry.where("file_date IS NOT NULL"))
+    kept = registry.where("file_date IS NULL").join(updates.select("npi").distinct(), "npi", "left_anti")
+    return kept, latest_updates(contenders)
+
+
 def apply_updates(registry: DataFrame, updates: DataFrame) -> DataFrame:
     """The current record of each npi, with the registry's columns and the version it came from.
 
     ``registry`` is the full extract or an earlier result of this function. Records that no update touches
     only pass an anti join on the key and are never ranked.
     """
-    has_versions = set(VERSION) <= set(registry.columns)
-    registry = registry if has_versions else unversioned(registry)
-    contenders = updates.selectExpr(*map(quoted, registry.columns))
-    if has_versions:
-        contenders = contenders.unionByName(registry.where("file_date IS NOT NULL"))
-    untouched = registry.where("file_date IS NULL").join(updates.select("npi").distinct(), "npi", "left_anti")
-    return untouched.unionByName(latest_updates(contenders))
+    return union_all(_kept_and_replacing(registry, updates))
+
+
+def update_and_flag(registry: DataFrame, updates: DataFrame, notices: DataFrame) -> DataFrame:
+    """:func:`apply_updates` and :func:`flag_deactivated`, with at most one shuffle of each record for both."""
+    return union_all(flag_deactivated(records, notices) for records in _kept_and_replacing(registry, updates))
 
 
 def merge_with_actions(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """:func:`apply_updates` on the full extract, with an ``action``: ``inserted``, ``updated`` or ``kept``."""
-    registry = unversioned(extract)
-    winners = latest_updates(updates.selectExpr(*map(quoted, registry.columns)))
+    kept, replacing = _kept_and_replacing(extract, updates)
     known = extract.selectExpr("npi", "'updated' AS action")
-    changed = winners.join(known, "npi", "left").fillna("inserted", ["action"])
-    kept = registry.join(updates.select("npi").distinct(), "npi", "left_anti").withColumn("action", F.lit("kept"))
-    return kept.unionByName(changed)
+    changed = replacing.join(known, "npi", "left").fillna("inserted", ["action"])
+    return kept.withColumn("action", F.lit("kept")).unionByName(changed)
 
 
 def weekly_records(updates: DataFrame) -> DataFrame:

@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.operators import graph_kernels
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import fits_broadcast, lookup_join
 from careatlas.operators.rows import on_all_cores
 from careatlas.storage.scratch import materialize
 
 # The kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_kernels)
 
+# How many edges a task holds in memory at a time.
 EDGES_AT_ONCE = 2_000_000
-JUMPS_PER_PASS = 3
+
+# A jump along broadcast links costs no shuffle, so one pass makes several.
+BROADCAST_JUMPS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,9 +76,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while open_now and open_now != open_before:
         onward = chains.toDF("target", "next_target", "next_hops", "next_ended")
         moving = chains.where("NOT ended")
-        for _ in range(JUMPS_PER_PASS):
-            # Both sides are plain shuffles, so adaptive execution splits a target that many chains share.
-            moving = moving.join(onward, "target", "left").selectExpr(
+        for _ in range(BROADCAST_JUMPS if fits_broadcast(onward) else 1):
+            moving = lookup_join(moving, onward, ["target"], "left", spread_by=["node"]).selectExpr(
                 "node",
                 "coalesce(next_target, target) AS target",
                 "hops + coalesce(next_hops, 0) AS hops",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import lookup_join
-from careatlas.operators.rows import union_all
+from careatlas.operators.rows import on_all_cores, union_all
 from careatlas.storage.scratch import materialize
 
 # A block in which a name would meet more names than this is cut again.
@@ -30,19 +30,19 @@ def similar_names(names: DataFrame, within: Sequence[str], max_edits: int, carry
     the group, ``name_a`` before ``name_b``, their ``distance``, and the ``carry`` column of each, as ``_a`` and ``_b``.
     """
     whole = names.selectExpr(*within, "name", carry, "name AS rest", "0 AS head", "0 AS tail")
-    whole = whole.withColumn("block", F.xxhash64(*within))
+    whole = on_all_cores(whole, "name").withColumn("block", F.xxhash64(*within))
     # Each name is cut as the shorter of a pair, and searched for the pieces of names shorter by ``gap``.
     shorter = whole.withColumn("gap", F.lit(0))
     longer = whole.withColumn("gap", F.explode(F.lit(list(range(max_edits + 1)))))
     candidates = []
     while True:
         shorter, longer = _cut(shorter, max_edits, searching=False), _cut(longer, max_edits, searching=True)
-        crowded = materialize(_crowded_blocks(shorter, max_edits))
-        if crowded.isEmpty():
+        crowded = _crowded_blocks(shorter, max_edits)
+        if crowded is None:
             candidates.append(_meet(shorter, longer, within, carry))
             break
-        settled = lookup_join(shorter, crowded, ["block"], "left_anti", spread_by=["name"])
-        candidates.append(_meet(settled, longer, within, carry))
+        settled = (lookup_join(side, crowded, ["block"], "left_anti", spread_by=["name"]) for side in (shorter, longer))
+        candidates.append(_meet(*settled, within, carry))
         shorter, longer = (
             materialize(lookup_join(side, crowded, ["block"], spread_by=["name"])) for side in (shorter, longer)
         )
@@ -78,31 +78,32 @@ def _cut(rows: DataFrame, max_edits: int, searching: bool) -> DataFrame:
     return placed.withColumns(cut).drop("piece", "shift", "start", "stop", "head", "tail")
 
 
-def _crowded_blocks(shorter: DataFrame, max_edits: int) -> DataFrame:
-    """The blocks to cut again, with the length of the ``head`` and ``tail`` that all their rests share.
+def _crowded_blocks(shorter: DataFrame, max_edits: int) -> DataFrame | None:
+    """The blocks to cut again, if any, with the length of the ``head`` and ``tail`` that all their rests share.
 
     Names that vary in no more than ``max_edits`` places all match each other, so cutting cannot thin them out.
     """
-    large = shorter.groupBy("block").count().where(F.col("count") > BLOCK_SIZE)
-    extremes = (
-        shorter.join(large, "block", "left_semi")
-        .groupBy("block")
-        .agg(
-            F.expr("min(length(rest)) AS size"),
-            F.expr(f"{_shared_start('min(rest)', 'max(rest)')} AS head"),
-            F.expr(f"{_shared_start('min(reverse(rest))', 'max(reverse(rest))')} AS tail"),
-        )
+    large = materialize(shorter.groupBy("block").count().where(F.col("count") > BLOCK_SIZE))
+    if large.isEmpty():
+        return None
+    members = lookup_join(shorter, large, ["block"], "left_semi", spread_by=["name"])
+    extremes = members.groupBy("block").agg(
+        F.expr("min(length(rest)) AS size"),
+        F.expr(f"{_shared_start('min(rest)', 'max(rest)')} AS head"),
+        F.expr(f"{_shared_start('min(reverse(rest))', 'max(reverse(rest))')} AS tail"),
     )
-    return extremes.where(f"size - head - tail > {max_edits}").drop("size")
+    crowded = materialize(extremes.where(f"size - head - tail > {max_edits}").drop("size"))
+    return None if crowded.isEmpty() else crowded
 
 
 def _shared_start(low: str, high: str) -> str:
+    """SQL for how many leading characters two texts share. All texts that sort between them share those too."""
     agreeing = f"zip_with(split({low}, ''), split({high}, ''), (a, b) -> a <=> b)"
     return f"int(array_position(array_append({agreeing}, false), false) - 1)"
 
 
 def _meet(shorter: DataFrame, longer: DataFrame, within: Sequence[str], carry: str) -> DataFrame:
-    """The pairs that share a block. Names of equal length would meet both ways round, so one way is enough."""
+    """The pairs that share a block. Names of equal length meet in both directions, of which one is enough."""
     key = ["block", *within]
     others = shorter.selectExpr(*key, "name AS other", f"{carry} AS carried")
     pairs = longer.select(*key, "gap", "name", carry).join(others, key)

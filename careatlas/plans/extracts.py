@@ -79,11 +79,11 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     names = sorted(REGISTRY_COLUMNS)
     lines = ParsedExtracts(data.read("extract_lines"), names).values(keep_empty=True)
-    delivered = lines.withColumn("npi", F.col("values")[names.index("npi")]).where("npi != ''")
-    registry = data.read("providers").selectExpr("npi", f"array({', '.join(names)}) AS stored")
+    delivered = materialize(lines.withColumn("npi", F.col("values")[names.index("npi")]).where("npi != ''"))
+    known = data.read("providers").join(delivered.select("npi").distinct(), "npi", "left_semi")
+    registry = known.selectExpr("npi", f"array({', '.join(names)}) AS stored")
     differing = F.filter(F.lit(names), lambda _, at: F.get("values", at) != F.concat_ws("", F.get("stored", at)))
-    # Both sides are plain shuffles, so adaptive execution splits an npi that fills a delivery.
-    compared = delivered.join(registry, "npi", "left").withColumn(
+    compared = lookup_join(delivered, registry, ["npi"], "left", spread_by=["file_name", "line_no"]).withColumn(
         "changed_columns", F.when(F.col("stored").isNotNull(), F.array_join(differing, ","))
     )
     return compared.selectExpr(

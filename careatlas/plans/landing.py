@@ -12,7 +12,7 @@ from careatlas.operators.schema import InvalidInput, require_columns
 from careatlas.sources.dataset import TABLES, DataFolder
 from careatlas.sources.extracts import ParsedExtracts, read_lines
 from careatlas.sources.files import Source
-from careatlas.storage.paths import child, is_file, list_names
+from careatlas.storage.paths import child, count_names, is_file
 from careatlas.storage.results import store
 
 # An update's id is its file's day number times this, plus its line number.
@@ -49,6 +49,6 @@ def _append_new(data: DataFolder, table: str, rows: DataFrame, key: Sequence[str
     path = data.path(table)
     if is_file(data.spark, path):
         raise InvalidInput(f"{path} is a single file; it has to be a folder to take more rows")
-    if list_names(data.spark, path):
+    if count_names(data.spark, path):
         rows = rows.join(data.read(table), list(key), "left_anti")
     rows.withColumn("received_at", F.localtimestamp()).select(*TABLES[table]).write.mode("append").parquet(path)

@@ -22,10 +22,12 @@ RECORD_FIELDS = (
 )
 
 
-def weekly_update_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weekly_update_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucketed: bool = False
+) -> DataFrame:
     """Start the stored registry from the full extract if need be, and upsert every weekly file into it."""
     data = DataFolder(spark, data_dir)
-    registry = RegistryTable(spark, output_folder(spark, out_dir, "registry"))
+    registry = RegistryTable(spark, output_folder(spark, out_dir, "registry"), bucketed=bucketed)
     registry.start_from(data.read("providers"))
     registry.upsert(data.read("provider_updates"))
     return registry.read().select(*short("npi", "file_date", "update_id", *RECORD_FIELDS))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.columns import REGISTRY_COLUMNS
-from careatlas.operators.changes import apply_updates, flag_deactivated
+from careatlas.operators.changes import update_and_flag
 from careatlas.operators.geography import MEASURES, POPULATION, RATIOS, Geography
 from careatlas.operators.schema import InvalidInput
 from careatlas.storage.paths import child, list_names
@@ -62,16 +62,17 @@ class DataFolder:
         """Where a table lies as plain Parquet."""
         return child(self.folder, f"{table}.parquet")
 
-    def _paths(self, table: str) -> list[str]:
-        return list(Table(self.spark, child(self.folder, table)).loads().values()) or [self.path(table)]
-
     def read(self, table: str) -> DataFrame:
-        """A table's declared columns. No Spark job is needed to open it."""
-        return self.spark.read.schema(declared_schema(table)).parquet(*self._paths(table))
+        """A table's declared columns. Opening plain Parquet this way takes no Spark job."""
+        if (loaded := Table(self.spark, child(self.folder, table))).loads():
+            rows = loaded.read()
+            return rows.select(*(name for name in TABLES[table] if name in rows.columns))
+        return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
 
     def read_as_stored(self, table: str) -> DataFrame:
         """A table by its own schema, for jobs that carry or check every column it has."""
-        return self.spark.read.parquet(*self._paths(table))
+        loaded = Table(self.spark, child(self.folder, table))
+        return loaded.read() if loaded.loads() else self.spark.read.parquet(self.path(table))
 
     def geography(self) -> Geography:
         """The three tables that place a ZIP in a county."""
@@ -79,11 +80,10 @@ class DataFolder:
 
     def current_registry(self) -> DataFrame:
         """The extract with every weekly update applied and deactivated providers flagged."""
-        updated = apply_updates(self.read("providers"), self.read("provider_updates"))
-        return flag_deactivated(updated, self.read("deactivations"))
+        return update_and_flag(self.read("providers"), self.read("provider_updates"), self.read("deactivations"))
 
     def check(self) -> None:
-        """Refuse a folder in which a table lacks a declared column, which :meth:`read` would fill with nulls."""
+        """Refuse a folder in which a table lacks a declared column, which plain Parquet would read as nulls."""
         present = set(list_names(self.spark, self.folder))
         for table, declared in TABLES.items():
             if present & {table, f"{table}.parquet"}:

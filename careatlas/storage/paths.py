@@ -16,6 +16,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its store's scheme."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     store, location = _resolve(spark, path)
@@ -30,6 +36,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names directly inside ``folder`` match a glob. Unlike listing them, this is quick for a million."""
+    store, location = _resolve(spark, folder)
+    if not store.exists(location):
+        return 0
+    return len(store.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     store, location = _resolve(spark, path)
@@ -47,9 +61,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest file directly inside a folder; 0 if there is none."""
+def has_file_over(spark: SparkSession, path: str, limit_bytes: int) -> bool:
+    """Whether a file, or any file directly inside a folder, is larger than the limit."""
     store, location = _resolve(spark, path)
-    if not store.exists(location):
-        return 0
-    return max((entry.getLen() for entry in store.listStatus(location)), default=0)
+    return store.exists(location) and any(entry.getLen() > limit_bytes for entry in store.listStatus(location))

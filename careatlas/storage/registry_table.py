@@ -16,17 +16,18 @@ class RegistryTable:
     A week's updates are a sliver of the registry, so an upsert writes only them and reading resolves the
     two. Every ``compact_after`` upserts are folded into a new snapshot, which keeps reads cheap. Each
     record carries the ``file_date`` and ``update_id`` it came from and the higher one always wins, so
-    updates may be repeated or arrive in any order.
+    updates may be repeated or arrive in any order. A ``bucketed`` snapshot is never shuffled by a read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16, bucketed: bool = False) -> None:
         self._table = Table(spark, path)
         self._compact_after = compact_after
+        self._bucketed = bucketed
 
     def start_from(self, extract: DataFrame) -> None:
         """Store the full extract as the first snapshot, unless the table has been started already."""
         if SNAPSHOT not in self._table.loads():
-            self._table.write(unversioned(extract), SNAPSHOT)
+            self._table.write(unversioned(extract), SNAPSHOT, self._bucketed)
 
     def upsert(self, updates: DataFrame, name: str | None = None) -> None:
         """Replace or insert whole records. Until this returns, readers see the earlier state."""
@@ -37,7 +38,7 @@ class RegistryTable:
 
     def compact(self) -> None:
         """Fold the pending change sets into a new snapshot."""
-        self._table.write(self.read(), SNAPSHOT)
+        self._table.write(self.read(), SNAPSHOT, self._bucketed)
 
     def read(self) -> DataFrame:
         """The current records, with all registry columns, ``file_date`` and ``update_id``."""

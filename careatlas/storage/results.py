@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from careatlas.storage.paths import list_names
+from careatlas.storage.paths import count_names
 
 # RFC 4180 with minimal quoting. By default Spark escapes quotes with a backslash and trims values.
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 CSV_WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
+# What a finished or an interrupted write leaves in its folder.
+WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", ".*.crc", "_temporary", ".spark-staging-*")
 
 
 def _replacing(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier result at ``path``, but nothing else that may lie there."""
-    foreign = [
-        name
-        for name in list_names(rows.sparkSession, path)
-        if not (_WRITTEN_BY_SPARK.fullmatch(name) or (folder_per and name.startswith(f"{folder_per}=")))
-    ]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]!r}")
+    own = ",".join([*WRITTEN_BY_SPARK, f"{folder_per}=*"] if folder_per else WRITTEN_BY_SPARK)
+    if count_names(rows.sparkSession, path) > count_names(rows.sparkSession, path, f"{{{own}}}"):
+        raise FileExistsError(f"{path} holds more than an earlier result, so it is not replaced")
     if folder_per is None:
         return rows.write.mode("overwrite")
     # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.

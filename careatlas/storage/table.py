@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -10,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from careatlas.operators.rows import first_per_key, within_span_of
-from careatlas.operators.schema import require_same_columns
+from careatlas.operators.schema import InvalidInput, require_same_columns
+from careatlas.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from careatlas.storage.paths import child, list_names, touch
 
 MARKERS = "_published"
-_LOAD_FOLDER = re.compile(r"(?P<sequence>[0-9]{8})-(?P<name>[A-Za-z0-9_.-]+)")
+_LOAD_FOLDER = re.compile(r"(?P<sequence>[0-9]{8})-(?P<name>[A-Za-z0-9_-]+)(\.(?P<buckets>[0-9]+)-buckets)?")
 
 
 @dataclass(frozen=True)
 class StagedLoad:
     """A load that is written in full but not yet part of its table."""
 
+    folder: str
     marker: str
     rows: DataFrame
 
@@ -46,6 +49,15 @@ class Table:
     def _numbered(self, folder: str) -> list[re.Match[str]]:
         return [match for name in list_names(self.spark, folder) if (match := _LOAD_FOLDER.fullmatch(name))]
 
+    def _open(self, *folders: str) -> DataFrame:
+        newest = folders[-1]
+        if newest not in self._schemas:
+            self._schemas[newest] = self.spark.read.parquet(newest).schema
+        buckets = _LOAD_FOLDER.fullmatch(posixpath.basename(newest))["buckets"]
+        if buckets and len(folders) == 1:
+            return read_bucketed(self.spark, newest, self._schemas[newest], int(buckets))
+        return self.spark.read.schema(self._schemas[newest]).parquet(*folders)
+
     def loads(self) -> dict[str, str]:
         """The name and folder of each current load, oldest first."""
         current: dict[str, str] = {}
@@ -59,10 +71,7 @@ class Table:
         loads = self.loads()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
-        folders = [loads[name] for name in (loads if names is None else names)]
-        if folders[-1] not in self._schemas:
-            self._schemas[folders[-1]] = self.spark.read.parquet(folders[-1]).schema
-        return self.spark.read.schema(self._schemas[folders[-1]]).parquet(*folders)
+        return self._open(*(loads[name] for name in (loads if names is None else names)))
 
     def read_latest(self) -> DataFrame:
         """The newest load alone, for tables in which each load is a complete state."""
@@ -72,22 +81,29 @@ class Table:
         """The current loads apart from ``name``: the table as a repeat of that load must see it."""
         return [other for other in self.loads() if other != name]
 
-    def stage(self, rows: DataFrame, name: str | None = None) -> StagedLoad:
-        """Write a load without publishing it. Without a name it will be appended as a new one."""
+    def stage(self, rows: DataFrame, name: str | None = None, bucketed: bool = False) -> StagedLoad:
+        """Write a load without publishing it. Without a name it will be appended as a new one.
+
+        A ``bucketed`` load joins on npi without being shuffled whenever it is read by itself.
+        """
         sequence = 1 + max((int(match["sequence"]) for match in self._numbered(self.path)), default=0)
         name = name or f"load_{sequence}"
-        if not _LOAD_FOLDER.fullmatch(folder_name := f"{sequence:08d}-{name}"):
-            raise ValueError(f"A load name may hold only letters, digits, '_', '.' and '-': {name!r}")
+        folder_name = f"{sequence:08d}-{name}" + (f".{bucket_count(self.spark)}-buckets" if bucketed else "")
+        if "." in name or not _LOAD_FOLDER.fullmatch(folder_name):
+            raise InvalidInput(f"A load name may hold only letters, digits, '_' and '-': {name!r}")
         if others := self.others(name):
             require_same_columns(rows.schema, self.read(others[-1:]).schema, self.path)
         folder = child(self.path, folder_name)
-        rows.write.parquet(folder)
+        if bucketed:
+            write_bucketed(rows, folder)
+        else:
+            rows.write.parquet(folder)
         self._schemas[folder] = rows.schema
-        return StagedLoad(child(self.path, MARKERS, folder_name), self.spark.read.schema(rows.schema).parquet(folder))
+        return StagedLoad(folder, child(self.path, MARKERS, folder_name), self._open(folder))
 
-    def write(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, name: str | None = None, bucketed: bool = False) -> DataFrame:
         """Write and publish a load, creating the table if it is missing. Returns the load's stored rows."""
-        return self.stage(rows, name).publish()
+        return self.stage(rows, name, bucketed).publish()
 
     def write_unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """:meth:`write` one row for each ``key`` that no other load holds, and return just those rows.

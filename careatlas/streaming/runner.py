@@ -17,7 +17,7 @@ BATCH_BYTES = 256 * 1024**3
 
 
 def arrivals(data: DataFolder, table: str) -> DataFrame:
-    """A table's files as a stream with the declared schema. A table that is one file arrives once."""
+    """The files of a plain Parquet table as a stream with the declared schema. A single file arrives once."""
     path = data.path(table)
     if is_file(data.spark, path):
         # A stream reads folders and patterns only.

@@ -29,11 +29,13 @@ def stream_update_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return landed.read().select("update_id", "npi", "file_date", "received_at", "delay_days", "is_late")
 
 
-def stream_registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_registry_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucketed: bool = False
+) -> DataFrame:
     """Keep the stored registry current as updates arrive. A late row never overwrites a newer one."""
     data = DataFolder(spark, data_dir)
     folder = output_folder(spark, out_dir, "live_registry")
-    registry = RegistryTable(spark, child(folder, "records"))
+    registry = RegistryTable(spark, child(folder, "records"), bucketed=bucketed)
     registry.start_from(data.read("providers"))
     for_each_batch(arrivals(data, "provider_updates"), folder, registry.upsert)
     fields = C.short("entity_type_code", "organization_name", "last_name", "postal_code")

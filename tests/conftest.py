@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the time zone, so the tests run in one with an offset and summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # The tests run thousands of tiny jobs, on which the optimizing compiler never pays off.

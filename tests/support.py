@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from careatlas import columns as C
 from careatlas.operators import graphs, joins, moves, rows, typos
 from careatlas.sources.dataset import TABLES
-from careatlas.storage.table import MARKERS, StagedLoad
+from careatlas.storage.table import StagedLoad
+
+STOPPED = "stopped by the test"
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -150,15 +152,22 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_before_publishing(table: str) -> Iterator[None]:
-    """Stop the job inside at the worst moment: with a load of ``table`` written in full but not yet visible."""
+def stopping_before_publishing(*tables: str) -> Iterator[None]:
+    """Stop jobs at the worst moment: with a load of one of the tables written in full but not yet visible."""
     publish = StagedLoad.publish
 
     def stop_or_publish(load: StagedLoad) -> DataFrame:
-        if f"/{table}/{MARKERS}/" in load.marker:
-            raise RuntimeError("stopped by the test")
+        if Path(load.folder).parent.name in tables:
+            raise RuntimeError(STOPPED)
         return publish(load)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StagedLoad, "publish", stop_or_publish)
         yield
+
+
+@contextmanager
+def stopped_before_publishing(table: str) -> Iterator[None]:
+    """Expect the job inside to be stopped by :func:`stopping_before_publishing`."""
+    with stopping_before_publishing(table), pytest.raises(RuntimeError, match=STOPPED):
+        yield

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 
+import pyarrow as pa
 import pytest
 
 from careatlas import catalog
@@ -12,6 +13,26 @@ from careatlas.definitions import sql_definition, with_terms
 from tests.support import as_if_huge, assert_same_table, run_sql
 
 JOBS = catalog.jobs()
+DEFINITIONS = {name: sql for name, job in JOBS.items() if (sql := sql_definition(job))}
+
+# The rows that the jobs without a definition must have, by their leading columns.
+REQUIRED_ROWS = {
+    "approx_county_distinct_sites": """
+        SELECT coalesce(county_fips, 'ALL') AS county_fips, count(*) AS providers
+        FROM located GROUP BY ROLLUP (located.county_fips)""",
+    "county_specialty_clusters": "SELECT county_fips, count(*) AS providers FROM specialists GROUP BY 1",
+    "county_supply_regression": """
+        SELECT county_fips, providers FROM county_supply JOIN measures USING (county_fips)
+        WHERE population > 0 AND median_income > 0 AND median_home_value > 0""",
+    "deactivation_risk_scores": """
+        SELECT npi, npi IN (SELECT npi FROM deactivations) AS is_deactivated FROM registry WHERE kind IN (1, 2)""",
+    "primary_grouping_prediction": """
+        SELECT npi, "grouping" AS known_grouping
+        FROM registry LEFT JOIN taxonomy_codes ON code = primary_code WHERE kind IN (1, 2)""",
+    "provider_entity_resolution": "SELECT DISTINCT npi FROM all_records",
+    "street_address_standardization": "SELECT npi FROM providers",
+}
+
 FOLDERS = {
     "small": "small_data",
     "awkward": "awkward_data",
@@ -21,40 +42,25 @@ FOLDERS = {
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
-def outcomes(request, spark) -> tuple[str, dict[str, Future]]:
-    """A data folder and the result of each selected job on it. The jobs are tiny, so they run side by side."""
+def outcomes(request, spark) -> dict[str, Future]:
+    """What each selected job returns on one data folder, and what it should. They are tiny and run side by side."""
     data_dir = request.getfixturevalue(FOLDERS[request.param])
-    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
-    selected = [case["name"] for case in cases if case["outcomes"] == request.param]
-    with as_if_huge(spark) if request.param.endswith("huge") else nullcontext(), ThreadPoolExecutor(6) as pool:
-        results = {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
-    return data_dir, results
 
+    def run(name: str) -> tuple[pa.Table, pa.Table]:
+        sql = DEFINITIONS.get(name) or with_terms(REQUIRED_ROWS[name])
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, sql)
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
-def test_job_matches_its_definition(outcomes, name):
-    data_dir, results = outcomes
-    assert_same_table(results[name].result(), run_sql(data_dir, sql_definition(JOBS[name])))
+    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    with as_if_huge(spark) if request.param.endswith("huge") else nullcontext(), ThreadPoolExecutor(8) as pool:
+        return {case["name"]: pool.submit(run, case["name"]) for case in cases if case["outcomes"] == request.param}
 
 
-# The rows that the jobs without a definition must have, by their leading columns.
-EXPECTED_ROWS = {
-    "approx_county_distinct_sites": "SELECT coalesce(county_fips, 'ALL') AS county_fips, count(*) AS providers "
-    "FROM located GROUP BY ROLLUP (located.county_fips)",
-    "county_specialty_clusters": "SELECT county_fips, count(*) AS providers FROM specialists GROUP BY 1",
-    "county_supply_regression": "SELECT county_fips, providers FROM county_supply JOIN measures USING (county_fips) "
-    "WHERE population > 0 AND median_income > 0 AND median_home_value > 0",
-    "deactivation_risk_scores": "SELECT npi, npi IN (SELECT npi FROM deactivations) AS is_deactivated "
-    "FROM registry WHERE kind IN (1, 2)",
-    "primary_grouping_prediction": 'SELECT npi, "grouping" AS known_grouping '
-    "FROM registry LEFT JOIN taxonomy_codes ON code = primary_code WHERE kind IN (1, 2)",
-    "provider_entity_resolution": "SELECT DISTINCT npi FROM all_records",
-    "street_address_standardization": "SELECT npi FROM providers",
-}
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_definition(outcomes, name):
+    assert_same_table(*outcomes[name].result())
 
 
-@pytest.mark.parametrize("name", EXPECTED_ROWS)
+@pytest.mark.parametrize("name", REQUIRED_ROWS)
 def test_open_ended_job_covers_its_rows(outcomes, name):
-    data_dir, results = outcomes
-    expected = run_sql(data_dir, with_terms(EXPECTED_ROWS[name]))
-    assert_same_table(results[name].result().select(expected.schema.names), expected)
+    actual, required = outcomes[name].result()
+    assert_same_table(actual.select(required.schema.names), required)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
@@ -11,8 +12,10 @@ from careatlas.operators.changes import apply_updates
 from careatlas.operators.rows import within_span_of
 from careatlas.operators.summary import SUMMARY_INPUTS
 from careatlas.plans import counties, directory, extracts, history, quality, sites, supply
+from careatlas.plans.loading import load_sources
 from careatlas.sources.dataset import DataFolder
-from tests.support import settings
+from careatlas.sources.files import Source
+from tests.support import settings, sorted_rows
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -59,6 +62,19 @@ def test_updates_are_cut_to_one_per_npi_before_their_shuffle(spark, small_data,
     assert re.search(r"Exchange hashpartitioning\(npi.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_bucketed_registry_is_updated_and_flagged_without_a_shuffle(spark, awkward_data, tmp_path, huge, explain):
+    plain, bucketed = (DataFolder(spark, str(tmp_path / name)) for name in ("plain", "bucketed"))
+    for data in (plain, bucketed):
+        shutil.copytree(awkward_data, data.folder)
+        load_sources(spark, [Source.at(data.path("providers"))], data.folder, bucketed=data is bucketed)
+
+    before, after = (explain(data.current_registry()) for data in (plain, bucketed))
+    assert before[: before.index("FileScan")].count("Exchange") == 1
+    assert "Exchange" not in after[: after.index("Bucketed: true")]
+    assert sorted_rows(bucketed.current_registry()) == sorted_rows(plain.current_registry())
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_a_span_filter_reaches_the_scan(spark, small_data, explain):
     in_reach = within_span_of("update_id", spark.range(5, 9), "id", "id + 2")
     plan = explain(DataFolder(spark, small_data).read("provider_updates").where(in_reach))

@@ -5,9 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 from datetime import date
+from functools import partial
 
-import pytest
-
+from careatlas.concurrency import run_together
 from careatlas.operators.typos import similar_names
 from careatlas.plans.identity import provider_entity_resolution
 from careatlas.plans.quality import repeated_key_self_join
@@ -24,8 +24,11 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_names_finds_exactly_the_pairs_that_comparing_all_finds(spark, huge, max_edits):
+def test_similar_names_finds_exactly_the_pairs_that_comparing_all_finds(spark, huge):
+    run_together(spark, *(partial(check_against_all_pairs, spark, max_edits) for max_edits in (1, 2, 3)))
+
+
+def check_against_all_pairs(spark, max_edits: int) -> None:
     draw = random.Random(max_edits)
 
     def word(shortest: int, longest: int) -> str:

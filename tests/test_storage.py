@@ -46,7 +46,7 @@ def test_a_result_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, writ
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
     for path in (tmp_path, notes):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(FileExistsError, match="not replaced"):
             write(spark.range(1), str(path))
     assert notes.read_text() == "keep me"
 
@@ -96,11 +96,11 @@ def weekly_files_out_of_order(updates):
     return [updates.where(recent & ~late), updates.where(~late), updates.where(late | recent)]
 
 
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_registry_is_the_same_in_whatever_order_files_arrive(spark, awkward_data, tmp_path, compact_after):
+@pytest.mark.parametrize(("compact_after", "bucketed"), [(2, False), (16, False), (2, True)])
+def test_registry_is_the_same_in_whatever_order_files_arrive(spark, awkward_data, tmp_path, compact_after, bucketed):
     extract, updates = map(DataFolder(spark, awkward_data).read, ("providers", "provider_updates"))
     for delivery in weekly_files_out_of_order(updates):
-        registry = RegistryTable(spark, str(tmp_path), compact_after)
+        registry = RegistryTable(spark, str(tmp_path / "this year's registry"), compact_after, bucketed)
         registry.start_from(extract)
         registry.upsert(delivery)
     assert sorted_rows(registry.read()) == sorted_rows(apply_updates(extract, updates))

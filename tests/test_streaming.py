@@ -1,33 +1,36 @@
-"""Each stream, fed in instalments, out of order, with repeats and with a stop inside a batch."""
+"""The streams, fed in instalments, out of order, with repeats and with stops inside a batch."""
 
 from __future__ import annotations
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from careatlas.definitions import sql_definition
 from careatlas.streaming import deactivations, runner, updates
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, stopped_before_publishing, write_table
+from tests.support import STOPPED, assert_same_table, run_sql, stopping_before_publishing, write_table
 
 STREAMED = ("provider_updates", "deactivations")
 
-# Each job with the table that it publishes last in a batch.
+# Each job that keeps tables, with the one that it publishes last in a batch.
 LAST_TABLES = {
     updates.stream_update_ingest: "records",
     updates.stream_registry_upsert: "records",
-    updates.stream_county_enrichment: None,
     updates.stream_update_volume_windows: "windows",
     updates.stream_provider_zip_moves: "tracks",
     deactivations.stream_county_deactivations: "counts",
     deactivations.stream_updates_after_deactivation: "alerts",
 }
+JOBS = [*LAST_TABLES, updates.stream_county_enrichment]
 
 
-@pytest.mark.parametrize("job", LAST_TABLES, ids=lambda job: job.__name__)
-def test_stream_ends_like_one_batch_over_everything(spark, tmp_path, monkeypatch, job):
-    data, out = tmp_path / "data", tmp_path / "out"
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory) -> dict[str, dict[object, Future]]:
+    """One story told to all jobs at once. After each chapter: each job's result and that of its definition."""
+    data, out = tmp_path_factory.mktemp("arriving"), tmp_path_factory.mktemp("streams")
     tables = awkward_tables(seed=2)
     for table, rows in tables.items():
         if table in STREAMED:
@@ -36,32 +39,53 @@ def test_stream_ends_like_one_batch_over_everything(spark, tmp_path, monkeypatch
         else:
             write_table(data / f"{table}.parquet", table, rows)
 
-    def arrive(table: str, part: int) -> None:
-        write_table(data / f"{table}.parquet" / f"{part}.parquet", table, tables[table][part::3])
+    def arrive(table: str, *thirds: int) -> None:
+        for third in thirds:
+            write_table(data / f"{table}.parquet" / f"{third}.parquet", table, tables[table][third::3])
 
-    def catch_up():
-        return job(spark, str(data), str(out)).toArrow()
+    def catch_up(with_definitions: bool = True) -> dict[object, Future]:
+        def run(job) -> tuple[pa.Table, pa.Table | None]:
+            result = job(spark, str(data), str(out)).toArrow()
+            return result, run_sql(str(data), sql_definition(job)) if with_definitions else None
 
-    catch_up()
+        with ThreadPoolExecutor(len(JOBS)) as pool:
+            return {job: pool.submit(run, job) for job in JOBS}
+
+    chapters = {"nothing_yet": catch_up(with_definitions=False)}
     arrive("provider_updates", 0)
-    arrive("deactivations", 0)
-    arrive("deactivations", 1)
-    assert_same_table(catch_up(), run_sql(str(data), sql_definition(job)))
+    arrive("deactivations", 0, 1)
+    chapters["first_files"] = catch_up()
 
-    arrive("provider_updates", 1)
-    arrive("provider_updates", 2)
+    arrive("provider_updates", 1, 2)
     arrive("deactivations", 2)
-    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
-    if LAST_TABLES[job]:
-        with stopped_before_publishing(LAST_TABLES[job]):
-            catch_up()
-    expected = run_sql(str(data), sql_definition(job))
-    assert expected.num_rows
-    assert_same_table(catch_up(), expected)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "BATCH_BYTES", 1)
+        with stopping_before_publishing(*LAST_TABLES.values()):
+            chapters["stopped"] = catch_up()
+        chapters["resumed"] = catch_up()
 
     # Without its commit record, the last batch counts as stopped after all its writes and is replayed.
-    (commits,) = out.glob("*/checkpoint/commits")
-    last = max(file.name for file in commits.glob("[0-9]"))
-    for file in commits.glob(f"*{last}*"):
-        file.unlink()
-    assert_same_table(catch_up(), expected)
+    for commits in out.glob(f"*/{runner.CHECKPOINT}/commits"):
+        last = max(file.name for file in commits.glob("[0-9]"))
+        for file in commits.glob(f"*{last}*"):
+            file.unlink()
+    chapters["replayed"] = catch_up()
+    return chapters
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_stream_can_be_read_before_anything_arrives(runs, job):
+    (early, _), (later, _) = (runs[chapter][job].result() for chapter in ("nothing_yet", "resumed"))
+    assert early.schema.types == later.schema.types
+    assert early.num_rows <= later.num_rows > 0
+
+
+@pytest.mark.parametrize("job", LAST_TABLES)
+def test_a_failed_batch_fails_the_job(runs, job):
+    assert STOPPED in str(runs["stopped"][job].exception())
+
+
+@pytest.mark.parametrize("chapter", ["first_files", "resumed", "replayed"])
+@pytest.mark.parametrize("job", JOBS)
+def test_stream_equals_one_batch_over_all_that_has_arrived(runs, job, chapter):
+    assert_same_table(*runs[chapter][job].result())
