@@ -7,6 +7,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from careatlas import catalog
 from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("careatlas").setLevel(logging.INFO)
     try:
         command.handle(command)
-    except (InvalidInput, FileExistsError) as error:
+    except (InvalidInput, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -89,27 +91,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(text: str) -> Source:
-    name, _, path = text.rpartition("=")
-    return Source(name, path) if name else Source.at(path)
-
-
 def _full_run(command: argparse.Namespace) -> None:
     """Load the five sources and export the provider summary and the county summary."""
-    sources = RegistrySources(*(_source(getattr(command, name)) for name in RegistrySources._fields))
+    sources = RegistrySources(*(Source.parse(getattr(command, name)) for name in RegistrySources._fields))
     run_registry(build_session(), sources, command.out, CountyRule(command.county_rule))
 
 
 def _load(command: argparse.Namespace) -> None:
     """Load any sources into tables named after them."""
-    sources = [_source(text) for text in command.sources]
+    sources = [Source.parse(text) for text in command.sources]
     audit = load_sources(build_session(), sources, command.out, command.name, command.bucketed)
     audit.show(len(sources), truncate=False)
 
 
 def _load_crosswalk(command: argparse.Namespace) -> None:
     """Store the ZIP-to-county worksheet with restored codes and numeric ratios."""
-    load_crosswalk(build_session(), _source(command.sheet), command.out)
+    load_crosswalk(build_session(), Source.parse(command.sheet), command.out)
 
 
 def _sql(command: argparse.Namespace) -> None:
@@ -137,7 +134,7 @@ def _land_week(command: argparse.Namespace) -> None:
 
 def _land_deactivations(command: argparse.Namespace) -> None:
     """Add the new notices of a deactivation list to the data folder."""
-    land_deactivations(DataFolder(build_session(), command.data), _source(command.source))
+    land_deactivations(DataFolder(build_session(), command.data), Source.parse(command.source))
 
 
 def _list(_: argparse.Namespace) -> None:

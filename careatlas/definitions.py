@@ -13,12 +13,19 @@ from pathlib import Path
 TERMS = Path(__file__).with_name("terms.sql")
 
 
-def with_terms(query: str) -> str:
-    """A query that may use the shared terms, as one statement over the data folder's tables."""
-    return f"{TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
-
-
 def sql_definition(job: Callable[..., object]) -> str | None:
     """The SQL that states a job's result; None for a model, a sample or an estimate, which has no single answer."""
-    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_terms(file.read_text(encoding="utf-8")) if file.exists() else None
+    return _statement(job, f"{job.__name__}.sql")
+
+
+def sql_facts(job: Callable[..., object]) -> str | None:
+    """For a job without a single answer, SQL for what is certain: its rows, and the facts to judge them by."""
+    return _statement(job, f"{job.__name__}_facts.sql")
+
+
+def _statement(job: Callable[..., object], file_name: str) -> str | None:
+    file = Path(inspect.getfile(job)).parent / "sql" / file_name
+    if not file.exists():
+        return None
+    terms, query = (path.read_text(encoding="utf-8") for path in (TERMS, file))
+    return f"{terms}SELECT * FROM (\n{query})"

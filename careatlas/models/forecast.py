@@ -71,6 +71,7 @@ def county_rates(careers: DataFrame, moves: DataFrame, move_years: float, as_of:
     )
 
     def per_provider_year(events: str, years: str) -> Column:
+        # The national sums run over one row per county.
         national = F.expr(f"coalesce(try_divide(sum({events}) OVER (), sum({years}) OVER ()), 0)")
         return (F.col(events) + CREDIBLE_PROVIDER_YEARS * national) / (F.col(years) + CREDIBLE_PROVIDER_YEARS)
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import lookup_join, salted_join
 from careatlas.operators.rows import on_all_cores, union_all
 from careatlas.storage.scratch import materialize
 
@@ -39,10 +39,10 @@ def similar_names(names: DataFrame, within: Sequence[str], max_edits: int, carry
         shorter, longer = _cut(shorter, max_edits, searching=False), _cut(longer, max_edits, searching=True)
         crowded = _crowded_blocks(shorter, max_edits)
         if crowded is None:
-            candidates.append(_meet(shorter, longer, within, carry))
+            candidates.append(_meet(shorter, longer, within, carry, skewed=False))
             break
         settled = (lookup_join(side, crowded, ["block"], "left_anti", spread_by=["name"]) for side in (shorter, longer))
-        candidates.append(_meet(*settled, within, carry))
+        candidates.append(_meet(*settled, within, carry, skewed=True))
         shorter, longer = (
             materialize(lookup_join(side, crowded, ["block"], spread_by=["name"])) for side in (shorter, longer)
         )
@@ -102,11 +102,15 @@ def _shared_start(low: str, high: str) -> str:
     return f"int(array_position(array_append({agreeing}, false), false) - 1)"
 
 
-def _meet(shorter: DataFrame, longer: DataFrame, within: Sequence[str], carry: str) -> DataFrame:
-    """The pairs that share a block. Names of equal length meet in both directions, of which one is enough."""
+def _meet(shorter: DataFrame, longer: DataFrame, within: Sequence[str], carry: str, skewed: bool) -> DataFrame:
+    """The pairs that share a block. Names of equal length meet in both directions, of which one is enough.
+
+    Where some blocks were crowded, many names also search the same small blocks, so the join is ``skewed``.
+    """
     key = ["block", *within]
-    others = shorter.selectExpr(*key, "name AS other", f"{carry} AS carried")
-    pairs = longer.select(*key, "gap", "name", carry).join(others, key)
+    searching = longer.select(*key, "gap", "name", carry)
+    found = shorter.selectExpr(*key, "name AS other", f"{carry} AS carried")
+    pairs = salted_join(searching, found, key, spread_by=["name"]) if skewed else searching.join(found, key)
     return pairs.where("gap > 0 OR other < name").selectExpr(
         *within,
         "least(name, other) AS name_a",

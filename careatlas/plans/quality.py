@@ -114,6 +114,7 @@ def weekly_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(received_at) AS first_received_at"),
         F.expr("max(received_at) AS last_received_at"),
     )
+    # One row per weekly file is left, few enough to put in one order.
     days_since_last = "datediff(file_date, lag(file_date) OVER (ORDER BY file_date))"
     return files.selectExpr(
         "*",

@@ -116,6 +116,7 @@ def supply_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     supply = data.geography().county_supply(data.read("providers"))
     counties = supply.join(typed_measures(data.read("county_measures")), "county_fips")
+    # One row per county is left, few enough to rank in one order.
     return (
         counties.where("population > 0 AND median_income IS NOT NULL")
         .withColumn("quintile", F.ntile(5).over(Window.orderBy("median_income", "county_fips")))

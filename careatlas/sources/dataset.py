@@ -85,6 +85,8 @@ class DataFolder:
     def check(self) -> None:
         """Refuse a folder in which a table lacks a declared column, which plain Parquet would read as nulls."""
         present = set(list_names(self.spark, self.folder))
+        if not present:
+            raise InvalidInput(f"The data folder {self.folder} is missing or empty")
         for table, declared in TABLES.items():
             if present & {table, f"{table}.parquet"}:
                 missing = sorted(set(declared.items()) - set(self.read_as_stored(table).dtypes))

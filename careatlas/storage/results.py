@@ -1,28 +1,44 @@
-"""Results that a rerun computes afresh: plain Parquet tables and CSV exports that any tool can read."""
+"""Results that a rerun computes afresh: plain Parquet tables and CSV exports that any tool can read.
+
+A result replaces only an earlier result. Its folder is claimed by a marker file beside it before the first
+write, and a folder that is not claimed, or that someone has added files to, is never written over.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from careatlas.storage.paths import count_names
+from careatlas.functions.text import quoted
+from careatlas.storage.paths import count_names, is_file, touch
 
 # RFC 4180 with minimal quoting. By default Spark escapes quotes with a backslash and trims values.
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 CSV_WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # What a finished or an interrupted write leaves in its folder.
-WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", ".*.crc", "_temporary", ".spark-staging-*")
+WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", ".*.crc", "_temporary")
+
+
+def _claim(spark: SparkSession, path: str, subfolders: list[str]) -> None:
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.result")
+    claimed = is_file(spark, marker)
+    own = count_names(spark, path, "{" + ",".join([*WRITTEN_BY_SPARK, *subfolders]) + "}") if claimed else 0
+    if count_names(spark, path) > own:
+        raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced")
+    if not claimed:
+        touch(spark, marker)
 
 
 def _replacing(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, but nothing else that may lie there."""
-    own = ",".join([*WRITTEN_BY_SPARK, f"{folder_per}=*"] if folder_per else WRITTEN_BY_SPARK)
-    if count_names(rows.sparkSession, path) > count_names(rows.sparkSession, path, f"{{{own}}}"):
-        raise FileExistsError(f"{path} holds more than an earlier result, so it is not replaced")
+    _claim(rows.sparkSession, path, [f"{folder_per}=*"] if folder_per else [])
     if folder_per is None:
         return rows.write.mode("overwrite")
     # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
-    return rows.hint("rebalance", folder_per).write.mode("overwrite").partitionBy(folder_per)
+    writer = rows.hint("rebalance", folder_per).write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(folder_per)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -37,7 +53,6 @@ def export_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> Dat
     Nulls become empty fields. Quotes, commas, line breaks and edge spaces survive. With ``folder_per``,
     each value of that column gets a folder of its own.
     """
-    writer = _replacing(rows, path, folder_per).option("partitionOverwriteMode", "static")
-    writer.options(**CSV_DIALECT, **CSV_WRITING).csv(path)
+    _replacing(rows, path, folder_per).options(**CSV_DIALECT, **CSV_WRITING).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(path).select(*rows.columns)
+    return reader.csv(path).selectExpr(*map(quoted, rows.columns))

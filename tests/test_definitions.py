@@ -9,29 +9,12 @@ import pyarrow as pa
 import pytest
 
 from careatlas import catalog
-from careatlas.definitions import sql_definition, with_terms
+from careatlas.definitions import sql_definition, sql_facts
 from tests.support import as_if_huge, assert_same_table, run_sql
 
 JOBS = catalog.jobs()
 DEFINITIONS = {name: sql for name, job in JOBS.items() if (sql := sql_definition(job))}
-
-# The rows that the jobs without a definition must have, by their leading columns.
-REQUIRED_ROWS = {
-    "approx_county_distinct_sites": """
-        SELECT coalesce(county_fips, 'ALL') AS county_fips, count(*) AS providers
-        FROM located GROUP BY ROLLUP (located.county_fips)""",
-    "county_specialty_clusters": "SELECT county_fips, count(*) AS providers FROM specialists GROUP BY 1",
-    "county_supply_regression": """
-        SELECT county_fips, providers FROM county_supply JOIN measures USING (county_fips)
-        WHERE population > 0 AND median_income > 0 AND median_home_value > 0""",
-    "deactivation_risk_scores": """
-        SELECT npi, npi IN (SELECT npi FROM deactivations) AS is_deactivated FROM registry WHERE kind IN (1, 2)""",
-    "primary_grouping_prediction": """
-        SELECT npi, "grouping" AS known_grouping
-        FROM registry LEFT JOIN taxonomy_codes ON code = primary_code WHERE kind IN (1, 2)""",
-    "provider_entity_resolution": "SELECT DISTINCT npi FROM all_records",
-    "street_address_standardization": "SELECT npi FROM providers",
-}
+FACTS = {name: sql for name, job in JOBS.items() if (sql := sql_facts(job))}
 
 FOLDERS = {
     "small": "small_data",
@@ -47,8 +30,7 @@ def outcomes(request, spark) -> dict[str, Future]:
     data_dir = request.getfixturevalue(FOLDERS[request.param])
 
     def run(name: str) -> tuple[pa.Table, pa.Table]:
-        sql = DEFINITIONS.get(name) or with_terms(REQUIRED_ROWS[name])
-        return JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, sql)
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, DEFINITIONS.get(name) or FACTS[name])
 
     cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
     with as_if_huge(spark) if request.param.endswith("huge") else nullcontext(), ThreadPoolExecutor(8) as pool:
@@ -60,7 +42,9 @@ def test_job_matches_its_definition(outcomes, name):
     assert_same_table(*outcomes[name].result())
 
 
-@pytest.mark.parametrize("name", REQUIRED_ROWS)
-def test_open_ended_job_covers_its_rows(outcomes, name):
-    actual, required = outcomes[name].result()
-    assert_same_table(actual.select(required.schema.names), required)
+@pytest.mark.parametrize("name", FACTS)
+def test_open_ended_job_agrees_with_what_is_certain(outcomes, name):
+    actual, facts = outcomes[name].result()
+    shared = [column for column in facts.schema.names if column in actual.schema.names]
+    assert shared[0] == facts.schema.names[0]
+    assert_same_table(actual.select(shared), facts.select(shared))

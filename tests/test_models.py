@@ -9,15 +9,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from careatlas.definitions import with_terms
+from careatlas.definitions import sql_facts
 from careatlas.plans import predictions
 from careatlas.plans.estimates import approx_county_distinct_sites
 from tests.examples import LOOKUPS
 from tests.support import provider, run_sql, write_folder
 
 
-def query(data_dir: str, sql: str) -> pd.DataFrame:
-    return run_sql(data_dir, with_terms(sql)).to_pandas()
+def beside_facts(job, spark, data_dir: str) -> pd.DataFrame:
+    """A job's result, with the exactly known figures of each row added."""
+    result = job(spark, data_dir).toPandas()
+    joined = result.merge(run_sql(data_dir, sql_facts(job)).to_pandas())
+    assert len(joined) == len(result) > 100
+    return joined
 
 
 def area_under_curve(scores: pd.DataFrame) -> float:
@@ -27,8 +31,8 @@ def area_under_curve(scores: pd.DataFrame) -> float:
 
 
 def test_grouping_prediction_beats_guessing_the_commonest(spark, medium_data):
-    predicted = predictions.primary_grouping_prediction(spark, medium_data).toPandas()
-    labelled = predicted.dropna(subset="known_grouping").merge(query(medium_data, "SELECT npi, kind FROM registry"))
+    predicted = beside_facts(predictions.primary_grouping_prediction, spark, medium_data)
+    labelled = predicted.dropna(subset="known_grouping")
     commonest = labelled.groupby(["kind", "known_grouping"]).size().groupby("kind").max().sum() / len(labelled)
     assert (labelled.predicted_grouping == labelled.known_grouping).mean() >= commonest + 0.2
     assert set(predicted.predicted_grouping) <= set(labelled.known_grouping)
@@ -60,9 +64,9 @@ def test_risk_ranks_and_is_calibrated(spark, medium_data):
 
 
 def test_clusters_are_settled_and_explain_much_of_the_spread(spark, medium_data):
-    clusters = predictions.county_specialty_clusters(spark, medium_data).toPandas().set_index("county_fips").cluster
-    providers = query(medium_data, 'SELECT county_fips, "grouping" FROM specialists')
-    mixes = pd.crosstab(providers.county_fips, providers.grouping, normalize="index").loc[clusters.index]
+    counties = beside_facts(predictions.county_specialty_clusters, spark, medium_data)
+    clusters, groupings = counties.cluster, counties.groupings.explode()
+    mixes = pd.crosstab(groupings.index, groupings.to_numpy(), normalize="index")
     means = mixes.groupby(clusters).mean()
     distances = ((mixes.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(mixes)), clusters]
@@ -72,8 +76,7 @@ def test_clusters_are_settled_and_explain_much_of_the_spread(spark, medium_data)
 
 
 def test_regression_equals_least_squares(spark, medium_data):
-    fitted = predictions.county_supply_regression(spark, medium_data).toPandas()
-    counties = fitted.merge(query(medium_data, "SELECT * FROM census JOIN measures USING (county_fips)"))
+    counties = beside_facts(predictions.county_supply_regression, spark, medium_data)
     design = np.log(counties[["population", "median_income", "median_home_value"]]).assign(intercept=1.0).to_numpy()
     expected = np.exp(design @ np.linalg.lstsq(design, np.log1p(counties.providers))[0])
     np.testing.assert_allclose(counties.expected_supply, expected, rtol=1e-9)
@@ -119,9 +122,5 @@ def test_forecast_copes_with_odd_rows_and_with_none(spark, awkward_data, empty_d
 
 
 def test_site_estimates_are_close_to_the_exact_counts(spark, medium_data):
-    exact = """
-        SELECT coalesce(county_fips, 'ALL') AS county_fips, count(DISTINCT address_line || '/' || zip_code) AS sites
-        FROM located GROUP BY ROLLUP (located.county_fips)"""
-    counties = approx_county_distinct_sites(spark, medium_data).toPandas().merge(query(medium_data, exact))
-    assert len(counties) > 100
+    counties = beside_facts(approx_county_distinct_sites, spark, medium_data)
     assert ((counties.approx_sites - counties.sites).abs() <= np.maximum(2, 0.05 * counties.sites)).all()

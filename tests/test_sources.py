@@ -40,6 +40,18 @@ def test_table_is_named_after_its_source(name, table):
     assert Source(name, "anywhere").table_name == table
 
 
+@pytest.mark.parametrize(
+    ("text", "name", "path"),
+    [
+        ("in/month=4/codes.csv", "codes.csv", "in/month=4/codes.csv"),
+        ("codes.csv=in/month=4/download", "codes.csv", "in/month=4/download"),
+        ("https://census.example/data?get=NAME=in/answer", "https://census.example/data?get=NAME", "in/answer"),
+    ],
+)
+def test_source_as_written_on_the_command_line(text, name, path):
+    assert Source.parse(text) == Source(name, path)
+
+
 @pytest.mark.parametrize(("name", "advice"), [("data.orc", "use one of"), ("book.xlsx", "first sheet as CSV")])
 def test_unknown_suffix_is_refused(name, advice):
     with pytest.raises(InvalidInput, match=advice):

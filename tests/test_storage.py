@@ -51,6 +51,21 @@ def test_a_result_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, writ
     assert notes.read_text() == "keep me"
 
 
+def test_a_result_never_replaces_a_table_that_someone_else_wrote(spark, tmp_path):
+    theirs = str(tmp_path / "theirs")
+    spark.range(5).write.parquet(theirs)
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="not replaced"):
+            store(spark.range(1), theirs)
+    assert spark.read.parquet(theirs).count() == 5
+
+
+def test_a_result_can_be_written_again_after_a_failed_write(spark, tmp_path):
+    with pytest.raises(PySparkException, match="lost"):
+        export_csv(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"), str(tmp_path / "export"))
+    assert export_csv(spark.range(8), str(tmp_path / "export")).count() == 8
+
+
 def test_table_appends_by_column_name_and_supersedes_by_load_name(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.write(frame(spark, "a b", [("1", "old")]), "week_1")
