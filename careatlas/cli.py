@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -34,10 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("careatlas").setLevel(logging.INFO)
+    started = time.perf_counter()
     try:
         command.handle(command)
     except (InvalidInput, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    log.info("Finished in %.1f s", time.perf_counter() - started)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -60,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--out", required=True, help="folder of the tables")
     load.add_argument("--name", help="replace the earlier load of this name instead of appending")
     load.add_argument("--bucketed", action="store_true", help="store the registry so that joins do not shuffle it")
+    for loading in (full_run, load):
+        loading.add_argument("--multiline", action="store_true", help="large CSV files have line breaks in values")
 
     crosswalk = add("load-crosswalk", _load_crosswalk)
     crosswalk.add_argument("sheet", metavar="SOURCE", help=SOURCE_HELP)
@@ -91,15 +97,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sources(command: argparse.Namespace, texts: Iterable[str]) -> list[Source]:
+    return [replace(Source.parse(text), multiline=command.multiline) for text in texts]
+
+
 def _full_run(command: argparse.Namespace) -> None:
     """Load the five sources and export the provider summary and the county summary."""
-    sources = RegistrySources(*(Source.parse(getattr(command, name)) for name in RegistrySources._fields))
+    sources = RegistrySources(*_sources(command, (getattr(command, name) for name in RegistrySources._fields)))
     run_registry(build_session(), sources, command.out, CountyRule(command.county_rule))
 
 
 def _load(command: argparse.Namespace) -> None:
     """Load any sources into tables named after them."""
-    sources = [Source.parse(text) for text in command.sources]
+    sources = _sources(command, command.sources)
     audit = load_sources(build_session(), sources, command.out, command.name, command.bucketed)
     audit.show(len(sources), truncate=False)
 

@@ -28,16 +28,27 @@ JSON_TABLE = rf"\A{_SPACE}{_json_array_of(_json_array_of(_JSON_CELL))}{_SPACE}\z
 
 
 def csv_fields(line: Column | str) -> Column:
-    """The fields of an RFC 4180 record, still in their quotes; null if the line is malformed."""
+    """The values of an RFC 4180 record; null if the line is malformed.
+
+    Most lines quote no field or all of them and have no other quotes. Those are simply split.
+    """
     line = column(line)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(line.rlike(CSV_RECORD), fields)
+    inner = _between_quotes(line)
+    is_wrapped = line.startswith('"') & line.endswith('"') & (line != '"')
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(is_wrapped & ~F.replace(inner, F.lit('","')).contains('"'), F.split(inner, '","'))
+        .when(line.rlike(CSV_RECORD), F.transform(written, _unquoted))
+    )
+
+
+def _between_quotes(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)
 
 
-def csv_value(field: str) -> str:
-    """SQL for the value of one element of :func:`csv_fields`, given as SQL: outer quotes off, inner ones single."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.replace(_between_quotes(field), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def json_table(document: Column | str) -> Column:

@@ -6,28 +6,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are fixed once Spark has started.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A job with a loop or a stream repeats more stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Registry text compresses so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # A job with a loop or a stream repeats more stages than the default cache of generated classes holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets a task keep one sketch per county in a hash table instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Adaptive execution describes the plan anew after every stage, and the default form is costly for wide rows.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("careatlas").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("careatlas").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in DEFAULTS.items():
+        if not chosen.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark

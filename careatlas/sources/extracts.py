@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.columns import REGISTRY_COLUMNS
-from careatlas.functions.records import csv_fields, csv_value
+from careatlas.functions.records import csv_fields
 from careatlas.functions.text import cleaned_name, quoted
 from careatlas.operators.joins import fits_broadcast, lookup_join
 from careatlas.operators.rows import computed_once, on_all_cores
@@ -42,9 +42,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """``raw_names`` and ``clean_names`` of each file that has a well-formed header."""
-    headers = computed_once(lines.where("line_no = 1"), "fields", csv_fields("line")).where("fields IS NOT NULL")
-    named = headers.selectExpr("file_name", f"transform(fields, field -> {csv_value('field')}) AS raw_names")
-    return named.withColumn("clean_names", F.transform("raw_names", lambda name: cleaned_name(name)))
+    headers = computed_once(lines.where("line_no = 1"), "raw_names", csv_fields("line")).where("raw_names IS NOT NULL")
+    return headers.select("file_name", "raw_names", F.transform("raw_names", cleaned_name).alias("clean_names"))
 
 
 def usable_headers(lines: DataFrame) -> DataFrame:
@@ -89,10 +88,8 @@ class ParsedExtracts:
 
         A column that the file lacks is null. So is an empty field, unless ``keep_empty`` tells them apart.
         """
-        value = csv_value("get(fields, place)")
+        value = "get(fields, place)" if keep_empty else "nullif(get(fields, place), '')"
         values = F.expr(f"transform(places, place -> {value})")
-        if not keep_empty:
-            values = F.transform(values, lambda text: F.when(text != "", text))
         good = computed_once(self._lines.where("reason IS NULL"), "values", values)
         return good.select("file_name", "line_no", "values")
 

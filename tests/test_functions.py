@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
 
 import pytest
@@ -30,7 +31,7 @@ CASES = [
     (folded, {" josé ": "JOSÉ", "a\t": "A\t", "Straße": "STRASSE"}, ["", "  "]),
     (unaccented, {"Muñoz-Åberg": "MUNOZ-ABERG", "plain": "PLAIN"}, []),
     (cleaned_name, {"Name (Legal)": "name__legal_", "a\r\nb": "a__b", "réf𝒜": "r_f_", "": ""}, []),
-    (csv_fields, {"": [""], ",": ["", ""], 'a\\,"b,""c"': ["a\\", '"b,""c"']}, ['"open', 'a"b', '"a"b', ' "a"']),
+    (csv_fields, {"": [""], ",": ["", ""], 'a\\,"b,""c"': ["a\\", 'b,"c']}, ['"open', 'a"b', '"a"b', ' "a"']),
     (json_table, {' [["a\\u00e9", null], []]\n': [["aé", None], []]}, ["", '[["a"]', '[["a"]]x', "[[1]]", "[null]"]),
     (
         npi_defect,
@@ -46,10 +47,34 @@ def test_function(spark, function, read, refused):
     assert dict(zip(expected, evaluate(spark, function("value"), list(expected)))) == expected
 
 
+def read_by_hand(line: str) -> list[str] | None:
+    """RFC 4180, one character at a time."""
+    fields, state = [""], "start"
+    for letter in line:
+        if state == "quoted" and letter == '"':
+            state = "closed"
+        elif state == "quoted" or (state == "closed" and letter == '"'):
+            fields[-1], state = fields[-1] + letter, "quoted"
+        elif letter == ",":
+            fields, state = [*fields, ""], "start"
+        elif state == "start" and letter == '"':
+            state = "quoted"
+        elif state == "closed" or letter == '"':
+            return None
+        else:
+            fields[-1], state = fields[-1] + letter, "plain"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_is_split_as_the_standard_says(spark):
+    lines = ["".join(letters) for size in range(10) for letters in itertools.product('",𝒜', repeat=size)]
+    assert evaluate(spark, csv_fields("value"), lines) == [*map(read_by_hand, lines)]
+
+
 def test_very_long_records_are_read_whole(spark):
     quoted = '"' + 'x""' * 200_000 + '"'
     assert evaluate(spark, csv_fields("value"), [quoted + ",a" * 50_000, quoted[:-1]]) == [
-        [quoted, *["a"] * 50_000],
+        ['x"' * 200_000, *["a"] * 50_000],
         None,
     ]
     assert evaluate(spark, json_table("value"), ["[" + '["a\\n"],' * 100_000 + "[]]"]) == [[["a\n"]] * 100_000 + [[]]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from careatlas.operators.schema import InvalidInput
 from careatlas.plans.census import census_json_ingest
 from careatlas.plans.loading import load_crosswalk
+from careatlas.sources import files
 from careatlas.sources.dataset import DataFolder
 from careatlas.sources.extracts import read_lines
 from careatlas.sources.files import Source, read_text_csv
@@ -72,6 +74,14 @@ def test_csv_without_line_breaks_in_values_is_split_between_tasks(spark, deliver
         assert sorted(int(number) for number, _ in table.collect()) == list(range(500))
 
 
+def test_a_large_csv_with_line_breaks_in_values_fails_unless_declared(spark, deliver, monkeypatch):
+    monkeypatch.setattr(files, "WHOLE_FILE_LIMIT_BYTES", 1)
+    source = deliver("a.csv", 'a,b\n1,"x\ny"\n')
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        source.read(spark).collect()
+    assert sorted_rows(replace(source, multiline=True).read(spark)) == [("1", "x\ny")]
+
+
 @pytest.mark.parametrize("row", ["1", "1,2,3"])
 def test_ragged_csv_row_fails_the_read(spark, deliver, row):
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
@@ -132,12 +142,12 @@ def test_crosswalk_gets_its_zeros_and_numbers_back(spark, deliver, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, deliver, tmp_path):
-    files = {"big + 100%.csv": [f"line {number}" * (number % 3) for number in range(400)], "small.csv": ["a", "", "b"]}
-    for name, lines in files.items():
+    texts = {"big + 100%.csv": [f"line {number}" * (number % 3) for number in range(400)], "small.csv": ["a", "", "b"]}
+    for name, lines in texts.items():
         deliver(name, "".join(f"{line}\r\n" for line in lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = sorted_rows(read_lines(spark, str(tmp_path)))
-    assert found == [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    assert found == [(name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)]
 
 
 def test_data_folder_with_a_missing_column_is_refused(spark, tmp_path):
