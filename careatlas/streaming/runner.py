@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ CHECKPOINT = "checkpoint"
 # A backlog is worked off in batches of this size, which bounds the work that a stop can waste.
 BATCH_BYTES = 256 * 1024**3
 
+# PySpark sets up its callbacks on first use, which two threads must not do at once.
+_callback_setup = threading.Lock()
+
 
 def arrivals(data: DataFolder, table: str) -> DataFrame:
     """The files of a plain Parquet table as a stream with the declared schema. A single file arrives once."""
@@ -28,7 +32,9 @@ def arrivals(data: DataFolder, table: str) -> DataFrame:
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], object]) -> None:
     """Hand each new batch to ``handle`` with a load name, which is the same again if the batch is replayed."""
-    _catch_up(stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}")), folder)
+    with _callback_setup:
+        writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch_{number}"))
+    _catch_up(writer, folder)
     if list_names(stream.sparkSession, folder) == [CHECKPOINT]:
         # Nothing has ever arrived. An empty batch creates the job's tables, so that they can be read.
         handle(stream.sparkSession.createDataFrame([], stream.schema), "opening")

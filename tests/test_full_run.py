@@ -178,3 +178,8 @@ def test_command_line_lists_every_job_with_its_purpose(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out
     assert all(name in listing and catalog.purpose(job) in listing for name, job in catalog.jobs().items())
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"| `{name}` |" not in readme] == []

@@ -1,4 +1,4 @@
-"""Column expressions on the values that tend to go wrong."""
+"""Column expressions on the values that tend to go wrong. The ids and damaged texts are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Models and estimates, judged on data that they have not seen or against exact answers."""
+"""Models and estimates, judged on data that they have not seen or against exact answers.
+
+The providers built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
