@@ -1,10 +1,10 @@
 """Entity resolution: which ids stand for the same person or facility, and the best record of each.
 
 Every version of every record is evidence, so a provider who has since moved or married still matches by an
-earlier address or name. Two ids are linked if they are of the same type and
+earlier address or name. Two ids are linked if
 
-* have had the same name at the same street address or phone number, or
-* names one typo apart there, with the same primary specialty, or
+* they are of one type and have had the same name at the same street address or phone number, or
+* they have had names one typo apart there, with the same primary specialty, or
 * one replaced the other, and the replaced one has no name left or had the same.
 
 A name alone never links, as namesakes are common, and neither does a shared address, as colleagues are. An

@@ -34,20 +34,18 @@ def similar_names(names: DataFrame, within: Sequence[str], max_edits: int, carry
     # Each name is cut as the shorter of a pair, and searched for the pieces of names shorter by ``gap``.
     shorter = whole.withColumn("gap", F.lit(0))
     longer = whole.withColumn("gap", F.explode(F.lit(list(range(max_edits + 1)))))
-    candidates = []
+    found = []
     while True:
         shorter, longer = _cut(shorter, max_edits, searching=False), _cut(longer, max_edits, searching=True)
         crowded = _crowded_blocks(shorter, max_edits)
         if crowded is None:
-            candidates.append(_meet(shorter, longer, within, carry, skewed=False))
-            break
-        settled = (lookup_join(side, crowded, ["block"], "left_anti", spread_by=["name"]) for side in (shorter, longer))
-        candidates.append(_meet(*settled, within, carry, skewed=True))
-        shorter, longer = (
-            materialize(lookup_join(side, crowded, ["block"], spread_by=["name"])) for side in (shorter, longer)
-        )
-    measured = union_all(candidates).withColumn("distance", F.levenshtein("name_a", "name_b", max_edits))
-    return measured.where("distance > 0").distinct()
+            found.append(_matches(shorter, longer, within, max_edits, carry, skewed=False))
+            return union_all(found).distinct()
+        sides = [lookup_join(side, crowded, ["block"], "left", spread_by=["name"]) for side in (shorter, longer)]
+        sides = [materialize(side) for side in sides]
+        settled = (side.where("head IS NULL") for side in sides)
+        found.append(materialize(_matches(*settled, within, max_edits, carry, skewed=True)))
+        shorter, longer = (side.where("head IS NOT NULL") for side in sides)
 
 
 def _cut(rows: DataFrame, max_edits: int, searching: bool) -> DataFrame:
@@ -102,19 +100,24 @@ def _shared_start(low: str, high: str) -> str:
     return f"int(array_position(array_append({agreeing}, false), false) - 1)"
 
 
-def _meet(shorter: DataFrame, longer: DataFrame, within: Sequence[str], carry: str, skewed: bool) -> DataFrame:
-    """The pairs that share a block. Names of equal length meet in both directions, of which one is enough.
+def _matches(
+    shorter: DataFrame, longer: DataFrame, within: Sequence[str], max_edits: int, carry: str, skewed: bool
+) -> DataFrame:
+    """The pairs that share a block and are close enough.
 
     Where some blocks were crowded, many names also search the same small blocks, so the join is ``skewed``.
     """
     key = ["block", *within]
     searching = longer.select(*key, "gap", "name", carry)
-    found = shorter.selectExpr(*key, "name AS other", f"{carry} AS carried")
-    pairs = salted_join(searching, found, key, spread_by=["name"]) if skewed else searching.join(found, key)
-    return pairs.where("gap > 0 OR other < name").selectExpr(
+    offered = shorter.selectExpr(*key, "name AS other", f"{carry} AS carried")
+    pairs = salted_join(searching, offered, key, spread_by=["name"]) if skewed else searching.join(offered, key)
+    # Names of equal length meet in both directions, of which one is enough.
+    measured = pairs.where("gap > 0 OR other < name").selectExpr(
         *within,
         "least(name, other) AS name_a",
         "greatest(name, other) AS name_b",
         f"if(name < other, {carry}, carried) AS {carry}_a",
         f"if(name < other, carried, {carry}) AS {carry}_b",
+        f"levenshtein(name, other, {max_edits}) AS distance",
     )
+    return measured.where("distance > 0")
