@@ -19,7 +19,7 @@ def sql_definition(job: Callable[..., object]) -> str | None:
 
 
 def sql_facts(job: Callable[..., object]) -> str | None:
-    """For a job without a single answer, SQL for what is certain: its rows, and the facts to judge them by."""
+    """For a job without a single answer, SQL for what is certain: its rows, and the facts to check them by."""
     return _statement(job, f"{job.__name__}_facts.sql")
 
 

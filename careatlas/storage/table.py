@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from careatlas.operators.rows import first_per_key, within_span_of
 from careatlas.operators.schema import InvalidInput, require_same_columns
 from careatlas.storage.buckets import bucket_count, read_bucketed, write_bucketed
-from careatlas.storage.paths import child, list_names, touch
+from careatlas.storage.paths import child, count_names, list_names, touch
 
 MARKERS = "_published"
 _LOAD_FOLDER = re.compile(r"(?P<sequence>[0-9]{8})-(?P<name>[A-Za-z0-9_-]+)(\.(?P<buckets>[0-9]+)-buckets)?")
@@ -96,6 +96,9 @@ class Table:
         folder = child(self.path, folder_name)
         if bucketed:
             write_bucketed(rows, folder)
+            if not count_names(self.spark, folder, "part-*"):
+                # Empty buckets leave no file, and without one the columns would be forgotten.
+                return self.stage(rows.limit(0), name)
         else:
             rows.write.parquet(folder)
         self._schemas[folder] = rows.schema

@@ -76,6 +76,13 @@ def test_table_appends_by_column_name_and_supersedes_by_load_name(spark, tmp_pat
         table.write(frame(spark, "a b", [("3", 3)]))
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_an_empty_load_keeps_its_columns(spark, tmp_path, bucketed):
+    Table(spark, str(tmp_path)).write(frame(spark, "npi a", [("1", "x")]).where("npi = '2'"), bucketed=bucketed)
+    stored = Table(spark, str(tmp_path)).read()
+    assert (stored.columns, stored.count()) == (["npi", "a"], 0)
+
+
 def test_table_never_shows_a_load_that_failed_halfway(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.write(spark.range(3), "full")
