@@ -31,15 +31,19 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     rank[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     by_rank = np.argsort(rank, kind="stable")
     a, b = np.split(np.argsort(by_rank)[codes], 2)
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "root": nodes.take(lowest_connected(a, b, len(rank)))})
+
 
-    root = np.arange(len(rank))
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1``, the lowest node that the edges ``(a, b)`` connect it to."""
+    root = np.arange(nodes)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
             root = above
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def extend_routes(routes: pa.Table, links: pa.Table) -> pa.Table:
