@@ -8,12 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A kernel is given about this much text at once, which bounds its memory whatever Spark's batch size is.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# Spark's default of 64 MB is copied several times outside the heap on its way to Python, for every running task.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 1024 * 1024
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has chosen a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def or_empty(text: Column | str) -> Column:
     """A text column with the empty text in place of null."""
@@ -46,6 +56,7 @@ def per_text(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in slices(texts, slice_bytes)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)(utf8(text))
 
 
