@@ -8,12 +8,14 @@ of recursion however long the record is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import column
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 _SPACE = r"[ \t\r\n]*+"
@@ -37,12 +39,21 @@ def csv_fields(line: Column | str) -> Column:
     is_wrapped = line.startswith('"') & line.endswith('"') & (line != '"')
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
     return (
-        F.when(~line.contains('"'), F.split(line, ","))
+        F.when(~(line.contains('"') | line.contains("\r") | line.contains("\n")), F.split(line, ","))
         .when(is_wrapped & ~F.replace(inner, F.lit('","')).contains('"'), F.split(inner, '","'))
         .when(line.rlike(CSV_RECORD), F.transform(written, _unquoted))
     )
 
 
+def csv_record(values: Iterable[Column]) -> Column:
+    """The RFC 4180 record of some values, quoted only where they must be. A null is an empty field."""
+    fields = []
+    for text in (F.coalesce(value.cast("string"), F.lit("")) for value in values):
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text))
+    return F.concat_ws(",", *fields)
+
+
 def _between_quotes(text: Column) -> Column:
     return F.substring(text, 2, F.length(text) - 2)
 

@@ -127,7 +127,7 @@ summary AS (
 ),
 -- Delivered CSV lines with their fields, which are null for a malformed line.
 split_lines AS (
-    SELECT *, CASE WHEN regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+') THEN list_transform(
+    SELECT *, CASE WHEN regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",\r\n]*))+') THEN list_transform(
         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1),
         lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END) END AS fields
     FROM extract_lines

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import csv
+import itertools
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,14 +11,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from careatlas.operators.schema import InvalidInput
 from careatlas.plans.census import census_json_ingest
-from careatlas.plans.loading import load_crosswalk
-from careatlas.sources import files
+from careatlas.plans.loading import load_crosswalk, load_sources
 from careatlas.sources.dataset import DataFolder
 from careatlas.sources.extracts import read_lines
-from careatlas.sources.files import Source, read_text_csv
+from careatlas.sources.files import Source
+from careatlas.storage.table import Table
 from tests.support import settings, sorted_rows, write_folder
 
 
@@ -66,20 +68,35 @@ def test_csv_is_read_as_untouched_text(spark, deliver):
     assert sorted_rows(table) == [("#1", "x\ny"), ("007", ' q"u,o\\'), (None, None)]
 
 
-def test_csv_without_line_breaks_in_values_is_split_between_tasks(spark, deliver):
-    source = deliver("a.csv", "a,b\n" + "".join(f'{number},"x,y"\n' for number in range(500)))
+@pytest.mark.parametrize("address", ["x,y", "5 MAIN ST\nSUITE 2, REAR"])
+def test_csv_is_split_between_tasks_with_or_without_line_breaks_in_values(spark, deliver, address):
+    source = deliver("a.csv", "a,b\n" + "".join(f'{number},"{address}"\n{-number},\n' for number in range(1, 250)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = read_text_csv(spark, source.path, multiline=False)
+        table = source.read(spark)
         assert table.rdd.getNumPartitions() > 1
-        assert sorted(int(number) for number, _ in table.collect()) == list(range(500))
+        found = {int(number): value for number, value in table.collect()}
+    assert found == {number: address if number > 0 else None for number in range(-249, 250) if number}
 
 
-def test_a_large_csv_with_line_breaks_in_values_fails_unless_declared(spark, deliver, monkeypatch):
-    monkeypatch.setattr(files, "WHOLE_FILE_LIMIT_BYTES", 1)
-    source = deliver("a.csv", 'a,b\n1,"x\ny"\n')
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        source.read(spark).collect()
-    assert sorted_rows(replace(source, multiline=True).read(spark)) == [("1", "x\ny")]
+@pytest.mark.parametrize(("breaks", "block_bytes"), [("", 300), ("\n\r", 300), ("\n\r", 1 << 27)])
+def test_the_same_csv_bytes_give_the_same_rows_however_they_are_split(spark, tmp_path, breaks, block_bytes):
+    letters = ['"', ",", "\\", " ", "#", "é", *breaks]
+    texts = ["".join(some) for size in (1, 2, 3) for some in itertools.product(letters, repeat=size)]
+    rows = [*zip(texts, reversed(texts)), ("a", "b"), ("over several blocks", f'{breaks}a,"b"' * 200)]
+    for name, line_end, some in (("1.csv", "\r\n", rows[::2]), ("2.csv", "\n", rows[1::2])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+            quoting = csv.QUOTE_ALL if line_end == "\n" else csv.QUOTE_MINIMAL
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([(), ("a", "b"), *some, ()])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        assert sorted_rows(Source("a.csv", str(tmp_path)).read(spark)) == sorted(rows)
+
+
+@pytest.mark.parametrize("damage", ['1,"open', '1,"open\n2,"again', '1,st"ray', '1,"x"y', '1,"x\ny",3', "1,x\ry"])
+def test_bad_quoting_publishes_nothing(spark, deliver, tmp_path, damage):
+    source = deliver("a.csv", f"a,b\n0,fine\n{damage}\n" + "".join(f"{number},fine\n" for number in range(1000)))
+    with pytest.raises(PySparkException, match="MALFORMED CSV.*a.csv"):
+        load_sources(spark, [source], str(tmp_path / "tables"))
+    assert not Table(spark, str(tmp_path / "tables" / "a")).loads()
 
 
 @pytest.mark.parametrize("row", ["1", "1,2,3"])
@@ -153,4 +170,4 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, deliver,
 def test_data_folder_with_a_missing_column_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"npi": ["1"]}), tmp_path / "deactivations.parquet")
     with pytest.raises(InvalidInput, match="deactivations.*deactivation_date"):
-        DataFolder(spark, str(tmp_path)).check()
+        DataFolder(spark, str(tmp_path)).read("deactivations")
