@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    store, location = _resolve(spark, path)
+    return store.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     store, location = _resolve(spark, path)
@@ -44,15 +50,29 @@ def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(store.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is or holds anything but the hidden files that Spark's readers pass over."""
+    return count_names(spark, path, "[!._]*") > 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     store, location = _resolve(spark, path)
     store.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    (store, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if store.exists(new):
+        raise FileExistsError(target)
+    store.mkdirs(store.makeQualified(new).getParent())
+    if not store.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> str:
     """Create a new folder that is removed when the application ends. An existing one is refused."""
-    folder = child(parent, name)
     store, location = _resolve(spark, folder)
     if store.exists(location):
         raise FileExistsError(folder)
@@ -61,7 +81,8 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
-def has_file_over(spark: SparkSession, path: str, limit_bytes: int) -> bool:
-    """Whether a file, or any file directly inside a folder, is larger than the limit."""
+def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """When a file or folder was last changed, with the number and the total size of its files."""
     store, location = _resolve(spark, path)
-    return store.exists(location) and any(entry.getLen() > limit_bytes for entry in store.listStatus(location))
+    content = store.getContentSummary(location)
+    return store.getFileStatus(location).getModificationTime(), content.getFileCount(), content.getLength()

@@ -1,58 +1,129 @@
 """Results that a rerun computes afresh: plain Parquet tables and CSV exports that any tool can read.
 
 A result replaces only an earlier result. Its folder is claimed by a marker file beside it before the first
-write, and a folder that is not claimed, or that someone has added files to, is never written over.
+write, and a folder that is not claimed, or that someone has added files to, is never touched. A new result is
+written beside the earlier one and takes its place only once it is complete. The earlier one is not deleted but
+kept under ``.<name>.earlier``.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from careatlas.functions.records import csv_record
 from careatlas.functions.text import quoted
-from careatlas.storage.paths import count_names, is_file, touch
+from careatlas.sources.csv_files import read_text_csv
+from careatlas.storage.paths import child, count_names, exists, is_file, list_names, make_temporary_folder, move, touch
 
 # RFC 4180 with minimal quoting. By default Spark escapes quotes with a backslash and trims values.
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-CSV_WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # What a finished or an interrupted write leaves in its folder.
 WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", ".*.crc", "_temporary")
 
 
-def _claim(spark: SparkSession, path: str, subfolders: list[str]) -> None:
+@dataclass(frozen=True)
+class StagedResult:
+    """A result that is written in full to ``folder`` but has not taken its place at ``path`` yet."""
+
+    spark: SparkSession
+    folder: str
+    path: str
+    reader: Callable[[str], DataFrame]
+
+    def publish(self) -> StagedResult:
+        """Put the result in place of the earlier one."""
+        if exists(self.spark, self.path):
+            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+            move(self.spark, self.path, child(_beside(self.path, "earlier"), moment))
+        move(self.spark, self.folder, self.path)
+        return self
+
+    def read_back(self) -> DataFrame:
+        """The published result."""
+        return self.reader(self.path)
+
+
+def _beside(path: str, suffix: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
-    marker = posixpath.join(parent, f".{name}.result")
-    claimed = is_file(spark, marker)
+    return posixpath.join(parent, f".{name}.{suffix}")
+
+
+def _staging_folder(spark: SparkSession, path: str, subfolders: list[str]) -> str:
+    """Claim ``path``, and name a new folder beside it. What a failed write leaves there goes with the application."""
+    claimed = is_file(spark, marker := _beside(path, "result"))
     own = count_names(spark, path, "{" + ",".join([*WRITTEN_BY_SPARK, *subfolders]) + "}") if claimed else 0
     if count_names(spark, path) > own:
         raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced")
     if not claimed:
         touch(spark, marker)
-
-
-def _replacing(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrameWriter:
-    _claim(rows.sparkSession, path, [f"{folder_per}=*"] if folder_per else [])
-    if folder_per is None:
-        return rows.write.mode("overwrite")
-    # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
-    writer = rows.hint("rebalance", folder_per).write.mode("overwrite")
-    return writer.option("partitionOverwriteMode", "static").partitionBy(folder_per)
+    return child(make_temporary_folder(spark, _beside(path, f"staging-{uuid.uuid4().hex}")), "rows")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier one, and return the stored table."""
-    _replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    rows.write.parquet(folder := _staging_folder(spark, path, []))
+    return StagedResult(spark, folder, path, spark.read.schema(rows.schema).parquet).publish().read_back()
 
 
-def export_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
-    """Export ``rows`` as CSV files with headers in place of an earlier export, and return them as read back.
+def stage_csv(
+    rows: DataFrame, path: str, folder_per: str | None = None, crlf: bool = False, keep_empty: bool = False
+) -> StagedResult:
+    """Write ``rows`` as CSV files with headers, to be published at ``path``.
 
-    Nulls become empty fields. Quotes, commas, line breaks and edge spaces survive. With ``folder_per``,
-    each value of that column gets a folder of its own.
+    Nulls become empty fields, and so does empty text unless ``keep_empty`` quotes it. Quotes, commas, line breaks
+    and edge spaces survive. With ``folder_per``, each value of that column gets a folder of its own. Lines end in
+    LF, or with ``crlf``, which cannot be combined with the other two options, in CRLF.
     """
-    _replacing(rows, path, folder_per).options(**CSV_DIALECT, **CSV_WRITING).csv(path)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**CSV_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(path).selectExpr(*map(quoted, rows.columns))
+    if crlf and (folder_per or keep_empty):
+        raise ValueError("An export with CRLF line ends takes no other option")
+    spark = rows.sparkSession
+    folder = _staging_folder(spark, path, [f"{folder_per}=*"] if folder_per else [])
+    if crlf:
+        _write_with_crlf(rows, folder)
+        typed = [F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema]
+        return StagedResult(spark, folder, path, lambda export: read_text_csv(spark, export).select(*typed))
+
+    # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
+    writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per) if folder_per else rows.write
+    writer.options(**CSV_DIALECT, **CSV_WRITING, emptyValue='""' if keep_empty else "").csv(folder)
+
+    # Spark takes quoted empty text for null as well, unless something else is named as the null value.
+    nulls = {"nullValue": uuid.uuid4().hex} if keep_empty else {}
+    reader = spark.read.schema(rows.schema).options(**CSV_DIALECT, **nulls, multiLine="true")
+
+    def read_back(export: str) -> DataFrame:
+        return reader.csv(export, mode="FAILFAST").selectExpr(*map(quoted, rows.columns))
+
+    return StagedResult(spark, folder, path, read_back)
+
+
+def _write_with_crlf(rows: DataFrame, folder: str) -> None:
+    """Spark's CSV writer would turn each line break inside a value into CRLF too, so the lines are built here."""
+    spark = rows.sparkSession
+    header = csv_record(map(F.lit, rows.columns))
+    records = rows.select(F.explode(F.array(csv_record(F.col(quoted(name)) for name in rows.columns))).alias("record"))
+    # The low 33 bits of this id count the rows of a task, and each task writes one file. Without the generator
+    # above, the optimizer would number local rows before they are dealt out to tasks.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    lines = records.select(F.concat_ws("\r\n", F.when(opens_file, header), "record"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    if spark.read.text(folder).isEmpty():
+        spark.range(0, 1, 1, 1).select(header).write.mode("append").text(folder, lineSep="\r\n")
+    for name in list_names(spark, folder):
+        if name.endswith(".txt"):
+            move(spark, child(folder, name), child(folder, f"{name.removesuffix('.txt')}.csv"))
+
+
+def export_csv(rows: DataFrame, path: str, **layout: str | bool) -> DataFrame:
+    """:func:`stage_csv` and publish: export ``rows`` in place of an earlier export, and return them as read back."""
+    return stage_csv(rows, path, **layout).publish().read_back()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 
@@ -21,14 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
-    return _local_root()
-
-
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="careatlas-")
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -36,7 +30,7 @@ def scratch_path(spark: SparkSession) -> str:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:
-        _application_folders[owner] = make_temporary_folder(spark, root, f"careatlas-{uuid.uuid4().hex}")
+        _application_folders[owner] = make_temporary_folder(spark, child(root, f"careatlas-{uuid.uuid4().hex}"))
     return child(_application_folders[owner], uuid.uuid4().hex)
 
 

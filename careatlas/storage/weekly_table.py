@@ -25,7 +25,7 @@ class WeeklyTable:
         """Store whole weekly files, creating the table if it is missing. Other columns than its own are refused."""
         if self.exists():
             require_same_columns(files.schema, self.read().schema, self.path)
-        writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = files.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PARTITION).parquet(self.path)
 
     def read(self) -> DataFrame:
