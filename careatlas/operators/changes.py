@@ -15,6 +15,7 @@ from careatlas.functions.text import as_date, quoted
 from careatlas.operators.geography import Geography
 from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import first_per_key, union_all
+from careatlas.operators.schema import widened
 
 VERSION = ("file_date", "update_id")
 DAYS_BETWEEN_FILES = 7
@@ -41,22 +42,16 @@ def updates_of(updates: DataFrame, providers: DataFrame) -> DataFrame:
     return lookup_join(updates, providers.select("npi").distinct(), ["npi"], "left_semi", spread_by=["update_id"])
 
 
-def _kept_and_replacing(registry: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _kept_and_replacing(extract: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The extract records that no update touches, and the winning update of every other npi."""
-    has_versions = set(VERSION) <= set(registry.columns)
-    registry = registry if has_versions else unversioned(registry)
-    contenders = updates.selectExpr(*map(quoted, registry.columns))
-    if has_versions:
-        contenders = contenders.unionByName(registry.where("file_date IS NOT NULL"))
-    kept = registry.where("file_date IS NULL").join(updates.select("npi").distinct(), "npi", "left_anti")
-    return kept, latest_updates(contenders)
+    kept = unversioned(extract).join(updates.select("npi").distinct(), "npi", "left_anti")
+    return kept, latest_updates(updates.drop("received_at"))
 
 
 def apply_updates(registry: DataFrame, updates: DataFrame) -> DataFrame:
-    """The current record of each npi, with the registry's columns and the version it came from.
+    """The current record of each npi, with the columns of both inputs and the version it came from.
 
-    ``registry`` is the full extract or an earlier result of this function. Records that no update touches
-    only pass an anti join on the key and are never ranked.
+    Records of the full extract ``registry`` that no update touches only pass an anti join and are never ranked.
     """
     return union_all(_kept_and_replacing(registry, updates))
 
@@ -68,10 +63,43 @@ def update_and_flag(registry: DataFrame, updates: DataFrame, notices: DataFrame)
 
 def merge_with_actions(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """:func:`apply_updates` on the full extract, with an ``action``: ``inserted``, ``updated`` or ``kept``."""
-    kept, replacing = _kept_and_replacing(extract, updates)
-    known = extract.selectExpr("npi", "'updated' AS action")
-    changed = replacing.join(known, "npi", "left").fillna("inserted", ["action"])
-    return kept.withColumn("action", F.lit("kept")).unionByName(changed)
+    winners = latest_updates(updates.drop("received_at"))
+    both = extract.alias("old").join(winners.alias("new"), F.expr("old.npi = new.npi"), "full")
+
+    def side(alias: str, rows: DataFrame, name: str) -> str:
+        return f"{alias}.{quoted(name)}" if name in rows.columns else "NULL"
+
+    cells = (
+        f"if(new.npi IS NULL, {side('old', extract, name)}, {side('new', winners, name)}) AS {quoted(name)}"
+        for name in dict.fromkeys([*extract.columns, *VERSION, *winners.columns])
+    )
+    action = "CASE WHEN new.npi IS NULL THEN 'kept' WHEN old.npi IS NULL THEN 'inserted' ELSE 'updated' END"
+    return both.selectExpr(*cells, f"{action} AS action")
+
+
+def overlay_lines(registry: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The all-text registry under the column ``names`` after delivered ``lines``, by ``file_name`` and ``line_no``.
+
+    A line's ``values`` follow the names. It sets each column that its file has, also to empty, and a null leaves
+    the column as it was. Only the last line of each layout can matter, so an npi keeps few however many it has.
+    """
+    keyed = lines.withColumns(
+        {"npi": F.col("values")[names.index("npi")], "layout": F.expr("transform(values, value -> value IS NULL)")}
+    )
+    last_lines = first_per_key(keyed, ["npi", "layout"], [F.desc("file_name"), F.desc("line_no")])
+    in_order = last_lines.groupBy("npi").agg(F.expr("sort_array(collect_list((file_name, line_no, values))) AS lines"))
+    overlay = "(so_far, line) -> zip_with(so_far, line.values, (old, new) -> coalesce(new, old))"
+    delivered = in_order.selectExpr(
+        "npi", "element_at(lines, -1) AS last", f"aggregate(lines, lines[0].values, {overlay}) AS values"
+    ).select("npi", "last.file_name", "last.line_no", "values")
+
+    stored = (f"string(old.{quoted(name)})" if name in registry.columns else "NULL" for name in names)
+    cells = (
+        f"nullif(coalesce(new.values[{place}], {value}), '') AS {quoted(name)}"
+        for place, (name, value) in enumerate(zip(names, stored))
+    )
+    both = registry.alias("old").join(delivered.alias("new"), F.expr("old.npi = new.npi"), "full")
+    return both.selectExpr(*cells, "new.file_name", "new.line_no")
 
 
 def weekly_records(updates: DataFrame) -> DataFrame:
@@ -130,7 +158,8 @@ def history_versions(extract: DataFrame, updates: DataFrame, tracked: Sequence[C
 def field_changes(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per field that a weekly record changed, and a single ``insert`` row for a new npi."""
     names = [name for name in extract.columns if name != "npi"]
-    fields = ", ".join(f"coalesce({quoted(name)}, '')" for name in names)
+    updates = widened(updates, extract.schema, "the extract")
+    fields = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in names)
     updated = extract.join(updates.select("npi").distinct(), "npi", "left_semi")
     steps = record_steps(updated, updates, F.expr(f"array({fields})"))
     # Position 0 stands for the npi itself; the compared columns follow from 1.

@@ -45,7 +45,7 @@ def stratified_sample(rows: DataFrame, key: str, stratum: str, size: int, seed:
     while True:
         shortlist = entered.where(ticket * F.col("stratum_rows") <= 2 * F.col("quota") + spare)
         winners = shortlist.withColumn("_place", place).where("_place <= quota")
-        sample = materialize(winners.select(*rows.columns, "stratum_rows"))
+        sample = materialize(winners.drop("_stratum", "quota", "_place"))
         if sample.count() == size:
             return sample
         spare = 4 * spare + 1

@@ -66,6 +66,14 @@ def require_same_columns(offered: T.StructType, stored: T.StructType, what: str)
         raise InvalidInput(f"Columns differ from those of {what}: missing {sorted(old - new)}, new {sorted(new - old)}")
 
 
+def widened(rows: DataFrame, stored: T.StructType, what: str) -> DataFrame:
+    """``rows`` with a null for each ``stored`` column that they lack. A column of another type is refused."""
+    lacking = (field for field in stored if field.name not in rows.columns)
+    rows = rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
+    require_same_columns(T.StructType([rows.schema[name] for name in stored.names]), stored, what)
+    return rows
+
+
 def require_unique(table: DataFrame, key: str, what: str) -> None:
     """Refuse a table in which a value of ``key`` occurs twice. Only the key column is read."""
     repeated = table.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")

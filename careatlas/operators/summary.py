@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
+from careatlas.functions.postal import standard_zip
 from careatlas.functions.provider import entity_name, entity_type, practice_address, practice_zip, primary_code
 from careatlas.functions.text import empty_to_null
 from careatlas.operators.geography import CountyRule, Geography
@@ -39,16 +40,17 @@ def with_specialty(records: DataFrame, taxonomy: DataFrame, how: str = "inner")
     return describe_codes(computed_once(records, "taxonomy_code", primary_code()), taxonomy, how)
 
 
-def summary_fields(registry: DataFrame, *keep: str) -> DataFrame:
+def summary_fields(registry: DataFrame, *keep: str, repair_zips: bool = False) -> DataFrame:
     """The part of the summary that a record yields by itself, and the ``keep`` columns."""
     require_columns(registry, SUMMARY_INPUTS, "The registry")
+    zip_code = standard_zip(C.POSTAL_CODE) if repair_zips else practice_zip()
     return computed_once(registry.where(F.col(C.NPI).isNotNull()), "taxonomy_code", primary_code()).select(
         C.NPI,
         entity_type().alias("entity_type"),
         entity_name().alias("entity_name"),
         practice_address().alias("practice_address"),
         empty_to_null("taxonomy_code").alias("taxonomy_code"),
-        practice_zip().alias("zip_code"),
+        zip_code.alias("zip_code"),
         *keep,
     )
 
@@ -58,12 +60,13 @@ def complete_summary(fields: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return describe_codes(fields, without_empty_text(taxonomy)).select(*SUMMARY_COLUMNS)
 
 
-def summarize(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def summarize(registry: DataFrame, taxonomy: DataFrame, repair_zips: bool = False) -> DataFrame:
     """Type, name, address, primary specialty and ZIP of each provider whose primary code is known.
 
-    Takes any table with the registry's columns, in one scan and without shuffling it.
+    Takes any table with the registry's columns, in one scan and without shuffling it. The ZIP is the start of
+    the postal code as written, unless ``repair_zips`` standardises it.
     """
-    return complete_summary(summary_fields(registry), taxonomy)
+    return complete_summary(summary_fields(registry, repair_zips=repair_zips), taxonomy)
 
 
 def summary_with_county(

@@ -18,8 +18,9 @@ from careatlas.operators.summary import (
     with_specialty,
     without_empty_text,
 )
+from careatlas.plans.updates import refresh_registry
 from careatlas.sources.dataset import DataFolder
-from careatlas.storage.results import export_csv, store
+from careatlas.storage.results import export_csv
 from careatlas.storage.scratch import output_folder
 
 
@@ -63,17 +64,16 @@ def provider_summary_export(
 def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the weekly updates, flag deactivations, store that registry and export its county directory.
 
-    Everything is derived from the inputs alone, so a refresh that was stopped is simply run again.
+    Only what is new since the last refresh is stored, and a refresh that was stopped is simply run again.
     """
     data = DataFolder(spark, data_dir)
-    registry = store(data.current_registry(), output_folder(spark, out_dir, "current_registry"))
-    located = data.geography().locate(with_specialty(registry, data.read("taxonomy_codes")))
+    registry = refresh_registry(data, output_folder(spark, out_dir, "current_registry"), with_notices=True)
+    records = registry.selectExpr("npi", C.POSTAL_CODE, *C.SLOT_COLUMNS, "is_active", "file_date")
+    located = data.geography().locate(with_specialty(records, data.read("taxonomy_codes")))
     entries = located.select(
         "npi", "taxonomy_code", "classification", "zip_code", "county_fips", "county_name", "is_active", "file_date"
     )
-    directory = store(entries, output_folder(spark, out_dir, "county_directory"))
-    export_csv(directory, output_folder(spark, out_dir, "county_directory_csv"))
-    return directory
+    return export_csv(entries, output_folder(spark, out_dir, "county_directory_csv"), keep_empty=True)
 
 
 def state_folder_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def registry_sample_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Export a reproducible sample of whole records for trial runs, with every state in proportion."""
-    providers = DataFolder(spark, data_dir).read("providers")
+    providers = DataFolder(spark, data_dir).read_as_stored("providers")
     sample = stratified_sample(providers, C.NPI, C.STATE, size, seed)
     export_csv(sample.drop("stratum_rows"), output_folder(spark, out_dir, "registry_sample"))
     return sample.select(*C.short("npi", "state", "entity_type_code", "stratum_rows"))

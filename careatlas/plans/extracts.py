@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.columns import REGISTRY_COLUMNS, short
+from careatlas.columns import LAST_NAME, LEGAL_NAME, POSTAL_CODE, REGISTRY_COLUMNS, short
 from careatlas.concurrency import run_together
+from careatlas.functions.text import quoted
+from careatlas.operators.changes import overlay_lines
 from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import first_per_key, totals, union_all
 from careatlas.operators.summary import SUMMARY_INPUTS, complete_summary, summary_fields
 from careatlas.sources.dataset import DataFolder
-from careatlas.sources.extracts import ParsedExtracts, file_headers, usable_headers
+from careatlas.sources.extracts import ParsedExtracts, all_columns, file_headers, stored_name, usable_headers
 from careatlas.storage.paths import child
 from careatlas.storage.results import export_csv, store
 from careatlas.storage.scratch import materialize, output_folder
@@ -20,6 +22,15 @@ from careatlas.storage.table import Table
 QUARANTINE = "quarantine"
 
 
+def _store_both(rows: DataFrame, rejects: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Store what was made of the good lines under ``name`` and the others in quarantine, and return the former."""
+    folder = output_folder(rows.sparkSession, out_dir)
+    stored, _ = run_together(
+        rows.sparkSession, lambda: store(rows, child(folder, name)), lambda: store(rejects, child(folder, QUARANTINE))
+    )
+    return stored
+
+
 def header_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and clean name of every column of every delivered file, marking names that would collide."""
     headers = file_headers(DataFolder(spark, data_dir).read("extract_lines"))
@@ -42,13 +53,8 @@ def registry_csv_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def registry_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store files of differing layouts as one all-text registry table, and quarantine the other lines."""
-    parsed = ParsedExtracts(DataFolder(spark, data_dir).read("extract_lines"))
-    out_dir = output_folder(spark, out_dir)
-    records, _ = run_together(
-        spark,
-        lambda: store(parsed.records(), child(out_dir, "extract_records")),
-        lambda: store(parsed.rejects(), child(out_dir, QUARANTINE)),
-    )
+    lines = DataFolder(spark, data_dir).read("extract_lines")
+    records = _store_both(*ParsedExtracts.with_all_columns(lines).records_and_rejects(), out_dir, "extract_records")
     identity = short("file_name", "line_no", "npi", "entity_type_code", "replacement_npi")
     names = short("organization_name", "last_name", "credential")
     practice = short("address_line_1", "address_line_2", "postal_code", "code_1", "switch_1")
@@ -58,19 +64,43 @@ def registry_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def csv_extract_to_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw CSV files into the provider summary, stored and exported. An npi's last good line counts."""
     data = DataFolder(spark, data_dir)
-    parsed = ParsedExtracts(data.read("extract_lines"), SUMMARY_INPUTS)
-    fields = summary_fields(parsed.records(), "file_name", "line_no")
+    records, rejects = ParsedExtracts(data.read("extract_lines"), SUMMARY_INPUTS).records_and_rejects()
+    fields = summary_fields(records, "file_name", "line_no")
     latest = first_per_key(fields, ["npi"], [F.desc("file_name"), F.desc("line_no")])
-    out_dir = output_folder(spark, out_dir)
-    summary, _ = run_together(
-        spark,
-        lambda: store(complete_summary(latest, data.read("taxonomy_codes")), child(out_dir, "extract_summary")),
-        lambda: store(parsed.rejects(), child(out_dir, QUARANTINE)),
-    )
-    export_csv(summary, child(out_dir, "extract_summary_csv"))
+    summary = _store_both(complete_summary(latest, data.read("taxonomy_codes")), rejects, out_dir, "extract_summary")
+    export_csv(summary, output_folder(spark, out_dir, "extract_summary_csv"))
     return summary
 
 
+def extract_merge_all_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge files of differing layouts into the registry, widening it so that no delivered column is lost.
+
+    A line sets only the columns that its file has. Files with an unnamed column and lines without an npi are
+    quarantined with the malformed ones. The result tells how full each stored record is, and what it has gained.
+    """
+    data = DataFolder(spark, data_dir)
+    providers, lines = data.read_as_stored("providers"), data.read("extract_lines")
+    headers = usable_headers(lines).where("NOT array_contains(clean_names, '')")
+    names = all_columns(headers, providers.columns)
+    delivered, rejects = ParsedExtracts(lines, names, key="npi", headers=headers).values_and_rejects()
+    registry = providers.toDF(*map(stored_name, providers.columns))
+    merged = overlay_lines(registry, delivered, [stored_name(name) for name in names])
+
+    column = {name: quoted(stored_name(name)) for name in names}
+    added = ", ".join(f"'{name}=' || {column[name]}" for name in names[len(providers.columns) :])
+    return _store_both(merged, rejects, out_dir, "widened_registry").selectExpr(
+        "npi",
+        "file_name",
+        "line_no",
+        "replacement_npi",
+        f"{LEGAL_NAME} AS legal_business_name",
+        f"{LAST_NAME} AS last_name",
+        f"{POSTAL_CODE} AS practice_postal_code",
+        f"size(array_compact(array({', '.join(column.values())}))) AS filled_columns",
+        f"nullif(concat_ws(';', array({added})), '') AS added_values",
+    )
+
+
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered record whether it is new, the same as in the registry, or changed and where.
 
@@ -78,7 +108,7 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     names = sorted(REGISTRY_COLUMNS)
-    lines = ParsedExtracts(data.read("extract_lines"), names).values(keep_empty=True)
+    lines = ParsedExtracts(data.read("extract_lines"), names).values()
     delivered = materialize(lines.withColumn("npi", F.col("values")[names.index("npi")]).where("npi != ''"))
     known = data.read("providers").join(delivered.select("npi").distinct(), "npi", "left_semi")
     registry = known.selectExpr("npi", f"array({', '.join(names)}) AS stored")
@@ -102,9 +132,8 @@ def load_pending_files(lines: DataFrame, out_dir: str, max_files: int | None = N
     A run that stopped in between is therefore superseded by the next, and no file is lost or doubled.
     """
     spark = lines.sparkSession
-    registry, rejects, audit = (
-        Table(spark, child(out_dir, name)) for name in ("extract_registry", "extract_rejects", "extract_audit")
-    )
+    registry = Table(spark, child(out_dir, "extract_registry"), widening=True)
+    rejects, audit = (Table(spark, child(out_dir, name)) for name in ("extract_rejects", "extract_audit"))
     finished = audit.loads()
     pending = lines.groupBy("file_name").agg(F.expr("count_if(line_no != 1) AS lines"))
     if finished:
@@ -115,10 +144,8 @@ def load_pending_files(lines: DataFrame, out_dir: str, max_files: int | None = N
 
     step = f"step_{len(finished) + 1}"
     lines = lookup_join(lines, pending, ["file_name"], "left_semi", spread_by=["line_no"])
-    parsed = ParsedExtracts(lines)
-    records, _ = run_together(
-        spark, lambda: registry.write(parsed.records(), step), lambda: rejects.write(parsed.rejects(), step)
-    )
+    good, bad = ParsedExtracts.with_all_columns(lines).records_and_rejects()
+    records, _ = run_together(spark, lambda: registry.write(good, step), lambda: rejects.write(bad, step))
     facts = [
         pending,
         usable_headers(lines).selectExpr("file_name", "1 AS headers"),

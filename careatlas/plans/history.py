@@ -40,7 +40,7 @@ def provider_history_versions(spark: SparkSession, data_dir: str, out_dir: str |
 def weekly_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each weekly file changed for which provider, with the old and the new value."""
     data = DataFolder(spark, data_dir)
-    return field_changes(data.read("providers"), data.read("provider_updates"))
+    return field_changes(data.read_as_stored("providers"), data.read_as_stored("provider_updates"))
 
 
 def county_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.schema import InvalidInput, require_columns
-from careatlas.sources.dataset import TABLES, DataFolder
+from careatlas.functions.text import quoted
+from careatlas.operators.schema import InvalidInput, require_columns, widened
+from careatlas.sources.dataset import DataFolder
 from careatlas.sources.extracts import ParsedExtracts, read_lines
 from careatlas.sources.files import Source
-from careatlas.storage.paths import child, count_names, is_file
+from careatlas.storage.paths import child, has_data, is_file
 from careatlas.storage.results import store
 
 # An update's id is its file's day number times this, plus its line number.
@@ -21,20 +22,26 @@ IDS_PER_FILE = 10**12
 
 def land_extracts(data: DataFolder, folder: str) -> None:
     """Make a folder of registry CSV files the data folder's ``extract_lines``."""
-    store(read_lines(data.spark, folder), data.path("extract_lines"))
+    store(read_lines(data.spark, folder), data.landing_path("extract_lines"))
 
 
 def land_weekly_file(data: DataFolder, path: str, file_date: date) -> DataFrame:
-    """Append one weekly CSV file to ``provider_updates``, and return the lines set aside instead.
+    """Append one weekly CSV file, with all its columns, to ``provider_updates``, and return the lines set aside.
 
-    Landing the same file again adds only what a stopped attempt left out.
+    Landing the same file again adds only what a stopped attempt left out. A file that contradicts what has been
+    landed for its date is refused, as streams and stored registries may have taken those rows already.
     """
     if not is_file(data.spark, path):
         raise InvalidInput(f"A weekly delivery is a single file, which {path} is not")
-    parsed = ParsedExtracts(read_lines(data.spark, path), key="npi")
+    records, rejects = ParsedExtracts.with_all_columns(read_lines(data.spark, path), key="npi").records_and_rejects()
     version = {"file_date": F.lit(file_date), "update_id": file_date.toordinal() * IDS_PER_FILE + F.col("line_no")}
-    _append_new(data, "provider_updates", parsed.records().withColumns(version), ["file_date", "update_id"])
-    return store(parsed.rejects(), child(data.folder, "rejected_updates", file_date.isoformat()))
+    offered = records.withColumns(version).drop("file_name", "line_no")
+    if (landed := _landed(data, "provider_updates")) is not None:
+        earlier = landed.where(F.col("file_date") == file_date).drop("received_at")
+        if not earlier.subtract(widened(offered, earlier.schema, path).select(*map(quoted, earlier.columns))).isEmpty():
+            raise InvalidInput(f"{path} differs from the file landed for {file_date}; give a correction a later date")
+    _append_new(data, "provider_updates", offered, ["file_date", "update_id"])
+    return store(rejects, child(data.folder, "rejected_updates", file_date.isoformat()))
 
 
 def land_deactivations(data: DataFolder, source: Source) -> None:
@@ -45,10 +52,15 @@ def land_deactivations(data: DataFolder, source: Source) -> None:
     _append_new(data, "deactivations", as_text.where("npi != ''").distinct(), fields)
 
 
-def _append_new(data: DataFolder, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    path = data.path(table)
+def _landed(data: DataFolder, table: str) -> DataFrame | None:
+    """What a table that can take more files holds so far, if anything."""
+    path = data.landing_path(table)
     if is_file(data.spark, path):
         raise InvalidInput(f"{path} is a single file; it has to be a folder to take more rows")
-    if count_names(data.spark, path):
-        rows = rows.join(data.read(table), list(key), "left_anti")
-    rows.withColumn("received_at", F.localtimestamp()).select(*TABLES[table]).write.mode("append").parquet(path)
+    return data.read_as_stored(table) if has_data(data.spark, path) else None
+
+
+def _append_new(data: DataFolder, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    if (landed := _landed(data, table)) is not None:
+        rows = rows.join(landed, list(key), "left_anti")
+    rows.withColumn("received_at", F.localtimestamp()).write.mode("append").parquet(data.path(table))

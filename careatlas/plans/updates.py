@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.columns import short
+from careatlas.concurrency import run_together
 from careatlas.operators.changes import flag_deactivated, latest_files, merge_with_actions
-from careatlas.sources.dataset import DataFolder
+from careatlas.sources.dataset import GEOGRAPHY, DataFolder
 from careatlas.storage.county_ledger import CountyLedger
 from careatlas.storage.registry_table import RegistryTable
 from careatlas.storage.results import store
 from careatlas.storage.scratch import output_folder
+from careatlas.storage.table import Table
 
 RECORD_FIELDS = (
     "entity_type_code",
@@ -22,15 +24,23 @@ RECORD_FIELDS = (
 )
 
 
-def weekly_update_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucketed: bool = False
-) -> DataFrame:
+def refresh_registry(data: DataFolder, path: str, with_notices: bool = False) -> DataFrame:
+    """Bring the registry stored at ``path`` up to date with the data folder, writing only what is new, and read it."""
+    registry = RegistryTable(data.spark, path)
+    steps = [
+        lambda: registry.start_from(data.read_as_stored("providers"), data.edition("providers")),
+        lambda: registry.upsert(data.read_as_stored("provider_updates")),
+    ]
+    if with_notices:
+        steps.append(lambda: registry.deactivate(data.read("deactivations")))
+    run_together(data.spark, *steps)
+    return registry.read()
+
+
+def weekly_update_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start the stored registry from the full extract if need be, and upsert every weekly file into it."""
-    data = DataFolder(spark, data_dir)
-    registry = RegistryTable(spark, output_folder(spark, out_dir, "registry"), bucketed=bucketed)
-    registry.start_from(data.read("providers"))
-    registry.upsert(data.read("provider_updates"))
-    return registry.read().select(*short("npi", "file_date", "update_id", *RECORD_FIELDS))
+    registry = refresh_registry(DataFolder(spark, data_dir), output_folder(spark, out_dir, "registry"))
+    return registry.select(*short("npi", "file_date", "update_id", *RECORD_FIELDS))
 
 
 def latest_two_updates_merge(
@@ -38,7 +48,8 @@ def latest_two_updates_merge(
 ) -> DataFrame:
     """Store the extract merged with only the latest weekly files, telling what happened to each record."""
     data = DataFolder(spark, data_dir)
-    merged = merge_with_actions(data.read("providers"), latest_files(data.read("provider_updates"), files))
+    recent = latest_files(data.read_as_stored("provider_updates"), files)
+    merged = merge_with_actions(data.read_as_stored("providers"), recent)
     stored = store(merged, output_folder(spark, out_dir, "recently_merged_registry"))
     return stored.select(*short("npi", "action", "file_date", *RECORD_FIELDS))
 
@@ -46,8 +57,8 @@ def latest_two_updates_merge(
 def deactivation_flag_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the registry with deactivated providers marked instead of deleted, so that their records remain."""
     data = DataFolder(spark, data_dir)
-    flagged = flag_deactivated(data.read("providers"), data.read("deactivations"))
-    stored = store(flagged, output_folder(spark, out_dir, "flagged_registry"))
+    flagged = flag_deactivated(data.read_as_stored("providers"), data.read("deactivations"))
+    stored = Table(spark, output_folder(spark, out_dir, "flagged_registry")).write(flagged, "flagged", bucketed=True)
     return stored.select(
         *short("npi", "is_active", "deactivation_date", "entity_type_code", "organization_name", "last_name")
     )
@@ -56,7 +67,8 @@ def deactivation_flag_merge(spark: SparkSession, data_dir: str, out_dir: str | N
 def incremental_county_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Adjust the stored county counts by the update rows not seen before, and return the week-by-week ledger."""
     data = DataFolder(spark, data_dir)
-    ledger = CountyLedger(output_folder(spark, out_dir, "county_ledger"), data.read("providers"), data.geography())
+    folder = output_folder(spark, out_dir, "county_ledger")
+    ledger = CountyLedger(folder, data.read("providers"), data.geography(), data.edition("providers", *GEOGRAPHY))
     ledger.apply(data.read("provider_updates"))
     store(ledger.current(), output_folder(spark, out_dir, "county_counts"))
     return ledger.weekly()

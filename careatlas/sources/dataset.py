@@ -6,15 +6,17 @@ or folder named ``<table>.parquet``. A job needs only the tables it uses.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from careatlas.columns import REGISTRY_COLUMNS
 from careatlas.operators.changes import update_and_flag
 from careatlas.operators.geography import MEASURES, POPULATION, RATIOS, Geography
 from careatlas.operators.schema import InvalidInput
-from careatlas.storage.paths import child, list_names
+from careatlas.storage.paths import change_stamp, child, exists
 from careatlas.storage.table import Table
 
 
@@ -45,15 +47,29 @@ TABLES = {
     },
 }
 
+GEOGRAPHY = ("zip_county", "county_census", "county_names")
+
+# A crosswalk may come without these. The few jobs that use them then fail on the unknown column.
+OPTIONAL_COLUMNS = ("usps_zip_pref_state", *RATIOS)
+
+# The tables that deliveries are landed in. Streams follow them as plain Parquet.
+LANDED = ("provider_updates", "deactivations", "extract_lines")
+
 
 def declared_schema(table: str) -> str:
     """The columns that the jobs expect of a table, as DDL. A stored table may have more."""
     return ", ".join(f"`{name}` {kind}" for name, kind in TABLES[table].items())
 
 
+@functools.lru_cache(maxsize=256)
+def _merged_schema(spark: SparkSession, path: str, stamp: tuple[int, ...]) -> StructType:
+    """The columns of all files at ``path``. Finding them takes a job, which is repeated only for a new ``stamp``."""
+    return spark.read.parquet(path, mergeSchema=True).schema
+
+
 @dataclass(frozen=True)
 class DataFolder:
-    """Opens the tables of one data folder."""
+    """Opens the tables of one data folder. A table that lacks a declared column is refused."""
 
     spark: SparkSession
     folder: str
@@ -62,33 +78,51 @@ class DataFolder:
         """Where a table lies as plain Parquet."""
         return child(self.folder, f"{table}.parquet")
 
+    def landing_path(self, table: str) -> str:
+        """:meth:`path` for adding or following files, which would go unnoticed beside a loaded table."""
+        if self._loaded(table).loads():
+            raise InvalidInput(f"{table} in {self.folder} was made by a load, so it cannot also take landed files")
+        return self.path(table)
+
     def read(self, table: str) -> DataFrame:
-        """A table's declared columns. Opening plain Parquet this way takes no Spark job."""
-        if (loaded := Table(self.spark, child(self.folder, table))).loads():
-            rows = loaded.read()
-            return rows.select(*(name for name in TABLES[table] if name in rows.columns))
-        return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
+        """A table's declared columns, for jobs that compute something from them."""
+        rows = self.read_as_stored(table)
+        declared = [name for name in TABLES[table] if name in rows.columns]
+        return rows if rows.columns == declared else rows.selectExpr(*declared)
 
     def read_as_stored(self, table: str) -> DataFrame:
-        """A table by its own schema, for jobs that carry or check every column it has."""
-        loaded = Table(self.spark, child(self.folder, table))
-        return loaded.read() if loaded.loads() else self.spark.read.parquet(self.path(table))
+        """A table with every column that it has, for jobs that store, export or compare whole records."""
+        loaded, path = self._loaded(table), self.path(table)
+        is_plain = exists(self.spark, path)
+        if loaded.loads():
+            if is_plain and table in LANDED:
+                raise InvalidInput(f"{table} is both loaded and landed in {self.folder}; one of the two has to go")
+            rows = loaded.read()
+        elif is_plain:
+            schema = _merged_schema(self.spark, path, change_stamp(self.spark, path))
+            rows = self.spark.read.schema(schema).parquet(path)
+        else:
+            raise InvalidInput(f"{self.folder} has no table {table}")
+        left_out = set(OPTIONAL_COLUMNS) - set(rows.columns)
+        expected = {(name, kind) for name, kind in TABLES.get(table, {}).items() if name not in left_out}
+        if missing := sorted(expected - set(rows.dtypes)):
+            raise InvalidInput(f"{table} in {self.folder} lacks the columns {missing}")
+        return rows
+
+    def edition(self, *tables: str) -> str:
+        """A name that changes whenever a file of the tables does. Only the listing is read."""
+        places = [place for table in tables for place in self._loaded(table).loads().values() or [self.path(table)]]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(places)
+        digest = files.coalesce(1).selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        return f"edition_{digest}"
 
     def geography(self) -> Geography:
         """The three tables that place a ZIP in a county."""
-        return Geography(self.read("zip_county"), self.read("county_census"), self.read("county_names"))
+        return Geography(*map(self.read, GEOGRAPHY))
 
     def current_registry(self) -> DataFrame:
         """The extract with every weekly update applied and deactivated providers flagged."""
         return update_and_flag(self.read("providers"), self.read("provider_updates"), self.read("deactivations"))
 
-    def check(self) -> None:
-        """Refuse a folder in which a table lacks a declared column, which plain Parquet would read as nulls."""
-        present = set(list_names(self.spark, self.folder))
-        if not present:
-            raise InvalidInput(f"The data folder {self.folder} is missing or empty")
-        for table, declared in TABLES.items():
-            if present & {table, f"{table}.parquet"}:
-                missing = sorted(set(declared.items()) - set(self.read_as_stored(table).dtypes))
-                if missing:
-                    raise InvalidInput(f"{table} in {self.folder} lacks the columns {missing}")
+    def _loaded(self, table: str) -> Table:
+        return Table(self.spark, child(self.folder, table))

@@ -7,6 +7,7 @@ as many tasks as any other data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,18 @@ from careatlas.functions.records import csv_fields
 from careatlas.functions.text import cleaned_name, quoted
 from careatlas.operators.joins import fits_broadcast, lookup_join
 from careatlas.operators.rows import computed_once, on_all_cores
+from careatlas.operators.schema import InvalidInput
 from careatlas.storage.scratch import materialize
 
+# More different column names than this are refused rather than fetched.
+MAX_COLUMNS = 10_000
+
+# Names that a delivered column cannot keep: the empty one, and those of the columns that loading adds.
+RESERVED_NAMES = ("", "file_name", "line_no", "update_id", "file_date", "received_at")
+
+REJECT_COLUMNS = ("file_name", "line_no", "reason", "field_count", "line")
+_VALUES = "transform(places, place -> get(fields, place))"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text files of a folder as ``file_name``, ``line_no`` and ``line``.
@@ -51,11 +62,24 @@ def usable_headers(lines: DataFrame) -> DataFrame:
     return file_headers(lines).where("size(array_distinct(clean_names)) = size(clean_names)")
 
 
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each usable file's ``width`` and the ``places`` of the wanted columns in it, -1 for one it lacks."""
-    wanted = F.split(F.lit(",".join(columns)), ",")
+def all_columns(headers: DataFrame, known: Sequence[str] = REGISTRY_COLUMNS) -> list[str]:
+    """The ``known`` columns, followed in order by every other that any of the ``headers`` has."""
+    names = headers.select(F.explode("clean_names")).distinct().limit(MAX_COLUMNS + 1).collect()
+    if len(names) > MAX_COLUMNS:
+        raise InvalidInput(f"The files have over {MAX_COLUMNS} different columns, so some seem to lack their header")
+    return [*known, *sorted({name for (name,) in names} - set(known))]
+
+
+def stored_name(name: str) -> str:
+    """The name under which a delivered column is stored. No clean name has a dash, so the prefix cannot collide."""
+    return f"delivered-{name}" if name in RESERVED_NAMES else name
+
+
+def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file's ``width`` and the ``places`` of the wanted columns in it, -1 for one it lacks."""
+    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
     places = F.transform(wanted, lambda name: (F.array_position("clean_names", name) - 1).cast("int"))
-    layouts = usable_headers(lines).select("file_name", F.size("clean_names").alias("width"), places.alias("places"))
+    layouts = headers.select("file_name", F.size("clean_names").alias("width"), places.alias("places"))
     # There is one layout per file, so once written down they are usually small even when the files are not.
     return layouts if fits_broadcast(layouts) else materialize(layouts)
 
@@ -63,13 +87,21 @@ def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 class ParsedExtracts:
     """The data lines of a delivery, split into those that can be loaded and those that cannot.
 
-    If one of the ``columns`` is named as the ``key``, a line that leaves it empty cannot be loaded either.
+    Only files with one of the ``headers`` are loaded, by default all usable ones. If one of the ``columns`` is
+    named as the ``key``, a line that leaves it empty cannot be loaded either.
     """
 
-    def __init__(self, lines: DataFrame, columns: Sequence[str] = REGISTRY_COLUMNS, key: str | None = None) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        columns: Sequence[str] = REGISTRY_COLUMNS,
+        key: str | None = None,
+        headers: DataFrame | None = None,
+    ) -> None:
         self.columns = list(columns)
+        layouts = _layouts(usable_headers(lines) if headers is None else headers, columns)
         body = on_all_cores(lines.where("line_no != 1"), "file_name", "line_no")
-        body = lookup_join(body, _layouts(lines, columns), ["file_name"], "left", spread_by=["line_no"])
+        body = lookup_join(body, layouts, ["file_name"], "left", spread_by=["line_no"])
         fields, width = F.col("fields"), F.col("width")
         reason = (
             F.when(width.isNull(), "bad_header")
@@ -79,26 +111,35 @@ class ParsedExtracts:
         )
         if key:
             written = F.get(fields, F.get("places", self.columns.index(key)))
-            reason = reason.when(written.isNull() | written.isin("", '""'), f"no_{key}")
+            reason = reason.when(written.isNull() | (written == ""), f"no_{key}")
         split = computed_once(body, "fields", F.when(width.isNotNull(), csv_fields("line")))
-        self._lines = split.withColumn("reason", reason)
+        self._lines = split.withColumns({"reason": reason, "field_count": F.array_size(fields)})
 
-    def values(self, keep_empty: bool = False) -> DataFrame:
-        """The good lines with their ``values`` in the order of ``columns``.
+    @classmethod
+    def with_all_columns(cls, lines: DataFrame, key: str | None = None) -> ParsedExtracts:
+        """Parse the registry's columns and every further one that a usable file has."""
+        return cls(lines, all_columns(usable_headers(lines)), key)
 
-        A column that the file lacks is null. So is an empty field, unless ``keep_empty`` tells them apart.
-        """
-        value = "get(fields, place)" if keep_empty else "nullif(get(fields, place), '')"
-        values = F.expr(f"transform(places, place -> {value})")
-        good = computed_once(self._lines.where("reason IS NULL"), "values", values)
+    def values(self) -> DataFrame:
+        """The good lines with their ``values`` in the order of ``columns``, null for one that the file lacks."""
+        good = computed_once(self._lines.where("reason IS NULL"), "values", F.expr(_VALUES))
         return good.select("file_name", "line_no", "values")
 
-    def records(self) -> DataFrame:
-        """The good lines as an all-text table, in which empty fields and absent columns are null."""
-        cells = (f"get(values, {index}) AS {quoted(name)}" for index, name in enumerate(self.columns))
-        return self.values().selectExpr("file_name", "line_no", *cells)
-
     def rejects(self) -> DataFrame:
         """The other lines, unchanged, with the first ``reason`` that applies and their ``field_count``."""
-        failed = self._lines.where("reason IS NOT NULL")
-        return failed.selectExpr("file_name", "line_no", "reason", "array_size(fields) AS field_count", "line")
+        return self._lines.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+
+    def values_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """:meth:`values` and :meth:`rejects` from a single pass that parses each line once."""
+        either = {"values": f"if(reason IS NULL, {_VALUES}, NULL)", "line": "if(reason IS NULL, NULL, line)"}
+        sorted_out = self._lines.withColumns({name: F.expr(value) for name, value in either.items()})
+        parsed = materialize(sorted_out.select(*REJECT_COLUMNS, "values"))
+        good = parsed.where("reason IS NULL").select("file_name", "line_no", "values")
+        return good, parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+
+    def records_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """The good lines as an all-text table, with null for empty fields and absent columns, and the rejects."""
+        good, rejects = self.values_and_rejects()
+        names = (quoted(stored_name(name)) for name in self.columns)
+        cells = (f"nullif(get(values, {place}), '') AS {name}" for place, name in enumerate(names))
+        return good.selectExpr("file_name", "line_no", *cells), rejects

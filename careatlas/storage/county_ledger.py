@@ -5,34 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careatlas.columns import POSTAL_CODE
 from careatlas.operators.changes import VERSION, record_steps, updates_of
 from careatlas.operators.geography import Geography
 from careatlas.operators.rows import totals, union_all
+from careatlas.storage.keyed_table import starting_point
 from careatlas.storage.paths import child
+from careatlas.storage.scratch import materialize
 from careatlas.storage.table import Table
 
 
 class CountyLedger:
     """How many providers ``entered`` and ``departed`` each county with each weekly file.
 
-    The full extract is counted once, as entries without a date. After that only the providers in newly
+    The extract is read and counted once, as entries without a date. After that only the providers in newly
     seen update rows are looked at: their earlier bookings are taken back and made again with the new rows
     in place. So a repeated file changes nothing, and a late one also corrects the weeks after it.
     """
 
-    def __init__(self, path: str, extract: DataFrame, geography: Geography) -> None:
+    def __init__(self, path: str, extract: DataFrame, geography: Geography, edition: str) -> None:
         self._placements = Table(extract.sparkSession, child(path, "placements"))
         self._bookings = Table(extract.sparkSession, child(path, "bookings"))
         self._geography = geography
-        self._origins = geography.locate(extract).select("npi", "county_fips")
+        located = geography.locate(extract).select("npi", "county_fips")
+        self._origins = starting_point(located, child(path, "origins"), edition)
 
     def apply(self, updates: DataFrame) -> None:
         """Book the update rows that have not been booked yet."""
         # A step counts once its bookings are published. Until then a restart repeats it under the same name.
         step = f"step_{len(self._bookings.loads()) + 1}"
-        placed = self._geography.locate(updates, "left").select("npi", *VERSION, "county_fips")
-        arrived = self._placements.write_unseen(placed, ["update_id"], step)
-        if earlier := self._placements.others(step):
+        new = self._placements.unseen(updates.select("npi", *VERSION, POSTAL_CODE), ["update_id"], step)
+        earlier = self._placements.others(step)
+        if earlier and (new := materialize(new)).isEmpty():
+            return
+        placed = self._geography.locate(new, "left").select("npi", *VERSION, "county_fips")
+        arrived = self._placements.write(placed, step)
+        if earlier:
             booked = updates_of(self._placements.read(earlier), arrived)
             parts = [self._bookings.read_latest(), self._moves(booked, -1), self._moves(booked.unionByName(arrived))]
         else:

@@ -3,48 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careatlas.operators.changes import apply_updates, latest_updates, unversioned
+from careatlas.operators.changes import VERSION, flag_deactivated, latest_updates, unversioned
+from careatlas.operators.joins import lookup_join
+from careatlas.operators.rows import union_all, within_span_of
+from careatlas.storage.keyed_table import KeyedTable
+from careatlas.storage.paths import child
+from careatlas.storage.scratch import materialize
 from careatlas.storage.table import Table
 
-SNAPSHOT = "snapshot"
-
 
 class RegistryTable:
-    """One current record per npi, stored as a snapshot and the change sets that came after it.
+    """One current record per npi, stored as the full extract, the updates that beat it, and the deactivations.
 
-    A week's updates are a sliver of the registry, so an upsert writes only them and reading resolves the
-    two. Every ``compact_after`` upserts are folded into a new snapshot, which keeps reads cheap. Each
-    record carries the ``file_date`` and ``update_id`` it came from and the higher one always wins, so
-    updates may be repeated or arrive in any order. A ``bucketed`` snapshot is never shuffled by a read.
+    A week's updates are a sliver of the registry, so only they are written and reading resolves the three. The
+    extract is bucketed by npi and is never shuffled by a read. Each update carries the ``file_date`` and
+    ``update_id`` it came from and the higher one always wins, so updates may be repeated or arrive in any order.
+    The three parts are independent and may be written side by side.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16, bucketed: bool = False) -> None:
-        self._table = Table(spark, path)
-        self._compact_after = compact_after
-        self._bucketed = bucketed
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16) -> None:
+        self._extracts = Table(spark, child(path, "extract"), widening=True)
+        self._changes = KeyedTable(spark, child(path, "changes"), compact_after)
+        self._notices = Table(spark, child(path, "notices"))
 
-    def start_from(self, extract: DataFrame) -> None:
-        """Store the full extract as the first snapshot, unless the table has been started already."""
-        if SNAPSHOT not in self._table.loads():
-            self._table.write(unversioned(extract), SNAPSHOT, self._bucketed)
+    def start_from(self, extract: DataFrame, edition: str) -> None:
+        """Store the full extract, unless this ``edition`` of it is the stored one. Updates still beat a new one."""
+        if list(self._extracts.loads())[-1:] != [edition]:
+            self._extracts.write(extract, edition, bucketed=True)
 
-    def upsert(self, updates: DataFrame, name: str | None = None) -> None:
-        """Replace or insert whole records. Until this returns, readers see the earlier state."""
-        columns = self._table.read([SNAPSHOT]).columns
-        self._table.write(latest_updates(updates.selectExpr(*columns)), name)
-        if len(self._pending()) >= self._compact_after:
-            self.compact()
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace or insert whole records. Rows that are not newer than the stored ones are read by their key only."""
+        if self._changes.exists():
+            newer = materialize(self._newer_than_stored(updates))
+            if newer.isEmpty():
+                return
+            in_reach = updates.where(within_span_of("update_id", newer, "update_id", "update_id"))
+            updates = lookup_join(in_reach, newer, ["npi", *VERSION], "left_semi", spread_by=["update_id"])
+        self._changes.put(latest_updates(updates.drop("received_at")))
 
-    def compact(self) -> None:
-        """Fold the pending change sets into a new snapshot."""
-        self._table.write(self.read(), SNAPSHOT, self._bucketed)
+    def deactivate(self, notices: DataFrame) -> None:
+        """Add the notices that are not stored yet."""
+        new = notices.select("npi", "deactivation_date")
+        if self._notices.loads() and (new := new.subtract(self._notices.read())).isEmpty():
+            return
+        self._notices.write(new)
 
     def read(self) -> DataFrame:
-        """The current records, with all registry columns, ``file_date`` and ``update_id``."""
-        snapshot, pending = self._table.read([SNAPSHOT]), self._pending()
-        return apply_updates(snapshot, self._table.read(pending)) if pending else snapshot
+        """The current records with all delivered columns, ``file_date`` and ``update_id``.
+
+        Once notices have been added, each record also has ``is_active`` and ``deactivation_date``.
+        """
+        parts = [unversioned(self._extracts.read_latest())]
+        if self._changes.exists():
+            for changed in self._changes.parts():
+                parts = [parts[0].join(changed.select("npi"), "npi", "left_anti"), *parts[1:], changed]
+        if self._notices.loads():
+            parts = [flag_deactivated(part, self._notices.read()) for part in parts]
+        return union_all(parts)
 
-    def _pending(self) -> list[str]:
-        names = list(self._table.loads())
-        return names[names.index(SNAPSHOT) + 1 :]
+    def _newer_than_stored(self, updates: DataFrame) -> DataFrame:
+        offered = latest_updates(updates.select("npi", *VERSION))
+        stored = self._changes.read().select("npi", F.struct(*VERSION).alias("stored"))
+        compared = offered.join(stored, "npi", "left")
+        return compared.where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))).drop("stored")

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from careatlas.functions.text import quoted
 from careatlas.operators.rows import first_per_key, within_span_of
-from careatlas.operators.schema import InvalidInput, require_same_columns
+from careatlas.operators.schema import InvalidInput, require_same_columns, widened
 from careatlas.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from careatlas.storage.paths import child, count_names, list_names, touch
 
@@ -39,11 +40,14 @@ class Table:
     A load counts once its marker file exists, so a stopped write is never seen. Writing a name again
     supersedes the earlier load of that name, which makes reruns and replayed batches harmless. Nothing
     is overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
+
+    A load must have the table's columns. Only a ``widening`` table takes others, with null where rows lack one.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, widening: bool = False) -> None:
         self.spark = spark
         self.path = path
+        self._widening = widening
         self._schemas: dict[str, StructType] = {}
 
     def _numbered(self, folder: str) -> list[re.Match[str]]:
@@ -92,7 +96,11 @@ class Table:
         if "." in name or not _LOAD_FOLDER.fullmatch(folder_name):
             raise InvalidInput(f"A load name may hold only letters, digits, '_' and '-': {name!r}")
         if others := self.others(name):
-            require_same_columns(rows.schema, self.read(others[-1:]).schema, self.path)
+            stored = self.read(others[-1:]).schema
+            if self._widening:
+                rows = widened(rows, stored, self.path)
+            else:
+                require_same_columns(rows.schema, stored, self.path)
         folder = child(self.path, folder_name)
         if bucketed:
             write_bucketed(rows, folder)
@@ -108,16 +116,19 @@ class Table:
         """Write and publish a load, creating the table if it is missing. Returns the load's stored rows."""
         return self.stage(rows, name, bucketed).publish()
 
-    def write_unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        """:meth:`write` one row for each ``key`` that no other load holds, and return just those rows.
+    def unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """One row for each ``key`` that no load other than ``name`` holds.
 
         If the last key column tends to grow, as serial numbers and dates do, old loads are skipped unread.
         """
-        unseen = first_per_key(rows, key, key)
         if others := self.others(name):
             # Narrowing the stored keys to the offered ones first spares a small load the shuffle of all history.
             serial = key[-1]
             stored = self.read(others).select(*key).where(within_span_of(serial, rows, serial, serial))
             repeats = stored.join(rows.select(*key).distinct(), list(key), "left_semi")
-            unseen = unseen.join(repeats, list(key), "left_anti").select(*rows.columns)
-        return self.write(unseen, name)
+            rows = rows.join(repeats, list(key), "left_anti").select(*map(quoted, rows.columns))
+        return first_per_key(rows, key, key)
+
+    def write_unseen(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """:meth:`write` the :meth:`unseen` rows, and return just those."""
+        return self.write(self.unseen(rows, key, name), name)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from careatlas.concurrency import run_together
 from careatlas.operators.joins import grid_join
 from careatlas.operators.rows import totals, union_all, within_span_of
-from careatlas.sources.dataset import DataFolder
+from careatlas.sources.dataset import GEOGRAPHY, DataFolder
+from careatlas.storage.keyed_table import starting_point
 from careatlas.storage.paths import child
 from careatlas.storage.scratch import output_folder
 from careatlas.storage.table import Table
@@ -20,7 +21,8 @@ def stream_county_deactivations(spark: SparkSession, data_dir: str, out_dir: str
     data = DataFolder(spark, data_dir)
     folder = output_folder(spark, out_dir, "county_deactivations")
     notified, counts = (Table(spark, child(folder, name)) for name in ("notified", "counts"))
-    providers = data.geography().locate(data.read("providers")).select("npi", "county_fips")
+    located = data.geography().locate(data.read("providers")).select("npi", "county_fips")
+    providers = starting_point(located, f"{folder}_origins", data.edition("providers", *GEOGRAPHY))
 
     def book(notices: DataFrame, name: str) -> None:
         first_timers = notified.write_unseen(notices.select("npi"), ["npi"], name)

@@ -9,25 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from careatlas.sources.dataset import DataFolder, declared_schema
-from careatlas.storage.paths import child, is_file, list_names
+from careatlas.storage.paths import child, has_data, is_file, list_names
 
 CHECKPOINT = "checkpoint"
 
 # A backlog is worked off in batches of this size, which bounds the work that a stop can waste.
 BATCH_BYTES = 256 * 1024**3
 
+# By default Spark skips a file that is a week older than the newest it has seen, as a moved or copied one may be.
+ANY_FILE_AGE = "365000d"
+
 # PySpark sets up its callbacks on first use, which two threads must not do at once.
 _callback_setup = threading.Lock()
 
 
 def arrivals(data: DataFolder, table: str) -> DataFrame:
-    """The files of a plain Parquet table as a stream with the declared schema. A single file arrives once."""
-    path = data.path(table)
+    """The files of a plain Parquet table as a stream, with the declared columns and any more that they have.
+
+    A single file arrives once.
+    """
+    path = data.landing_path(table)
+    schema = data.read_as_stored(table).schema if has_data(data.spark, path) else declared_schema(table)
     if is_file(data.spark, path):
         # A stream reads folders and patterns only.
         path = child(data.folder, f"{{{table}.parquet}}")
-    reader = data.spark.readStream.schema(declared_schema(table))
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    reader = data.spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], object]) -> None:

@@ -10,9 +10,10 @@ from careatlas.functions.provider import practice_zip, primary_code
 from careatlas.functions.text import empty_to_null, folded
 from careatlas.operators.changes import DAYS_BETWEEN_FILES, VERSION, updates_of, with_delay
 from careatlas.operators.moves import zip_moves
-from careatlas.operators.rows import first_per_key, totals
+from careatlas.operators.rows import totals
 from careatlas.operators.summary import describe_codes
 from careatlas.sources.dataset import DataFolder
+from careatlas.storage.keyed_table import KeyedTable, starting_point
 from careatlas.storage.paths import child
 from careatlas.storage.registry_table import RegistryTable
 from careatlas.storage.scratch import output_folder
@@ -23,21 +24,19 @@ from careatlas.streaming.runner import append_to_folder, arrivals, for_each_batc
 def stream_update_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every update record exactly once in a raw table, however late it is repeated, and mark late ones."""
     folder = output_folder(spark, out_dir, "update_landing")
-    landed = Table(spark, child(folder, "records"))
+    landed = Table(spark, child(folder, "records"), widening=True)
     updates = with_delay(arrivals(DataFolder(spark, data_dir), "provider_updates"))
     for_each_batch(updates, folder, lambda batch, name: landed.write_unseen(batch, ["update_id"], name))
     return landed.read().select("update_id", "npi", "file_date", "received_at", "delay_days", "is_late")
 
 
-def stream_registry_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucketed: bool = False
-) -> DataFrame:
+def stream_registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored registry current as updates arrive. A late row never overwrites a newer one."""
     data = DataFolder(spark, data_dir)
     folder = output_folder(spark, out_dir, "live_registry")
-    registry = RegistryTable(spark, child(folder, "records"), bucketed=bucketed)
-    registry.start_from(data.read("providers"))
-    for_each_batch(arrivals(data, "provider_updates"), folder, registry.upsert)
+    registry = RegistryTable(spark, child(folder, "records"))
+    registry.start_from(data.read_as_stored("providers"), data.edition("providers"))
+    for_each_batch(arrivals(data, "provider_updates"), folder, lambda batch, _: registry.upsert(batch))
     fields = C.short("entity_type_code", "organization_name", "last_name", "postal_code")
     return registry.read().select("npi", *VERSION, *fields)
 
@@ -45,7 +44,8 @@ def stream_registry_upsert(
 def stream_county_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the primary specialty and the county to each update row as it arrives, keeping rows without either."""
     data = DataFolder(spark, data_dir)
-    coded = arrivals(data, "provider_updates").withColumn("taxonomy_code", empty_to_null(primary_code()))
+    updates = arrivals(data, "provider_updates").select("update_id", "npi", C.POSTAL_CODE, *C.SLOT_COLUMNS)
+    coded = updates.withColumn("taxonomy_code", empty_to_null(primary_code()))
     located = data.geography().locate(describe_codes(coded, data.read("taxonomy_codes"), "left"), "left")
     enriched = located.select(
         "update_id", "npi", "taxonomy_code", "grouping", "classification", "zip_code", "county_fips", "county_name"
@@ -84,15 +84,16 @@ def stream_provider_zip_moves(spark: SparkSession, data_dir: str, out_dir: str |
     """
     data = DataFolder(spark, data_dir)
     folder = output_folder(spark, out_dir, "zip_moves")
-    entries, tracks = (Table(spark, child(folder, name)) for name in ("entries", "tracks"))
-    origins = data.read("providers").select("npi", practice_zip().alias("zip_code"))
+    entries, tracks = Table(spark, child(folder, "entries")), KeyedTable(spark, child(folder, "tracks"))
+    first_zips = data.read("providers").select("npi", practice_zip().alias("zip_code"))
+    origins = starting_point(first_zips, f"{folder}_origins", data.edition("providers"))
 
     def retrace(batch: DataFrame, name: str) -> None:
         history = entries.write_unseen(batch, ["update_id"], name)
-        if earlier := entries.others(name):
+        if entries.others(name):
             history = updates_of(entries.read(), history)
-        tracks.write(zip_moves(origins, history).withColumn("revision", F.lit(len(earlier))), name)
+        tracks.put(zip_moves(origins, history))
 
     updates = arrivals(data, "provider_updates").select("npi", *VERSION, practice_zip().alias("zip_code"))
     for_each_batch(updates, folder, retrace)
-    return first_per_key(tracks.read(), ["npi"], [F.desc("revision")]).drop("revision")
+    return tracks.read()

@@ -12,6 +12,7 @@ from careatlas.operators import sampling
 from careatlas.operators.schema import InvalidInput
 from careatlas.plans import directory
 from careatlas.plans.quality import provider_drop_reasons
+from careatlas.storage.registry_table import RegistryTable
 from tests.examples import COUNTY_SUMMARY, LOOKUPS, PROVIDERS, SUMMARY
 from tests.support import frame, read_export, run_sql, sorted_rows, write_folder, write_table
 
@@ -61,12 +62,12 @@ def test_state_export_replaces_the_folders_of_an_earlier_one(spark, small_data,
 def test_refresh_after_a_stop_gives_the_same_export(spark, awkward_data, tmp_path, monkeypatch):
     directory.current_directory_refresh(spark, awkward_data, str(tmp_path / "clean"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(directory, "export_csv", lambda *_: 1 / 0)
+        patch.setattr(directory, "export_csv", lambda *_, **__: 1 / 0)
         directory.current_directory_refresh(spark, awkward_data, str(tmp_path / "stopped"))
     directory.current_directory_refresh(spark, awkward_data, str(tmp_path / "stopped"))
     clean, stopped = (read_export(tmp_path / run / "county_directory_csv") for run in ("clean", "stopped"))
     assert clean and stopped == clean
-    registry = spark.read.parquet(str(tmp_path / "stopped" / "current_registry"))
+    registry = RegistryTable(spark, str(tmp_path / "stopped" / "current_registry")).read()
     assert {*C.REGISTRY_COLUMNS, "is_active", "deactivation_date"} <= set(registry.columns)
 
 

@@ -8,13 +8,15 @@ import shutil
 import pytest
 
 from careatlas import columns as C
-from careatlas.operators.changes import apply_updates
+from careatlas.operators.changes import apply_updates, merge_with_actions
 from careatlas.operators.rows import within_span_of
 from careatlas.operators.summary import SUMMARY_INPUTS
 from careatlas.plans import counties, directory, extracts, history, quality, sites, supply
 from careatlas.plans.loading import load_sources
 from careatlas.sources.dataset import DataFolder
+from careatlas.sources.extracts import ParsedExtracts
 from careatlas.sources.files import Source
+from careatlas.storage.registry_table import RegistryTable
 from tests.support import settings, sorted_rows
 
 # The JVM does not compile longer methods, and interpreting them is several times slower.
@@ -75,6 +77,29 @@ def test_a_bucketed_registry_is_updated_and_flagged_without_a_shuffle(spark, awk
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_reading_the_stored_registry_shuffles_neither_its_extract_nor_its_base(
+    spark, awkward_data, tmp_path, huge, explain
+):
+    data, registry = DataFolder(spark, awkward_data), RegistryTable(spark, str(tmp_path))
+    registry.start_from(data.read("providers"), "april")
+    registry.deactivate(data.read("deactivations"))
+    for half in (0, 1):
+        registry.upsert(data.read("provider_updates").where(f"update_id % 2 = {half}"))
+    scans = re.findall(r"FileScan.*(?:/extract/|-base\.).*", explain(registry.read()))
+    # Spark drops the buckets from a scan whose rows are shuffled anyway.
+    assert len(scans) >= 2 and all("Bucketed: true" in scan for scan in scans)
+
+
+def test_merging_with_actions_scans_the_registry_once(spark, small_data, explain):
+    data = DataFolder(spark, small_data)
+    assert len(registry_scans(explain(merge_with_actions(data.read("providers"), data.read("provider_updates"))))) == 1
+
+
+def test_records_and_rejects_share_one_parse(spark, small_data, explain):
+    for half in ParsedExtracts(DataFolder(spark, small_data).read("extract_lines")).records_and_rejects():
+        assert "extract_lines" not in explain(half)
+
+
 def test_a_span_filter_reaches_the_scan(spark, small_data, explain):
     in_reach = within_span_of("update_id", spark.range(5, 9), "id", "id + 2")
     plan = explain(DataFolder(spark, small_data).read("provider_updates").where(in_reach))

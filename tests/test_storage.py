@@ -26,11 +26,20 @@ from careatlas.storage.weekly_table import WeeklyTable
 from tests.support import assert_same_table, frame, read_export, run_sql, sorted_rows, stopped_before_publishing
 
 
-def test_csv_export_survives_every_mix_of_special_characters(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_export_survives_every_mix_of_special_characters(spark, tmp_path, line_end):
     specials = ['"', ",", "\\", " ", "\n", "\r", "\t", "#", "é", "𝒜", "\u00a0"]
     texts = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product(specials, repeat=size)]
     rows = frame(spark, "a b", [*zip(texts, reversed(texts)), ("null", None), (None, None), ("a", "b")])
-    assert sorted_rows(export_csv(rows, str(tmp_path))) == read_export(tmp_path) == sorted_rows(rows)
+    read_back = export_csv(rows, str(tmp_path), crlf=line_end == "\r\n")
+    assert read_export(tmp_path) == sorted_rows(rows)
+    assert sorted_rows(read_back) == sorted_rows(rows)
+    assert all(file.read_bytes().startswith(f"a,b{line_end}".encode()) for file in tmp_path.glob("*.csv"))
+
+
+def test_an_empty_export_with_crlf_still_has_its_header(spark, tmp_path):
+    assert export_csv(spark.range(0), str(tmp_path), crlf=True).dtypes == [("id", "bigint")]
+    assert b"".join(map(Path.read_bytes, tmp_path.glob("*.csv"))) == b"id\r\n"
 
 
 def test_csv_export_quotes_only_where_it_must(spark, tmp_path):
@@ -60,10 +69,25 @@ def test_a_result_never_replaces_a_table_that_someone_else_wrote(spark, tmp_path
     assert spark.read.parquet(theirs).count() == 5
 
 
-def test_a_result_can_be_written_again_after_a_failed_write(spark, tmp_path):
-    with pytest.raises(PySparkException, match="lost"):
-        export_csv(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"), str(tmp_path / "export"))
-    assert export_csv(spark.range(8), str(tmp_path / "export")).count() == 8
+@pytest.mark.parametrize("write", [store, export_csv])
+def test_a_failed_write_leaves_the_earlier_result_and_can_be_repeated(spark, tmp_path, write):
+    path, failing = tmp_path / "result", spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
+    for rows in (3, 8):
+        before = {file.name: file.read_bytes() for file in path.glob("*")}
+        with pytest.raises(PySparkException, match="lost"):
+            write(failing, str(path))
+        assert {file.name: file.read_bytes() for file in path.glob("*")} == before
+        assert write(spark.range(rows), str(path)).count() == rows
+    assert {file.name for file in tmp_path.glob(".result.earlier/*/*")} == set(before)
+
+
+def test_a_widening_table_takes_new_columns_but_no_new_types(spark, tmp_path):
+    table = Table(spark, str(tmp_path), widening=True)
+    table.write(frame(spark, "a b", [("1", "x")]))
+    table.write(frame(spark, "a c", [("2", "y")]))
+    assert sorted_rows(Table(spark, str(tmp_path)).read().select("a", "b", "c")) == [("1", "x", None), ("2", None, "y")]
+    with pytest.raises(InvalidInput, match="Columns differ"):
+        table.write(frame(spark, "a b", [("3", 3)]))
 
 
 def test_table_appends_by_column_name_and_supersedes_by_load_name(spark, tmp_path):
@@ -118,21 +142,25 @@ def weekly_files_out_of_order(updates):
     return [updates.where(recent & ~late), updates.where(~late), updates.where(late | recent)]
 
 
-@pytest.mark.parametrize(("compact_after", "bucketed"), [(2, False), (16, False), (2, True)])
-def test_registry_is_the_same_in_whatever_order_files_arrive(spark, awkward_data, tmp_path, compact_after, bucketed):
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_registry_is_the_same_in_whatever_order_files_arrive(spark, awkward_data, tmp_path, compact_after):
     extract, updates = map(DataFolder(spark, awkward_data).read, ("providers", "provider_updates"))
     for delivery in weekly_files_out_of_order(updates):
-        registry = RegistryTable(spark, str(tmp_path / "this year's registry"), compact_after, bucketed)
-        registry.start_from(extract)
+        registry = RegistryTable(spark, str(tmp_path / "this year's registry"), compact_after)
+        registry.start_from(extract, "april")
         registry.upsert(delivery)
-    assert sorted_rows(registry.read()) == sorted_rows(apply_updates(extract, updates))
+
+    current = {row.npi: (*row, None, None) for row in extract.collect()}
+    for row in sorted(updates.collect(), key=lambda row: (row.file_date, row.update_id)):
+        current[row.npi] = (*(row[name] for name in extract.columns), row.file_date, row.update_id)
+    assert sorted_rows(registry.read()) == [current[npi] for npi in sorted(current)]
 
 
 def test_a_stopped_upsert_leaves_the_earlier_registry(spark, awkward_data, tmp_path):
     data, registry = DataFolder(spark, awkward_data), RegistryTable(spark, str(tmp_path / "registry"))
-    registry.start_from(data.read("providers"))
+    registry.start_from(data.read("providers"), "april")
     before = sorted_rows(registry.read())
-    with stopped_before_publishing("registry"):
+    with stopped_before_publishing("changes"):
         registry.upsert(data.read("provider_updates"))
     assert sorted_rows(registry.read()) == before
 
@@ -146,7 +174,7 @@ def test_flagging_a_flagged_registry_changes_nothing(spark, awkward_data):
 def test_ledger_equals_a_recount_after_late_repeated_and_stopped_files(spark, awkward_data, tmp_path):
     data = DataFolder(spark, awkward_data)
     extract, updates = data.read("providers"), data.read("provider_updates")
-    ledger = CountyLedger(str(tmp_path), extract, data.geography())
+    ledger = CountyLedger(str(tmp_path), extract, data.geography(), "april")
     first, *later = weekly_files_out_of_order(updates)
     ledger.apply(first)
     with stopped_before_publishing("bookings"):

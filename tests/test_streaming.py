@@ -1,8 +1,10 @@
-"""The streams, fed in instalments, out of order, with repeats and with stops inside a batch."""
+"""The streams, fed in instalments, out of order, backdated, with repeats and with stops inside a batch."""
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ STREAMED = ("provider_updates", "deactivations")
 # Each job that keeps tables, with the one that it publishes last in a batch.
 LAST_TABLES = {
     updates.stream_update_ingest: "records",
-    updates.stream_registry_upsert: "records",
+    updates.stream_registry_upsert: "changes",
     updates.stream_update_volume_windows: "windows",
     updates.stream_provider_zip_moves: "tracks",
     deactivations.stream_county_deactivations: "counts",
@@ -41,7 +43,9 @@ def runs(spark, tmp_path_factory) -> dict[str, dict[object, Future]]:
 
     def arrive(table: str, *thirds: int) -> None:
         for third in thirds:
-            write_table(data / f"{table}.parquet" / f"{third}.parquet", table, tables[table][third::3])
+            write_table(file := data / f"{table}.parquet" / f"{third}.parquet", table, tables[table][third::3])
+            # Each later file looks three weeks older, as one does that was moved or copied with its times.
+            os.utime(file, (time.time() - third * 21 * 24 * 3600,) * 2)
 
     def catch_up(with_definitions: bool = True) -> dict[object, Future]:
         def run(job) -> tuple[pa.Table, pa.Table | None]:
