@@ -17,6 +17,9 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 20_000
 
+# Where both sides have many rows of a key, their slices are cut so that two of them make about this many pairs.
+PAIRS_PER_CELL = 100_000
+
 # Only the heaviest keys are sliced, which bounds their list. Any other holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -68,15 +71,36 @@ def salted_join(
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join for keys that may be hot on both sides: each slice of one meets each slice of the other."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on))
+    """An inner join for keys that may be hot on both sides: each slice of one meets each slice of the other.
+
+    A few hundred rows on each side can make millions of pairs, so a key's grid is sized by its result.
+    """
     left, right = materialize(left), materialize(right)
-    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    grids = materialize(_grids(left, right, on))
+    if grids.isEmpty():
+        return left.join(right, list(on))
     left_columns, right_columns = left.columns, right.columns
-    left, right = _slice(left, right, hot_left, on, left_columns, "_left_slice")
-    right, left = _slice(right, left, hot_right, on, right_columns, "_right_slice")
-    return left.join(right, [*on, "_left_slice", "_right_slice"]).drop("_left_slice", "_right_slice")
+    left, right = _slice(left, right, grids.selectExpr("_key", "across AS _slices"), on, left_columns, "_across")
+    right, left = _slice(right, left, grids.selectExpr("_key", "down AS _slices"), on, right_columns, "_down")
+    # Adaptive execution merges partitions by the size of their input, which would put the cells together again.
+    cell, tasks = [*on, "_across", "_down"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).drop("_across", "_down")
+
+
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hash of each hot key, and how many slices ``across`` the left and ``down`` the right make its cells small."""
+    key = F.xxhash64(*on).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = sides.groupBy("_key").agg(
+        F.expr("double(greatest(count_if(is_left), 1)) AS wide"),
+        F.expr("double(greatest(count_if(NOT is_left), 1)) AS high"),
+    )
+    cells = f"ceil(wide * high / {PAIRS_PER_CELL})"
+    across = f"ceil(greatest(least(sqrt({cells} * wide / high), {cells}, wide), wide / {ROWS_PER_SLICE}))"
+    down = f"ceil(greatest({cells} / {across}, high / {ROWS_PER_SLICE}))"
+    heaviest = sizes.where(f"{across} * {down} > 1").orderBy(F.desc(F.expr("wide * high")), "_key").limit(MAX_HOT_KEYS)
+    slices = (f"least({count}, {MAX_SLICES}) AS {name}" for name, count in (("across", across), ("down", down)))
+    return heaviest.selectExpr("_key", *slices)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -127,8 +127,8 @@ def repeated_key_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed records, and their number, that joining type, name, address and specialty on a repeated npi yields.
 
     An npi with k rows joins to k to the fourth power. Counting each field's values first and multiplying
-    the counts gives that number without producing the rows. ``copies`` is null where it exceeds a bigint,
-    which takes an npi with over 55,000 rows.
+    the counts gives that number without producing the rows. ``copies`` is exact to 38 digits; beyond
+    that, which takes an npi with three billion rows, the job fails and names the npi.
     """
     updates = DataFolder(spark, data_dir).read("provider_updates")
     records = updates.select(
@@ -137,5 +137,6 @@ def repeated_key_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = records.columns[1:]
     variants = (records.groupBy("npi", field).agg(F.count("*").alias(f"{field}_rows")) for field in fields)
     mixed = reduce(lambda left, right: grid_join(left, right, ["npi"]), variants)
-    copies = reduce(F.try_multiply, (f"{field}_rows" for field in fields))
-    return mixed.select("npi", *fields, copies.alias("copies"))
+    copies = reduce(F.try_multiply, (F.col(f"{field}_rows").cast("decimal(38, 0)") for field in fields))
+    too_many = F.raise_error(F.concat(F.lit("Too many copies to count for npi "), "npi"))
+    return mixed.select("npi", *fields, F.coalesce(copies, too_many).alias("copies"))
