@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.concurrency import run_together
@@ -16,6 +16,11 @@ from careatlas.storage.scratch import materialize
 FOLDS = 3
 
 
+def fold() -> Column:
+    """The fold of a record, by a hash of its npi."""
+    return F.pmod(F.xxhash64("npi"), F.lit(FOLDS))
+
+
 def out_of_fold(
     examples: DataFrame, traits: Sequence[str], label: str, predict: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
@@ -25,7 +30,7 @@ def out_of_fold(
     from cohorts with their ``label`` and ``count`` and adds its scores to the unseen ones. So a model's
     passes run over the cohorts and never over the registry.
     """
-    examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("npi"), F.lit(FOLDS))))
+    examples = materialize(examples.withColumn("fold", fold()))
     cohorts = materialize(examples.groupBy("fold", *traits, label).count())
     unseen = cohorts.select("fold", *traits).distinct()
     in_fold = [F.col("fold") == fold for fold in range(FOLDS)]

@@ -1,9 +1,9 @@
 """A stock-and-flow forecast of each county's active providers.
 
-Providers arrive in a county at a steady yearly pace, by registering or moving in, and each leaves with a
-steady yearly hazard, by deactivation or moving out. Paces and hazards are measured with recent years
-weighing most, and a small county borrows from the national figures. The expected stock and its spread then
-follow in closed form.
+Providers register in a county at a steady yearly pace, and each leaves with a steady yearly hazard, by
+deactivation or moving out. Each year's movers are shared out by how many each county has attracted so far, so
+moves neither add to the nation nor take from it. Paces and hazards are measured with recent years weighing
+most, and a small county borrows from the national figures.
 """
 
 from __future__ import annotations
@@ -90,20 +90,41 @@ def project(rates: DataFrame, as_of: date, years: range) -> DataFrame:
 
     The range covers chance at the measured rates. It does not cover a change in the rates.
     """
-    dated = rates.withColumn("year", F.explode(F.lit(list(years))))
+    stock, reached = rates.withColumn("stock", F.col("active_now").cast("double")), as_of
+    for year in years:
+        stock = _advance(stock, (date(year, 12, 31) - reached).days / DAYS_PER_YEAR)
+        stock, reached = stock.withColumn(f"end_of_{year}", F.col("stock")), date(year, 12, 31)
+    year_ends = ", ".join(f"{year}, end_of_{year}" for year in years)
+    dated = stock.selectExpr("*", f"stack({len(years)}, {year_ends}) AS (year, forecast_active)")
+
     ahead = F.datediff(F.expr("make_date(year, 12, 31)"), F.lit(as_of)) / DAYS_PER_YEAR
-    hazard = F.expr("deactivation_hazard + move_out_hazard")
-    stay = F.exp(-hazard * ahead)
-    stayers = F.col("active_now") * stay
-    newcomers = F.expr("yearly_registrations + yearly_moves_in") * F.coalesce(F.try_divide(1 - stay, hazard), ahead)
-    expected = stayers + newcomers
-    margin = INTERVAL_WIDTH * F.sqrt(stayers * (1 - stay) + newcomers)
+    stay, expected = F.exp(-F.expr("deactivation_hazard + move_out_hazard") * ahead), F.col("forecast_active")
+    # Today's providers stay or not by a binomial draw, and all others arrive by a Poisson one.
+    margin = INTERVAL_WIDTH * F.sqrt(F.greatest(expected - F.col("active_now") * stay * stay, F.lit(0.0)))
     return dated.select(
         "county_fips",
         "year",
-        expected.alias("forecast_active"),
+        "forecast_active",
         F.greatest(expected - margin, F.lit(0.0)).alias("forecast_low"),
         (expected + margin).alias("forecast_high"),
         F.lit(as_of).alias("as_of"),
         *rates.columns[1:],
     )
+
+
+def _advance(counties: DataFrame, years: float) -> DataFrame:
+    """Each county's expected ``stock`` some time later. Whoever moves out of one county arrives in another."""
+    survival = F.exp(-F.col("deactivation_hazard") * years)
+    survivors = F.col("stock") * survival
+    surviving_years = F.coalesce(F.try_divide(1 - survival, "deactivation_hazard"), F.lit(years))
+    newcomers = F.col("yearly_registrations") * surviving_years
+    # Newcomers are there for half the time on average.
+    leaving = (survivors + newcomers / 2) * (1 - F.exp(-F.col("move_out_hazard") * years))
+    elsewhere = F.expr("sum(yearly_moves_in) OVER () - yearly_moves_in")
+    moved_out = counties.withColumn("elsewhere", elsewhere).withColumns(
+        {
+            "stock": survivors + newcomers - F.when(F.col("elsewhere") > 0, leaving).otherwise(0),
+            "offered": F.coalesce(F.try_divide(leaving, "elsewhere"), F.lit(0)),
+        }
+    )
+    return moved_out.withColumn("stock", F.expr("stock + yearly_moves_in * (sum(offered) OVER () - offered)"))

@@ -1,67 +1,98 @@
-"""Guessing a provider's specialty grouping from its credential or the words of its name."""
+"""Guessing a provider's specialty grouping from the words of its names, credential and address.
 
-from __future__ import annotations
+This is naive Bayes with one model per entity type. Every word is a clue, however rare. What a clue says about the
+groupings is shrunk towards their overall shares, so a surname or a house number that few providers have counts for
+little, while a credential that thousands have decides.
+"""
 
-from collections.abc import Sequence
-from functools import partial
+from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
-from careatlas.functions.provider import entity_kind
+from careatlas.functions.provider import FACILITY, entity_kind, practice_zip
 from careatlas.functions.text import without
-from careatlas.models.crossfit import out_of_fold
+from careatlas.models.crossfit import FOLDS, fold
+from careatlas.operators.joins import lookup_join
+from careatlas.operators.rows import on_all_cores
 from careatlas.operators.summary import with_specialty
+from careatlas.storage.scratch import materialize
 
-# The model knows the commonest clues only. The rare ones are people's and places' names and tell nothing.
-MAX_CLUES = 500
-MIN_CLUE_COUNT = 5
+# A clue's own providers count as much as the overall shares once there are this many of them.
+CREDIBLE_PROVIDERS = 50.0
 
-HASHED_FEATURES = 2**14
-SMOOTHING = 0.001
+# The clue that every provider has. Its counts are those of the groupings themselves.
+EVERYONE = 0
 
 
 def clues() -> Column:
-    """What hints at a specialty: the entity type, each credential and title, and an organization's words."""
-    text = F.concat_ws(" ", C.NAME_PREFIX, C.CREDENTIAL, C.LEGAL_NAME, C.OTHER_NAME)
-    words = F.regexp_extract_all(F.upper(without(text, ".")), F.lit(r"\p{L}++"), 0)
-    return F.array_append(words, F.concat_ws("_", F.lit("type"), entity_kind()))
+    """The distinct words of a record, each hashed together with the part of the record that it is from."""
+    parts = {
+        "title": (C.NAME_PREFIX, C.CREDENTIAL),
+        "organization": (C.LEGAL_NAME, C.OTHER_NAME),
+        "person": (C.FIRST_NAME, C.MIDDLE_NAME, C.LAST_NAME, C.NAME_SUFFIX),
+        "address": (C.LINE_1, C.LINE_2, C.CITY, C.STATE, practice_zip()),
+    }
+
+    def hashed_words(part: str) -> Column:
+        text = F.upper(without(F.concat_ws(" ", *parts[part]), "."))
+        words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0)
+        return F.transform(words, lambda word: F.xxhash64(F.lit(part), word))
+
+    return F.array_distinct(F.concat(F.array(F.lit(EVERYONE).cast("bigint")), *map(hashed_words, parts)))
 
 
 def predict_groupings(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Each record's ``known_grouping``, if any, and naive Bayes' ``predicted_grouping`` and ``confidence``."""
-    counts = providers.select(F.explode_outer(clues()).alias("clue")).groupBy("clue").count()
-    common = counts.where(F.col("count") >= MIN_CLUE_COUNT).orderBy(F.desc("count"), "clue").limit(MAX_CLUES)
-    known = _only(clues(), [row.clue for row in common.collect()])
-    labelled = with_specialty(providers, taxonomy, "left").withColumnRenamed("grouping", "known_grouping")
-    examples = labelled.select("npi", "known_grouping", known.alias("clues"))
-    return out_of_fold(examples, ["clues"], "known_grouping", partial(_predict, everyone=examples))
+    """Each record's ``known_grouping``, if any, and the ``predicted_grouping`` with its ``confidence``.
+
+    A record is scored by the ``model`` of its type and fold, which has learned from the other folds only.
+    """
+    labelled = with_specialty(on_all_cores(providers, "npi"), taxonomy, "left")
+    model = F.when(entity_kind() == FACILITY, FOLDS).otherwise(0) + fold()
+    known = F.col("grouping").alias("known_grouping")
+    examples = materialize(labelled.select("npi", known, model.cast("int").alias("model"), clues().alias("clues")))
+    groupings = sorted(name for (name,) in examples.select("known_grouping").dropna().distinct().collect())
+    if not groupings:
+        return examples.selectExpr("npi", "known_grouping", "string(NULL) AS predicted_grouping", "0D AS confidence")
+
+    mentions = examples.select("npi", "known_grouping", "model", F.explode("clues").alias("clue"))
+    lessons = materialize(_lessons(mentions, groupings))
+    shares = F.lit(_overall_shares(lessons, len(groupings)).tolist())[F.col("model")]
+    evidence = F.zip_with("providers", shares, lambda count, share: F.log1p(count / (CREDIBLE_PROVIDERS * share)))
+    weights = lessons.where(F.col("clue") != EVERYONE).select("model", "clue", evidence.alias("evidence"))
+
+    weighed = lookup_join(mentions, weights, ["model", "clue"], "left", spread_by=["npi"])
+    sums = ", ".join(f"coalesce(sum(evidence[{place}]), 0)" for place in range(len(groupings)))
+    scored = (
+        weighed.groupBy("npi", "known_grouping", "model")
+        .agg(F.expr(f"array({sums}) AS evidence"))
+        .withColumn("scores", F.zip_with("evidence", shares, lambda total, share: total + F.log(share)))
+        .withColumn("best", F.array_max("scores"))
+    )
+    return scored.select(
+        "npi",
+        "known_grouping",
+        F.lit(groupings)[F.expr("int(array_position(scores, best)) - 1")].alias("predicted_grouping"),
+        F.expr("1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS confidence"),
+    )
 
 
-def _only(words: Column, vocabulary: Sequence[str]) -> Column:
-    return F.array_join(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), " ")
+def _lessons(mentions: DataFrame, groupings: list[str]) -> DataFrame:
+    """For each ``model`` and ``clue``, how many ``providers`` of each grouping have it in the other folds."""
+    counts = mentions.where("known_grouping IS NOT NULL").groupBy("model", "clue", "known_grouping").count()
+    others = ", ".join(f"model - model % {FOLDS} + (model + {step}) % {FOLDS}" for step in range(1, FOLDS))
+    by_grouping = (F.sum(F.when(F.col("known_grouping") == name, F.col("count")).otherwise(0)) for name in groupings)
+    taught = counts.withColumn("model", F.expr(f"explode(array({others}))"))
+    return taught.groupBy("model", "clue").agg(F.array(*by_grouping).alias("providers"))
 
 
-def _predict(training: DataFrame, unseen: DataFrame, everyone: DataFrame) -> DataFrame:
-    labelled = training.where("known_grouping IS NOT NULL")
-    groupings = sorted(row.known_grouping for row in labelled.select("known_grouping").distinct().collect())
-    if not groupings:
-        blind_guess = F.lit(everyone.agg(F.min("known_grouping")).first()[0]).cast("string")
-        return unseen.withColumns({"predicted_grouping": blind_guess, "confidence": F.lit(0.0)})
-
-    def with_features(cohorts: DataFrame) -> DataFrame:
-        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES)
-        return hasher.transform(cohorts.withColumn("words", F.split("clues", " ")))
-
-    names = F.lit(groupings)
-    numbered = labelled.withColumn("label", F.array_position(names, F.col("known_grouping")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(with_features(numbered))
-    return model.transform(with_features(unseen)).select(
-        *unseen.columns,
-        names[F.col("prediction").cast("int")].alias("predicted_grouping"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+def _overall_shares(lessons: DataFrame, groupings: int) -> np.ndarray:
+    """Each model's shares of the groupings. A type with few labels leans on the other, and no share is zero."""
+    counts = np.zeros((2 * FOLDS, groupings))
+    for model, providers in lessons.where(F.col("clue") == EVERYONE).select("model", "providers").collect():
+        counts[model] = providers
+    either_type = np.tile(counts[:FOLDS] + counts[FOLDS:] + 1 / groupings, (2, 1))
+    counts += either_type / either_type.sum(axis=1, keepdims=True)
+    return counts / counts.sum(axis=1, keepdims=True)

@@ -13,10 +13,11 @@ import pandas as pd
 import pytest
 
 from careatlas.definitions import sql_facts
+from careatlas.models import forecast
 from careatlas.plans import predictions
 from careatlas.plans.estimates import approx_county_distinct_sites
 from tests.examples import LOOKUPS
-from tests.support import provider, run_sql, write_folder
+from tests.support import frame, provider, run_sql, write_folder
 
 
 def beside_facts(job, spark, data_dir: str) -> pd.DataFrame:
@@ -53,6 +54,16 @@ def test_no_row_is_predicted_from_its_own_label(spark, tmp_path):
     assert "Hospitals" in guesses.values()
 
 
+@pytest.mark.parametrize("field", ["last", "line_1"])
+def test_every_word_of_names_and_addresses_is_a_clue(spark, tmp_path, field):
+    providers = [
+        provider(str(number), [("Y", "T1" if number % 2 else "T3")], kind="1", **{field: f"WORD{number % 800}"})
+        for number in range(12_000)
+    ]
+    predicted = predictions.primary_grouping_prediction(spark, write_folder(tmp_path, providers=providers, **LOOKUPS))
+    assert predicted.where("predicted_grouping = known_grouping").count() > 0.99 * len(providers)
+
+
 def test_a_single_provider_still_gets_scores(spark, tmp_path):
     data_dir = write_folder(tmp_path, providers=[provider("1", [("Y", "T1")], kind="1")], **LOOKUPS)
     assert predictions.primary_grouping_prediction(spark, data_dir).first().predicted_grouping == "Allopathic"
@@ -114,10 +125,22 @@ def test_forecast_follows_registrations_deactivations_and_moves(spark, tmp_path)
 
     up, down = next_year["25017"], next_year["25015"]
     assert (up.year, up.active_now, down.active_now) == (2025, 2050, 1450)
-    assert up.forecast_low < 2050 + 100 + 50 < up.forecast_high
+    assert up.forecast_low < 2050 + 100 + 45 < up.forecast_high
     assert down.forecast_low < 1450 - 40 - 45 < down.forecast_high
 
 
+def test_moves_shift_providers_between_counties_without_changing_the_nation(spark):
+    def year_ends(move_out_hazard: float) -> pd.DataFrame:
+        names = "county_fips active_now yearly_registrations yearly_moves_in deactivation_hazard move_out_hazard"
+        rates = [("a", 1000, 400.0, 100.0, 0.02, move_out_hazard), ("b", 200, 50.0, 500.0, 0.02, move_out_hazard / 2)]
+        projected = forecast.project(frame(spark, names, rates), date(2025, 10, 12), range(2026, 2031)).toPandas()
+        return projected.pivot(index="year", columns="county_fips", values="forecast_active")
+
+    settled, restless = year_ends(0.0), year_ends(0.5)
+    np.testing.assert_allclose(restless.sum(axis=1), settled.sum(axis=1))
+    assert (restless.b > 1.5 * settled.b).all() and settled.a.is_monotonic_increasing
+
+
 def test_forecast_copes_with_odd_rows_and_with_none(spark, awkward_data, empty_data):
     odd = predictions.county_supply_forecast(spark, awkward_data).collect()
     assert odd and all(0 <= row.forecast_low <= row.forecast_active <= row.forecast_high for row in odd)
