@@ -4,11 +4,12 @@ Every version of every record is evidence, so a provider who has since moved or
 earlier address or name. Two ids are linked if
 
 * they are of one type and have had the same name at the same street address or phone number, or
-* they have had names one typo apart there, with the same primary specialty, or
-* one replaced the other, and the replaced one has no name left or had the same.
+* they have had names one typo apart there, with the same primary specialty; a short name needs both the address
+  and the phone, or
+* one replaced the other, and they have had the same name but for one typo.
 
-A name alone never links, as namesakes are common, and neither does a shared address, as colleagues are. An
-id that took over from someone with another name is a successor and stays apart.
+A name alone never links, as namesakes are common, and neither does a shared address, as colleagues are. Nor does
+a replacement: the id that took over may be a successor's. An id that has never had a name therefore stays alone.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from careatlas.operators.rows import on_all_cores, union_all
 from careatlas.operators.typos import similar_names
 from careatlas.storage.scratch import materialize
 
-# One edit in a shorter name than this is as likely to be another name as a typo.
-MIN_TYPO_LENGTH = 8
+# One edit in a shorter name than this is as likely to be another name as a typo, so it takes more evidence.
+TELLING_NAME_LENGTH = 8
 
 BEST_FIELDS = ("entity_type", "entity_name", "practice_address", "phone", "taxonomy_code")
 
@@ -63,14 +64,21 @@ def record_versions(extract: DataFrame, updates: DataFrame) -> DataFrame:
 
 def identity_links(versions: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the npis of one entity. Equal records link to their lowest npi, not in pairs."""
-    mentions = (
+    either, both = _mentions(versions, "building", "phone"), _mentions(versions, "building || phone")
+    length = F.length("name")
+    comparable = either.where(length >= TELLING_NAME_LENGTH).union(both.where(length <= TELLING_NAME_LENGTH))
+    links = [_link_equal_names(either), _link_typos(comparable), _link_replacements(versions)]
+    return union_all(links).where("a != b").distinct()
+
+
+def _mentions(versions: DataFrame, *contacts: str) -> DataFrame:
+    """Each named version once for each of the ``contacts`` that it has."""
+    return (
         versions.where("name IS NOT NULL")
-        .withColumn("contact", F.explode(F.array("building", "phone")))
+        .withColumn("contact", F.explode(F.array(*map(F.expr, contacts))))
         .where("contact IS NOT NULL")
         .selectExpr("npi", "name", "taxonomy_code", "xxhash64(entity_type, contact) AS contact")
     )
-    links = [_link_equal_names(mentions), _link_typos(mentions), _link_replacements(versions)]
-    return union_all(links).where("a != b").distinct()
 
 
 def _in_mixed_groups(rows: DataFrame, group: Sequence[str], varying: str) -> DataFrame:
@@ -89,8 +97,8 @@ def _link_equal_names(mentions: DataFrame) -> DataFrame:
 
 
 def _link_typos(mentions: DataFrame) -> DataFrame:
-    long_names = mentions.where(F.col("taxonomy_code").isNotNull() & (F.length("name") >= MIN_TYPO_LENGTH))
-    colleagues = _in_mixed_groups(long_names, ["contact", "taxonomy_code"], varying="name")
+    specialists = mentions.where("taxonomy_code IS NOT NULL")
+    colleagues = _in_mixed_groups(specialists, ["contact", "taxonomy_code"], varying="name")
     spellings = materialize(colleagues.groupBy("group", "name").agg(F.min("npi").alias("npi")))
     return similar_names(spellings, ["group"], max_edits=1, carry="npi").selectExpr("npi_a AS a", "npi_b AS b")
 
@@ -101,7 +109,7 @@ def _link_replacements(versions: DataFrame) -> DataFrame:
     named = replaced.join(versions, "npi").groupBy("npi", "b").agg(F.collect_set("name").alias("old_names"))
     successors = versions.selectExpr("npi AS b", "name")
     pairs = lookup_join(named, successors, ["b"], spread_by=["npi"], skewed_like=replaced)
-    return pairs.where("size(old_names) = 0 OR array_contains(old_names, name)").selectExpr("npi AS a", "b")
+    return pairs.where("exists(old_names, old -> levenshtein(old, name, 1) >= 0)").selectExpr("npi AS a", "b")
 
 
 def best_records(versions: DataFrame, entity: str) -> DataFrame:

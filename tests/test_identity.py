@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 from datetime import date
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from careatlas.concurrency import run_together
 from careatlas.operators.typos import similar_names
 from careatlas.plans.identity import provider_entity_resolution
@@ -87,12 +91,16 @@ def test_entities_follow_spelling_address_and_id_changes(spark, tmp_path):
         person("12 respelt", " munoz", line_1="1 Main Street", postal="10010001"),
         person("13 typo", "MUNOS"),
         person("14 moved", "MUNOZ", line_1="9 ELM ST", phone="0005550100"),
-        provider("15 blanked", replaced_by="14 moved"),
+        person("15 renumbered", "MUNOZ", line_1="3 OLD RD", replaced_by="14 moved"),
         person("16 married", "LINDQVIST", line_1="7 OAK ST"),
         person("21 namesake", "MUNOZ", line_1="500 FAR RD"),
         person("22 colleague", "MUNOZ", first="PETER"),
         person("23 other specialty", "MUNOZ", first="MARIO", code="T2"),
         person("24 predecessor", "OLDFIELD", replaced_by="11 original"),
+        provider("25 nameless predecessor", replaced_by="11 original"),
+        person("41 short", "NG", first="ANN", phone="000-555-0141"),
+        person("42 short typo", "NG", first="ANNE", phone="000-555-0141"),
+        person("43 short neighbour", "NG", first="ANA", phone="000-555-0143"),
         provider("31 clinic", kind="2", org="Birch & Fern Clinic, P.C.", line_1="1 MAIN ST", postal="01001"),
         provider("32 clinic again", kind="2", org="BIRCH AND FERN CLINIC LLC", line_1="1 MAIN ST", postal="01001"),
     ]
@@ -100,14 +108,59 @@ def test_entities_follow_spelling_address_and_id_changes(spark, tmp_path):
     data_dir = write_folder(tmp_path, providers=providers, provider_updates=[marriage])
     resolved = {row.npi[:2]: row for row in provider_entity_resolution(spark, data_dir).collect()}
 
-    linked = {**dict.fromkeys(["12", "13", "14", "15", "16"], "11"), "32": "31"}
+    linked = {**dict.fromkeys(["12", "13", "14", "15", "16"], "11"), "32": "31", "42": "41"}
     assert {npi: row.entity_id[:2] for npi, row in resolved.items() if row.entity_id != row.npi} == linked
     best = resolved["15"]
     assert (best.linked_npis, best.best_npi, best.entity_name) == (6, "14 moved", "MARIA LINDQVIST")
     assert (best.practice_address, best.phone) == ("7 OAK ST, 01001", "0005550100")
 
 
+def test_planted_duplicates_are_found_and_namesakes_and_colleagues_are_not(spark, tmp_path):
+    draw = random.Random(0)
+
+    def name() -> str:
+        return "".join(draw.choice("BDFGKLMNPRSTV") + draw.choice("AEIOU") for _ in range(draw.randint(1, 4)))
+
+    def at(site: int) -> dict[str, str]:
+        return {"line_1": f"{site} MAIN ST", "postal": "01001", "phone": f"000555{site:04d}"}
+
+    def with_typo(person: dict) -> dict:
+        place = draw.randrange(len(last := person["last"]))
+        return {**person, "last": last[:place] + draw.choice(["", "X", last[place] * 2]) + last[place + 1 :]}
+
+    again = [
+        lambda person: {**person, "first": person["first"].lower(), "line_1": person["line_1"] + "REET"},
+        lambda person: {**person, "line_1": f"{draw.randint(1, 9999)} NEW RD"},
+        lambda person: {**person, "phone": None},
+        with_typo,
+        lambda person: {**with_typo(person), "phone": None},
+    ]
+    firsts, lasts = [name() for _ in range(60)], [name() for _ in range(400)]
+    people = [{"first": draw.choice(firsts), "last": draw.choice(lasts), **at(1 + who % 300)} for who in range(3000)]
+    people += [{**person, **at(5000 + who)} for who, person in enumerate(people[:500])]
+    records = [*enumerate(people), *((who, again[who % 5](people[who])) for who in range(1000))]
+    providers = [
+        provider(f"{who} {number}", [("Y", f"T{who % 7}")], kind="1", **person)
+        for number, (who, person) in enumerate(records)
+    ]
+    resolved = provider_entity_resolution(spark, write_folder(tmp_path, providers=providers)).collect()
+
+    def pairs(keys) -> int:
+        return sum(math.comb(size, 2) for size in Counter(keys).values())
+
+    true_links = pairs((row.entity_id, row.npi.split()[0]) for row in resolved)
+    precision, recall = true_links / pairs(row.entity_id for row in resolved), true_links / 1000
+    assert precision >= 0.99 and recall >= 0.96, (precision, recall)
+
+
+def test_no_task_makes_most_of_the_pairs_of_one_npi(spark, tmp_path):
+    updates = [provider("1", [("Y", f"T{row % 100}")], last=f"N{row}", postal=f"{row:05d}") for row in range(300)]
+    mixed = repeated_key_self_join(spark, write_folder(tmp_path, provider_updates=updates))
+    sizes = [row["count"] for row in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000_000 and max(sizes) < sum(sizes) / 3
+
+
 def test_self_join_counts_copies_without_making_them(spark, tmp_path):
     updates = [provider("large")] * 1_000 + [provider("beyond a bigint")] * 56_000
     mixed = repeated_key_self_join(spark, write_folder(tmp_path, provider_updates=updates))
-    assert dict(mixed.select("npi", "copies").collect()) == {"large": 1_000**4, "beyond a bigint": None}
+    assert dict(mixed.select("npi", "copies").collect()) == {"large": 1_000**4, "beyond a bigint": 56_000**4}
