@@ -5,8 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,6 +13,7 @@ from pyspark.errors import AnalysisException
 from careatlas import catalog
 from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
+from careatlas.plans.census_export import run_census_export
 from careatlas.plans.full_run import RegistrySources, run_registry
 from careatlas.plans.landing import land_deactivations, land_extracts, land_weekly_file
 from careatlas.plans.loading import load_crosswalk, load_sources
@@ -53,19 +53,21 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handle=handle)
         return command
 
-    full_run = add("full-run", _full_run)
-    for source in RegistrySources._fields:
-        full_run.add_argument(f"--{source.replace('_', '-')}", required=True, metavar="SOURCE", help=SOURCE_HELP)
+    full_run, census_export = add("full-run", _full_run), add("census-export", _census_export)
+    for whole_job in (full_run, census_export):
+        for source in RegistrySources._fields:
+            whole_job.add_argument(f"--{source.replace('_', '-')}", required=True, metavar="SOURCE", help=SOURCE_HELP)
+        whole_job.add_argument("--out", required=True, help="folder for the tables and the exports")
     full_run.add_argument("--county-rule", choices=[rule.value for rule in CountyRule], default="population")
-    full_run.add_argument("--out", required=True, help="folder for the tables and the exports")
+    full_run.add_argument("--repair-zips", action="store_true", help="standardise ZIPs and restore their lost zeros")
+    full_run.add_argument("--crlf", action="store_true", help="end the lines of the exports with CRLF")
+    census_export.add_argument("--answers", required=True, metavar="SOURCE", help="Parquet table of saved answers")
 
     load = add("load", _load)
     load.add_argument("sources", nargs="+", metavar="SOURCE", help=SOURCE_HELP)
     load.add_argument("--out", required=True, help="folder of the tables")
     load.add_argument("--name", help="replace the earlier load of this name instead of appending")
     load.add_argument("--bucketed", action="store_true", help="store the registry so that joins do not shuffle it")
-    for loading in (full_run, load):
-        loading.add_argument("--multiline", action="store_true", help="large CSV files have line breaks in values")
 
     crosswalk = add("load-crosswalk", _load_crosswalk)
     crosswalk.add_argument("sheet", metavar="SOURCE", help=SOURCE_HELP)
@@ -97,19 +99,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _sources(command: argparse.Namespace, texts: Iterable[str]) -> list[Source]:
-    return [replace(Source.parse(text), multiline=command.multiline) for text in texts]
+def _registry_sources(command: argparse.Namespace) -> RegistrySources:
+    return RegistrySources(*(Source.parse(getattr(command, name)) for name in RegistrySources._fields))
 
 
 def _full_run(command: argparse.Namespace) -> None:
     """Load the five sources and export the provider summary and the county summary."""
-    sources = RegistrySources(*_sources(command, (getattr(command, name) for name in RegistrySources._fields)))
-    run_registry(build_session(), sources, command.out, CountyRule(command.county_rule))
+    rule = CountyRule(command.county_rule)
+    run_registry(build_session(), _registry_sources(command), command.out, rule, command.repair_zips, command.crlf)
+
+
+def _census_export(command: argparse.Namespace) -> None:
+    """Export the county summary with every variable of the saved census answers."""
+    run_census_export(build_session(), _registry_sources(command), Source.parse(command.answers), command.out)
 
 
 def _load(command: argparse.Namespace) -> None:
     """Load any sources into tables named after them."""
-    sources = _sources(command, command.sources)
+    sources = [Source.parse(text) for text in command.sources]
     audit = load_sources(build_session(), sources, command.out, command.name, command.bucketed)
     audit.show(len(sources), truncate=False)
 
@@ -160,9 +167,7 @@ def _run(command: argparse.Namespace) -> None:
     settings = dict(_setting(job, text) for text in command.set)
     if catalog.writes_output(job):
         settings["out_dir"] = command.out
-    spark = build_session()
-    DataFolder(spark, command.data).check()
-    result = job(spark, command.data, **settings)
+    result = job(build_session(), command.data, **settings)
     if command.out:
         RESULT_WRITERS[command.format](result, child(command.out, "results", command.job))
     else:

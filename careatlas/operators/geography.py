@@ -87,6 +87,14 @@ class Geography:
         pairs = self.crosswalk.withColumnRenamed("county", "county_fips")
         return lookup_join(pairs, self.counties(need_census), ["county_fips"], spread_by=["zip"])
 
+    def catchments(self) -> DataFrame:
+        """Each ``county_fips`` with itself and each county it shares a ZIP with: a ``neighbour`` and its population."""
+        pairs = self.candidates().select("zip", "county_fips")
+        sharing = pairs.join(pairs.toDF("zip", "neighbour"), "zip").drop("zip")
+        counties = self.counties().selectExpr("county_fips AS neighbour", "population")
+        itself = counties.selectExpr("neighbour AS county_fips", "neighbour")
+        return lookup_join(sharing.union(itself).distinct(), counties, ["neighbour"])
+
     def county_of_zip(self, rule: CountyRule = CountyRule.POPULATION) -> DataFrame:
         """One row per ``zip_code``: its ``county_fips``, ``county_name`` and ``population``."""
         candidates = self.candidates(need_census=rule is not CountyRule.ADDRESS_RATIO)

@@ -18,6 +18,7 @@ from careatlas.functions.provider import (
 )
 from careatlas.functions.text import empty_to_null, folded
 from careatlas.operators.addresses import standardize_addresses
+from careatlas.operators.changes import VERSION, flag_deactivated, latest_updates
 from careatlas.operators.graphs import connected_components
 from careatlas.operators.joins import lookup_join
 from careatlas.operators.rows import on_all_cores, totals
@@ -47,6 +48,41 @@ def practice_site_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def practice_site_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that opened, closed or relocated between the full extract and today, and what became of their people.
+
+    An emptied site has relocated if more than half of its providers are now at one other site. Providers are first
+    reduced to flows from site to site, so a campus with a third of them is a handful of rows.
+    """
+    data = DataFolder(spark, data_dir)
+    parts = {"address_line": folded(C.LINE_1), "zip_code": practice_zip()}
+    site = F.when(F.concat(*parts.values()).isNotNull(), F.struct(*(part.alias(name) for name, part in parts.items())))
+    origins = data.read("providers").select("npi", site.alias("origin"))
+    updated = latest_updates(data.read("provider_updates").select("npi", *VERSION, site.alias("updated")))
+    careers = flag_deactivated(origins.join(updated, "npi", "full"), data.read("deactivations"))
+    today = F.expr("CASE WHEN is_active THEN if(update_id IS NULL, origin, updated) END AS today")
+    flows = careers.groupBy("origin", today, "is_active").count()
+
+    ends = flows.selectExpr("*", "stack(2, origin, count, 0L, today, 0L, count) AS (site, before, after)")
+    sites = ends.where("site IS NOT NULL").groupBy("site")
+    counted = sites.agg(
+        F.expr("sum(before) AS providers_before"),
+        F.expr("sum(after) AS providers_after"),
+        F.expr("sum(if(today = origin, before, 0)) AS stayed"),
+        F.expr("sum(if(today != origin, before, 0)) AS moved"),
+        F.expr("sum(if(is_active, 0, before)) AS deactivated"),
+        F.expr("max(if(today != origin, (before, today), NULL)) AS largest_move"),
+    )
+    status = """CASE WHEN providers_before = 0 THEN 'opened' WHEN providers_after > 0 THEN 'continuing'
+        WHEN 2 * largest_move.before > providers_before THEN 'relocated' ELSE 'closed' END"""
+    return counted.withColumn("status", F.expr(status)).selectExpr(
+        "site.*",
+        "status",
+        *counted.columns[1:-1],
+        *(f"if(status = 'relocated', largest_move.today.{name}, NULL) AS new_{name}" for name in parts),
+    )
+
+
 def person_facility_affiliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest facility at each person's site: one with the same phone if there is one, lowest npi first.
 

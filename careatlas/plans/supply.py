@@ -16,6 +16,7 @@ from careatlas.operators.graphs import nearest_sources
 from careatlas.operators.rows import totals, union_all
 from careatlas.operators.summary import with_specialty
 from careatlas.sources.dataset import DataFolder
+from careatlas.storage.scratch import materialize
 
 PER_100K = "if(population > 0, 100000 * providers / population, NULL)"
 
@@ -145,6 +146,31 @@ def county_specialty_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def county_specialty_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's access to each specialty grouping, when neighbours share and compete for their providers.
+
+    This is the two-step floating catchment method. A county's catchment is itself and the counties it shares a ZIP
+    with. Its providers are divided among the residents of that catchment, and a county's access is the sum of
+    these ratios over its own catchment.
+    """
+    data = DataFolder(spark, data_dir)
+    catchments = materialize(data.geography().catchments())
+    demand = catchments.groupBy("county_fips").agg(F.expr("sum(greatest(population, 0)) AS catchment_population"))
+    offered = _specialists(data).groupBy("county_fips", "grouping").agg(F.count("*").alias("offered"))
+    ratios = offered.join(demand, "county_fips").selectExpr(
+        "county_fips AS neighbour", "grouping", "offered", "try_divide(offered, catchment_population) AS ratio"
+    )
+    within_reach = catchments.join(ratios, "neighbour").groupBy("county_fips", "grouping")
+    reached = within_reach.agg(
+        F.expr("sum(if(neighbour = county_fips, offered, 0)) AS providers"),
+        F.expr("sum(offered) AS reachable_providers"),
+        F.expr("100000 * sum(ratio) AS access_per_100k"),
+    )
+    grid = _county_grouping_grid(data).join(demand, "county_fips").join(reached, ["county_fips", "grouping"], "left")
+    figures = ["providers", "reachable_providers", "catchment_population", "access_per_100k"]
+    return grid.select("county_fips", "grouping", *figures).fillna(0, figures)
+
+
 def sole_provider_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specialties that a county would lose if one provider left, and who that provider is today."""
     data = DataFolder(spark, data_dir)

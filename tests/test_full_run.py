@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,13 +16,14 @@ from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
 from careatlas.plans.directory import current_directory_refresh
 from careatlas.plans.full_run import RegistrySources, run_registry
+from careatlas.plans.landing import land_deactivations, land_weekly_file
 from careatlas.plans.loading import load_sources
 from careatlas.plans.views import register_views
 from careatlas.sources.dataset import DataFolder
 from careatlas.sources.files import Source
 from careatlas.storage.table import Table
 from tests.examples import COUNTY_SUMMARY, LOOKUPS, PROVIDERS, SUMMARY
-from tests.support import read_export, sorted_rows, write_folder
+from tests.support import read_export, sorted_rows, write_folder, write_table
 
 
 def write_csv(path: Path, names: list[str], records: list[dict]) -> Source:
@@ -79,6 +81,16 @@ def test_a_repeated_npi_fails_the_run_and_leaves_the_earlier_results(spark, sour
     assert stored(spark, out / "tables" / "april_extract").read().count() == len(PROVIDERS)
 
 
+def test_a_failed_export_publishes_nothing(spark, sources, out):
+    run_registry(spark, sources, str(out))
+    write_csv(Path(sources.registry.path), REGISTRY_COLUMNS, PROVIDERS[:2])
+    (out / "exports" / "april_extract_summary_with_county" / "notes.txt").write_text("in the way")
+    with pytest.raises(FileExistsError):
+        run_registry(spark, sources, str(out))
+    assert read_export(out / "exports" / "april_extract_summary") == SUMMARY
+    assert stored(spark, out / "tables" / "april_extract").read().count() == len(PROVIDERS)
+
+
 def test_loading_names_the_tables_audits_them_and_appends(spark, sources, out):
     for _ in range(2):
         audit = load_sources(spark, sources, str(out))
@@ -106,12 +118,67 @@ def test_sources_may_not_share_a_table(spark, out):
         load_sources(spark, [Source.at("a-b.csv"), Source.at("A_B.parquet")], str(out))
 
 
+def as_options(sources: RegistrySources) -> list[str]:
+    return [f"--{role.replace('_', '-')}={source.name}={source.path}" for role, source in sources._asdict().items()]
+
+
 def test_command_line_full_run(spark, sources, out):
-    options = [f"--{role.replace('_', '-')}={source.name}={source.path}" for role, source in sources._asdict().items()]
-    cli.main(["full-run", *options, "--out", str(out)])
+    cli.main(["full-run", *as_options(sources), "--out", str(out)])
     assert read_export(out / "exports" / "april_extract_summary_with_county") == COUNTY_SUMMARY
 
 
+def test_full_run_can_repair_zips_and_end_lines_with_crlf(spark, sources, out):
+    write_csv(Path(sources.registry.path), REGISTRY_COLUMNS, [{**PROVIDERS[1], POSTAL_CODE: "21391234"}])
+    write_csv(Path(sources.crosswalk.path), ["zip", "county"], [{"zip": "2139", "county": "1005"}])
+    cli.main(["full-run", *as_options(sources), "--out", str(out), "--repair-zips", "--crlf"])
+    exported = b"".join(map(Path.read_bytes, out.glob("exports/april_extract_summary_with_county/*.csv")))
+    assert b",02139,Barbour\r\n" in exported
+
+
+def test_census_export_has_a_column_for_every_variable(spark, sources, tmp_path, out):
+    header = ["NAME", "state", "county", "B_INCOME"]
+    payloads = {
+        2019: [header, ["Middlesex", "25", "017", "90000"], ["Hampshire", "25", "015", "1.5"]],
+        2020: [header, ["Middlesex", "25", "017", "16000000"], ["Hampshire", "25", "015", "-666666666"]],
+        2021: [["county", "state", "A_NEW_ONE"]],
+    }
+    answers = [{"survey_year": year, "payload": json.dumps(rows)} for year, rows in payloads.items()]
+    write_table(tmp_path / "answers.parquet", "census_responses", answers)
+    cli.main(["census-export", *as_options(sources), f"--answers={tmp_path}/answers.parquet", "--out", str(out)])
+
+    incomes = {"Middlesex": "16000000", "Hampshire": "1.5"}
+    assert read_export(out / "enriched_summary") == [(*row, None, incomes[row[-1]]) for row in COUNTY_SUMMARY]
+    assert b"pop,a_new_one,b_income\r\n" in next(out.glob("enriched_summary/*.csv")).read_bytes()
+
+
+def test_a_week_with_other_content_is_refused_and_a_later_one_may_add_columns(spark, tmp_path):
+    data, week, next_week = DataFolder(spark, str(tmp_path / "data")), date(2025, 4, 20), date(2025, 4, 27)
+
+    def land(file_date: date, npis: str, names: list[str]) -> None:
+        records = [{"npi": npi, "desk_note": "x", "file_date": "theirs"} for npi in npis]
+        land_weekly_file(data, write_csv(tmp_path / "week.csv", names, records).path, file_date)
+
+    land(week, "12", ["npi"])
+    with pytest.raises(InvalidInput, match="differs from the file landed for 2025-04-20"):
+        land(week, "912", ["npi"])
+    land(next_week, "9", ["npi", "desk_note", "file_date"])
+    land(week, "12", ["npi"])
+    landed = data.read_as_stored("provider_updates").select("npi", "file_date", "desk_note", "delivered-file_date")
+    assert sorted_rows(landed) == [("1", week, None, None), ("2", week, None, None), ("9", next_week, "x", "theirs")]
+
+
+def test_a_table_is_never_half_loaded_and_half_landed(spark, tmp_path):
+    notices = write_csv(tmp_path / "deactivations.csv", ["npi", "deactivation_date"], [{"npi": "1"}])
+    loaded_first, landed_first = (DataFolder(spark, str(tmp_path / name)) for name in ("a", "b"))
+    land_deactivations(landed_first, notices)
+    for data in (loaded_first, landed_first):
+        load_sources(spark, [notices], data.folder)
+    with pytest.raises(InvalidInput, match="cannot also take landed files"):
+        land_deactivations(loaded_first, notices)
+    with pytest.raises(InvalidInput, match="both loaded and landed"):
+        landed_first.read("deactivations")
+
+
 def test_command_line_queries_loaded_tables_and_their_summaries(spark, sources, out):
     load_sources(spark, sources, str(out / "tables"))
     statement = "SELECT * FROM april_extract_summary_with_county"
