@@ -41,10 +41,7 @@ class StagedResult:
 
     def publish(self) -> StagedResult:
         """Put the result in place of the earlier one."""
-        if exists(self.spark, self.path):
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
-            move(self.spark, self.path, child(_beside(self.path, "earlier"), moment))
-        move(self.spark, self.folder, self.path)
+        put_in_place(self.spark, self.folder, self.path)
         return self
 
     def read_back(self) -> DataFrame:
@@ -57,21 +54,33 @@ def _beside(path: str, suffix: str) -> str:
     return posixpath.join(parent, f".{name}.{suffix}")
 
 
-def _staging_folder(spark: SparkSession, path: str, subfolders: list[str]) -> str:
-    """Claim ``path``, and name a new folder beside it. What a failed write leaves there goes with the application."""
+def staging_folder(spark: SparkSession, path: str) -> str:
+    """An unused folder beside ``path``. What a failed write leaves there is removed when the application ends."""
+    return child(make_temporary_folder(spark, _beside(path, f"staging-{uuid.uuid4().hex}")), "rows")
+
+
+def put_in_place(spark: SparkSession, folder: str, path: str) -> None:
+    """Move a finished folder to ``path``, keeping whatever was there beside it."""
+    if exists(spark, path):
+        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        move(spark, path, child(_beside(path, "earlier"), moment))
+    move(spark, folder, path)
+
+
+def _claim(spark: SparkSession, path: str, subfolders: list[str]) -> None:
     claimed = is_file(spark, marker := _beside(path, "result"))
     own = count_names(spark, path, "{" + ",".join([*WRITTEN_BY_SPARK, *subfolders]) + "}") if claimed else 0
     if count_names(spark, path) > own:
         raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced")
     if not claimed:
         touch(spark, marker)
-    return child(make_temporary_folder(spark, _beside(path, f"staging-{uuid.uuid4().hex}")), "rows")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier one, and return the stored table."""
     spark = rows.sparkSession
-    rows.write.parquet(folder := _staging_folder(spark, path, []))
+    _claim(spark, path, [])
+    rows.write.parquet(folder := staging_folder(spark, path))
     return StagedResult(spark, folder, path, spark.read.schema(rows.schema).parquet).publish().read_back()
 
 
@@ -87,7 +96,8 @@ def stage_csv(
     if crlf and (folder_per or keep_empty):
         raise ValueError("An export with CRLF line ends takes no other option")
     spark = rows.sparkSession
-    folder = _staging_folder(spark, path, [f"{folder_per}=*"] if folder_per else [])
+    _claim(spark, path, [f"{folder_per}=*"] if folder_per else [])
+    folder = staging_folder(spark, path)
     if crlf:
         _write_with_crlf(rows, folder)
         typed = [F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema]

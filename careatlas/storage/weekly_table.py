@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators.schema import require_same_columns
-from careatlas.storage.paths import list_names
+from careatlas.storage.paths import child, list_names
+from careatlas.storage.results import put_in_place, staging_folder
 
 PARTITION = "file_date"
 
@@ -19,15 +20,20 @@ class WeeklyTable:
 
     def exists(self) -> bool:
         """Whether any file has been loaded."""
-        return any(name.startswith(f"{PARTITION}=") for name in list_names(self.spark, self.path))
+        return bool(self._partitions(self.path))
 
     def load(self, files: DataFrame) -> None:
         """Store whole weekly files, creating the table if it is missing. Other columns than its own are refused."""
         if self.exists():
             require_same_columns(files.schema, self.read().schema, self.path)
-        writer = files.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(self.path)
+        staged = staging_folder(self.spark, self.path)
+        files.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(staged)
+        for name in self._partitions(staged):
+            put_in_place(self.spark, child(staged, name), child(self.path, name))
 
     def read(self) -> DataFrame:
         """The rows of all loaded files."""
         return self.spark.read.parquet(self.path)
+
+    def _partitions(self, folder: str) -> list[str]:
+        return [name for name in list_names(self.spark, folder) if name.startswith(f"{PARTITION}=")]
