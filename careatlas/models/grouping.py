@@ -16,7 +16,7 @@ from careatlas.functions.provider import FACILITY, entity_kind, practice_zip
 from careatlas.functions.text import without
 from careatlas.models.crossfit import FOLDS, fold
 from careatlas.operators.joins import lookup_join
-from careatlas.operators.rows import on_all_cores
+from careatlas.operators.rows import computed_once, on_all_cores
 from careatlas.operators.summary import with_specialty
 from careatlas.storage.scratch import materialize
 
@@ -60,10 +60,7 @@ def predict_groupings(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
     mentions = examples.select("npi", "known_grouping", "model", F.explode("clues").alias("clue"))
     lessons = materialize(_lessons(mentions, groupings))
     shares = F.lit(_overall_shares(lessons, len(groupings)).tolist())[F.col("model")]
-    evidence = F.zip_with("providers", shares, lambda count, share: F.log1p(count / (CREDIBLE_PROVIDERS * share)))
-    weights = lessons.where(F.col("clue") != EVERYONE).select("model", "clue", evidence.alias("evidence"))
-
-    weighed = lookup_join(mentions, weights, ["model", "clue"], "left", spread_by=["npi"])
+    weighed = lookup_join(mentions, _evidence(lessons, shares), ["model", "clue"], "left", spread_by=["npi"])
     sums = ", ".join(f"coalesce(sum(evidence[{place}]), 0)" for place in range(len(groupings)))
     scored = (
         weighed.groupBy("npi", "known_grouping", "model")
@@ -85,7 +82,26 @@ def _lessons(mentions: DataFrame, groupings: list[str]) -> DataFrame:
     others = ", ".join(f"model - model % {FOLDS} + (model + {step}) % {FOLDS}" for step in range(1, FOLDS))
     by_grouping = (F.sum(F.when(F.col("known_grouping") == name, F.col("count")).otherwise(0)) for name in groupings)
     taught = counts.withColumn("model", F.expr(f"explode(array({others}))"))
-    return taught.groupBy("model", "clue").agg(F.array(*by_grouping).alias("providers"))
+    return taught.groupBy("model", "clue").agg(F.array(*by_grouping).alias("providers"), F.sum("count").alias("total"))
+
+
+def _evidence(lessons: DataFrame, shares: Column) -> DataFrame:
+    """What each clue adds to the log odds of each grouping.
+
+    Chance alone gives a clue a deviance from the overall shares of about one per grouping. A clue is trusted to the
+    degree that it exceeds this, so the many words that tell nothing do not add up to noise.
+    """
+
+    def deviance(count: Column, share: Column) -> Column:
+        return F.when(count > 0, 2 * count * F.log(count / (F.col("total") * share))).otherwise(0.0)
+
+    def log_odds(count: Column, share: Column) -> Column:
+        return F.col("trust") * F.log1p(count / (CREDIBLE_PROVIDERS * share))
+
+    whole_deviance = F.aggregate(F.zip_with("providers", shares, deviance), F.lit(0.0), lambda sum, part: sum + part)
+    trust = F.greatest(1 - F.try_divide(F.size("providers"), F.abs(whole_deviance)), F.lit(0.0))
+    trusted = computed_once(lessons.where(F.col("clue") != EVERYONE), "trust", trust)
+    return trusted.select("model", "clue", F.zip_with("providers", shares, log_odds).alias("evidence"))
 
 
 def _overall_shares(lessons: DataFrame, groupings: int) -> np.ndarray:
