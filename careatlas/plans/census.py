@@ -47,7 +47,7 @@ def census_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def census_population_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's population by survey year and its change on the year before. The latest fetch wins."""
     variable = POPULATION.upper()
-    parsed = parse_payloads(_answers(spark, data_dir), (*COUNTY_KEY, variable), ignore_case=False)
+    parsed = parse_payloads(_answers(spark, data_dir), (*COUNTY_KEY, variable), strict_names=False)
     figures = {"county_fips": F.concat(*map(cell, COUNTY_KEY)), "population": as_integer(cell(variable))}
     yearly = (
         data_rows(parsed)

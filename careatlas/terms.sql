@@ -158,5 +158,6 @@ census_rows AS (
     SELECT response_id, survey_year, fetched_at, row_no, arrays[1] AS header, arrays[row_no + 1] AS cells,
         cells[list_position(header, 'state')] AS state, cells[list_position(header, 'county')] AS county
     FROM (SELECT *, unnest(range(1, len(arrays))) AS row_no FROM census_tables)
-    WHERE list_unique(header) = len(header) AND list_has_all(header, ['state', 'county']) AND len(cells) = len(header)
+    WHERE list_unique(header) = list_count(header) AND list_count(header) >= len(header) - 1
+        AND list_has_all(header, ['state', 'county']) AND len(cells) = len(header)
 )

@@ -170,6 +170,7 @@ def _census_responses(make: _Maker) -> list[dict[str, object]]:
     payloads += ['[["state","county","NAME"],["01","005",7]]', '[["state","county","NAME"],null,["01","005","A"]]']
     payloads += ['[["state","county","N","N"],["01","005","A","B"]]', '[["state","county",null],["01","005","A"]]']
     payloads += ['[["state","county","B01001_001E","N","n"],["02","001","4","A","B"]]', '[["state","N"],["01","A"]]']
+    payloads += ['[["state","county","B01001_001E",null],["03","001","5","A"]]']
     for _ in range(25):
         header = make.sample(list(cells), 4)
         arrays = [[make.pick(cells[name]) for name in header][: make.choice([4, 4, 4, 3, 0])] for _ in range(6)]
