@@ -64,7 +64,8 @@ def update_and_flag(registry: DataFrame, updates: DataFrame, notices: DataFrame)
 def merge_with_actions(extract: DataFrame, updates: DataFrame) -> DataFrame:
     """:func:`apply_updates` on the full extract, with an ``action``: ``inserted``, ``updated`` or ``kept``."""
     winners = latest_updates(updates.drop("received_at"))
-    both = extract.alias("old").join(winners.alias("new"), F.expr("old.npi = new.npi"), "full")
+    # A few weeks' updates are a sliver of each partition, so hashing them spares sorting the wide extract.
+    both = extract.alias("old").join(winners.hint("shuffle_hash").alias("new"), F.expr("old.npi = new.npi"), "full")
 
     def side(alias: str, rows: DataFrame, name: str) -> str:
         return f"{alias}.{quoted(name)}" if name in rows.columns else "NULL"
