@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Code that runs in tasks travels with them, so executors need not have this package installed.
+# Code that runs in tasks travels with them, so executors need not have this package installed. A class travels
+# with everything that its methods use, so those must not reach into the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

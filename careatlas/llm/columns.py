@@ -27,7 +27,7 @@ def bound_batches(spark: SparkSession) -> None:
 
 def or_empty(text: Column | str) -> Column:
     """A text column with the empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def utf8(text: Column | str) -> Column:

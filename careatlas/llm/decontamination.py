@@ -34,7 +34,7 @@ def find_leaks(
     target_recall: float = 0.99,
     min_item_words: int = 4,
 ) -> DataFrame:
-    """Add to ``docs`` the ``leaks`` in their ``text`` of the items ``(item_id, text)`` of a ``benchmark``.
+    """Add to ``docs`` ``(doc_id, text)`` their ``leaks`` of the items ``(item_id, text)`` of a ``benchmark``.
 
     An item leaks if some passage can be turned into it by inserting, deleting or replacing at most
     ``max_edit_share`` of its number of words, ignoring case and punctuation. Each leak ``(item_id, start, end,

@@ -89,7 +89,8 @@ class Page(NamedTuple):
 def pack_page(html: str) -> bytes:
     """Parse a page, however malformed, into a compact form for :func:`unpack_page`."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Python refuses to read a number of thousands of digits, which would fail the decoding of such a reference.
+    builder.feed(re.sub("&#[0-9]{1000,};?", "\ufffd", html))
     # A page that was cut off inside a tag or a comment would have that rest taken for text.
     if not re.match("<[A-Za-z/!?]", builder.rawdata):
         builder.close()

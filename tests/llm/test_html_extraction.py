@@ -77,7 +77,7 @@ def test_copies_of_one_article_are_not_taken_for_template():
     ("page", "text"),
     [
         ("", ""),
-        ("plain  &amp;\n simple &eacute;&#x41;&nbsp;&amp", "plain & simple éA &"),
+        (f"plain  &amp;\n simple &eacute;&#x41;&#{'9' * 5000};&nbsp;&amp", "plain & simple éA\ufffd &"),
         ("<p>a<b>b<p>c</b>d<br>e</i></div><ul><li>f<li>g</ul>h", "ab\ncd\ne\nf\ng\nh"),
         ('<p>a<script>x="</p>"</script> b<!-- c --><style>p{}</style><span hidden>d</span><![if x]><![?]>', "a b"),
         ('<p>cut off <a href="x', "cut off"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -11,7 +12,15 @@ import corpus_pipeline
 from careatlas.concurrency import run_together
 from careatlas.llm import queries
 from careatlas.storage.scratch import materialize
-from tests.llm.corpus import assert_clashing_columns_survive, odd_documents, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    odd_documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import sorted_rows
 from tests.test_executor_loss import losing_executor_data
 
@@ -71,6 +80,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_rows_and_runs_python_once(spark, corpus, stage):
+    result = stage(spark, with_clashing_columns(documents(spark, odd_documents()), "report", "leaks"), corpus)
+    assert plan_of(result).count("ArrowEvalPython") <= 1
+    ids = Counter(row.doc_id for row in result.collect())
+    assert ids[9003] == 1 and ids[9005] == (2 if stage is corpus_pipeline.keep_one_of_each_group else 3)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     assert results(spark, write_corpus(tmp_path)) == [[]] * len(QUERIES)
 
