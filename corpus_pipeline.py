@@ -35,8 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays."""
-    return docs.withColumn("text", redact("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by placeholders, and count ``n_chars`` anew in those texts. Every row stays."""
+    masked = redact("text")
+    n_chars = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": masked, "n_chars": n_chars})
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
