@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.llm.columns import or_empty, unpacked
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import fits_broadcast, lookup_join
 from careatlas.storage.scratch import materialize
 from careatlas.storage.table import Table
 
@@ -90,26 +90,28 @@ class BlobLedger:
         if not pending.isEmpty():
             # Only one holder of each blob is scanned. It is part of the key, so a blob's copies do not pile up.
             holders = addressed.select("blob", F.xxhash64("row").alias("holder"), "text")
-            found = _findings(holders.join(pending, ["blob", "holder"]), rules)
-            entries = pending.join(found, "blob", "left")
-            self._table.write(entries.selectExpr("blob", "versions", "coalesce(findings, array()) AS findings"))
+            self._table.write(_scan_blobs(holders.join(pending, ["blob", "holder"]), rules))
 
-        located = lookup_join(paths, materialize(self._secrets(rules)), ["blob"], "left", spread_by=["row"])
+        located = lookup_join(paths, materialize(self._secrets(paths, rules)), ["blob"], "left", spread_by=["row"])
         result = located.selectExpr("row", "lower(hex(blob)) AS blob", "coalesce(secrets, array()) AS secrets")
         return unpacked(result, "blob", "secrets")
 
+    def _entries_for(self, paths: DataFrame) -> DataFrame:
+        """At least the entries of the blobs of ``paths``. A small run is spared the shuffle of all history."""
+        if fits_broadcast(paths):
+            return self.entries().join(F.broadcast(paths.select("blob").distinct()), "blob", "left_semi")
+        return self.entries()
+
     def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each blob that lacks some rule ``versions``, with the hash of one path as its ``holder``."""
         blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("row")).alias("holder"))
-        # Narrowing the ledger to the offered blobs first spares a small run the shuffle of all history.
-        known = self.entries().join(blobs, "blob", "left_semi")
-        seen = known.groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("seen"))
+        seen = self._entries_for(paths).groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("seen"))
         missing = F.array_except(_versions(rules), F.coalesce("seen", F.array())).alias("versions")
         return blobs.join(seen, "blob", "left").select("blob", "holder", missing).where("size(versions) > 0")
 
-    def _secrets(self, rules: Sequence[Rule]) -> DataFrame:
+    def _secrets(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """The ``secrets`` of each blob that has any under the current rules."""
-        found = self.entries().select("blob", F.inline("findings"))
+        found = self._entries_for(paths).select("blob", F.inline("findings"))
         current = found.withColumn("rule", F.array_position(_versions(rules), F.col("version"))).where("rule > 0")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
         kinds = F.lit([rule.kind for rule in rules])
@@ -140,15 +142,17 @@ def _matches(rule: Rule) -> Column:
     return F.struct(F.lit(rule.version).cast("bigint").alias("version"), found.alias("matches"))
 
 
-def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``findings`` of each blob that has any.
+def _scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ledger entry of each blob. Entries come from the scan itself, so none is made for a text it did not see.
 
     Spark tells the matches and the gaps between them, but no positions. These are the running sum of the lengths,
     which stays linear even in a text with a million matches.
     """
-    by_rule = blobs.select("blob", F.inline(F.array(*map(_matches, rules))))
-    matches = by_rule.select("blob", "version", F.posexplode("matches").alias("number", "match")).distinct()
+    fruitful = F.filter(F.array(*map(_matches, rules)), lambda result: result["matches"].isNotNull())
+    by_rule = blobs.select("blob", "versions", F.inline_outer(fruitful))
+    matches = by_rule.select("blob", "versions", "version", F.posexplode_outer("matches").alias("number", "match"))
     so_far = Window.partitionBy("blob", "version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    placed = matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
+    placed = matches.distinct().withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
     finding = F.struct("version", (F.col("end") - F.col("match.length")).alias("start"), "end")
-    return placed.where("match.valid").groupBy("blob").agg(F.collect_list(finding).alias("findings"))
+    findings = F.collect_list(F.when(F.col("match.valid"), finding))
+    return placed.groupBy("blob", "versions").agg(findings.alias("findings"))
