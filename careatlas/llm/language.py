@@ -37,7 +37,7 @@ MIN_SCRIPT_SHARE = 0.02
 MAX_WORD_EVIDENCE = 5.0
 
 # Bytes of text times languages that are labelled at once.
-LATTICE_BYTES = 24 * 1024 * 1024
+LATTICE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -148,21 +148,24 @@ def best_labels(
     """
     lengths = np.diff(first)
     starts = first[np.argsort(-lengths)]
-    running = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1].tolist()
+    running = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
     total = np.repeat(prior[:, None].astype(np.float64), len(lengths), axis=1)
-    trail = []
-    for step, count in enumerate(running):
+    # The decisions of each step follow those of the step before, in the order of the texts.
+    leader, switched = np.empty(len(codes), dtype=np.uint8), np.empty((len(prior), len(codes)), dtype=bool)
+    done = 0
+    for step, count in enumerate(map(int, running)):
         now = total[:, :count]
         by_switching = now.max(axis=0) - (penalty if step else np.inf)
-        trail.append((now.argmax(axis=0).astype(np.uint8), now < by_switching))
+        leader[done : done + count], switched[:, done : done + count] = now.argmax(axis=0), now < by_switching
         np.maximum(now, by_switching, out=now)
         now += scores.take(codes[starts[:count] + step], axis=0).T
+        done += count
 
     labels, state, text = np.empty(len(codes), dtype=np.intp), total.argmax(axis=0), np.arange(len(lengths))
-    for step, count in reversed(list(enumerate(running))):
-        leader, switched = trail.pop()
+    for step in reversed(range(len(running))):
+        done -= (count := int(running[step]))
         labels[starts[:count] + step] = now = state[:count]
-        np.copyto(now, leader, where=switched[now, text[:count]])
+        np.copyto(now, leader[done : done + count], where=switched[now, done + text[:count]])
     return labels
 
 
