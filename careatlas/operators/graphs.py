@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from careatlas.operators import graph_kernels
 from careatlas.operators.joins import fits_broadcast, lookup_join
 from careatlas.operators.rows import on_all_cores
-from careatlas.storage.scratch import materialize
+from careatlas.storage.scratch import materialize, supersede
 
 # The kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_kernels)
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for members in earlier:
         onward = components.selectExpr("node AS component", "component AS joined")
         members = lookup_join(members, onward, ["component"], "left", spread_by=["node"])
-        components = materialize(members.selectExpr("node", "coalesce(joined, component) AS component"))
+        components = supersede(components, members.selectExpr("node", "coalesce(joined, component) AS component"))
     return components
 
 
@@ -83,7 +83,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_ended, true) AS ended",
             )
-        chains = materialize(chains.where("ended").unionByName(moving))
+        chains = supersede(chains, chains.where("ended").unionByName(moving))
         open_before, open_now = open_now, chains.where("NOT ended").count()
     return chains.selectExpr("node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")
 
@@ -107,6 +107,6 @@ def nearest_sources(links: DataFrame, sources: DataFrame, region_of: Callable[[s
         found = by_region[0].cogroup(by_region[1]).applyInArrow(graph_kernels.extend_routes, known.schema)
         crossed = (F.col("region") != region_of("node")).alias("crossed")
         best = found.groupBy("node", "kind").agg(F.min(F.struct("hops", "source", crossed)).alias("best"))
-        routes = materialize(best.select("node", "kind", "best.*"))
+        routes = supersede(routes, best.select("node", "kind", "best.*"))
         if routes.where("crossed").isEmpty():
             return routes.drop("crossed")

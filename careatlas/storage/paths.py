@@ -81,6 +81,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. This is only for folders that the running application has made."""
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
+
+
 def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """When a file or folder was last changed, with the number and the total size of its files."""
     store, location = _resolve(spark, path)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.storage.paths import child, make_temporary_folder
+from careatlas.storage.paths import child, make_temporary_folder, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,4 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`materialize` the next pass of a loop, and free the scratch table of the ``earlier`` one, if it has one."""
+    stored = materialize(rows)
+    if path := _materialized.pop(earlier, None):
+        remove(rows.sparkSession, path)
+    return stored

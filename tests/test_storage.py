@@ -6,6 +6,7 @@ import itertools
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -207,6 +208,14 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert files and all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
+def test_a_loop_frees_its_own_earlier_pass_but_never_an_input(spark, tmp_path):
+    given = store(spark.range(3), str(tmp_path))
+    first = scratch.supersede(given, given.selectExpr("id + 1 AS id"))
+    second = scratch.supersede(first, first.selectExpr("id + 1 AS id"))
+    assert not any(Path(urlsplit(file).path).exists() for file in first.inputFiles())
+    assert (given.count(), sorted_rows(second)) == (3, [(2,), (3,), (4,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
