@@ -62,9 +62,9 @@ def declared_schema(table: str) -> str:
 
 
 @functools.lru_cache(maxsize=256)
-def _merged_schema(spark: SparkSession, path: str, stamp: tuple[int, ...]) -> StructType:
-    """The columns of all files at ``path``. Finding them takes a job, which is repeated only for a new ``stamp``."""
-    return spark.read.parquet(path, mergeSchema=True).schema
+def _stored_schema(spark: SparkSession, path: str, files_differ: bool, stamp: tuple[int, ...]) -> StructType:
+    """The columns of the files at ``path``. Finding them takes a job, which is repeated only for a new ``stamp``."""
+    return spark.read.parquet(path, mergeSchema=files_differ).schema
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ class DataFolder:
                 raise InvalidInput(f"{table} is both loaded and landed in {self.folder}; one of the two has to go")
             rows = loaded.read()
         elif is_plain:
-            schema = _merged_schema(self.spark, path, change_stamp(self.spark, path))
+            schema = _stored_schema(self.spark, path, table in LANDED, change_stamp(self.spark, path))
             rows = self.spark.read.schema(schema).parquet(path)
         else:
             raise InvalidInput(f"{self.folder} has no table {table}")
@@ -113,7 +113,7 @@ class DataFolder:
         """A name that changes whenever a file of the tables does. Only the listing is read."""
         places = [place for table in tables for place in self._loaded(table).loads().values() or [self.path(table)]]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(places)
-        digest = files.coalesce(1).selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        digest = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
         return f"edition_{digest}"
 
     def geography(self) -> Geography:

@@ -14,6 +14,7 @@ from careatlas import catalog, cli
 from careatlas.columns import POSTAL_CODE, REGISTRY_COLUMNS
 from careatlas.operators.geography import CountyRule
 from careatlas.operators.schema import InvalidInput
+from careatlas.plans import full_run
 from careatlas.plans.directory import current_directory_refresh
 from careatlas.plans.full_run import RegistrySources, run_registry
 from careatlas.plans.landing import land_deactivations, land_weekly_file
@@ -21,6 +22,7 @@ from careatlas.plans.loading import load_sources
 from careatlas.plans.views import register_views
 from careatlas.sources.dataset import DataFolder
 from careatlas.sources.files import Source
+from careatlas.storage.results import stage_csv
 from careatlas.storage.table import Table
 from tests.examples import COUNTY_SUMMARY, LOOKUPS, PROVIDERS, SUMMARY
 from tests.support import read_export, sorted_rows, write_folder, write_table
@@ -81,6 +83,18 @@ def test_a_repeated_npi_fails_the_run_and_leaves_the_earlier_results(spark, sour
     assert stored(spark, out / "tables" / "april_extract").read().count() == len(PROVIDERS)
 
 
+def test_neither_export_scans_the_registry_again(spark, sources, out, monkeypatch):
+    files_read = []
+
+    def watched(rows, path, **layout):
+        files_read.extend(rows.inputFiles())
+        return stage_csv(rows, path, **layout)
+
+    monkeypatch.setattr(full_run, "stage_csv", watched)
+    run_registry(spark, sources, str(out))
+    assert files_read and not any("/april_extract/" in file for file in files_read)
+
+
 def test_a_failed_export_publishes_nothing(spark, sources, out):
     run_registry(spark, sources, str(out))
     write_csv(Path(sources.registry.path), REGISTRY_COLUMNS, PROVIDERS[:2])
