@@ -8,7 +8,7 @@ Every page takes part in exactly one cohort, so nothing is sampled and a huge ho
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -32,7 +32,7 @@ MAX_SLICED_HOSTS = 100_000
 COHORT_BYTES = 16 * 1024 * 1024
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
+def extract_main_text(pages: DataFrame, ties: Sequence[str] = (), cohort_pages: int = 32) -> DataFrame:
     """Replace the ``html`` of each row of ``pages`` by its main ``text``. The ``url`` tells the host.
 
     The text is the article's blocks in page order, one per line, with character references decoded and white
@@ -41,8 +41,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
 
     A null or empty page gives the empty text, and a page of any length is read whole. A page without a host, or
     alone on it, has nothing to be aligned with, so none of it is template. Copies of a page are no evidence of a
-    template either. Every row is kept, also a repeated one, and an input column named ``text`` is replaced. The
-    result does not depend on the order or partitioning of the input.
+    template either, and are spread over tasks by their ``ties`` columns. Every row is kept, also a repeated one, an
+    input column named ``text`` is replaced, and an empty table stays empty. The result does not depend on the order
+    or partitioning of the input.
     """
     if cohort_pages < 1:
         raise ValueError("A cohort needs at least one page")
@@ -52,7 +53,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     large = pages.groupBy(site.alias("site")).agg(slices).where("slices > 1")
     large = large.orderBy(F.desc("slices"), "site").limit(MAX_SLICED_HOSTS)
 
-    trees = packed(pages, site=site, turn=F.xxhash64("url", "html"), tree=per_text(_pack_all, "html", "binary"))
+    turn = F.xxhash64("url", "html", *ties)
+    trees = packed(pages, site=site, turn=turn, tree=per_text(_pack_all, "html", "binary"))
     group = F.expr("if(site IS NULL, turn, xxhash64(site, pmod(turn, coalesce(slices, 1))))")
     without_html = F.col("row").dropFields("html").alias("row")
     grouped = trees.join(F.broadcast(large), "site", "left").select(without_html, group.alias("group"), "turn", "tree")

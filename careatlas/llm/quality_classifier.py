@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from careatlas.llm.columns import per_text, utf8
 from careatlas.llm.sampling import sample_per_label
+from careatlas.operators.rows import first_per_key
 
 # Chunks overlap by more than a filter's width, so every stretch of bytes lies whole in one of them.
 CHUNK_BYTES, CHUNK_STRIDE = 128, 112
@@ -130,20 +131,19 @@ def train_quality_model(
     It learns from a reproducible sample of whole texts, bounded for each class by ``documents_per_class`` and
     ``bytes_per_class``. Only that sample leaves the cluster, and no other text is shuffled.
 
-    Labels that are null, neither 0 nor 1, or without a document are ignored. Repeated rows count once, and an id
-    with both labels counts for both. Without examples of both classes, every text gets the smoothed share of
+    Labels that are null, neither 0 nor 1, or without a document are ignored. A repeated id counts once, or once
+    for each if it has both labels. Without examples of both classes, every text gets the smoothed share of
     good labels as its score, which is 0.5 if there are no labels.
     """
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label IN (0, 1)")
     sample = sample_per_label(marked, documents_per_class)
     examples = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample.ids), "doc_id")
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", "text"))
-    so_far = {"turn": F.row_number().over(in_turn), "bytes": F.sum(F.length("text")).over(in_turn)}
+    fitting = examples.where(F.length("text") <= bytes_per_class).withColumn("turn", F.xxhash64("doc_id", "text"))
+    bytes_so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("turn"))
     drawn = (
-        examples.where(F.length("text") <= bytes_per_class)
-        .distinct()
-        .withColumns(so_far)
-        .where((F.col("turn") <= documents_per_class) & (F.col("bytes") <= bytes_per_class))
+        first_per_key(fitting, ["doc_id", "label"], ["turn"])
+        .withColumn("bytes", bytes_so_far)
+        .where(F.col("bytes") <= bytes_per_class)
         .toArrow()
         .sort_by("turn")
     )
