@@ -3,6 +3,9 @@
 A corpus folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``benchmark``
 (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``. Bulky results such as token ids are
 reported by their digests, so that two runs are cheap to compare.
+
+Every job returns a row for each input row, also for a repeated one or one with nulls, ignores further columns
+whatever their names, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -97,7 +100,7 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of each web page as plain text, and its length in code points."""
     pages = read_table(spark, corpus_dir, "pages").select("page_id", "url", "html")
-    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+    return extract_main_text(pages, ties=["page_id"]).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def document_quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -132,6 +135,20 @@ def document_secrets(spark: SparkSession, corpus_dir: str, out_dir: str | None =
     return scanned.select("doc_id", *_span_report(F.col("secrets"), [rule.kind for rule in BASE_RULES]))
 
 
+JOBS = (
+    page_main_texts,
+    document_languages,
+    document_quality_rules,
+    document_quality_scores,
+    near_duplicate_groups,
+    benchmark_leaks,
+    document_personal_data,
+    document_secrets,
+    document_tokens,
+    document_shards,
+)
+
+
 def token_report(codec: BytePairCodec, text: Column | str, with_ids: bool) -> Column:
     """A struct of ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, on request, the ``token_ids`` of a text.
 

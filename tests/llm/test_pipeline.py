@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from careatlas.concurrency import run_together
 from careatlas.llm import queries
+from careatlas.llm.__main__ import main
 from careatlas.storage.scratch import materialize
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -18,25 +19,14 @@ from tests.llm.corpus import (
     odd_documents,
     plan_of,
     prose,
+    read_rows,
     with_clashing_columns,
     write_corpus,
 )
 from tests.support import sorted_rows
 from tests.test_executor_loss import losing_executor_data
 
-QUERIES = [
-    corpus_pipeline.run,
-    queries.document_shards,
-    queries.document_languages,
-    queries.document_quality_scores,
-    queries.document_personal_data,
-    queries.near_duplicate_groups,
-    queries.page_main_texts,
-    queries.document_quality_rules,
-    queries.document_tokens,
-    queries.benchmark_leaks,
-    queries.document_secrets,
-]
+QUERIES = [corpus_pipeline.run, *queries.JOBS]
 
 # The junk and the personal data are made up for the test.
 ITEM = prose(500, 30)
@@ -88,6 +78,13 @@ def test_each_stage_takes_odd_rows_and_runs_python_once(spark, corpus, stage):
     assert ids[9003] == 1 and ids[9005] == (2 if stage is corpus_pipeline.keep_one_of_each_group else 3)
 
 
+def test_command_line_stores_the_result_and_keeps_the_ledger(spark, corpus, tmp_path):
+    for _ in range(2):
+        main(["document_secrets", "--data", corpus, "--out", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "document_secrets")).count() == len(read_rows(corpus, "documents"))
+    assert len(list(tmp_path.glob("secret_ledger/0*"))) == 1
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     assert results(spark, write_corpus(tmp_path)) == [[]] * len(QUERIES)
 
