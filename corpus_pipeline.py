@@ -7,6 +7,8 @@ is judged as an empty one and stays null, texts of any length are read whole, an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from careatlas.llm.personal_data import redact
 from careatlas.llm.queries import QUALITY_THRESHOLD, quality_model, read_table, token_report
 from careatlas.llm.simhash import drop_near_duplicates
 from careatlas.operators.rows import on_all_cores
-from careatlas.storage.scratch import materialize
+from careatlas.session import build_session
+from careatlas.storage.results import store
+from careatlas.storage.scratch import supersede
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +64,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each is written to shared storage as Parquet and read again."""
     docs = on_all_cores(read_table(spark, sf_dir, "documents"), "doc_id")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("out", help="folder for the tokenized documents")
+    command = parser.parse_args()
+    store(run(build_session(), command.corpus), command.out)
