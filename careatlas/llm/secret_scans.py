@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careatlas.llm.columns import or_empty, unpacked
 from careatlas.operators.joins import fits_broadcast, lookup_join
+from careatlas.operators.rows import input_bytes
 from careatlas.storage.scratch import materialize
 from careatlas.storage.table import Table
 
@@ -54,6 +55,9 @@ RULES = (
     Rule("url_password", r"://[^\s/:@]+:[^\s/@]{3,}@"),
 )
 
+# A run is small if the list of its paths is under this share of the ledger's size.
+SMALL_RUN_SHARE = 0.25
+
 ENTRIES = "blob binary, versions array<bigint>, findings array<struct<version: bigint, start: bigint, end: bigint>>"
 
 
@@ -98,9 +102,10 @@ class BlobLedger:
 
     def _entries_for(self, paths: DataFrame) -> DataFrame:
         """At least the entries of the blobs of ``paths``. A small run is spared the shuffle of all history."""
-        if fits_broadcast(paths):
-            return self.entries().join(F.broadcast(paths.select("blob").distinct()), "blob", "left_semi")
-        return self.entries()
+        entries = self.entries()
+        if fits_broadcast(paths) and input_bytes(paths) < SMALL_RUN_SHARE * input_bytes(entries):
+            return entries.join(F.broadcast(paths.select("blob").distinct()), "blob", "left_semi")
+        return entries
 
     def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each blob that lacks some rule ``versions``, with the hash of one path as its ``holder``."""
