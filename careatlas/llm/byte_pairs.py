@@ -3,7 +3,7 @@
 A text is split into pieces by a pattern. Within a piece, the adjacent pair with the lowest rank is merged again and
 again, the leftmost on a tie. A segment tree over the piece's byte positions holds that minimum, so a merge costs
 three point updates of logarithmic length rather than a scan. The trees of many pieces advance together as the rows
-of one array, and a piece that recurs within a slice of texts is merged only once.
+of one array until only a few are left, and a piece that recurs within a slice of texts is merged only once.
 
 What counts as a letter follows the Unicode version of the ``regex`` package. If that is newer than tiktoken's, the
 two may split differently around the characters that were added in between.
@@ -17,6 +17,7 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import cached_property
 from operator import methodcaller
 from pathlib import Path
 
@@ -40,10 +41,33 @@ NOTHING = 2**31 - 1
 SLICE_BYTES = 16 * 1024 * 1024
 LEAVES_AT_ONCE = 1 << 16
 
+# A step of array operations costs about as much as this many merges one by one, however few rows it has.
+FEW_ROWS = 16
+
 # The pieces of a text with more characters are not all held at once.
 LONG_TEXT = 1_000_000
 
 
+class MinimumTree:
+    """One of some :class:`MinimumTrees`, to be read and changed by single numbers."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self._nodes, self._width = memoryview(nodes), len(nodes) // 2
+
+    def minimum(self) -> tuple[int, int]:
+        """The lowest rank, and its leftmost position."""
+        return divmod(self._nodes[1], self._width)
+
+    def update(self, position: int, rank: int) -> None:
+        """Set the rank at a position, and repair the path to the root as far as it changes."""
+        nodes, node, least = self._nodes, self._width + position, rank * self._width + position
+        while node and nodes[node] != least:
+            nodes[node] = least
+            if (sibling := nodes[node ^ 1]) < least:
+                least = sibling
+            node >>= 1
+
+
 class MinimumTrees:
     """One segment tree per row of ``ranks``, whose width is a power of two.
 
@@ -73,6 +97,10 @@ class MinimumTrees:
             left = parents + nodes
             self._nodes[parents] = np.minimum(self._nodes.take(left), self._nodes.take(left + 1))
 
+    def single(self, row: int) -> MinimumTree:
+        """The tree of one row. It shares its nodes with this object."""
+        return MinimumTree(self._nodes.reshape(-1, 2 * self._width)[row])
+
 
 class BytePairCodec:
     """Encodes texts as token ids and decodes them again. ``ranks`` maps each token's bytes to its rank and id."""
@@ -161,7 +189,7 @@ class BytePairCodec:
         trees = MinimumTrees(self._rank(tokens, np.roll(tokens, -1, axis=1)))
         following, preceding = (np.tile(np.roll(np.arange(width), shift), count) for shift in (-1, 1))
         rows, tokens = np.arange(count), tokens.ravel()
-        while len(rows := rows[trees.minimum(rows)[0] != NOTHING]):
+        while len(rows := rows[trees.minimum(rows)[0] != NOTHING]) > FEW_ROWS:
             (merged, at), origins = trees.minimum(rows), rows * width
             before, gone = preceding[origins + at], following[origins + at]
             after = following[origins + gone]
@@ -170,6 +198,25 @@ class BytePairCodec:
             neighbours = tokens[origins + np.array([before, at, after])]
             ranks = np.vstack([self._rank(neighbours[:2], neighbours[1:]), np.full(len(rows), NOTHING)])
             trees.update(rows, np.array([before, at, gone]), ranks)
+        for row in rows:
+            own = (memoryview(values.reshape(count, width)[row]) for values in (tokens, preceding, following))
+            self._merge_alone(trees.single(row), *own)
+
+    def _merge_alone(self, tree: MinimumTree, tokens: memoryview, preceding: memoryview, following: memoryview) -> None:
+        """The remaining merges of one row, such as a long run of letters without spaces."""
+        rank_of = self._rank_of_pair.get
+        for merged, at in iter(tree.minimum, (NOTHING, 0)):
+            before, gone = preceding[at], following[at]
+            after = following[gone]
+            tokens[at], tokens[gone] = merged, NOTHING
+            following[at], preceding[after] = after, at
+            tree.update(gone, NOTHING)
+            tree.update(before, rank_of(tokens[before] << 32 | merged, NOTHING))
+            tree.update(at, rank_of(merged << 32 | tokens[after], NOTHING))
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._merged.tolist()))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that two tokens spell together."""

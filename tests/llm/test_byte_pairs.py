@@ -16,6 +16,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from careatlas.llm import byte_pairs
 from careatlas.llm.byte_pairs import RANK_FILE, SPLIT_PATTERN, BytePairCodec, MinimumTrees
 from careatlas.llm.queries import document_tokens
 from tests.llm.corpus import odd_documents, plan_of, prose, read_rows, write_corpus
@@ -50,6 +51,28 @@ def test_trees_hold_the_leftmost_minimum_after_every_update():
         assert np.array_equal(trees.minimum(rows), [ranks.min(axis=1), ranks.argmin(axis=1)])
 
 
+def test_a_single_tree_holds_the_leftmost_minimum_after_every_update():
+    random = np.random.default_rng(2)
+    ranks = random.integers(5, size=(3, 16))
+    tree = MinimumTrees(ranks).single(1)
+    for place, value in random.integers((16, 9), size=(200, 2)).tolist():
+        ranks[1, place] = value
+        tree.update(place, value)
+        assert tree.minimum() == (ranks[1].min(), ranks[1].argmin())
+
+
+@pytest.mark.parametrize("few_rows", [0, 16, 10_000])
+def test_pieces_merge_alike_together_and_alone(codec, library, monkeypatch, few_rows):
+    monkeypatch.setattr(byte_pairs, "FEW_ROWS", few_rows)
+    texts = [prose(1, 2000), prose(2, 2000, "de"), prose(3, 2000, "ru").replace(" ", ""), "=" * 300]
+    assert codec.encode_texts([text.encode() for text in texts]).to_pylist() == library.encode_ordinary_batch(texts)
+
+
+def test_very_long_pieces_are_merged_whole(codec, library):
+    texts = ["a" * 70_000, "中文字" * 8_000]
+    assert codec.encode_texts([text.encode() for text in texts]).to_pylist() == library.encode_ordinary_batch(texts)
+
+
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.text() | st.text(" \t\n\r\x1c\x85 'slrea1."), max_size=20))
 def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
