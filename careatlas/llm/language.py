@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from careatlas.llm.columns import decoded, per_text, slices, utf8
 from careatlas.llm.sampling import sample_per_label
+from careatlas.llm.viterbi import best_labels
 from careatlas.llm.words import SCRIPT_COUNT, Words, code_points, script_table, split_words
 
 UNDETERMINED = "und"
@@ -138,37 +139,6 @@ def _word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     return np.where(candidate, np.maximum(scores, -MAX_WORD_EVIDENCE), -np.inf)
 
 
-def best_labels(
-    scores: np.ndarray, codes: np.ndarray, first: np.ndarray, prior: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The Viterbi path of every text: the language of each word ``w``, which scores ``scores[codes[w]]``.
-
-    All texts advance together, one word per step, longest first so that those still running form a prefix.
-    As every switch costs the same, a language is reached either from itself or from the leading one.
-    """
-    lengths = np.diff(first)
-    starts = first[np.argsort(-lengths)]
-    running = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
-    total = np.repeat(prior[:, None].astype(np.float64), len(lengths), axis=1)
-    # The decisions of each step follow those of the step before, in the order of the texts.
-    leader, switched = np.empty(len(codes), dtype=np.uint8), np.empty((len(prior), len(codes)), dtype=bool)
-    done = 0
-    for step, count in enumerate(map(int, running)):
-        now = total[:, :count]
-        by_switching = now.max(axis=0) - (penalty if step else np.inf)
-        leader[done : done + count], switched[:, done : done + count] = now.argmax(axis=0), now < by_switching
-        np.maximum(now, by_switching, out=now)
-        now += scores.take(codes[starts[:count] + step], axis=0).T
-        done += count
-
-    labels, state, text = np.empty(len(codes), dtype=np.intp), total.argmax(axis=0), np.arange(len(lengths))
-    for step in reversed(range(len(running))):
-        done -= (count := int(running[step]))
-        labels[starts[:count] + step] = now = state[:count]
-        np.copyto(now, leader[done : done + count], where=switched[now, done + text[:count]])
-    return labels
-
-
 def _identify(texts: list[bytes], model: LanguageModel, penalty: float) -> pa.Array:
     readable = [text if model.languages and any(map(str.isalpha, text)) else "" for text in decoded(texts)]
     words = split_words(readable, model.scripts)

@@ -7,9 +7,11 @@ import itertools
 import numpy as np
 import pytest
 
-from careatlas.llm.language import best_labels, train_language_model
+from careatlas.llm import viterbi
+from careatlas.llm.language import train_language_model
 from careatlas.llm.queries import document_languages
 from careatlas.llm.sampling import sample_per_label
+from careatlas.llm.viterbi import best_labels
 from careatlas.llm.words import script_table, split_words
 from tests.llm.corpus import SYLLABLES, documents, fold, odd_documents, prose, read_rows, write_corpus
 from tests.support import evaluate, sorted_rows
@@ -31,7 +33,9 @@ def test_words_end_where_the_script_changes():
 
 
 @pytest.mark.parametrize("penalty", [0.0, 1.0, 4.0])
-def test_viterbi_finds_the_best_of_all_paths(penalty):
+@pytest.mark.parametrize("stretch_words", [1, 2, 2_048])
+def test_viterbi_finds_the_best_of_all_paths(monkeypatch, penalty, stretch_words):
+    monkeypatch.setattr(viterbi, "STRETCH_WORDS", stretch_words)
     random = np.random.default_rng(1)
     first = np.cumsum([0, *random.integers(0, 7, 40)])
     scores, prior, codes = random.normal(0, 2, (30, 3)), random.normal(0, 3, 3), random.integers(30, size=first[-1])
@@ -47,6 +51,18 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
             assert value(labels[start:end], codes[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("evidence", [0.0, 0.05, 3.0])
+def test_stretches_give_the_path_of_the_whole_text_however_weak_the_evidence(monkeypatch, evidence):
+    random = np.random.default_rng(2)
+    first = np.cumsum([0, 5000, 0, 64, 1, 1500])
+    scores, prior, codes = random.normal(0, evidence, (50, 4)), random.normal(0, 1, 4), random.integers(50, size=6565)
+    paths = []
+    for stretch_words in (64, 5000):
+        monkeypatch.setattr(viterbi, "STRETCH_WORDS", stretch_words)
+        paths.append(best_labels(scores, codes, first, prior, 12.0))
+    assert np.array_equal(*paths)
+
+
 def test_mixed_text_is_cut_into_spans_but_a_single_foreign_word_is_not(spark, model):
     english, german, russian = prose(100, 40), prose(101, 20, "de"), prose(102, 1, "ru")
     mixed = f"{english} {german} {russian}"
