@@ -5,8 +5,7 @@ again, the leftmost on a tie. A segment tree over the piece's byte positions hol
 three point updates of logarithmic length rather than a scan. The trees of many pieces advance together as the rows
 of one array until only a few are left, and a piece that recurs within a slice of texts is merged only once.
 
-What counts as a letter follows the Unicode version of the ``regex`` package. If that is newer than tiktoken's, the
-two may split differently around the characters that were added in between.
+Letters and numbers are those of Unicode 16, as in tiktoken, although the ``regex`` package knows later ones too.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
-from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +33,18 @@ from careatlas.llm.columns import decoded, per_text
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The ranges, unassigned in Unicode 16, where later versions have put letters and numbers.
+LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD-\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EEE\U00011B0A\U00011DB0-\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U0003FC3F"
+)
+# The first class spares Latin, Greek and Cyrillic text the comparison with every range.
+LATER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{LATER_CHARACTERS}])")
+
 # Stands for a position without a token, and for the rank of a pair that cannot be merged.
 NOTHING = 2**31 - 1
 
@@ -142,9 +153,7 @@ class BytePairCodec:
         splitter, numbers = regex.compile(self._pattern), defaultdict(itertools.count().__next__)
         sequence, ends = array("i"), [0]
         for text in decoded(texts):
-            long = len(text) > LONG_TEXT
-            pieces = map(methodcaller("group"), splitter.finditer(text)) if long else splitter.findall(text)
-            sequence.extend(map(numbers.__getitem__, pieces))
+            sequence.extend(map(numbers.__getitem__, _pieces(text, splitter)))
             ends.append(len(sequence))
         by_piece = self._encode_pieces(pa.array(list(numbers), pa.binary())).take(np.asarray(sequence))
         return pa.ListArray.from_arrays(by_piece.offsets.take(ends), by_piece.values)
@@ -223,3 +232,11 @@ class BytePairCodec:
         pairs = left << 32 | right
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], NOTHING)
+
+
+def _pieces(text: str, splitter: regex.Pattern) -> Iterable[str]:
+    """The matches of the split pattern, to which a character from after Unicode 16 looks like any other symbol."""
+    masked, later = (text, 0) if text.isascii() else LATER_CHARACTER.subn("\ufffd", text)
+    if later or len(text) > LONG_TEXT:
+        return (text[match.start() : match.end()] for match in splitter.finditer(masked))
+    return splitter.findall(text)

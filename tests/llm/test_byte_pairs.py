@@ -81,6 +81,16 @@ def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
     assert codec.decode_ids(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("before", ["a", "1"])
+def test_every_character_is_a_letter_or_number_where_it_is_one_to_the_library(before):
+    # With these merges, the ids show whether a character was put into one piece with the one before it.
+    ranks = {**BYTES, **{before.encode() + byte: 256 + value for byte, value in BYTES.items()}}
+    texts = [before + chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    ids = BytePairCodec(ranks).encode_texts([text.encode() for text in texts]).to_pylist()
+    encode = library_encoding(ranks).encode_ordinary
+    assert [text for text, found in zip(texts, ids) if found != encode(text)] == []
+
+
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges():
     ranks = {**BYTES, b"aa": 256, b"aaaa": 257, b"xyz": 300}
     texts = ["aaa", "aaaaaaa", "xyz", "xyzz"]
