@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,6 +48,7 @@ DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # Bounds on the cost of aligning. Deeper elements join their ancestor and longer lists are folded; no text is lost.
 MAX_DEPTH = 100
 MAX_CHILDREN = 32
+MAX_COUSINS = 128
 
 
 class Block(NamedTuple):
@@ -96,6 +98,7 @@ def pack_page(html: str) -> bytes:
         builder.close()
     builder.end_block()
     _simplify(builder.root)
+    _narrow([builder.root])
     page = json.dumps([builder.title, builder.root], default=_fields, ensure_ascii=False)
     return zlib.compress(page.encode(), level=1)
 
@@ -237,6 +240,26 @@ def _folded(siblings: list[Node]) -> list[Node]:
     return runs
 
 
+def _narrow(cousins: list[Node]) -> None:
+    """Fold the longest lists below some nodes until no path of labels leads to more than MAX_COUSINS.
+
+    Aligning compares all nodes of one path with each other, and short lists within short lists multiply them.
+    """
+    lists: dict[str, dict[Node, list[Node]]] = defaultdict(lambda: defaultdict(list))
+    for parent in cousins:
+        for child in parent.children:
+            lists[child.label][parent].append(child)
+    for label, by_parent in lists.items():
+        surplus = sum(map(len, by_parent.values())) - MAX_COUSINS
+        for parent, like in sorted(by_parent.items(), key=lambda entry: -len(entry[1])):
+            if surplus > 0:
+                at = parent.children.index(like[0])
+                others = [child for child in parent.children[at:] if child.label != label]
+                parent.children[at:] = _merged(like, lambda node: node.label) + others
+                surplus -= len(like) - 1
+        _narrow([child for parent in by_parent for child in parent.children if child.label == label])
+
+
 def _merged(siblings: list[Node], name: Callable[[Node], str]) -> list[Node]:
     merged: dict[str, Node] = {}
     for node in siblings:

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from careatlas.llm.html_extraction import extract_main_text
-from careatlas.llm.page_trees import pack_page, unpack_page
+from careatlas.llm.page_trees import MAX_COUSINS, pack_page, unpack_page
 from careatlas.llm.queries import page_main_texts
 from careatlas.llm.wrappers import Wrapper
 from tests.llm.corpus import (
@@ -90,6 +90,16 @@ def test_malformed_and_extreme_markup(page, text):
     assert main_texts(page, page) == [text, text]
 
 
+def test_lists_within_lists_stay_cheap_to_align_and_keep_their_text():
+    def grid(name, depth):
+        inside = "".join(grid(f"{name}.{at}", depth - 1) for at in range(20)) if depth else name
+        return f"<div>{inside}</div>"
+
+    pages = [f"<div>The Site</div>{grid(name, 3)}<div>All rights reserved</div>" for name in "abc"]
+    assert len(list(unpack_page(pack_page(pages[0])).root.walk())) < 3 * MAX_COUSINS
+    assert main_texts(*pages) == ["\n".join(re.findall(r"[abc][.0-9]+", page)) for page in pages]
+
+
 def test_articles_are_extracted_exactly(spark, medium_data):
     articles = sorted((key, url, article_of(page)) for key, url, page in read_rows(medium_data, "pages"))
     assert sorted_rows(page_main_texts(spark, medium_data)) == [(*row, len(row[2])) for row in articles]
