@@ -34,6 +34,9 @@ WALKS_AT_ONCE = 1 << 16
 # The symbol of every word that no item has.
 UNKNOWN = 1
 
+# Sequences of symbols are hashed as polynomials in this odd number.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Match(NamedTuple):
     """The closest passage to an ``item`` in one text: its code points, end exclusive, and its word ``edits``."""
@@ -64,7 +67,7 @@ class Walks(NamedTuple):
         keys = np.zeros(at.shape, dtype=np.uint64) + np.arange(1, len(at) + 1, dtype=np.uint64)[:, None]
         for multipliers, sampled in zip(self.multipliers.T, self.sampled.T):
             written = symbols.take(at, mode="clip")
-            keys[sampled] = keys[sampled] * np.uint64(0x9E3779B97F4A7C15) + written[sampled] * (at[sampled] < ends)
+            keys[sampled] = keys[sampled] * HASH_FACTOR + written[sampled] * (at[sampled] < ends)
             at += (written * multipliers[:, None]) >> 31
         return keys
 
@@ -92,16 +95,25 @@ class WindowTable:
     def collisions(
         self, symbols: np.ndarray, pairs: np.ndarray, first: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Where windows of the texts start that share a key with an item's window, and the number of that window."""
+        """Where windows of the texts start that share a key with an item's window, and the number of that window.
+
+        Equal windows have equal keys, so one of them is embedded for all, however often a text repeats itself.
+        """
         starts, ends = self._possible_windows(pairs, first)
-        for some in _parts(len(starts), self.walks):
-            keys = self.walks.keys(symbols, starts[some], ends[some])
+        contents = _content_hashes(symbols, starts, ends)
+        order = np.argsort(contents)
+        starts, ends = starts[order], ends[order]
+        _, distinct, copies = np.unique(contents[order], return_index=True, return_counts=True)
+        for some in _parts(len(distinct), self.walks):
+            keys = self.walks.keys(symbols, starts[distinct[some]], ends[distinct[some]])
             low = np.searchsorted(self._keys, keys)
             shared = self._keys.take(low, mode="clip") == keys
             counts = np.searchsorted(self._keys, keys[shared], side="right") - low[shared]
-            entries = np.repeat(low[shared] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            found = np.repeat(starts[some][shared.nonzero()[1]], counts) * len(self.items) + self._windows[entries]
-            yield np.divmod(np.unique(found), len(self.items))
+            entries = _ranges(low[shared], counts)
+            found = np.repeat(shared.nonzero()[1], counts) * len(self.items) + self._windows[entries]
+            embedded, windows = np.divmod(np.unique(found), len(self.items))
+            times = copies[some][embedded]
+            yield starts[_ranges(distinct[some][embedded], times)], np.repeat(windows, times)
 
     def _possible_windows(self, pairs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of every window with enough known pairs. One starts at each word; none leaves its text."""
@@ -240,6 +252,18 @@ def _pair_hashes(symbols: np.ndarray) -> np.ndarray:
     return (symbols[..., :-1] * np.uint32(0x9E3779B1) + symbols[..., 1:]) * np.uint32(0x85EBCA6B)
 
 
+def _content_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for step in range((ends - starts).max(initial=0)):
+        hashes = hashes * HASH_FACTOR + symbols.take(starts + step, mode="clip") * (starts + step < ends)
+    return hashes
+
+
+def _ranges(lows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each low, so many numbers counted up from it."""
+    return np.repeat(lows - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def _parts(windows: int, walks: Walks) -> list[slice]:
     step = max(1, WALKS_AT_ONCE // len(walks.sampled))
     return [slice(start, start + step) for start in range(0, windows, step)]

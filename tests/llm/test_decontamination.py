@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from careatlas.llm import decontamination
 from careatlas.llm.decontamination import drop_contaminated, find_leaks
-from careatlas.llm.edit_search import ItemIndex, closest_ending
+from careatlas.llm.edit_search import ItemIndex, Walks, closest_ending
 from careatlas.llm.queries import benchmark_leaks
 from careatlas.llm.words import script_table
 from tests.llm.corpus import (
@@ -79,6 +79,22 @@ def test_passages_beyond_the_distance_are_left_alone():
     assert [[match.edits for match in matches] for matches in index.search(texts)] == [[6], [], [], []]
 
 
+def test_repeated_windows_are_embedded_once_and_found_in_every_text(monkeypatch):
+    item = f"{prose(1, 30)} la la"
+    index = ItemIndex([item], script_table(numbers=True), 0.2, 0.99, 4)
+    keys, embedded = Walks.keys, []
+
+    def counted(walks, symbols, starts, ends):
+        embedded.append(len(starts))
+        return keys(walks, symbols, starts, ends)
+
+    monkeypatch.setattr(Walks, "keys", counted)
+    chant = "la " * 20_000
+    found = index.search([chant, chant + item, *[item] * 100])
+    assert found == [[], [(0, len(chant), len(chant + item), 0)], *[[(0, 0, len(item), 0)]] * 100]
+    assert sum(embedded) < 100
+
+
 def test_exactly_the_documents_with_an_item_are_flagged(spark, medium_data):
     items = [" ".join(words_of(text)) for _, text in read_rows(medium_data, "benchmark")]
     texts = {key: " ".join(words_of(text)) for key, text, *_ in read_rows(medium_data, "documents")}
