@@ -19,8 +19,8 @@ from careatlas.operators.summary import (
     without_empty_text,
 )
 from careatlas.plans.updates import refresh_registry
-from careatlas.sources.dataset import DataFolder
-from careatlas.storage.results import export_csv
+from careatlas.sources.dataset import GEOGRAPHY, DataFolder
+from careatlas.storage.results import export_csv, refresh_csv
 from careatlas.storage.scratch import output_folder
 
 
@@ -64,16 +64,18 @@ def provider_summary_export(
 def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the weekly updates, flag deactivations, store that registry and export its county directory.
 
-    Only what is new since the last refresh is stored, and a refresh that was stopped is simply run again.
+    Only what is new since the last refresh is stored, and the export is replaced only if an input has changed.
+    A refresh that was stopped is simply run again.
     """
     data = DataFolder(spark, data_dir)
+    edition = data.edition("providers", "provider_updates", "deactivations", "taxonomy_codes", *GEOGRAPHY)
     registry = refresh_registry(data, output_folder(spark, out_dir, "current_registry"), with_notices=True)
     records = registry.selectExpr("npi", C.POSTAL_CODE, *C.SLOT_COLUMNS, "is_active", "file_date")
     located = data.geography().locate(with_specialty(records, data.read("taxonomy_codes")))
     entries = located.select(
         "npi", "taxonomy_code", "classification", "zip_code", "county_fips", "county_name", "is_active", "file_date"
     )
-    return export_csv(entries, output_folder(spark, out_dir, "county_directory_csv"), keep_empty=True)
+    return refresh_csv(entries, output_folder(spark, out_dir, "county_directory_csv"), edition)
 
 
 def state_folder_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -67,8 +67,9 @@ def deactivation_flag_merge(spark: SparkSession, data_dir: str, out_dir: str | N
 def incremental_county_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Adjust the stored county counts by the update rows not seen before, and return the week-by-week ledger."""
     data = DataFolder(spark, data_dir)
+    edition = data.edition("providers", "provider_updates", *GEOGRAPHY)
     folder = output_folder(spark, out_dir, "county_ledger")
     ledger = CountyLedger(folder, data.read("providers"), data.geography(), data.edition("providers", *GEOGRAPHY))
     ledger.apply(data.read("provider_updates"))
-    store(ledger.current(), output_folder(spark, out_dir, "county_counts"))
+    store(ledger.current(), output_folder(spark, out_dir, "county_counts"), edition)
     return ledger.weekly()

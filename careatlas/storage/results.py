@@ -4,6 +4,9 @@ A result replaces only an earlier result. Its folder is claimed by a marker file
 write, and a folder that is not claimed, or that someone has added files to, is never touched. A new result is
 written beside the earlier one and takes its place only once it is complete. The earlier one is not deleted but
 kept under ``.<name>.earlier``.
+
+A result may be stamped with the ``edition`` of its inputs. While that stays the same and none of the result's
+files is lost, a rerun reads it instead of writing it again.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,9 @@ CSV_WRITING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 # What a finished or an interrupted write leaves in its folder.
 WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", ".*.crc", "_temporary")
 
+# The stamp is an empty file within the result. The underscore makes readers pass over it.
+STAMP_PREFIX = "_made_from-"
+
 
 @dataclass(frozen=True)
 class StagedResult:
@@ -39,8 +46,10 @@ class StagedResult:
     path: str
     reader: Callable[[str], DataFrame]
 
-    def publish(self) -> StagedResult:
-        """Put the result in place of the earlier one."""
+    def publish(self, edition: str | None = None) -> StagedResult:
+        """Put the result in place of the earlier one, together with the stamp of its ``edition``."""
+        if edition is not None:
+            touch(self.spark, _stamp(self.spark, self.folder, edition))
         put_in_place(self.spark, self.folder, self.path)
         return self
 
@@ -69,19 +78,31 @@ def put_in_place(spark: SparkSession, folder: str, path: str) -> None:
 
 def _claim(spark: SparkSession, path: str, subfolders: list[str]) -> None:
     claimed = is_file(spark, marker := _beside(path, "result"))
-    own = count_names(spark, path, "{" + ",".join([*WRITTEN_BY_SPARK, *subfolders]) + "}") if claimed else 0
+    patterns = ",".join([*WRITTEN_BY_SPARK, f"{STAMP_PREFIX}*", *subfolders])
+    own = count_names(spark, path, "{" + patterns + "}") if claimed else 0
     if count_names(spark, path) > own:
         raise FileExistsError(f"{path} holds something other than an earlier result, so it is not replaced")
     if not claimed:
         touch(spark, marker)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def _stamp(spark: SparkSession, folder: str, edition: str) -> str:
+    return child(folder, f"{STAMP_PREFIX}{edition}-{count_names(spark, folder, '[!._]*')}")
+
+
+def _is_current(spark: SparkSession, path: str, edition: str | None) -> bool:
+    return edition is not None and is_file(spark, _stamp(spark, path, edition))
+
+
+def store(rows: DataFrame, path: str, edition: str | None = None) -> DataFrame:
     """Store ``rows`` as a Parquet table in place of an earlier one, and return the stored table."""
     spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema).parquet
     _claim(spark, path, [])
-    rows.write.parquet(folder := staging_folder(spark, path))
-    return StagedResult(spark, folder, path, spark.read.schema(rows.schema).parquet).publish().read_back()
+    if not _is_current(spark, path, edition):
+        rows.write.parquet(folder := staging_folder(spark, path))
+        StagedResult(spark, folder, path, reader).publish(edition)
+    return reader(path)
 
 
 def stage_csv(
@@ -100,21 +121,22 @@ def stage_csv(
     folder = staging_folder(spark, path)
     if crlf:
         _write_with_crlf(rows, folder)
-        typed = [F.col(quoted(field.name)).cast(field.dataType) for field in rows.schema]
-        return StagedResult(spark, folder, path, lambda export: read_text_csv(spark, export).select(*typed))
+    else:
+        # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
+        writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per) if folder_per else rows.write
+        writer.options(**CSV_DIALECT, **CSV_WRITING, emptyValue='""' if keep_empty else "").csv(folder)
+    return StagedResult(spark, folder, path, partial(_read_export, like=rows, crlf=crlf, keep_empty=keep_empty))
 
-    # Rebalancing gives a small folder one file and spreads a dominant one over many tasks.
-    writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per) if folder_per else rows.write
-    writer.options(**CSV_DIALECT, **CSV_WRITING, emptyValue='""' if keep_empty else "").csv(folder)
 
+def _read_export(path: str, like: DataFrame, crlf: bool = False, keep_empty: bool = False) -> DataFrame:
+    spark = like.sparkSession
+    if crlf:
+        typed = (F.col(quoted(field.name)).cast(field.dataType) for field in like.schema)
+        return read_text_csv(spark, path).select(*typed)
     # Spark takes quoted empty text for null as well, unless something else is named as the null value.
     nulls = {"nullValue": uuid.uuid4().hex} if keep_empty else {}
-    reader = spark.read.schema(rows.schema).options(**CSV_DIALECT, **nulls, multiLine="true")
-
-    def read_back(export: str) -> DataFrame:
-        return reader.csv(export, mode="FAILFAST").selectExpr(*map(quoted, rows.columns))
-
-    return StagedResult(spark, folder, path, read_back)
+    reader = spark.read.schema(like.schema).options(**CSV_DIALECT, **nulls, multiLine="true")
+    return reader.csv(path, mode="FAILFAST").selectExpr(*map(quoted, like.columns))
 
 
 def _write_with_crlf(rows: DataFrame, folder: str) -> None:
@@ -137,3 +159,11 @@ def _write_with_crlf(rows: DataFrame, folder: str) -> None:
 def export_csv(rows: DataFrame, path: str, **layout: str | bool) -> DataFrame:
     """:func:`stage_csv` and publish: export ``rows`` in place of an earlier export, and return them as read back."""
     return stage_csv(rows, path, **layout).publish().read_back()
+
+
+def refresh_csv(rows: DataFrame, path: str, edition: str) -> DataFrame:
+    """:func:`export_csv` with empty text kept, unless the export at ``path`` is of this ``edition`` already."""
+    spark = rows.sparkSession
+    if not _is_current(spark, path, edition):
+        stage_csv(rows, path, keep_empty=True).publish(edition)
+    return _read_export(path, rows, keep_empty=True)

@@ -257,3 +257,21 @@ def test_a_rerun_stores_only_what_is_new_and_never_ignores_a_new_extract(spark,
     for job in INCREMENTAL[3:]:
         with pytest.raises(InvalidInput, match="another extract"):
             job(spark, str(data), str(out))
+
+
+def test_results_are_written_again_only_for_new_input_or_a_lost_file(spark, tmp_path):
+    data, out = Path(write_folder(tmp_path / "data", **TABLES)), tmp_path / "out"
+    jobs = [directory.current_directory_refresh, updates.incremental_county_counts]
+    first, written = run_all(spark, jobs, data, out), set(out.rglob("*"))
+    assert run_all(spark, jobs, data, out) == first and set(out.rglob("*")) == written
+
+    for result in ("county_directory_csv", "county_counts"):
+        max((out / result).glob("part-*"), key=lambda file: file.stat().st_size).unlink()
+    assert run_all(spark, jobs, data, out) == first
+    counts = sorted_rows(spark.read.parquet(str(out / "county_counts")))
+
+    more = [*TABLES["provider_updates"], update(15, WEEK_3, "5", **OAK)]
+    write_table(data / "provider_updates.parquet", "provider_updates", more)
+    exported, _ = run_all(spark, jobs, data, out)
+    assert {row[0] for row in exported} - {row[0] for row in first[0]} == {"5"}
+    assert sorted_rows(spark.read.parquet(str(out / "county_counts"))) != counts
