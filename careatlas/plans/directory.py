@@ -20,7 +20,7 @@ from careatlas.operators.summary import (
 )
 from careatlas.plans.updates import refresh_registry
 from careatlas.sources.dataset import GEOGRAPHY, DataFolder
-from careatlas.storage.results import export_csv, refresh_csv
+from careatlas.storage.results import export_csv
 from careatlas.storage.scratch import output_folder
 
 
@@ -75,7 +75,7 @@ def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     entries = located.select(
         "npi", "taxonomy_code", "classification", "zip_code", "county_fips", "county_name", "is_active", "file_date"
     )
-    return refresh_csv(entries, output_folder(spark, out_dir, "county_directory_csv"), edition)
+    return export_csv(entries, output_folder(spark, out_dir, "county_directory_csv"), keep_empty=True, edition=edition)
 
 
 def state_folder_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -128,7 +128,7 @@ def stage_csv(
     return StagedResult(spark, folder, path, partial(_read_export, like=rows, crlf=crlf, keep_empty=keep_empty))
 
 
-def _read_export(path: str, like: DataFrame, crlf: bool = False, keep_empty: bool = False) -> DataFrame:
+def _read_export(path: str, like: DataFrame, crlf: bool, keep_empty: bool) -> DataFrame:
     spark = like.sparkSession
     if crlf:
         typed = (F.col(quoted(field.name)).cast(field.dataType) for field in like.schema)
@@ -156,14 +156,15 @@ def _write_with_crlf(rows: DataFrame, folder: str) -> None:
             move(spark, child(folder, name), child(folder, f"{name.removesuffix('.txt')}.csv"))
 
 
-def export_csv(rows: DataFrame, path: str, **layout: str | bool) -> DataFrame:
+def export_csv(
+    rows: DataFrame,
+    path: str,
+    folder_per: str | None = None,
+    crlf: bool = False,
+    keep_empty: bool = False,
+    edition: str | None = None,
+) -> DataFrame:
     """:func:`stage_csv` and publish: export ``rows`` in place of an earlier export, and return them as read back."""
-    return stage_csv(rows, path, **layout).publish().read_back()
-
-
-def refresh_csv(rows: DataFrame, path: str, edition: str) -> DataFrame:
-    """:func:`export_csv` with empty text kept, unless the export at ``path`` is of this ``edition`` already."""
-    spark = rows.sparkSession
-    if not _is_current(spark, path, edition):
-        stage_csv(rows, path, keep_empty=True).publish(edition)
-    return _read_export(path, rows, keep_empty=True)
+    if not _is_current(rows.sparkSession, path, edition):
+        stage_csv(rows, path, folder_per, crlf, keep_empty).publish(edition)
+    return _read_export(path, rows, crlf, keep_empty)
