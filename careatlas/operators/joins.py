@@ -17,6 +17,9 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 20_000
 
+# A stream cannot be counted beforehand, so each of its keys is cut into this many slices.
+STREAM_SLICES = 32
+
 # Where both sides have many rows of a key, their slices are cut so that two of them make about this many pairs.
 PAIRS_PER_CELL = 100_000
 
@@ -44,8 +47,6 @@ def lookup_join(
     """Join many ``rows`` to a ``lookup`` with few rows per key: by broadcast if it fits, else salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
     return salted_join(rows, lookup, on, how, spread_by, skewed_like)
 
 
@@ -61,12 +62,17 @@ def salted_join(
 
     A row's slice is a hash of its ``spread_by`` columns (all columns by default), never a random number,
     so a retried task sends it to the same place. Finding the hot keys takes a pass over the key columns;
-    if ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame with the same keys.
+    if ``rows`` is costly to compute, ``skewed_like`` names a cheaper frame with the same keys. A stream
+    allows no such pass, so all its keys are sliced alike and the whole lookup is copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    hot = _hot_keys(rows if skewed_like is None else skewed_like, on)
-    rows, lookup = _slice(rows, lookup, hot, on, spread_by or rows.columns, "_slice")
+    counted, spread_by = rows if skewed_like is None else skewed_like, spread_by or rows.columns
+    if counted.isStreaming:
+        rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), F.lit(STREAM_SLICES)))
+        lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
+    else:
+        rows, lookup = _slice(rows, lookup, _hot_keys(counted, on), on, spread_by, "_slice")
     return rows.join(lookup, [*on, "_slice"], how).drop("_slice")
 
 

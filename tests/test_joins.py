@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators import joins
 from careatlas.sources.dataset import DataFolder
+from careatlas.streaming.runner import append_to_folder
 from tests.support import frame, sorted_rows
 
 
@@ -39,6 +40,18 @@ def test_no_task_gets_most_of_a_hot_key(huge, rows, lookup):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_stream_spreads_a_hot_key_too(spark, huge, rows, lookup, tmp_path, how):
+    landed = str(tmp_path / "landed")
+    rows.write.parquet(landed)
+    joined = joins.lookup_join(spark.readStream.schema(rows.schema).parquet(landed), lookup, ["key"], how)
+    result = append_to_folder(joined.withColumn("task", F.spark_partition_id()), str(tmp_path / "joined"))
+
+    assert sorted_rows(result.drop("task")) == sorted_rows(rows.join(lookup, "key", how))
+    sizes = [row["count"] for row in result.where("key = 'hot'").groupBy("task").count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_grid_join_pairs_keys_that_are_hot_on_both_sides(huge, rows):
     others = rows.where("id % 7 = 0").toDF("other", "key")
     assert sorted_rows(joins.grid_join(rows, others, ["key"])) == sorted_rows(rows.join(others, "key"))
