@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas import columns as C
+from careatlas.concurrency import run_together
 from careatlas.functions.provider import entity_name, name_source, primary_slot, specialty_slots
 from careatlas.operators.geography import CountyRule, state_of
 from careatlas.operators.sampling import stratified_sample
@@ -20,7 +21,7 @@ from careatlas.operators.summary import (
 )
 from careatlas.plans.updates import refresh_registry
 from careatlas.sources.dataset import GEOGRAPHY, DataFolder
-from careatlas.storage.results import export_csv
+from careatlas.storage.results import export_csv, stage_csv
 from careatlas.storage.scratch import output_folder
 
 
@@ -57,8 +58,9 @@ def provider_summary_export(
     data = DataFolder(spark, data_dir)
     registry = clean_column_names(data.read_as_stored(table))
     summary = summarize(registry, data.read("taxonomy_codes"))
-    require_unique(registry, C.NPI, table)
-    return export_csv(summary, output_folder(spark, out_dir, f"{table}_summary"))
+    path = output_folder(spark, out_dir, f"{table}_summary")
+    _, export = run_together(spark, lambda: require_unique(registry, C.NPI, table), lambda: stage_csv(summary, path))
+    return export.publish().read_back()
 
 
 def current_directory_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,15 @@ def test_export_refuses_missing_columns_and_repeated_ids(spark, data_dir, tmp_pa
         directory.provider_summary_export(spark, data_dir, table="twice")
 
 
+def test_a_repeated_id_leaves_the_earlier_export(spark, data_dir, tmp_path):
+    write_table(tmp_path / "data" / "trial.parquet", "providers", PROVIDERS[:2])
+    directory.provider_summary_export(spark, data_dir, str(tmp_path), table="trial")
+    write_table(tmp_path / "data" / "trial.parquet", "providers", PROVIDERS * 2)
+    with pytest.raises(InvalidInput, match="repeated npi"):
+        directory.provider_summary_export(spark, data_dir, str(tmp_path), table="trial")
+    assert read_export(tmp_path / "trial_summary") == SUMMARY[:2]
+
+
 def test_state_export_replaces_the_folders_of_an_earlier_one(spark, small_data, data_dir, tmp_path):
     directory.state_folder_export(spark, small_data, str(tmp_path))
     assert sorted_rows(directory.state_folder_export(spark, data_dir, str(tmp_path))) == [("25", 7, 2, "1001", "1008")]
