@@ -84,9 +84,15 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write assigned rows to the new folder ``path`` as ``shard=S/block=B`` Parquet files, each in slot order."""
-    blocks = placed.withColumn("block", F.expr(f"slot div {rows_per_file}")).repartition("shard", "block")
-    blocks.sortWithinPartitions("shard", "block", "slot").write.partitionBy("shard", "block").parquet(path)
+    """Write assigned rows to the new folder ``path`` as ``shard=S/block=B`` Parquet files, each in slot order.
+
+    Every column is kept. If the rows have a ``block`` of their own, the folders' name gets underscores appended.
+    """
+    block = "block"
+    while block in map(str.lower, placed.columns):
+        block += "_"
+    blocks = placed.withColumn(block, F.expr(f"slot div {rows_per_file}")).repartition("shard", block)
+    blocks.sortWithinPartitions("shard", block, "slot").write.partitionBy("shard", block).parquet(path)
 
 
 def _with_lane(hashed: DataFrame, positions: np.ndarray, lanes: np.ndarray) -> DataFrame:

@@ -83,3 +83,9 @@ def test_other_columns_are_carried_and_shards_are_written_in_slot_order(spark, t
     write_shards(placed.select("doc_id", "shard", "slot"), str(tmp_path / "shards"), rows_per_file=10)
     files = sorted((tmp_path / "shards" / "shard=1").glob("*/*.parquet"))
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(25))
+
+
+def test_a_column_named_like_the_block_folders_is_written_unchanged(spark, tmp_path):
+    rows = keys(spark, 20).selectExpr("doc_id", "concat('row ', doc_id) AS Block", "-doc_id AS block_")
+    write_shards(assign_shards(rows, 2), path := str(tmp_path / "shards"), rows_per_file=5)
+    assert sorted_rows(spark.read.parquet(path).select(*rows.columns)) == sorted_rows(rows)
