@@ -39,7 +39,8 @@ def find_leaks(
     An item leaks if some passage can be turned into it by inserting, deleting or replacing at most
     ``max_edit_share`` of its number of words, ignoring case and punctuation. Each leak ``(item_id, start, end,
     edits)`` gives the closest passage in code points, the first one on a tie. Every reported leak is exact, and a
-    verbatim one is always found. Passages with all the edits allowed are found with about ``target_recall``.
+    verbatim one is always found. Passages with all the edits allowed are found with about ``target_recall`` or more,
+    whether the edits are scattered or whole clauses are left out or put in.
 
     A null or empty text has no leaks, and texts and items of any length are compared whole. Items of fewer than
     ``min_item_words`` words would match ordinary prose and are ignored, as null ones are. A repeated item counts

@@ -5,6 +5,9 @@ current word, and a random bit that depends on the step and the word decides whe
 edit has thrown apart tend to meet again, so few edits become a small Hamming distance. Sampling a few positions of
 the embedding then gives a key that similar windows are likely to share. This is repeated until a target recall is
 reached, and every collision is verified by its exact edit distance.
+
+Walks rarely meet again after a whole clause is left out or put in. So an item is keyed by overlapping windows of at
+most half its length, of which some lie clear of such a gap, and the recall has to hold for gaps as for single words.
 """
 
 from __future__ import annotations
@@ -19,15 +22,22 @@ import numpy as np
 from careatlas.llm.words import Words, split_words
 
 # Windows come in sizes this factor apart, so that items of similar length share one pass over the text.
-# An item beyond the largest size is covered by several windows.
 SIZE_GROWTH = 1.2
 LARGEST_WINDOW = 64
 
 SAMPLED_POSITIONS = 4
 
-# Recall is measured on this many copies of the items' windows, each damaged by all the edits allowed.
+# Recall is measured on this many copies of the items for each kind of damage, each with all the edits allowed.
 RECALL_TRIALS = 400
 
+# More windows are only more chances to collide, so a stretch of this many stands for a longer item in those trials.
+WINDOWS_PER_TRIAL = 3
+
+# An edit is the number of words that it takes out and puts in. A kind of damage is the number of contiguous runs
+# that the edits come in, and the edits that a run may consist of.
+DELETE, INSERT, REPLACE = EDITS = (1, 0), (0, 1), (1, 1)
+DAMAGES = [(math.inf, EDITS), *((runs, [edit]) for runs in (1, 2, 3, math.inf) for edit in (DELETE, INSERT))]
+
 # Windows times repetitions that walk at once.
 WALKS_AT_ONCE = 1 << 16
 
@@ -77,9 +87,12 @@ class WindowTable:
 
     An edit spoils at most two pairs of neighbouring words. A window of a text that has too few of the items' pairs
     cannot be close to any of them, so it need not be embedded. That spares most windows and loses no match.
+    The ``trials`` are passages of the items, each with its allowed edits, on which the recall is measured.
     """
 
-    def __init__(self, windows: np.ndarray, sources: np.ndarray, target_recall: float) -> None:
+    def __init__(
+        self, windows: np.ndarray, sources: np.ndarray, trials: list[tuple[list[int], int]], target_recall: float
+    ) -> None:
         self.size = windows.shape[1]
         self.items, self.offsets, edits = sources.T
         self._least_pairs = self.size - 1 - 2 * edits.max()
@@ -87,7 +100,7 @@ class WindowTable:
         self._has_pair = np.zeros(1 << 32 - self._pair_shift, dtype=bool)
         self._has_pair[_pair_hashes(windows) >> self._pair_shift] = True
 
-        self.walks = self._walks_for(target_recall, windows, edits)
+        self.walks = self._walks_for(target_recall, trials)
         keys = self._keys_of_rows(self.walks, windows).ravel()
         order = np.argsort(keys)
         self._keys, self._windows = keys[order], (order % len(windows)).astype(np.int32)
@@ -129,22 +142,34 @@ class WindowTable:
         parts = _parts(len(starts), walks)
         return np.hstack([walks.keys(windows.ravel(), starts[some], starts[some] + self.size) for some in parts])
 
-    def _walks_for(self, target_recall: float, windows: np.ndarray, edits: np.ndarray) -> Walks:
-        """Raise the number of repetitions until enough damaged copies of the windows collide with their originals."""
+    def _walks_for(self, target_recall: float, trials: list[tuple[list[int], int]]) -> Walks:
+        """Add repetitions until, for every kind of damage, enough copies of the passages collide with their originals.
+
+        The misses must be a standard deviation fewer than the target allows, so that lucky trials do not end it early.
+        """
         random = np.random.default_rng(self.size)
-        chosen = random.integers(len(windows), size=RECALL_TRIALS)
-        copies = [_damaged(windows[row].tolist(), edits[row], random) for row in chosen]
+        copies = [_damaged(*trial, *damage, random) for damage in DAMAGES for trial in trials]
         symbols = np.array([symbol for copy in copies for symbol in copy], dtype=np.uint32)
         first = np.cumsum([0, *map(len, copies)])
         starts, ends = self._possible_windows(_pair_hashes(symbols), first)
-        trial = np.searchsorted(first, starts, side="right") - 1
-        repetitions = 8
-        while True:
-            walks = Walks.draw(repetitions, self.size, random)
-            collided = walks.keys(symbols, starts, ends) == self._keys_of_rows(walks, windows[chosen])[:, trial]
-            if len(np.unique(trial[collided.any(axis=0)])) >= target_recall * RECALL_TRIALS:
-                return walks
-            repetitions += repetitions // 2
+        copy_of = np.searchsorted(first, starts, side="right") - 1
+
+        covers = [[passage[at : at + self.size] for at in _offsets(len(passage), self.size)] for passage, _ in trials]
+        most = max(map(len, covers))
+        originals = np.array([[cover[at % len(cover)] for cover in covers] for at in range(most)], dtype=np.uint32)
+
+        expected = (1 - target_recall) * len(trials)
+        allowed = max(0, expected - math.sqrt(expected * target_recall))
+        missed, drawn = np.ones(len(copies), dtype=bool), []
+        while missed.reshape(len(DAMAGES), -1).sum(axis=1).max() > allowed:
+            drawn.append(walks := Walks.draw(2 + len(drawn), self.size, random))
+            keys = walks.keys(symbols, starts, ends)
+            for windows in originals:
+                collided = keys == self._keys_of_rows(walks, windows)[:, copy_of % len(trials)]
+                missed[copy_of[collided.any(axis=0)]] = False
+            left = missed[copy_of]
+            starts, ends, copy_of = starts[left], ends[left], copy_of[left]
+        return Walks(*map(np.vstack, zip(*drawn)))
 
 
 class ItemIndex:
@@ -172,7 +197,8 @@ class ItemIndex:
         for size, sources in by_size.items():
             sources = np.array(sources)
             starts = self._first[sources[:, 0]] + sources[:, 1]
-            self.tables.append(WindowTable(self._symbols[starts[:, None] + np.arange(size)], sources, target_recall))
+            windows = self._symbols[starts[:, None] + np.arange(size)]
+            self.tables.append(WindowTable(windows, sources, self._trials(sources[:, 0], size), target_recall))
 
     def search(self, texts: list[str]) -> list[list[Match]]:
         """For each text, the closest passage to every item that it contains, in the order of the items."""
@@ -202,6 +228,12 @@ class ItemIndex:
                     candidates[text, item].add(origin)
         return candidates
 
+    def _trials(self, items: np.ndarray, size: int) -> list[tuple[list[int], int]]:
+        chosen = np.random.default_rng(size).choice(np.unique(items), RECALL_TRIALS)
+        stretch = WINDOWS_PER_TRIAL * size
+        passages = (self._symbols[self._first[item] : self._first[item + 1]][:stretch] for item in chosen)
+        return [(passage.tolist(), self._allowed(len(passage))) for passage in passages]
+
     def _to_symbols(self, words: list[str]) -> np.ndarray:
         return np.array([self._symbol_of.get(word.casefold(), UNKNOWN) for word in words], dtype=np.uint32)
 
@@ -233,19 +265,35 @@ def closest_ending(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, in
 
 
 def _cover(length: int, edits: int) -> tuple[int, list[int], int]:
-    """The size and offsets of windows that cover an item, and the most edits that the least damaged one can have."""
-    parts = math.ceil(length / LARGEST_WINDOW)
+    """The size and offsets of windows that cover an item, and the most edits that the least damaged one can have.
+
+    A single edit makes no gap, so an item that allows no more is not halved.
+    """
+    parts = max(math.ceil(length / LARGEST_WINDOW), min(edits, 2))
     size = 1
     while (larger := math.ceil(size * SIZE_GROWTH)) <= length // parts:
         size = larger
-    return size, sorted({*range(0, length - size, size), length - size}), edits // (length // size)
-
-
-def _damaged(symbols: list[int], edits: int, random: np.random.Generator) -> list[int]:
-    """A copy in which ``edits`` different words are deleted, replaced or preceded by another."""
-    for place in sorted(random.choice(len(symbols), edits, replace=False).tolist(), reverse=True):
-        symbols[place : place + 1] = ([], [UNKNOWN], [UNKNOWN, symbols[place]])[random.integers(3)]
-    return symbols
+    return size, _offsets(length, size), edits // (length // size)
+
+
+def _offsets(length: int, size: int) -> list[int]:
+    """Where windows start that overlap by half and reach to the last word."""
+    return sorted({*range(0, length - size, size), *range(size // 2, length - size, size), length - size})
+
+
+def _damaged(
+    symbols: list[int], edits: int, runs: float, kinds: Sequence[tuple[int, int]], random: np.random.Generator
+) -> list[int]:
+    """A copy with ``edits`` edits in at most ``runs`` contiguous runs of like length, each of one of the ``kinds``."""
+    runs = min(runs, edits)
+    places = sorted(random.permutation(len(symbols) - edits + runs)[:runs].tolist())
+    copy, done, shift = [], 0, 0
+    for run, (place, choice) in enumerate(zip(places, random.random(runs).tolist())):
+        length, (taken, put) = (edits + run) // runs, kinds[int(choice * len(kinds))]
+        copy += symbols[done : place + shift] + [UNKNOWN] * (put * length)
+        done = place + shift + taken * length
+        shift += length - 1
+    return copy + symbols[done:]
 
 
 def _pair_hashes(symbols: np.ndarray) -> np.ndarray:

@@ -72,6 +72,24 @@ def test_recall_at_the_largest_distance_reaches_the_target(target, least):
     assert found >= least * len(planted)
 
 
+@pytest.mark.parametrize("clauses", [1, 2, 3])
+@pytest.mark.parametrize("left_out", [True, False], ids=["left out", "put in"])
+def test_recall_reaches_the_target_when_whole_clauses_differ(clauses, left_out):
+    draw = random.Random(2)
+    items = [prose(seed, length) for seed, length in enumerate([*range(15, 70), 150, 400])]
+    index = ItemIndex(items, script_table(numbers=True), 0.2, 0.99, 4)
+    numbers, texts = [*range(len(items))] * 10, []
+    for seed, number in enumerate(numbers, 1000):
+        words = items[number].split()
+        length = len(words) // 5 // clauses
+        for at in sorted(draw.sample(range(1, len(words) - length, length), clauses), reverse=True):
+            words[at : at + length * left_out] = [] if left_out else prose(seed + at, length).split()
+        texts.append(f"{prose(seed, seed % 30)} {' '.join(words)} {prose(seed + 999, seed % 7)}")
+
+    found = [number in [match.item for match in matches] for number, matches in zip(numbers, index.search(texts))]
+    assert sum(found) >= 0.99 * len(texts)
+
+
 def test_passages_beyond_the_distance_are_left_alone():
     words = prose(1, 30).split()
     index = ItemIndex([" ".join(words)], script_table(numbers=True), 0.2, 0.99, 4)
