@@ -45,7 +45,8 @@ FURNITURE_WORDS = _names(
 )
 DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-# Bounds on the cost of aligning. Deeper elements join their ancestor and longer lists are folded; no text is lost.
+# Bounds on the cost of aligning. Deeper elements join their ancestor. Longer lists are folded: a fold is aligned as
+# one node, but keeps its members apart, so that each of them is still judged by itself.
 MAX_DEPTH = 100
 MAX_CHILDREN = 32
 MAX_COUSINS = 128
@@ -61,11 +62,12 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Node:
-    """An element, or several like siblings folded into one. The ``label`` is the tag with its id and first class."""
+    """An element, or a fold of like siblings, its ``members``. The ``label`` is the tag with its id and first class."""
 
     label: str
     blocks: list[Block] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
+    members: list[Node] = field(default_factory=list)
     suspect: bool = False
 
     @property
@@ -73,12 +75,16 @@ class Node:
         """The name of the element."""
         return self.label.partition(" ")[0]
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it."""
+    def elements(self) -> list[Node]:
+        """The children, with the members of each fold in its place."""
+        return [element for child in self.children for element in child.members or [child]]
+
+    def walk(self, unfolded: bool = False) -> Iterator[Node]:
+        """This node and all below it, as they are aligned or else ``unfolded``."""
         waiting = [self]
         while waiting:
             yield (node := waiting.pop())
-            waiting += reversed(node.children)
+            waiting += reversed(node.elements() if unfolded else node.children)
 
 
 class Page(NamedTuple):
@@ -110,11 +116,12 @@ def unpack_page(packed: bytes) -> Page:
 
 
 def _fields(node: Node) -> list:
-    return [node.label, node.blocks, node.children]
+    return [node.label, node.blocks, node.children, node.members]
 
 
-def _node(label: str, blocks: list, children: list) -> Node:
-    return Node(label, [Block(*block) for block in blocks], [_node(*child) for child in children])
+def _node(label: str, blocks: list, children: list, members: list) -> Node:
+    below = [_node(*child) for child in children], [_node(*member) for member in members]
+    return Node(label, [Block(*block) for block in blocks], *below)
 
 
 class _Open(NamedTuple):
@@ -261,11 +268,8 @@ def _narrow(cousins: list[Node]) -> None:
 
 
 def _merged(siblings: list[Node], name: Callable[[Node], str]) -> list[Node]:
-    merged: dict[str, Node] = {}
+    """One fold for the siblings of each name. It is labelled apart, so that it never takes the slot of an element."""
+    groups: dict[str, list[Node]] = defaultdict(list)
     for node in siblings:
-        whole = merged.setdefault(name(node), Node(name(node)))
-        whole.blocks += node.blocks
-        whole.children += node.children
-    for whole in merged.values():
-        whole.children = _folded(whole.children)
-    return list(merged.values())
+        groups[name(node)] += node.members or [node]
+    return [Node(f"{key} *", members=like) if len(like) > 1 else like[0] for key, like in groups.items()]

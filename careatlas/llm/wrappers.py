@@ -2,13 +2,17 @@
 
 Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and the nodes without a counterpart are
 added to it. Every node of every page thus falls into one slot, and a slot is judged by what the pages put there.
+
+Matching is quadratic, so the members of a folded list are lined up by counting instead. Each meets its peers: the
+elements of all pages, folded or not, that have its path of labels and its position from the start or from the end.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import compress
 
 from careatlas.llm.page_trees import LAYOUT, Block, Node, Page
 
@@ -40,6 +44,24 @@ class Slot:
     linked: int = 0
     varying_below: int = 0
 
+    def enter(self, node: Node, witness: bool) -> None:
+        """Count a node's own text. Only that of a ``witness`` is evidence of a template."""
+        self.pages += 1
+        self.characters += sum(len(block.text) for block in node.blocks)
+        self.linked += sum(block.linked for block in node.blocks)
+        if witness and node.blocks:
+            self.values[_value(node)] += 1
+
+    @property
+    def mostly_links(self) -> bool:
+        """Whether over half of the text here is linked."""
+        return 2 * self.linked > self.characters
+
+    @property
+    def weight(self) -> float:
+        """How much varying text a page has here and below, on average."""
+        return self.varying_below / self.pages
+
     @cached_property
     def constant_lines(self) -> set[str]:
         """The lines that nearly every page has here. To be read once all pages are aligned."""
@@ -78,6 +100,10 @@ class Wrapper:
         self._witnesses = len(witnesses)
         for page in pages:
             self._absorb(self._root, page.root, match_trees(self._root, page.root)[1], page.root in witnesses)
+        self._peers: dict[Node, list[Slot]] = {}
+        self._list_template: dict[Node, set[str]] = {}
+        if any(node.members for node in self._slot_of):
+            self._line_up([[page.root] for page in pages], [page.root in witnesses for page in pages], False)
         self._varying = {node: self._varying_blocks(node) for node in self._slot_of}
         for page in pages:
             self._weigh(page.root)
@@ -85,7 +111,7 @@ class Wrapper:
     def main_text(self, page: Page) -> str:
         """The varying blocks in the content slot of one of the pages, in page order and with their headline."""
         content = self._content(page.root)
-        blocks = [block for node in content.walk() for block in self._varying[node]]
+        blocks = [block for node in content.walk(unfolded=True) for block in self._varying[node]]
         if blocks and not self._headlines(content):
             first = min(blocks)
             blocks += [headline for headline in self._headlines(page.root) if headline < first][-1:]
@@ -94,11 +120,9 @@ class Wrapper:
     def _absorb(self, slot: Slot, node: Node, matching: Matching, witness: bool) -> None:
         """Enter a node into its slot. A child without a match gets a new slot after its last matched sibling."""
         self._slot_of[node] = slot
-        slot.pages += 1
-        slot.characters += sum(len(block.text) for block in node.blocks)
-        slot.linked += sum(block.linked for block in node.blocks)
-        if witness and node.blocks:
-            slot.values[_value(node)] += 1
+        slot.enter(node, witness)
+        for member in node.members:
+            self._absorb(Slot(member.label), member, {}, False)
         known, slot.children, taken = slot.children, [], 0
         for number, child in enumerate(node.children):
             row, inner = matching.get(number, (taken - 1, {}))
@@ -107,49 +131,88 @@ class Wrapper:
             self._absorb(slot.children[-1], child, inner, witness)
         slot.children += known[taken:]
 
+    def _line_up(self, lists: list[list[Node]], witnesses: list[bool], folded: bool) -> None:
+        """Find the peers in the pages' ``lists`` of one path if any page has it ``folded``, and likewise below."""
+        ends = defaultdict(lambda: Slot(""))
+        template = self._steady_lines(list(compress(lists, witnesses))) if folded else set()
+        below, folded_below = defaultdict(lambda: [[] for _ in lists]), set()
+        for page, nodes in enumerate(lists):
+            for at, node in enumerate(nodes):
+                if folded:
+                    self._peers[node], self._list_template[node] = [ends[at], ends[at - len(nodes)]], template
+                    for peers in self._peers[node]:
+                        peers.enter(node, witnesses[page])
+                folded_below.update(member.label for child in node.children for member in child.members)
+                for element in node.elements():
+                    below[element.label][page].append(element)
+        for label, inner in below.items():
+            self._line_up(inner, witnesses, folded or label in folded_below)
+
+    def _steady_lines(self, lists: list[list[Node]]) -> set[str]:
+        """The lines that nearly all lists have equally often, wherever they stand. A merely common value is not one."""
+        counts = [lines for nodes in lists if (lines := Counter(line for node in nodes for line in _value(node)))]
+        uses = Counter(entry for lines in counts for entry in lines.items())
+        needed = max(MIN_PAGES_FOR_A_LINE, CONSTANT_SHARE * len(counts), MIN_SUPPORT * self._witnesses)
+        return {line for (line, _), pages in uses.items() if pages >= needed}
+
     def _varying_blocks(self, node: Node) -> list[Block]:
-        """The node's own blocks, unless its slot is template or a list of links."""
-        slot = self._slot_of[node]
-        if 2 * slot.linked > slot.characters and node.tag not in ("h1", "h2"):
+        """The node's own blocks, unless its slot or its peers show them to be template or a list of links."""
+        own, peers, blocks = self._slot_of[node], self._peers.get(node, []), node.blocks
+        if own.mostly_links and node.tag not in ("h1", "h2") and any(slot.mostly_links for slot in self._company(node)):
             return []
-        if slot.values.total() < MIN_SUPPORT * self._witnesses:
-            return node.blocks
-        if sum(count for count in slot.values.values() if count > 1) >= CONSTANT_SHARE * slot.values.total():
-            return [] if slot.values[_value(node)] > 1 else node.blocks
-        return [block for block in node.blocks if block.text not in slot.constant_lines]
+        for slot in filter(self._is_supported, [own, *peers]):
+            if sum(count for count in slot.values.values() if count > 1) < CONSTANT_SHARE * slot.values.total():
+                blocks = [block for block in blocks if block.text not in slot.constant_lines]
+            elif slot.values[_value(node)] > 1:
+                return []
+        return [block for block in blocks if block.text not in self._list_template[node]] if peers else blocks
+
+    def _is_supported(self, slot: Slot) -> bool:
+        return slot.values.total() >= MIN_SUPPORT * self._witnesses
+
+    def _company(self, node: Node) -> list[Slot]:
+        """What tells how a node's place is usually filled: its slot, or its peers if it is alone there."""
+        own = self._slot_of[node]
+        return self._peers.get(node, [own]) if own.pages == 1 else [own]
 
     def _weigh(self, node: Node) -> int:
         own = sum(len(block.text) - block.linked for block in self._varying[node])
-        weight = own + sum(map(self._weigh, node.children))
-        self._slot_of[node].varying_below += weight
+        weight = own + sum(map(self._weigh, node.members or node.children))
+        for slot in (self._slot_of[node], *self._peers.get(node, [])):
+            slot.varying_below += weight
         return weight
 
     def _content(self, root: Node) -> Node:
         """Descend to where the site as a whole has its varying text, which leaves rotating adverts behind."""
         node = root
         while node.children and (node is root or not self._is_article(node)):
-            weights = [self._usual_weight(child) for child in node.children]
-            heaviest = node.children[weights.index(max(weights))]
+            elements = node.elements()
+            weights = [self._usual_weight(child) for child in elements]
+            heaviest = elements[weights.index(max(weights))]
             if heaviest.tag not in LAYOUT or max(weights) <= DOMINANT_SHARE * (sum(weights) + self._own_weight(node)):
                 break
             node = heaviest
         return node
 
     def _usual_weight(self, node: Node) -> float:
-        slot = self._slot_of[node]
-        marked = any(inner.tag in LANDMARKS and self._slot_of[inner].varying_below for inner in node.walk())
-        return slot.varying_below / slot.pages * (LANDMARK_WEIGHT if marked else 1)
+        """Of the peers from the start and those from the end, the ones more like the node are its counterparts."""
+        own = self._slot_of[node].weight
+        usual = min((slot.weight for slot in self._company(node)), key=lambda weight: abs(weight - own))
+        below = node.walk(unfolded=True)
+        marked = any(inner.tag in LANDMARKS and self._slot_of[inner].varying_below for inner in below)
+        return usual * (LANDMARK_WEIGHT if marked else 1)
 
     def _own_weight(self, node: Node) -> float:
         slot = self._slot_of[node]
         return (slot.varying_below - sum(child.varying_below for child in slot.children)) / slot.pages
 
     def _is_article(self, node: Node) -> bool:
-        has_prose = any(child.tag in ("h1", "p") and self._varying[child] for child in node.children)
+        has_prose = any(child.tag in ("h1", "p") and self._varying[child] for child in node.elements())
         return has_prose or node.tag == "article"
 
     def _headlines(self, node: Node) -> list[Block]:
-        return sorted(block for inner in node.walk() if inner.tag == "h1" for block in self._varying[inner])
+        below = node.walk(unfolded=True)
+        return sorted(block for inner in below if inner.tag == "h1" for block in self._varying[inner])
 
 
 def _value(node: Node) -> tuple[str, ...]:
@@ -164,8 +227,8 @@ def _different_articles(pages: list[Page]) -> set[Node]:
     seen: dict[tuple[str, ...], list[set[str]]] = {}
     roots = set()
     for title, root in pages:
-        lines = {block.text for node in root.walk() for block in node.blocks}
-        headlines = [block.text for node in root.walk() if node.tag == "h1" for block in node.blocks]
+        lines = {block.text for node in root.walk(unfolded=True) for block in node.blocks}
+        headlines = [block.text for node in root.walk(unfolded=True) if node.tag == "h1" for block in node.blocks]
         earlier = seen.setdefault((title, *headlines) if headlines else (), [])
         size = sum(map(len, lines))
         if not any(lines == other or headlines and 2 * sum(map(len, lines & other)) > size for other in earlier):

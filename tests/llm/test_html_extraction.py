@@ -100,6 +100,45 @@ def test_lists_within_lists_stay_cheap_to_align_and_keep_their_text():
     assert main_texts(*pages) == ["\n".join(re.findall(r"[abc][.0-9]+", page)) for page in pages]
 
 
+def bare_page(number, siblings, links):
+    paragraphs = [prose(1000 * number + at, 12) for at in range(siblings - 2)]
+    menu = " ".join(f"<a href=/{at}>{prose(-at - 1, 3)}</a>" for at in range(links))
+    return "".join(f"<div>{part}</div>" for part in [menu, *paragraphs, "All rights reserved"]), "\n".join(paragraphs)
+
+
+@pytest.mark.parametrize("links", [3, 60])
+@pytest.mark.parametrize("siblings", [32, 33, 200])
+@pytest.mark.parametrize("long_pages", [1, 9, 10])
+def test_menu_and_footer_go_whatever_the_number_of_siblings(long_pages, siblings, links):
+    sizes = [6] * (10 - long_pages) + [siblings] * long_pages
+    pages, articles = zip(*(bare_page(number, size, links) for number, size in enumerate(sizes, 1)))
+    assert main_texts(*pages) == list(articles)
+
+
+@pytest.mark.parametrize("siblings", [25, 26])
+def test_menu_and_footer_go_whatever_the_number_of_cousins(siblings):
+    sizes = [*[6] * 9, siblings]
+    made = [[bare_page(5 * number + at, size, 3) for at in range(5)] for number, size in enumerate(sizes, 1)]
+    pages = ["".join(f"<section>{part}</section>" for part, _ in parts) for parts in made]
+    assert main_texts(*pages) == ["\n".join(text for _, text in parts) for parts in made]
+
+
+@pytest.mark.parametrize("teasers", [31, 32])
+def test_the_article_is_found_among_any_number_of_teasers(teasers):
+    articles = [prose(number, 400) for number in range(1, 6)]
+    pages = [
+        f"<div><p>{article}</div>" + "".join(f"<div>Story {number}.{at}</div>" for at in range(teasers))
+        for number, article in enumerate(articles)
+    ]
+    assert main_texts(*pages) == articles
+
+
+def test_a_common_value_in_long_lists_is_not_template():
+    lists = [[f"{step}.{at}" if at % step else "n/a" for at in range(1, 100)] for step in (7, 11, 13, 17, 23)]
+    pages = ["".join(f"<div>{value}</div>" for value in values) for values in lists]
+    assert main_texts(*pages) == ["\n".join(values) for values in lists]
+
+
 def test_articles_are_extracted_exactly(spark, medium_data):
     articles = sorted((key, url, article_of(page)) for key, url, page in read_rows(medium_data, "pages"))
     assert sorted_rows(page_main_texts(spark, medium_data)) == [(*row, len(row[2])) for row in articles]
