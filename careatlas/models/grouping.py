@@ -15,8 +15,8 @@ from careatlas import columns as C
 from careatlas.functions.provider import FACILITY, entity_kind, practice_zip
 from careatlas.functions.text import without
 from careatlas.models.crossfit import FOLDS, fold
-from careatlas.operators.joins import lookup_join
-from careatlas.operators.rows import computed_once, on_all_cores
+from careatlas.operators.joins import lookup_join, possible_matches
+from careatlas.operators.rows import computed_once, on_all_cores, union_all
 from careatlas.operators.summary import with_specialty
 from careatlas.storage.scratch import materialize
 
@@ -26,6 +26,9 @@ CREDIBLE_PROVIDERS = 50.0
 # The clue that every provider has. Its counts are those of the groupings themselves.
 EVERYONE = 0
 
+# The evidence of this many clues, the most frequent ones, is sent to every executor.
+BROADCAST_CLUES = 200_000
+
 
 def clues() -> Column:
     """The distinct words of a record, each hashed together with the part of the record that it is from."""
@@ -57,30 +60,48 @@ def predict_groupings(providers: DataFrame, taxonomy: DataFrame) -> DataFrame:
     if not groupings:
         return examples.selectExpr("npi", "known_grouping", "string(NULL) AS predicted_grouping", "0D AS confidence")
 
-    mentions = examples.select("npi", "known_grouping", "model", F.explode("clues").alias("clue"))
-    lessons = materialize(_lessons(mentions, groupings))
+    lessons = materialize(_lessons(examples, groupings))
     shares = F.lit(_overall_shares(lessons, len(groupings)).tolist())[F.col("model")]
-    weighed = lookup_join(mentions, _evidence(lessons, shares), ["model", "clue"], "left", spread_by=["npi"])
-    sums = ", ".join(f"coalesce(sum(evidence[{place}]), 0)" for place in range(len(groupings)))
-    scored = (
-        weighed.groupBy("npi", "known_grouping", "model")
-        .agg(F.expr(f"array({sums}) AS evidence"))
-        .withColumn("scores", F.zip_with("evidence", shares, lambda total, share: total + F.log(share)))
-        .withColumn("best", F.array_max("scores"))
-    )
-    return scored.select(
+    mentions = examples.select("npi", "known_grouping", "model", F.explode("clues").alias("clue"))
+    weighed = _weigh(mentions, materialize(_evidence(lessons, shares)))
+    places = range(len(groupings))
+    sums = ", ".join(f"coalesce(sum(evidence[{place}]), 0)" for place in places)
+    summed = weighed.groupBy("npi", "known_grouping", "model").agg(F.expr(f"array({sums}) AS evidence"))
+    scores = F.array(*(F.expr(f"evidence[{place}] + ln(shares[{place}])") for place in places))
+    scored = computed_once(summed.withColumn("shares", shares), "scores", scores)
+    odds = " + ".join(f"exp(scores[{place}] - best)" for place in places)
+    return scored.withColumn("best", F.array_max("scores")).select(
         "npi",
         "known_grouping",
         F.lit(groupings)[F.expr("int(array_position(scores, best)) - 1")].alias("predicted_grouping"),
-        F.expr("1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS confidence"),
+        F.expr(f"1 / ({odds}) AS confidence"),
     )
 
 
-def _lessons(mentions: DataFrame, groupings: list[str]) -> DataFrame:
+def _weigh(mentions: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The mentions that have ``evidence``, and that of EVERYONE, which keeps a record without any.
+
+    Frequent clues make up most mentions. They are looked up where a record lies, so its evidence is added up before
+    any shuffle. However large the vocabulary, only the mentions of the remaining, rare clues travel to meet theirs.
+    """
+    key = ["model", "clue"]
+    frequent, weighed = evidence, []
+    if evidence.count() > BROADCAST_CLUES:
+        heaviest = evidence.select("total").orderBy(F.desc("total")).limit(BROADCAST_CLUES + 1)
+        is_frequent = F.col("total") > heaviest.agg(F.min("total")).first()[0]
+        frequent, rare = evidence.where(is_frequent), evidence.where(~is_frequent)
+        weighed.append(lookup_join(materialize(possible_matches(mentions, rare, key)), rare, key, spread_by=["npi"]))
+    in_place = mentions.join(F.broadcast(frequent), key, "left").where(f"evidence IS NOT NULL OR clue = {EVERYONE}")
+    return union_all([in_place, *weighed])
+
+
+def _lessons(examples: DataFrame, groupings: list[str]) -> DataFrame:
     """For each ``model`` and ``clue``, how many ``providers`` of each grouping have it in the other folds."""
-    counts = mentions.where("known_grouping IS NOT NULL").groupBy("model", "clue", "known_grouping").count()
+    label = F.array_position(F.lit(groupings), F.col("known_grouping")) - 1
+    labelled = examples.where("known_grouping IS NOT NULL").withColumn("label", label)
+    counts = labelled.withColumn("clue", F.explode("clues")).groupBy("model", "clue", "label").count()
     others = ", ".join(f"model - model % {FOLDS} + (model + {step}) % {FOLDS}" for step in range(1, FOLDS))
-    by_grouping = (F.sum(F.when(F.col("known_grouping") == name, F.col("count")).otherwise(0)) for name in groupings)
+    by_grouping = (F.expr(f"sum(if(label = {place}, count, 0))") for place in range(len(groupings)))
     taught = counts.withColumn("model", F.expr(f"explode(array({others}))"))
     return taught.groupBy("model", "clue").agg(F.array(*by_grouping).alias("providers"), F.sum("count").alias("total"))
 
@@ -89,7 +110,7 @@ def _evidence(lessons: DataFrame, shares: Column) -> DataFrame:
     """What each clue adds to the log odds of each grouping.
 
     Chance alone gives a clue a deviance from the overall shares of about one per grouping. A clue is trusted to the
-    degree that it exceeds this, so the many words that tell nothing do not add up to noise.
+    degree that it exceeds this, so the many words that tell nothing do not add up to noise. They get no row.
     """
 
     def deviance(count: Column, share: Column) -> Column:
@@ -100,8 +121,8 @@ def _evidence(lessons: DataFrame, shares: Column) -> DataFrame:
 
     whole_deviance = F.aggregate(F.zip_with("providers", shares, deviance), F.lit(0.0), lambda sum, part: sum + part)
     trust = F.greatest(1 - F.try_divide(F.size("providers"), F.abs(whole_deviance)), F.lit(0.0))
-    trusted = computed_once(lessons.where(F.col("clue") != EVERYONE), "trust", trust)
-    return trusted.select("model", "clue", F.zip_with("providers", shares, log_odds).alias("evidence"))
+    trusted = computed_once(lessons.where(F.col("clue") != EVERYONE), "trust", trust).where("trust > 0")
+    return trusted.select("model", "clue", "total", F.zip_with("providers", shares, log_odds).alias("evidence"))
 
 
 def _overall_shares(lessons: DataFrame, groupings: int) -> np.ndarray:

@@ -6,6 +6,7 @@ The providers built here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import numpy as np
@@ -13,11 +14,11 @@ import pandas as pd
 import pytest
 
 from careatlas.definitions import sql_facts
-from careatlas.models import forecast
+from careatlas.models import forecast, grouping
 from careatlas.plans import predictions
 from careatlas.plans.estimates import approx_county_distinct_sites
 from tests.examples import LOOKUPS
-from tests.support import frame, provider, run_sql, write_folder
+from tests.support import as_if_huge, assert_same_table, frame, provider, run_sql, write_folder
 
 
 def beside_facts(job, spark, data_dir: str) -> pd.DataFrame:
@@ -64,6 +65,18 @@ def test_every_word_of_names_and_addresses_is_a_clue(spark, tmp_path, field):
     assert predicted.where("predicted_grouping = known_grouping").count() > 0.99 * len(providers)
 
 
+def test_frequent_clues_are_weighed_without_shuffling_their_mentions(spark, small_data, huge, capsys):
+    predictions.primary_grouping_prediction(spark, small_data).explain()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*clue", capsys.readouterr().out)
+
+
+def test_clues_beyond_the_broadcast_ones_count_all_the_same(spark, medium_data, monkeypatch):
+    expected = predictions.primary_grouping_prediction(spark, medium_data).toArrow()
+    monkeypatch.setattr(grouping, "BROADCAST_CLUES", 20)
+    with as_if_huge(spark):
+        assert_same_table(predictions.primary_grouping_prediction(spark, medium_data).toArrow(), expected)
+
+
 def test_a_single_provider_still_gets_scores(spark, tmp_path):
     data_dir = write_folder(tmp_path, providers=[provider("1", [("Y", "T1")], kind="1")], **LOOKUPS)
     assert predictions.primary_grouping_prediction(spark, data_dir).first().predicted_grouping == "Allopathic"
