@@ -9,7 +9,7 @@ from careatlas.columns import LAST_NAME, LEGAL_NAME, POSTAL_CODE, REGISTRY_COLUM
 from careatlas.concurrency import run_together
 from careatlas.functions.text import quoted
 from careatlas.operators.changes import overlay_lines
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import lookup_join, possible_matches
 from careatlas.operators.rows import first_per_key, totals, union_all
 from careatlas.operators.summary import SUMMARY_INPUTS, complete_summary, summary_fields
 from careatlas.sources.dataset import DataFolder
@@ -110,8 +110,8 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     names = sorted(REGISTRY_COLUMNS)
     lines = ParsedExtracts(data.read("extract_lines"), names).values()
     delivered = materialize(lines.withColumn("npi", F.col("values")[names.index("npi")]).where("npi != ''"))
-    known = data.read("providers").join(delivered.select("npi").distinct(), "npi", "left_semi")
-    registry = known.selectExpr("npi", f"array({', '.join(names)}) AS stored")
+    known = possible_matches(data.read("providers"), delivered, ["npi"])
+    registry = materialize(known.selectExpr("npi", f"array({', '.join(names)}) AS stored"))
     differing = F.filter(F.lit(names), lambda _, at: F.get("values", at) != F.concat_ws("", F.get("stored", at)))
     compared = lookup_join(delivered, registry, ["npi"], "left", spread_by=["file_name", "line_no"]).withColumn(
         "changed_columns", F.when(F.col("stored").isNotNull(), F.array_join(differing, ","))
