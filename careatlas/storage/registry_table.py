@@ -58,7 +58,9 @@ class RegistryTable:
         parts = [unversioned(self._extracts.read_latest())]
         if self._changes.exists():
             for changed in self._changes.parts():
-                parts = [parts[0].join(changed.select("npi"), "npi", "left_anti"), *parts[1:], changed]
+                # The changed npis are a sliver of each bucket, so hashing them spares sorting the extract.
+                replaced = changed.select("npi").hint("shuffle_hash")
+                parts = [parts[0].join(replaced, "npi", "left_anti"), *parts[1:], changed]
         if self._notices.loads():
             parts = [flag_deactivated(part, self._notices.read()) for part in parts]
         return union_all(parts)

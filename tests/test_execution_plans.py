@@ -16,6 +16,7 @@ from careatlas.plans.loading import load_sources
 from careatlas.sources.dataset import DataFolder
 from careatlas.sources.extracts import ParsedExtracts
 from careatlas.sources.files import Source
+from careatlas.storage import buckets
 from careatlas.storage.registry_table import RegistryTable
 from tests.support import settings, sorted_rows
 
@@ -90,6 +91,25 @@ def test_reading_the_stored_registry_shuffles_neither_its_extract_nor_its_base(
     assert len(scans) >= 2 and all("Bucketed: true" in scan for scan in scans)
 
 
+def test_reading_the_stored_registry_does_not_sort_its_extract(spark, awkward_data, tmp_path, huge, explain):
+    data, registry = DataFolder(spark, awkward_data), RegistryTable(spark, str(tmp_path))
+    registry.start_from(data.read("providers"), "april")
+    registry.upsert(data.read("provider_updates"))
+    assert "Sort" not in explain(registry.read())
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, huge, monkeypatch, explain):
+    monkeypatch.setattr(buckets, "WHOLE_BUCKET_BYTES", 1024)
+    rows, folder = spark.range(0, 20_000, 1, 4).selectExpr("string(id) AS npi"), tmp_path / "rows"
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        buckets.write_bucketed(rows, str(folder))
+    count = buckets.bucket_count(spark)
+    assert len(list(folder.glob("part-*"))) >= 2 * count
+    joined = buckets.read_bucketed(spark, str(folder), rows.schema, count).join(rows, "npi")
+    assert "Bucketed: true" in explain(joined)
+    assert sorted_rows(joined) == sorted_rows(rows)
+
+
 def test_merging_with_actions_scans_the_registry_once(spark, small_data, explain):
     data = DataFolder(spark, small_data)
     assert len(registry_scans(explain(merge_with_actions(data.read("providers"), data.read("provider_updates"))))) == 1
