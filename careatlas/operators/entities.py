@@ -26,7 +26,7 @@ from careatlas.functions.text import as_date, empty_to_null
 from careatlas.operators.addresses import standardize_addresses
 from careatlas.operators.changes import VERSION, unversioned, weekly_records
 from careatlas.operators.graphs import connected_components
-from careatlas.operators.joins import lookup_join
+from careatlas.operators.joins import lookup_join, possible_matches, split_by_keys
 from careatlas.operators.rows import on_all_cores, union_all
 from careatlas.operators.typos import similar_names
 from careatlas.storage.scratch import materialize
@@ -82,11 +82,14 @@ def _mentions(versions: DataFrame, *contacts: str) -> DataFrame:
 
 
 def _in_mixed_groups(rows: DataFrame, group: Sequence[str], varying: str) -> DataFrame:
-    """The rows of groups with more than one value of ``varying``. Most have one, and cost only a few numbers here."""
+    """The rows of groups with more than one value of ``varying``. Most have one, and cost only a few numbers here.
+
+    A few groups with one value come along, which is harmless, as they have nothing to link.
+    """
     rows = rows.withColumn("group", F.xxhash64(*group))
     mark = F.xxhash64(varying)
     groups = rows.groupBy("group").agg((F.min(mark) != F.max(mark)).alias("is_mixed")).where("is_mixed")
-    return materialize(lookup_join(rows, materialize(groups), ["group"], "left_semi", spread_by=["npi"]))
+    return materialize(possible_matches(rows, materialize(groups), ["group"]))
 
 
 def _link_equal_names(mentions: DataFrame) -> DataFrame:
@@ -104,10 +107,11 @@ def _link_typos(mentions: DataFrame) -> DataFrame:
 
 
 def _link_replacements(versions: DataFrame) -> DataFrame:
-    replaced = versions.where("successor IS NOT NULL").selectExpr("npi", "successor AS b").distinct()
+    replaced = materialize(versions.where("successor IS NOT NULL").selectExpr("npi", "successor AS b").distinct())
+    predecessors = possible_matches(versions.select("npi", "name"), replaced, ["npi"])
     # An npi has at most one version per weekly file, which bounds its set of names.
-    named = replaced.join(versions, "npi").groupBy("npi", "b").agg(F.collect_set("name").alias("old_names"))
-    successors = versions.selectExpr("npi AS b", "name")
+    named = replaced.join(predecessors, "npi").groupBy("npi", "b").agg(F.collect_set("name").alias("old_names"))
+    successors = possible_matches(versions.selectExpr("npi AS b", "name"), replaced, ["b"])
     pairs = lookup_join(named, successors, ["b"], spread_by=["npi"], skewed_like=replaced)
     return pairs.where("exists(old_names, old -> levenshtein(old, name, 1) >= 0)").selectExpr("npi AS a", "b")
 
@@ -129,10 +133,14 @@ def resolve_entities(extract: DataFrame, updates: DataFrame) -> DataFrame:
     versions = materialize(record_versions(extract, updates))
     members = materialize(connected_components(identity_links(versions)).withColumnRenamed("node", "npi"))
 
-    # With the null check on both, the two joins on npi share one shuffle of the versions.
+    # Most npis have one version and no link. That version is their best record, and it need not be shuffled.
     versions = versions.where("npi IS NOT NULL")
-    alone = best_records(versions.join(members, "npi", "left_anti"), "npi")
+    revised = versions.groupBy("npi").count().where("count > 1")
+    versions, sole = split_by_keys(versions, materialize(revised.select("npi").union(members.select("npi"))), ["npi"])
+    unlinked = best_records(versions.join(members, "npi", "left_anti"), "npi")
+    alone = unlinked.unionByName(sole.selectExpr("npi", "npi AS best_npi", *BEST_FIELDS))
     sizes = members.groupBy("component").agg(F.min("npi").alias("entity_id"), F.count("*").alias("linked_npis"))
-    entities = sizes.join(best_records(versions.join(members, "npi"), "component"), "component")
+    of_members = possible_matches(versions, members, ["npi"]).join(members, "npi")
+    entities = sizes.join(best_records(of_members, "component"), "component")
     linked = lookup_join(members, entities, ["component"], spread_by=["npi"]).drop("component")
     return linked.unionByName(alone.selectExpr("*", "npi AS entity_id", "1 AS linked_npis"))

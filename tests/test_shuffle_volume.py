@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from careatlas.plans import extracts
+from careatlas.plans import extracts, identity
 from tests.support import provider, sorted_rows, write_folder
 
 PROVIDERS, NAME_BYTES = 1000, 2000
@@ -54,3 +54,9 @@ def test_reconciliation_shuffles_only_the_delivered_providers(spark, bulky_data,
     compared = [row[2:] for row in rows]
     assert compared == [("7", "changed", "entity_type_code"), ("8", "same", None), ("new", "new", None)]
     assert shuffled < REGISTRY_BYTES / 10
+
+
+def test_entity_resolution_leaves_unlinked_single_records_in_place(spark, bulky_data, huge):
+    rows, shuffled = rows_and_shuffled_bytes(spark, identity.provider_entity_resolution, bulky_data)
+    assert [row[:4] for row in rows] == [(npi, npi, 1, npi) for npi in sorted([*map(str, range(PROVIDERS)), "new"])]
+    assert shuffled < REGISTRY_BYTES / 10
