@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from careatlas.plans import extracts, identity
+from careatlas.plans import extracts, history, identity
 from tests.support import provider, sorted_rows, write_folder
 
 PROVIDERS, NAME_BYTES = 1000, 2000
@@ -60,3 +60,9 @@ def test_entity_resolution_leaves_unlinked_single_records_in_place(spark, bulky_
     rows, shuffled = rows_and_shuffled_bytes(spark, identity.provider_entity_resolution, bulky_data)
     assert [row[:4] for row in rows] == [(npi, npi, 1, npi) for npi in sorted([*map(str, range(PROVIDERS)), "new"])]
     assert shuffled < REGISTRY_BYTES / 10
+
+
+def test_the_change_feed_shuffles_only_the_updated_providers(spark, bulky_data, huge):
+    rows, shuffled = rows_and_shuffled_bytes(spark, history.weekly_change_feed, bulky_data)
+    assert [(row[0], *row[3:]) for row in rows] == [("7", "update", None, "AGAWAM"), ("new", "insert", None, "new")]
+    assert shuffled < REGISTRY_BYTES / 10
