@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from careatlas.plans import extracts, history, identity
+from careatlas.plans import extracts, history, identity, updates
 from tests.support import provider, sorted_rows, write_folder
 
 PROVIDERS, NAME_BYTES = 1000, 2000
@@ -66,3 +66,10 @@ def test_the_change_feed_shuffles_only_the_updated_providers(spark, bulky_data,
     rows, shuffled = rows_and_shuffled_bytes(spark, history.weekly_change_feed, bulky_data)
     assert [(row[0], *row[3:]) for row in rows] == [("7", "update", None, "AGAWAM"), ("new", "insert", None, "new")]
     assert shuffled < REGISTRY_BYTES / 10
+
+
+def test_merging_the_latest_files_leaves_kept_records_in_place(spark, bulky_data, huge):
+    rows, shuffled = rows_and_shuffled_bytes(spark, updates.latest_two_updates_merge, bulky_data)
+    assert len(rows) == PROVIDERS + 1
+    assert [row[:3] for row in rows if row[1] != "kept"] == [("7", "updated", WEEK), ("new", "inserted", WEEK)]
+    assert shuffled < REGISTRY_BYTES / 10
